@@ -1,0 +1,5 @@
+SELECT candidate_id, coalesce(name, '') AS name,
+    coalesce(nullif(username, ''), email, '') AS username,
+    zipcode AS locations, 'Software Engineer' AS keywords, NULL::BOOLEAN AS run_extract
+FROM candidate_cache
+WHERE zipcode <> ''

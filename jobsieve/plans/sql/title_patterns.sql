@@ -1,0 +1,10 @@
+-- uses: active_entries
+-- A boundary needs a word character on exactly one side, so each end of a filter decides what
+-- may stand next to it.
+SELECT candidate_id, filter_no, phrase,
+    '(?i)' || if(regexp_matches(phrase, '^[\pL\pN_]'), '(^|[^\pL\pN_])', '[\pL\pN_]')
+    || regexp_escape(phrase)
+    || if(regexp_matches(phrase, '[\pL\pN_]$'), '($|[^\pL\pN_])', '[\pL\pN_]') AS pattern
+FROM active_entries, unnest(title_filters) WITH ORDINALITY f(phrase, filter_no)
+UNION ALL
+SELECT candidate_id, 0, NULL, '' FROM active_entries WHERE len(title_filters) = 0

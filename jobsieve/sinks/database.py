@@ -1,0 +1,92 @@
+"""Upserting rows into a table of an outside database, from the executors.
+
+Spark's JDBC writer can only append, and fails the job on one bad row. This sends each batch as
+an upsert, so a task may be retried, and goes row by row when the database refuses a batch.
+"""
+
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# The writer travels with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Per dialect: the parameter mark, the clause for known keys, and how it sets one column.
+DIALECTS = {
+    "mysql": ("%s", "ON DUPLICATE KEY UPDATE", "{0} = VALUES({0})"),
+    "postgresql": ("%s", "ON CONFLICT ({keys}) DO UPDATE SET", "{0} = excluded.{0}"),
+    "sqlite": ("?", "ON CONFLICT ({keys}) DO UPDATE SET", "{0} = excluded.{0}"),
+}
+
+# The DB-API errors that blame the rows. Any other fails the task, which Spark then retries.
+REFUSALS = {"IntegrityError", "DataError"}
+ERROR_LENGTH = 200
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table reached through DB-API connections that ``connect`` opens on the executors."""
+
+    connect: Callable[[], object]
+    name: str
+    dialect: str = "mysql"
+    connections: int = 8
+    batch_rows: int = 500
+
+    def statement(self, columns: Sequence[str], keys: Sequence[str], refresh: Sequence[str]) -> str:
+        mark, on_known_key, assignment = DIALECTS[self.dialect]
+        return (
+            f"INSERT INTO {self.name} ({', '.join(columns)}) "
+            f"VALUES ({', '.join([mark] * len(columns))}) "
+            f"{on_known_key.format(keys=', '.join(keys))} "
+            f"{', '.join(map(assignment.format, refresh))}"
+        )
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], refresh: Sequence[str]) -> DataFrame:
+        """Receipts for ``rows``, which are unique in ``keys``; computing them sends the rows.
+
+        ``outcome`` is 'in_batch', 'alone' (sent after its batch was refused) or 'refused', the
+        last with the database's ``error``.
+        """
+        statement = self.statement(rows.columns, keys, refresh)
+
+        def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(self.connect()) as connection:
+                for batch in batches:
+                    for start in range(0, batch.num_rows, self.batch_rows):
+                        yield _send(connection, statement, batch.slice(start, self.batch_rows), keys)
+
+        times = {n: rows[n].cast("string") for n, kind in rows.dtypes if kind == "timestamp_ntz"}
+        receipt = rows.select(*keys).schema.add("outcome", "string").add("error", "string")
+        spread = rows.withColumns(times).repartition(self.connections, *keys)
+        return spread.mapInArrow(deliver, receipt)
+
+
+def _send(connection, statement: str, batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+    rows = [tuple(row.values()) for row in batch.to_pylist()]
+    if _refusal(connection, statement, rows) is None:
+        errors, outcomes = [None] * len(rows), ["in_batch"] * len(rows)
+    else:
+        errors = [_refusal(connection, statement, [row]) for row in rows]
+        outcomes = ["alone" if error is None else "refused" for error in errors]
+    receipts = batch.select(keys).append_column("outcome", pa.array(outcomes, pa.string()))
+    return receipts.append_column("error", pa.array(errors, pa.string()))
+
+
+def _refusal(connection, statement: str, rows: list[tuple]) -> str | None:
+    """Send rows in one transaction; returns why they were refused, or None."""
+    try:
+        with closing(connection.cursor()) as cursor:
+            cursor.executemany(statement, rows)
+        connection.commit()
+    except Exception as error:
+        if not REFUSALS & {kind.__name__ for kind in type(error).__mro__}:
+            raise
+        connection.rollback()
+        return str(error)[:ERROR_LENGTH]
+    return None
