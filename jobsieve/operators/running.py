@@ -124,5 +124,5 @@ def _look_back_blockwise(
         .withColumns(
             {name: m.over(earlier, F.col("_carried")[name]) for name, m in measures.items()}
         )
-        .drop("_piece", "_carried")
+        .drop("_piece", "_block", "_carried")
     )

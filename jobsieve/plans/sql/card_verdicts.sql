@@ -14,7 +14,8 @@ WITH tested AS (
     FROM screened_cards c LEFT JOIN active_entries USING (candidate_id)
 ),
 firsts AS (
-    SELECT *, (run_id, candidate_id, keyword, search_location) AS place
+    SELECT card_id, seen_no, distance, search_limit, location_limit,
+        dense_rank() OVER (ORDER BY run_id, candidate_id, keyword, search_location) AS place
     FROM tested
     WHERE rejection IS NULL
     QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY seen_no) = 1
@@ -24,17 +25,13 @@ ranked AS (
     FROM firsts
 ),
 limited AS (
-    SELECT card_id,
-        CASE
-            WHEN cut THEN 'search_limit'
-            WHEN location_limit <= (
-                SELECT count(*) FROM ranked e
-                WHERE e.place = r.place AND e.distance < r.distance AND e.seen_no < r.seen_no
-                    AND NOT e.cut
-            ) THEN 'location_limit'
-            ELSE 'saved'
-        END AS outcome
-    FROM ranked r
+    SELECT r.card_id,
+        CASE WHEN r.cut THEN 'search_limit'
+            WHEN count(*) FILTER (e.distance < r.distance AND e.seen_no < r.seen_no AND NOT e.cut)
+                >= r.location_limit THEN 'location_limit'
+            ELSE 'saved' END AS outcome
+    FROM ranked r JOIN ranked e USING (place)
+    GROUP BY r.card_id, r.cut, r.location_limit
 )
 SELECT card_id, job_id, coalesce(rejection, outcome, 'duplicate') AS verdict
 FROM tested LEFT JOIN limited USING (card_id)

@@ -24,7 +24,7 @@ def statements() -> dict[str, str]:
         return list(dict.fromkeys(n for used in direct for n in (*used_by(used), used)))
 
     def standalone(name: str) -> str:
-        parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in (*used_by(name), name))
+        parts = ",\n".join(f"{part} AS MATERIALIZED (\n{texts[part]})" for part in (*used_by(name), name))
         return f"WITH {parts}\nSELECT * FROM {name}".replace(":white_space", _WHITE_SPACE_SQL)
 
     return {name: standalone(name) for name in texts}
