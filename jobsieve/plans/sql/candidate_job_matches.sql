@@ -1,16 +1,13 @@
--- uses: title_patterns
-WITH titles AS (
-    SELECT id, date_extracted, replace(coalesce(title, ''), chr(10), ' ') AS title FROM extracted_jobs
-),
-hits AS (
-    SELECT pattern, id, date_extracted
-    FROM (SELECT DISTINCT pattern, coalesce(phrase, '') AS phrase FROM title_patterns)
-    JOIN titles ON CASE WHEN contains(lower(title), lower(phrase)) THEN regexp_matches(title, pattern) END
+-- uses: whole_word_hits
+WITH hits AS (
+    SELECT phrase, id, date_extracted FROM extracted_jobs JOIN whole_word_hits ON text = title
+    UNION ALL
+    SELECT NULL, id, date_extracted FROM extracted_jobs
 )
 SELECT candidate_id, id,
     row_number() OVER (PARTITION BY candidate_id ORDER BY date_extracted DESC NULLS LAST, id)::INT
         AS rank,
-    first(phrase ORDER BY filter_no) AS matched_filter
-FROM title_patterns JOIN hits USING (pattern)
+    first(f.phrase ORDER BY filter_no) AS matched_filter
+FROM filter_phrases f JOIN hits h ON h.phrase IS NOT DISTINCT FROM f.phrase
 GROUP BY candidate_id, id, date_extracted
 QUALIFY rank <= 15
