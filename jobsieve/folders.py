@@ -28,6 +28,12 @@ class Folder:
         system, path = self.hadoop()
         return system.exists(path)
 
+    def file_size(self) -> int:
+        """The number of bytes if the path is a single file, and 0 for a folder."""
+        system, path = self.hadoop()
+        status = system.getFileStatus(path)
+        return status.getLen() if status.isFile() else 0
+
     def make(self) -> None:
         system, path = self.hadoop()
         system.mkdirs(path)

@@ -48,10 +48,6 @@ def identity() -> Column:
     return F.when(is_digits("attr_id"), found(F.col("attr_id"), "attribute")).otherwise(from_links)
 
 
-def job_id() -> Column:
-    return identity()["job_id"]
-
-
 def is_easy_apply() -> Column:
     """Whether one can apply on the board itself."""
     return or_empty("card_text").contains(EASY_APPLY)
@@ -59,19 +55,20 @@ def is_easy_apply() -> Column:
 
 def content_lines() -> Column:
     """The card's trimmed lines without badges and ages: usually title, company and place."""
-    lines = F.transform(F.split(or_empty("card_text"), "\n"), strip)
     labels = NOISE_LABELS.items()
-    return F.filter(lines, lambda line: (line != "") & ~contains_any(line, labels))
+    lines = F.filter(F.split(or_empty("card_text"), "\n"), lambda line: ~contains_any(line, labels))
+    return F.array_remove(F.transform(lines, strip), "")
 
 
 def title(lines: Column) -> Column:
-    return normalise(or_default(F.get(lines, 0), UNKNOWN))
+    """The first of the card's `content_lines`."""
+    return F.lower(or_default(F.get(lines, 0), UNKNOWN))
 
 
 def company(lines: Column) -> Column:
     """The company element's text, even if empty; without one, the second line."""
     stated = F.nullif(first_line("company_text"), F.lit(UNKNOWN))
-    return normalise(F.coalesce(stated, F.get(lines, 1), F.lit(UNKNOWN)))
+    return F.lower(F.coalesce(stated, F.get(lines, 1), F.lit(UNKNOWN)))
 
 
 def location(lines: Column) -> Column:
@@ -84,6 +81,7 @@ def location(lines: Column) -> Column:
 
 
 def zipcode() -> Column:
+    """The postal code that was searched for, or else the searched place."""
     return F.coalesce(zip_token("search_location"), F.lower("search_location"))
 
 

@@ -1,6 +1,8 @@
 """Page-reading rules as XPath, which Spark evaluates itself."""
 
 import re
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ _ATTRIBUTE_TESTS = {
     "$=": "substring(@{name},string-length(@{name})-string-length({value})+1)={value}",
     "~=": "contains(concat(' ',normalize-space(@{name}),' '),concat(' ',{value},' '))",
 }
+_PLAIN_XPATH = re.compile(r"(?://?(?:\*|[\w-]+)(?:\[@[\w-]+(?:='[^']*')?\])*)+")
 
 
 class UnsupportedRuleError(ValueError):
@@ -60,13 +63,28 @@ def to_xpath(strategy: str | None, value: str) -> str:
         return value
     if strategy == "class name":
         return "//*" + _attribute_test("class", "~=", value)
-    if strategy == "id":
-        return "//*" + _attribute_test("id", "=", value)
-    if strategy == "css selector" and value.strip() and not _CSS_PIECE.sub("", value):
+    if strategy in ("id", "name"):
+        return "//*" + _attribute_test(strategy, "=", value)
+    if strategy in ("css selector", "tag name") and value.strip() and not _CSS_PIECE.sub("", value):
         return "//*" + _CSS_PIECE.sub(_css_step, value.strip())
     raise UnsupportedRuleError(f"can't read {value!r} as {strategy}")
 
 
+def could_match(strategy: str, value: str, lowered_page: Column) -> Column:
+    """A cheap test that is true of every page on which a rule's value finds something.
+
+    Each XPath call parses the page anew, which is wasted where the rule's words aren't even there.
+    """
+    if strategy == "xpath" and not _PLAIN_XPATH.fullmatch(value):
+        return F.lit(True)
+
+    def has_words(alternative: str) -> Column:
+        words = sorted(re.findall(r"[A-Za-z0-9_-]+", alternative), key=len, reverse=True)
+        return reduce(and_, (lowered_page.contains(word.lower()) for word in words), F.lit(True))
+
+    return reduce(or_, map(has_words, value.split(",")))
+
+
 def texts_at(xpath: str) -> Column:
     """The text of each element that ``xpath`` finds in the columns made by `pages.with_xml`."""
 

@@ -1,10 +1,12 @@
 """Whole-word matching of phrases that come from the data.
 
 A regular expression per candidate's filter would be compiled anew for every row. Instead, each
-word boundary in a text is marked once with a line feed, which a `one_line` text can't contain.
-A phrase marked the same way then occurs between word boundaries exactly if it is a substring.
+word boundary in a text is marked with a line feed, which a `one_line` text can't contain. A
+phrase marked the same way then occurs between word boundaries exactly if it is a substring.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,11 +14,16 @@ from jobsieve.functions.text import WORD_CHARACTER, ColumnOrName, first_where, o
 
 BOUNDARY = "\n"
 
+# Letters with a second small form, and their usual one.
+SECOND_SMALL_FORMS = {"ı": "i", "ſ": "s", "µ": "μ", "ς": "σ"}
+
 
 def fold_case(text: ColumnOrName) -> Column:
-    """Lower-case letter by letter, giving one form to letters that have two small forms."""
-    lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
-    return F.translate(lowered, "ıſµς", "isμσ")
+    """Lower-case letter by letter, so that texts which differ only in case become equal."""
+    folded = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
+    for rare, usual in SECOND_SMALL_FORMS.items():
+        folded = F.replace(folded, F.lit(rare), F.lit(usual))
+    return folded
 
 
 def terms(text: ColumnOrName) -> Column:
@@ -27,29 +34,61 @@ def terms(text: ColumnOrName) -> Column:
     return F.array_union(words, pairs)
 
 
+def _mark(folded: Column) -> Column:
+    return F.regexp_replace(folded, f"{WORD_CHARACTER}+", f"{BOUNDARY}$0{BOUNDARY}")
+
+
+def _enclose(text: Column, edge: str) -> Column:
+    return F.concat(F.lit(edge), text, F.lit(edge))
+
+
 def mark_boundaries(text: ColumnOrName) -> Column:
     """The case-folded text on one line, with `BOUNDARY` before and after every word."""
-    folded = fold_case(one_line(text))
-    return F.regexp_replace(folded, f"{WORD_CHARACTER}+", f"{BOUNDARY}$0{BOUNDARY}")
+    return _mark(fold_case(one_line(text)))
 
 
 def needle(phrase: Column) -> Column:
     """What a marked text contains where ``phrase`` occurs in it; null if it never can."""
-    edge = F.lit(BOUNDARY)
-    marked = F.concat(edge, F.btrim(mark_boundaries(phrase), edge), edge)
-    return F.when(~phrase.contains("\n"), marked)
+    marked = F.btrim(_mark(fold_case(phrase)), F.lit(BOUNDARY))
+    return F.when(~phrase.contains("\n"), _enclose(marked, BOUNDARY))
+
+
+def with_needles(phrases: ColumnOrName) -> Column:
+    """Prepare a list of phrases for `first_whole_word`: each with its `needle` and short cuts."""
+
+    def prepare(phrase: Column) -> Column:
+        folded = fold_case(phrase)
+        ends_in_words = folded.rlike(rf"(?s)\A{WORD_CHARACTER}(?:.*{WORD_CHARACTER})?\z")
+        return F.struct(
+            phrase.alias("phrase"),
+            folded.alias("folded"),
+            F.when(ends_in_words, _enclose(folded, " ")).alias("spaced"),
+            needle(phrase).alias("needle"),
+        )
+
+    return F.transform(phrases, prepare)
+
+
+def _first_in(text: Column, items: ColumnOrName, test: Callable[..., Column]) -> Column:
+    def search(bound: Column) -> Column:
+        return first_where(items, lambda item: test(bound, item))
+
+    # Bound to a lambda's variable, the text is computed once rather than once per item.
+    return F.transform(F.array(text), search)[0]
 
 
-def with_needles(phrases: Column) -> Column:
-    """Pair each phrase of a list with its `needle`, for `first_contained`."""
-    return F.transform(phrases, lambda p: F.struct(p.alias("phrase"), needle(p).alias("needle")))
+def first_whole_word(text: ColumnOrName, phrases: ColumnOrName) -> Column:
+    """The first of the phrases made by `with_needles` that occurs as whole words, or null."""
 
+    def occurs(folded: Column, phrase: Column) -> Column:
+        # Mostly a phrase is absent or stands between spaces, and the text needn't be marked.
+        return folded.contains(phrase["folded"]) & (
+            folded.contains(phrase["spaced"]) | _mark(folded).contains(phrase["needle"])
+        )
 
-def first_contained(haystack: Column, needles: ColumnOrName) -> Column:
-    """The phrase of the first (phrase, needle) pair whose needle is in ``haystack``, or null."""
+    return _first_in(_enclose(fold_case(one_line(text)), " "), phrases, occurs)["phrase"]
 
-    def search(text: Column) -> Column:
-        return first_where(needles, lambda pair: text.contains(pair["needle"]))["phrase"]
 
-    # Bound to a lambda's variable, the haystack is computed once rather than once per needle.
-    return F.transform(F.array(haystack), search)[0]
+def first_substring(text: ColumnOrName, words: ColumnOrName) -> Column:
+    """The first of a list of words that occurs, ignoring case, even inside a word; or null."""
+    return _first_in(F.lower(one_line(text)), words, lambda line, w: line.contains(F.lower(w)))

@@ -67,12 +67,18 @@ class GroupsBySize(NamedTuple):
     heavy_rows: int
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str]) -> GroupsBySize:
-    """Compute ``rows`` once and set apart the groups larger than `MAX_GROUP_ROWS`."""
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], largest_group: int | None = None
+) -> GroupsBySize:
+    """Compute ``rows`` once and set apart the groups larger than `MAX_GROUP_ROWS`.
+
+    A caller that knows the ``largest_group`` to be within that size is spared the pass.
+    """
     limit = MAX_GROUP_ROWS.number()
-    rows, total = materialize_counted(rows)
+    if largest_group is None or largest_group > limit:
+        rows, largest_group = materialize_counted(rows)
     all_light = GroupsBySize(rows, rows.limit(0), 0)
-    if total <= limit:
+    if largest_group <= limit:
         return all_light
 
     # Groups are told apart by hash; a collision only sends a light group the heavy way too.

@@ -63,14 +63,18 @@ def count_of(condition: Column | bool = True) -> Total:
 
 
 def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    largest_group: int | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add a column per measure, taken over the strictly earlier rows of each row's group.
 
     ``order`` must tell the rows of a group apart. Ordinary groups take one window. A window
     would give a hot group to a single task, so those are cut into ranges of similar size.
     """
-    groups = split_by_size(rows, keys)
+    groups = split_by_size(rows, keys, largest_group)
     earlier = _earlier_rows(keys, order)
     result = groups.light.withColumns(
         {name: measure.over(earlier, F.lit(None)) for name, measure in measures.items()}
@@ -81,6 +85,12 @@ def look_back(
     return result
 
 
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 0 by ``order``, in column ``name``, without a single sorting task."""
+    one_group = rows.withColumn("_all", F.lit(0))
+    return look_back(one_group, ["_all"], order, **{name: count_of()}).drop("_all")
+
+
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

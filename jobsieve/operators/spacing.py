@@ -7,9 +7,9 @@ window function can express it.
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from functools import reduce
-from itertools import count, islice
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsieve.operators.groups import first_per_group, split_by_size
@@ -29,14 +29,20 @@ def accept_spaced(
 
     A key's first row is accepted, and then each whose ``time`` is at least ``gap`` after that of
     the last accepted one, until there are ``cap``. Copies of a row are accepted once.
+
+    If ``order`` begins with ``time``, column ``suppressed`` counts the rows that follow an
+    accepted one before the next is accepted.
     """
-    if gap <= timedelta(0):
-        raise ValueError("the gap must be positive")
+    if gap <= timedelta(0) or (cap is not None and cap < 1):
+        raise ValueError("gap and cap must be positive")
     groups = split_by_size(rows, [key])
-    accepted = [_fold_groups(groups.light, key, order, time, gap, cap)]
+    accepted = _fold_groups(groups.light, key, order, time, gap, cap)
     if groups.heavy_rows:
-        accepted.extend(islice(_leap_through(groups.heavy, key, order, time, gap), cap))
-    return reduce(DataFrame.unionByName, accepted)
+        leaps = reduce(DataFrame.union, _leaps(groups.heavy, key, order, time, gap, cap))
+        left_at_next = F.lead("_left", default=0).over(Window.partitionBy(key).orderBy("turn"))
+        leaps = leaps.withColumn("suppressed", F.col("_left") - left_at_next - 1)
+        accepted = accepted.unionByName(leaps.drop("_left"))
+    return accepted if order[0] == time else accepted.drop("suppressed")
 
 
 def not_before(rows: DataFrame, last: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
@@ -49,43 +55,55 @@ def not_before(rows: DataFrame, last: DataFrame, key: str, time: str, gap: timed
     return known.where(~F.col("remembered") | (F.col(time) >= F.col("_opens"))).drop("_opens")
 
 
-def _fold_groups(rows, key, order, time, gap, cap) -> DataFrame:
-    """For groups of bounded size: fold each one's sorted rows."""
+def _fold_groups(
+    rows: DataFrame, key: str, order: Sequence[str], time: str, gap: timedelta, cap: int | None
+) -> DataFrame:
+    """For groups of bounded size: fold each one's sorted rows into the places of accepted ones."""
+    members = F.col("members")
 
-    def step(accepted: Column, row: Column) -> Column:
-        last = F.try_element_at(accepted, F.lit(-1))
-        is_due = last.isNull() | (row[time] >= last[time] + F.lit(gap))
+    def step(places: Column, place: Column) -> Column:
+        is_due = members[place][time] >= members[F.element_at(places, -1)][time] + F.lit(gap)
         if cap is not None:
-            is_due &= F.size(accepted) < cap
-        return F.when(is_due, F.array_append(accepted, row)).otherwise(accepted)
+            is_due &= F.size(places) < cap
+        return F.when(is_due, F.array_append(places, place)).otherwise(places)
+
+    def describe(places: Column) -> Column:
+        def acceptance(place: Column, index: Column) -> Column:
+            following = F.coalesce(F.get(places, index + 1), F.size(members))
+            suppressed = (following - place - 1).cast("bigint").alias("suppressed")
+            return F.struct(members[place].alias("row"), (index + 1).alias("turn"), suppressed)
 
-    fields = [*order, *(name for name in rows.columns if name not in (key, *order))]
-    groups = rows.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("rows"))
-    accepted = F.aggregate("rows", F.slice("rows", 1, 0), step)
-    return groups.select(key, F.posexplode(accepted).alias("index", "row")).select(
-        key, "row.*", (F.col("index") + 1).alias("turn")
-    )
+        return F.transform(places, acceptance)
 
+    row = F.struct(*order, *(name for name in rows.columns if name not in (key, *order)))
+    groups = rows.groupBy(key).agg(F.sort_array(F.collect_list(row)).alias("members"))
+    accepted = F.aggregate(F.sequence(F.lit(0), F.size(members) - 1), F.lit([0]), step, describe)
+    return groups.select(key, F.inline_outer(accepted)).select(key, "row.*", "turn", "suppressed")
 
-def _leap_through(rows, key, order, time, gap) -> Iterator[DataFrame]:
+
+def _leaps(
+    rows: DataFrame, key: str, order: Sequence[str], time: str, gap: timedelta, cap: int | None
+) -> Iterator[DataFrame]:
     """For hot groups: find every key's next acceptance at once, as a minimum over all tasks.
 
     Each task sends one row per key, and the number of leaps is bounded by the time span divided
     by the gap however many rows there are. A row passed over once can't be due later, since the
-    time from which rows are due only moves forward.
+    time from which rows are due only moves forward. ``_left`` counts the rows that were due.
     """
-    due = rows
+    rows = due = materialize(rows.sortWithinPartitions(time))
+    opens = F.col(time) + F.lit(gap)
     for turn in count(1):
         accepted, seen = observed(
-            first_per_group(due, [key], order), earliest=F.min(time).cast("string")
+            first_per_group(due, [key], order, _left=F.count("*"), _last=F.max(time)),
+            horizon=F.min(F.when(F.col("_last") >= opens, opens)).cast("string"),
         )
-        accepted = materialize(accepted)
-        if seen.get["earliest"] is None:
-            return
+        accepted = materialize(accepted.drop("_last"))
         yield accepted.withColumn("turn", F.lit(turn))
+        if turn == cap or seen.get["horizon"] is None:
+            return
 
-        # The literal bound lets the scan skip the files that all keys have left behind.
-        horizon = F.lit(seen.get["earliest"]).cast(rows.schema[time].dataType) + F.lit(gap)
-        opens = accepted.select(key, (F.col(time) + F.lit(gap)).alias("_opens"))
-        ahead = rows.where(F.col(time) >= horizon).join(opens, key)
+        # Rows are stored in order of time, so the literal bound skips what all keys have passed.
+        horizon = F.lit(seen.get["horizon"]).cast(rows.schema[time].dataType)
+        ahead = rows.where(F.col(time) >= horizon)
+        ahead = ahead.join(accepted.select(key, opens.alias("_opens")), key)
         due = ahead.where(F.col(time) >= F.col("_opens")).drop("_opens")

@@ -13,7 +13,7 @@ from jobsieve.operators.running import Latest, Smallest, count_of, look_back
 from jobsieve.operators.spacing import accept_spaced
 from jobsieve.operators.upsert import upsert
 from jobsieve.plans.cards import SEEN_ORDER, identified
-from jobsieve.plans.screening import cards_and_entries
+from jobsieve.plans.screening import read_cards_and_entries
 from jobsieve.reporting import report
 from jobsieve.settings import FEEDS_AS_OF
 from jobsieve.sinks.tables import AppendTable, SnapshotTable
@@ -55,7 +55,7 @@ def queue_decisions(cards: DataFrame, entries: DataFrame) -> DataFrame:
 
 def apply_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decide which postings to apply to, and store those as a queue."""
-    decisions = queue_decisions(*cards_and_entries(spark, data_dir))
+    decisions = queue_decisions(*read_cards_and_entries(spark, data_dir))
     queue = SnapshotTable(output_folder(spark, out_dir) / "apply_queue")
     queue.write(decisions.where(F.col("action") == "apply").drop("action"))
     return decisions

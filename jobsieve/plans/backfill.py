@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobsieve.functions.times import TICK, day_of, moment
 from jobsieve.operators.spacing import accept_spaced, not_before
 from jobsieve.plans.cards import SEEN_ORDER
-from jobsieve.plans.screening import cards_and_entries, with_eligibility
+from jobsieve.plans.screening import read_cards_and_entries, with_eligibility
 from jobsieve.settings import RETENTION
 from jobsieve.sinks.tables import AppendTable
 from jobsieve.sources.landed import read_table
@@ -46,7 +46,7 @@ def daily_backfill(
     A restart ``from_day`` takes earlier days as stored and replaces that day and all later ones.
     """
     replays = AppendTable(output_folder(spark, out_dir) / "backfill", ["day"])
-    judged = with_eligibility(*cards_and_entries(spark, data_dir))
+    judged = with_eligibility(*read_cards_and_entries(spark, data_dir))
     judged = judged.select("job_id", "candidate_id", *SEEN_ORDER, "eligible").distinct()
     judged = materialize(judged).withColumn("day", day_of("seen_at"))
 

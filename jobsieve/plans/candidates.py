@@ -1,5 +1,7 @@
 """The backend's candidates: unwrapping its answers, making profiles, and keeping a local copy."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from jobsieve.functions.text import comma_list, items_or, non_empty, or_default,
 from jobsieve.operators.groups import last_per_group
 from jobsieve.operators.upsert import change_counts, upsert
 from jobsieve.reporting import report
+from jobsieve.session import side_by_side
 from jobsieve.sinks.tables import SnapshotTable
-from jobsieve.sources.api import count_answers, parse_answers, unwrap_records
-from jobsieve.sources.landed import read_table, read_tables
+from jobsieve.sources.api import RECORD_ORDER, count_answers, read_answers, unwrap_records
+from jobsieve.sources.landed import read_table
 from jobsieve.workspace import materialize, observed, output_folder
 
 DEFAULT_KEYWORD = "Software Engineer"
@@ -37,7 +40,7 @@ def api_records(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Records can hold passwords, so they are returned but never stored.
     """
-    answers = parse_answers(read_table(spark, data_dir, "api_responses"))
+    answers = read_answers(spark, data_dir)
     report(output_folder(spark, out_dir), "api_records", **count_answers(answers))
     return unwrap_records(answers).withColumn("record", js.as_json(F.col("record")))
 
@@ -74,7 +77,7 @@ def candidate_profiles(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Records without a location can't be searched for; they are skipped and counted.
     """
-    answers = parse_answers(read_table(spark, data_dir, "api_responses"))
+    answers = read_answers(spark, data_dir)
     located = F.size("locations") > 0
     profiles, counts = observed(
         search_profiles(_candidate_records(answers)),
@@ -89,9 +92,8 @@ def candidate_profiles(spark: SparkSession, data_dir: str, out_dir: str | None =
 def latest_candidates(records: DataFrame) -> DataFrame:
     """What each candidate's last record says, with the time of its first as ``created_at``."""
     email = or_empty(_text("email", "candidate.email"))
-    order = ["fetched_at", "response_id", "pos"]
     stated = records.where(F.col("record_id") != "").select(
-        *order,
+        *RECORD_ORDER,
         F.col("record_id").alias("candidate_id"),
         or_default(_text("full_name", "candidate.full_name", "name"), "Unknown").alias("name"),
         email.alias("email"),
@@ -99,8 +101,8 @@ def latest_candidates(records: DataFrame) -> DataFrame:
         or_empty(_text(*ZIP_FIELDS)).alias("zipcode"),
         (~js.is_off(js.member(F.col("record"), "run_extract"))).alias("run_extract"),
     )
-    latest = last_per_group(stated, ["candidate_id"], order, created_at=F.min("fetched_at"))
-    return latest.drop(*order)
+    latest = last_per_group(stated, ["candidate_id"], RECORD_ORDER, created_at=F.min("fetched_at"))
+    return latest.drop(*RECORD_ORDER)
 
 
 def candidate_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,23 +111,27 @@ def candidate_sync(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Returns the stored candidates with their stored flag. Passwords are never read.
     """
     out = output_folder(spark, out_dir)
-    responses, cache = read_tables(spark, data_dir, "api_responses", "candidate_cache")
-    answers = parse_answers(responses)
+    answers, cache = read_answers(spark, data_dir), read_table(spark, data_dir, "candidate_cache")
     latest = materialize(latest_candidates(_candidate_records(answers)))
 
     candidates = SnapshotTable(out / "candidates")
     cached = candidates.read_or(cache).select("candidate_id", *SYNCED_COLUMNS, "created_at")
     merged = upsert(cached, latest, ["candidate_id"], refresh=SYNCED_COLUMNS)
     merged, changes = observed(merged, **change_counts())
-    stored = candidates.write(merged)
 
     marketing = SnapshotTable(out / "candidate_marketing")
     stated = latest.select("candidate_id", "run_extract")
     flags = upsert(marketing.read_or(stated.limit(0)), stated, ["candidate_id"])
-    flags = marketing.write(flags.drop("change"))
 
-    report(out, "candidate_sync", **count_answers(answers), **changes.get)
-    return stored.join(flags, "candidate_id", "left").select(*cached.columns, "run_extract", "change")
+    stored, flags, counts = side_by_side(
+        spark,
+        partial(candidates.write, merged),
+        partial(marketing.write, flags.drop("change")),
+        partial(count_answers, answers),
+    )
+    report(out, "candidate_sync", **counts, **changes.get)
+    flagged = stored.join(flags, "candidate_id", "left")
+    return flagged.select(*cached.columns, "run_extract", "change")
 
 
 def cached_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -134,7 +140,8 @@ def cached_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Uses what `candidate_sync` stored in ``out_dir``, or else the landed cache, which has no flags.
     """
     out = output_folder(spark, out_dir)
-    cache = SnapshotTable(out / "candidates").read_or(read_table(spark, data_dir, "candidate_cache"))
+    landed = read_table(spark, data_dir, "candidate_cache")
+    cache = SnapshotTable(out / "candidates").read_or(landed)
     no_flags = cache.select("candidate_id", F.lit(False).alias("run_extract")).limit(0)
     flags = SnapshotTable(out / "candidate_marketing").read_or(no_flags)
     profiles = cache.where(F.col("zipcode") != "").select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions import cards as card
 from jobsieve.functions.urls import posting_url
+from jobsieve.operators.columns import with_computed
 from jobsieve.sources.landed import read_table
 
 # The order in which a collector met the cards.
@@ -14,6 +15,9 @@ SEEN_ORDER = ["seen_at", "card_id"]
 PLACE = ["run_id", "candidate_id", "keyword", "search_location"]
 SEARCH = [*PLACE, "distance"]
 
+# The columns that `with_job_id` reads.
+ID_INPUTS = ["attr_id", "hrefs"]
+
 # The columns that `job_records` reads, besides job_id.
 RECORD_INPUTS = [
     *SEEN_ORDER,
@@ -28,8 +32,7 @@ RECORD_INPUTS = [
 
 def with_job_id(cards: DataFrame) -> DataFrame:
     """Add ``job_id`` and ``found_by``, which are null on adverts and other cards without an id."""
-    # Made by a generator, the id is worked out once; a filter on a plain column would repeat it.
-    return cards.select("*", F.inline_outer(F.array(card.identity())))
+    return with_computed(cards, _identity=card.identity()).select(*cards.columns, "_identity.*")
 
 
 def identified(cards: DataFrame) -> DataFrame:
@@ -47,8 +50,7 @@ def with_fields(cards: DataFrame) -> DataFrame:
         "is_easy_apply": card.is_easy_apply(),
         "zipcode": card.zipcode(),
     }
-    split = cards.select("*", F.explode(F.array(card.content_lines())).alias("_lines"))
-    return split.withColumns(fields).drop("_lines")
+    return with_computed(cards, _lines=card.content_lines()).withColumns(fields).drop("_lines")
 
 
 def with_links(cards: DataFrame) -> DataFrame:

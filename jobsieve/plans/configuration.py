@@ -15,6 +15,7 @@ from jobsieve.functions.text import (
 )
 from jobsieve.operators.groups import first_per_group
 from jobsieve.reporting import report
+from jobsieve.settings import MASKED_PASSWORD
 from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.landed import read_table, require_table
 from jobsieve.workspace import observed, output_folder
@@ -31,7 +32,6 @@ DEFAULT_LOCATION_LIMIT = 999
 TIMESPANS = {"r86400": ["24h", "24 hours", "1d"], "r604800": ["7d", "7 days", "1 week"]}
 
 USUAL_DISTANCES = (1, 100)
-MASKED_PASSWORD = "*****"
 
 SEVERITIES = {
     "missing_id": "error",
@@ -92,9 +92,14 @@ def active_entries(configs: DataFrame, active_by_default: bool = False) -> DataF
     )
 
 
+def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `active_entries` of the landed configuration."""
+    return active_entries(read_table(spark, data_dir, "candidate_configs"))
+
+
 def active_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active candidates, with search settings resolved from entry, workflow and defaults."""
-    entries = active_entries(read_table(spark, data_dir, "candidate_configs"))
+    entries = read_entries(spark, data_dir)
     shown = entries.withColumns({n: F.array_join(n, "|") for n in ("keywords", "locations")})
     return shown.drop("distances", "title_filters", "job_type_filters", "block_words")
 
@@ -110,9 +115,15 @@ def findings(configs: DataFrame) -> DataFrame:
         "no_login": is_blank("username") | no_password,
         "dry_run": F.col("settings.dry_run"),
     }
-    checks = [F.struct(F.lit(n), F.lit(level), applies[n]) for n, level in SEVERITIES.items()]
-    typed = [check.cast("struct<finding:string, severity:string, applies:boolean>") for check in checks]
-    checked = configs.select("config_id", "workflow_id", F.inline(F.array(*typed)))
+    checks = [
+        F.struct(
+            F.lit(name).alias("finding"),
+            F.lit(severity).alias("severity"),
+            applies[name].alias("applies"),
+        )
+        for name, severity in SEVERITIES.items()
+    ]
+    checked = configs.select("config_id", "workflow_id", F.inline(F.array(*checks)))
     return checked.where("applies").select("config_id", "finding", "workflow_id", "severity")
 
 

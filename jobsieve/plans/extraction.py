@@ -9,7 +9,6 @@ killed left unwritten, the next one completes first.
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from jobsieve.plans.history import history_table, is_retained, read_history, rem
 from jobsieve.plans.positions import position_fields
 from jobsieve.plans.verdicts import saved_cards
 from jobsieve.reporting import log, report
+from jobsieve.session import side_by_side
 from jobsieve.settings import STORES_AS_OF
 from jobsieve.sinks.bulk import BulkDocuments, document_number
 from jobsieve.sinks.csv_backup import CsvBackup
@@ -35,8 +35,7 @@ from jobsieve.workspace import output_folder
 # What the journal keeps of a saved card besides its history row.
 PROVENANCE = ["card_id", "page_id", "workflow_id", "keyword", "how"]
 
-EFFECTS = ["history_purged", "history_after", "easy_apply", "non_easy_apply", "dead_letters"]
-
+# Where `extraction_resume` ends its first sitting unless told otherwise.
 MIDWAY = datetime(2025, 2, 7)
 
 
@@ -55,7 +54,7 @@ class Sitting:
 
 
 class Extraction:
-    """The extraction of one folder of landed tables into one output folder."""
+    """The extraction of landed tables into an output folder, which holds all of its state."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out: Folder):
         self.spark, self.data_dir, self.out = spark, data_dir, out
@@ -95,18 +94,21 @@ class Extraction:
 
     def effects(self, sitting: Sitting) -> DataFrame:
         """The number of rows that committing ``sitting`` would delete, leave and write."""
-        history, jobs = self._read_history(self.history.last_number()), sitting.jobs
-        retained = is_retained(sitting.now)
-        affected = {
-            "history_purged": history.where(~retained),
-            "history_after": history.where(retained).select("id").union(jobs.select("id")).distinct(),
-            "easy_apply": jobs.where("is_easy_apply"),
-            "non_easy_apply": jobs.where("NOT is_easy_apply"),
-            "dead_letters": _dead_letters(jobs),
+        history = self._read_history()
+        rows = history.select("id", is_retained(sitting.now).alias("retained")).unionByName(
+            sitting.jobs.select("id", F.lit(True).alias("retained"), "how"),
+            allowMissingColumns=True,
+        )
+        retained, how = F.col("retained"), F.col("how")
+        counts = {
+            "history_purged": F.count_if(~retained),
+            "history_after": F.count_distinct(F.when(retained, F.col("id"))),
+            "easy_apply": F.count_if(how == "easy"),
+            "non_easy_apply": F.count_if(how != "easy"),
+            "dead_letters": F.count(capture_failure(how)),
         }
-        tagged = [rows.select(F.lit(effect).alias("effect")) for effect, rows in affected.items()]
-        counts = [F.count_if(F.col("effect") == effect).alias(effect) for effect in affected]
-        return reduce(DataFrame.union, tagged).agg(*counts).unpivot([], EFFECTS, "effect", "row_count")
+        totals = rows.agg(*(count.alias(effect) for effect, count in counts.items()))
+        return totals.unpivot([], [*counts], "effect", "row_count")
 
     def run(self, entries: DataFrame, now: datetime, stop_at: datetime | None = None) -> DataFrame:
         """Do one sitting and return the jobs that it saved, as stored in the journal."""
@@ -126,8 +128,8 @@ class Extraction:
             raise
         return self.journal.read(batch)
 
-    def _read_history(self, version: int) -> DataFrame:
-        return read_history(self.spark, self.data_dir, self.out, version)
+    def _read_history(self, version: int | None = None) -> DataFrame:
+        return read_history(self.history, self.data_dir, version)
 
     def _sittings_of(self, now: datetime) -> list[int]:
         """The journal's last batches, as far as they belong to the run with this clock."""
@@ -141,18 +143,22 @@ class Extraction:
     def _flush_pending(self) -> None:
         """Write the outputs of journal batches that lack the last of them, the bulk documents."""
         for batch in sorted(set(self.journal.numbers()) - set(self.bulk.numbers())):
-            jobs, note = self.journal.read(batch), self.journal.note(batch)
-            version = self.history.last_number()
-            now = datetime.fromisoformat(note["now"])
-            retained = self._read_history(version).where(is_retained(now))
-            self.history.write(upsert(retained, jobs, ["id"]).drop("change"), version + 1)
-            self.export.append_once(jobs, batch)
-            self.dead_letters.append_once(_dead_letters(jobs), batch)
-            saved = jobs.count()
-            self.bulk.append_once(
-                jobs, F.struct(*position_fields()), document_number("id", saved), batch
-            )
-            report(self.out, "extraction", sitting=batch, jobs_saved=saved, **note)
+            self._flush(batch)
+
+    def _flush(self, batch: int) -> None:
+        jobs, note = self.journal.read(batch), self.journal.note(batch)
+        now = datetime.fromisoformat(note["now"])
+        history = upsert(self._read_history().where(is_retained(now)), jobs, ["id"])
+        saved, *_ = side_by_side(
+            self.spark,
+            jobs.count,
+            lambda: self.history.write(history.drop("change")),
+            lambda: self.export.append_once(jobs, batch),
+            lambda: self.dead_letters.append_once(_dead_letters(jobs), batch),
+        )
+        record = F.struct(*position_fields())
+        self.bulk.append_once(jobs, record, document_number("id", saved), batch)
+        report(self.out, "extraction", sitting=batch, jobs_saved=saved, **note)
 
 
 def _dead_letters(jobs: DataFrame) -> DataFrame:
@@ -180,7 +186,8 @@ def extraction_run(
     if dry_run:
         return extraction.effects(extraction.plan(entries, now, stop_at))
     jobs = extraction.run(entries, now, stop_at)
-    positions = jobs.select("job_id", "card_id", "candidate_id", "date_extracted", *position_fields())
+    origin = ["job_id", "card_id", "candidate_id", "date_extracted"]
+    positions = jobs.select(*origin, *position_fields())
     return positions.drop("apply_url", "source", "source_uid", "source_job_id", "status")
 
 
@@ -199,10 +206,10 @@ def extraction_resume(
     stop_at: datetime = MIDWAY,
 ) -> DataFrame:
     """Work off a backlog in two sittings, and list the exported jobs with their sitting."""
-    out = output_folder(spark, out_dir)
-    for stop in (stop_at, None):
-        extraction = Extraction(spark, data_dir, out)
-        extraction.run(extraction.validated_entries(), now, stop)
+    extraction = Extraction(spark, data_dir, output_folder(spark, out_dir))
+    entries = extraction.validated_entries()
+    extraction.run(entries, now, stop_at)
+    extraction.run(entries, now)
     return extraction.export.read().select(
         F.col("source_job_id").alias("job_id"),
         "title",

@@ -27,10 +27,12 @@ def history_table(out: Folder) -> SnapshotTable:
     return SnapshotTable(out / "history")
 
 
-def read_history(spark: SparkSession, data_dir: str, out: Folder, version: int) -> DataFrame:
-    """One version of the stored history; version 0 is the landed table that it started from."""
-    landed = read_table(spark, data_dir, "extracted_jobs")
-    return history_table(out).read(version).select(*landed.columns) if version else landed
+def read_history(table: SnapshotTable, data_dir: str, version: int | None = None) -> DataFrame:
+    """The current history, or one ``version``; 0 is the landed table that it started from."""
+    landed = read_table(table.folder.spark, data_dir, "extracted_jobs")
+    if version == 0:
+        return landed
+    return (table.read(version) if version else table.read_or(landed)).select(*landed.columns)
 
 
 def is_retained(now: datetime, days: int = RETENTION_DAYS) -> Column:
@@ -53,23 +55,24 @@ def history_cleanup(
 ) -> DataFrame:
     """Store the history without its expired rows, and report how many went."""
     out = output_folder(spark, out_dir)
-    version = history_table(out).last_number()
-    history = read_history(spark, data_dir, out, version)
-    stored = history_table(out).write(history.where(is_retained(now, days)), version + 1)
-    kept = stored.count()
-    report(out, "history_cleanup", kept=kept, deleted=history.count() - kept)
+    table, retained = history_table(out), is_retained(now, days)
+    history, counts = observed(
+        read_history(table, data_dir), kept=F.count_if(retained), deleted=F.count_if(~retained)
+    )
+    stored = table.write(history.where(retained))
+    report(out, "history_cleanup", **counts.get)
     return stored
 
 
 def history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the history from each posting's last card, replacing whole rows by id."""
     out = output_folder(spark, out_dir)
-    version = history_table(out).last_number()
+    table = history_table(out)
     cards = identified(read_table(spark, data_dir, "job_cards")).select("job_id", *RECORD_INPUTS)
     latest = job_records(last_per_group(cards, ["job_id"], SEEN_ORDER))
-    merged = upsert(read_history(spark, data_dir, out, version), latest, ["id"])
+    merged = upsert(read_history(table, data_dir), latest, ["id"])
     merged, changes = observed(merged, **change_counts())
-    stored = history_table(out).write(merged.replace("updated", "replaced", "change"), version + 1)
+    stored = table.write(merged.replace("updated", "replaced", "change"))
     report(out, "history_upsert", **changes.get)
     return stored
 

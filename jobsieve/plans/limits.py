@@ -13,37 +13,52 @@ from pyspark.sql import functions as F
 
 from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.joins import lookup
-from jobsieve.operators.running import count_of, look_back
+from jobsieve.operators.running import count_of, look_back, number_rows
 from jobsieve.plans.cards import PLACE, SEARCH, SEEN_ORDER
 from jobsieve.settings import MAX_GROUP_ROWS
-from jobsieve.workspace import materialize, materialize_counted
+from jobsieve.workspace import materialize, materialize_counted, observed
 
 LIMITS = ["search_limit", "location_limit"]
 LIMIT_INPUTS = ["job_id", *SEEN_ORDER, *SEARCH, *LIMITS]
 
 
-def _in_rings(cards: DataFrame, crowded_only: bool) -> DataFrame:
-    """Give each card a compact ``place`` number and its distance's rank there (``ring``, from 0).
+def _measure_places(cards: DataFrame, crowded_only: bool = False) -> tuple[DataFrame, int]:
+    """A row per place with a compact ``place`` number, and the most cards that any place has.
 
     With ``crowded_only``, places with too few cards to reach a limit are left out.
     """
     places = cards.groupBy(*PLACE).agg(
         F.min("card_id").alias("place"),
         F.sort_array(F.collect_set("distance")).alias("distances"),
-        (F.count("*") > F.min(F.least(*LIMITS))).alias("crowded"),
+        F.count("*").alias("cards"),
+        F.min(F.least(*LIMITS)).alias("tightest_limit"),
     )
-    return lookup(cards, places.where("crowded") if crowded_only else places, PLACE, "inner").select(
+    if crowded_only:
+        places = places.where("cards > tightest_limit")
+    places, sizes = observed(places, largest=F.max("cards"))
+    return materialize(places), sizes.get["largest"] or 0
+
+
+def _in_rings(cards: DataFrame, places: DataFrame) -> DataFrame:
+    """Give each card its ``place`` number and its distance's rank there (``ring``, from 0).
+
+    ``ring_bits`` is the binary length of the place's rings, or 0 if its limit can't be reached.
+    """
+    ring = (F.array_position("distances", F.col("distance")) - 1).cast("int")
+    can_fill = F.col("cards") > F.col("location_limit")
+    ring_bits = F.when(can_fill, F.length(F.bin(F.size("distances") - 1))).otherwise(0)
+    return lookup(cards, places, PLACE, "inner").select(
         "job_id",
         "candidate_id",
         *SEEN_ORDER,
         *LIMITS,
         "place",
-        (F.array_position("distances", F.col("distance")) - 1).cast("int").alias("ring"),
-        F.length(F.bin(F.size("distances") - 1)).alias("ring_bits"),
+        ring.alias("ring"),
+        ring_bits.alias("ring_bits"),
     )
 
 
-def _count_ahead(cards: DataFrame, **kinds: Column) -> DataFrame:
+def _count_ahead(cards: DataFrame, largest_place: int, **kinds: Column) -> DataFrame:
     """Count earlier cards of each kind: ``<kind>_in_search``, and ``<kind>_nearer`` in the place.
 
     Rings are paired up like the nodes of a binary tree. At every level, the cards in the outer
@@ -58,6 +73,7 @@ def _count_ahead(cards: DataFrame, **kinds: Column) -> DataFrame:
         nodes.withColumn("node", F.expr("shiftright(ring, level)")),
         ["place", "level", "node"],
         SEEN_ORDER,
+        largest_place,
         **{kind: count_of(is_kind & ~outer_half) for kind, is_kind in kinds.items()},
     )
     return counted.groupBy(*cards.columns).agg(
@@ -77,13 +93,14 @@ def _within_limits(kind: str) -> Column:
 
 def cut_by_limits(firsts: DataFrame) -> DataFrame:
     """Of one card per job, the ``job_id`` of those over a limit, and the limit as ``verdict``."""
-    crowded = _in_rings(firsts, crowded_only=True)
-    ranked = look_back(crowded, ["place", "ring"], SEEN_ORDER, earlier=count_of())
+    places, largest = _measure_places(firsts, crowded_only=True)
+    crowded = _in_rings(firsts, places)
+    ranked = look_back(crowded, ["place", "ring"], SEEN_ORDER, largest, earlier=count_of())
     over_search = F.col("earlier") >= F.col("search_limit")
     over_location = F.col("passed_nearer") >= F.col("location_limit")
     verdict = F.when(over_search, "search_limit").when(over_location, "location_limit")
-    judged = _count_ahead(ranked, passed=~over_search).select("job_id", verdict.alias("verdict"))
-    return judged.where(F.col("verdict").isNotNull())
+    counted = _count_ahead(ranked, largest, passed=~over_search)
+    return counted.select("job_id", verdict.alias("verdict")).dropna()
 
 
 def save_one_by_one(cards: DataFrame) -> DataFrame:
@@ -97,12 +114,14 @@ def save_one_by_one(cards: DataFrame) -> DataFrame:
     left, the earliest open cards are also walked in order.
     """
     block_rows = MAX_GROUP_ROWS.number()
-    undecided, left = materialize_counted(_in_rings(materialize(cards), crowded_only=False))
+    cards, left = materialize_counted(cards)
+    places, largest = _measure_places(cards)
+    undecided = _in_rings(cards, places)
     saved = undecided.limit(0)
     first_pass = True
     while left:
         before = left
-        hopeful, left = materialize_counted(_not_ruled_out(undecided, saved))
+        hopeful, left = materialize_counted(_not_ruled_out(undecided, saved, largest))
         certain = first_per_group(hopeful, ["job_id"], SEEN_ORDER).where(_within_limits("possible"))
         newly_saved = certain.select(*saved.columns)
         walk = not first_pass and min(left, before - left) <= block_rows
@@ -116,26 +135,25 @@ def save_one_by_one(cards: DataFrame) -> DataFrame:
         undecided = undecided.select(*saved.columns)
         first_pass = False
 
-    numbered = look_back(saved, ["place", "ring"], SEEN_ORDER, earlier=count_of())
+    numbered = look_back(saved, ["place", "ring"], SEEN_ORDER, largest, earlier=count_of())
     turn = (F.col("earlier") + 1).cast("int").alias("turn")
     return numbered.select("job_id", "card_id", "candidate_id", turn)
 
 
-def _not_ruled_out(undecided: DataFrame, saved: DataFrame) -> DataFrame:
+def _not_ruled_out(undecided: DataFrame, saved: DataFrame, largest_place: int) -> DataFrame:
     """The undecided cards that saved ones leave room for, with ``sure`` and ``possible`` counts."""
     relevant = lookup(saved, undecided.select("place").distinct(), ["place"], "left_semi")
     cards = undecided.withColumn("saved", F.lit(False)).unionByName(
         relevant.withColumn("saved", F.lit(True))
     )
-    counted = _count_ahead(cards, sure=F.col("saved"), possible=F.lit(True))
+    counted = _count_ahead(cards, largest_place, sure=F.col("saved"), possible=F.lit(True))
     return counted.where(~F.col("saved") & _within_limits("sure"))
 
 
 def _earliest(cards: DataFrame, size: int, wanted: int) -> DataFrame:
     if size <= wanted:
         return cards
-    numbered = look_back(cards.withColumn("all", F.lit(0)), ["all"], SEEN_ORDER, before=count_of())
-    return numbered.where(F.col("before") < wanted).select(*cards.columns)
+    return number_rows(cards, SEEN_ORDER, "before").where(F.col("before") < wanted).drop("before")
 
 
 def _walk(block: DataFrame) -> DataFrame:

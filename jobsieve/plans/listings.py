@@ -3,21 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsieve.functions.text import items_or, or_empty
+from jobsieve.functions.text import or_empty
 from jobsieve.functions.urls import ATS, EASY_APPLY
-from jobsieve.functions.words import mark_boundaries, with_needles
+from jobsieve.functions.words import mark_boundaries, needle
 from jobsieve.operators.groups import first_per_group, top_per_group
 from jobsieve.operators.joins import lookup
 from jobsieve.operators.phrases import find_needles
-from jobsieve.plans.configuration import active_entries
-from jobsieve.plans.pages import CARDS_PER_PAGE
+from jobsieve.plans.configuration import read_entries
 from jobsieve.plans.positions import position_fields
-from jobsieve.sources.landed import read_table, read_tables
+from jobsieve.settings import CARDS_PER_PAGE, LAST_RESULT
+from jobsieve.sources.landed import read_table
 from jobsieve.workspace import materialize
 
-# The board shows no result beyond this one.
-LAST_RESULT = 1000
-
 NEWEST_POSTINGS = 15
 TOP_COMPANIES = 5
 
@@ -27,6 +24,7 @@ def _newest_first(tie_break: str) -> list[Column]:
 
 
 def paged(jobs: DataFrame) -> DataFrame:
+    """The ``page``, ``page_start`` and ``pos`` of each candidate's newest `LAST_RESULT` rows."""
     listed = jobs.select("id", "candidate_id", "date_extracted")
     ranked = top_per_group(listed, ["candidate_id"], _newest_first("id"), LAST_RESULT, salt_by="id")
     number = F.col("rank") - 1
@@ -46,6 +44,7 @@ def page_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest(jobs: DataFrame, limit: int) -> DataFrame:
+    """The latest row of the ``limit`` newest jobs; only those reach the window that ranks them."""
     shown = ["title", "company", "url", "date_extracted"]
     dated = jobs.where((F.col("job_id") != "") & F.col("date_extracted").isNotNull())
     latest = top_per_group(dated, ["job_id"], _newest_first("id"), 1)
@@ -60,6 +59,7 @@ def newest_postings(spark: SparkSession, data_dir: str, limit: int = NEWEST_POST
 
 
 def busiest_companies(jobs: DataFrame, limit: int) -> DataFrame:
+    """Per country and state the ``limit`` named companies with the most distinct jobs."""
     company = ["country", "state", "company_name"]
     records = jobs.where(F.col("job_id") != "").select(*position_fields())
     per_job = (
@@ -91,11 +91,10 @@ def offers(entries: DataFrame, jobs: DataFrame, limit: int) -> DataFrame:
     it matches. So only those are kept at every step, and candidates never meet the whole history.
     """
     order = _newest_first("id")
+    filters = F.posexplode_outer("title_filters").alias("preference", "phrase")
     # The empty needle, which stands for having no filters, is in every title.
-    no_filter = F.struct(F.lit(None).cast("string").alias("phrase"), F.lit("").alias("needle"))
-    filters = items_or(with_needles(F.col("title_filters")), F.array(no_filter))
-    wishes = entries.select("candidate_id", F.posexplode(filters).alias("preference", "filter"))
-    wishes = materialize(wishes.select("candidate_id", "preference", "filter.*"))
+    sought = F.when(F.col("phrase").isNull(), "").otherwise(needle(F.col("phrase")))
+    wishes = materialize(entries.select("candidate_id", filters).withColumn("needle", sought))
 
     listed = jobs.select("id", "date_extracted", or_empty("title").alias("title"))
     per_title = top_per_group(listed, ["title"], order, limit)
@@ -114,5 +113,5 @@ def candidate_job_matches(
     spark: SparkSession, data_dir: str, limit: int = NEWEST_POSTINGS
 ) -> DataFrame:
     """Offer every active candidate the newest saved jobs that match, whoever found them."""
-    configs, jobs = read_tables(spark, data_dir, "candidate_configs", "extracted_jobs")
-    return offers(active_entries(configs), jobs, limit)
+    jobs = read_table(spark, data_dir, "extracted_jobs")
+    return offers(read_entries(spark, data_dir), jobs, limit)

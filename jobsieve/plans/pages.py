@@ -14,19 +14,24 @@ from jobsieve.functions.urls import (
     query_parameter,
 )
 from jobsieve.functions.words import BOUNDARY, mark_boundaries, with_needles
+from jobsieve.operators.columns import with_computed
 from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.joins import lookup
 from jobsieve.operators.running import Latest, look_back
 from jobsieve.plans.cards import identified, with_fields
-from jobsieve.plans.configuration import active_entries
+from jobsieve.plans.configuration import read_entries
 from jobsieve.reporting import report
+from jobsieve.settings import CARDS_PER_PAGE
 from jobsieve.sinks.tables import SnapshotTable
-from jobsieve.sources.landed import read_table, read_tables
+from jobsieve.sources.landed import read_for_parsing, read_table
 from jobsieve.sources.markup import NO_RESULTS_NOTE
 from jobsieve.sources.pages import with_cards, with_form_labels
 from jobsieve.workspace import materialize, observed, output_folder
 
-CARDS_PER_PAGE = 25
+FETCH_ORDER = ["fetched_at", "page_id"]
+
+# The filter ids in a page's address, each with its query parameter.
+FILTER_IDS = {"title_ids": TITLE_FILTER_PARAMETER, "job_type_ids": JOB_TYPE_FILTER_PARAMETER}
 
 # When a collector gives up scrolling: repeats of the list's height, repeats of the number of
 # visible cards, and steps in all.
@@ -38,6 +43,11 @@ MAX_SCROLL_STEPS = 20
 DOT_GUARDED_NEEDLE = f"{BOUNDARY}ai{BOUNDARY}"
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed pages, for jobs that read their HTML."""
+    return read_for_parsing(spark, data_dir, "result_pages")
+
+
 def kept_pages(pages: DataFrame, *columns: str) -> DataFrame:
     """``page_id``, ``html`` and further ``columns`` of the pages whose HTML was kept."""
     return pages.select("page_id", *columns, "html").dropna(subset="html")
@@ -51,11 +61,12 @@ def _card_rows(parsed: DataFrame) -> DataFrame:
 
 def page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards in the landed HTML, with id attribute, links, text, company and place."""
-    cards = _card_rows(with_cards(kept_pages(read_table(spark, data_dir, "result_pages"))))
-    return cards.withColumn("hrefs", F.array_join("hrefs", "\n"))
+    cards = _card_rows(with_cards(kept_pages(read_pages(spark, data_dir))))
+    return cards.withColumn("hrefs", F.array_join("hrefs", "\n")).distinct()
 
 
 def outcomes(pages: DataFrame) -> DataFrame:
+    """Each distinct page's ``outcome``, number of ``cards`` and ``title``."""
     says_none = F.col("html").contains(NO_RESULTS_NOTE).alias("says_none")
     parsed = with_cards(pages.select("page_id", says_none, "html"))
     cards = F.coalesce(F.array_size("cards"), F.lit(0))
@@ -65,18 +76,19 @@ def outcomes(pages: DataFrame) -> DataFrame:
         .when(cards == 0, "no_cards")
         .otherwise("cards")
     )
-    return parsed.select("page_id", outcome.alias("outcome"), cards.alias("cards"), "title")
+    judged = parsed.select("page_id", outcome.alias("outcome"), cards.alias("cards"), "title")
+    return judged.distinct()
 
 
 def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page load held cards, reported no results, showed nothing or wasn't kept."""
-    return outcomes(read_table(spark, data_dir, "result_pages"))
+    return outcomes(read_pages(spark, data_dir))
 
 
 def new_postings(cards: DataFrame, history: DataFrame) -> DataFrame:
     """Of cards cut from pages, the first of each job that the history doesn't hold."""
     texts = ["card_text", "company_text", "location_text"]
-    order = ["fetched_at", "page_id", "pos"]
+    order = [*FETCH_ORDER, "pos"]
     met = identified(cards).select("job_id", *order, *texts)
     per_page = first_per_group(met, ["job_id", "page_id"], ["pos"])
     firsts = first_per_group(per_page, ["job_id"], order, pages=F.count("*"))
@@ -100,9 +112,9 @@ def pages_to_postings(spark: SparkSession, data_dir: str, out_dir: str | None =
     Reports the pages that gave no card, which is the first sign of a changed layout.
     """
     out = output_folder(spark, out_dir)
-    pages, history = read_tables(spark, data_dir, "result_pages", "extracted_jobs")
+    history = read_table(spark, data_dir, "extracted_jobs")
     parsed, counts = observed(
-        with_cards(kept_pages(pages, "fetched_at")),
+        with_cards(kept_pages(read_pages(spark, data_dir), "fetched_at")).distinct(),
         kept_pages=F.count("*"),
         pages_without_cards=F.count_if(F.size("cards") == 0),
     )
@@ -112,23 +124,21 @@ def pages_to_postings(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored
 
 
+def _filter_ids(pages: DataFrame) -> DataFrame:
+    ids = (query_parameter("url", name).alias(column) for column, name in FILTER_IDS.items())
+    return pages.select("page_id", "run_id", "keyword", "fetched_at", *ids)
+
+
 def with_filter_ids(pages: DataFrame) -> DataFrame:
     """Each distinct page with the filter ids in its address and those cached from earlier pages."""
-    captured = pages.select(
-        "page_id",
-        "run_id",
-        "keyword",
-        "fetched_at",
-        query_parameter("url", TITLE_FILTER_PARAMETER).alias("title_ids"),
-        query_parameter("url", JOB_TYPE_FILTER_PARAMETER).alias("job_type_ids"),
-    )
-    return look_back(
-        captured.distinct(),
-        ["run_id", "keyword"],
-        ["fetched_at", "page_id"],
-        cached_title_ids=Latest("title_ids"),
-        cached_job_type_ids=Latest("job_type_ids"),
-    )
+    cached = {f"cached_{column}": Latest(column) for column in FILTER_IDS}
+    return look_back(_filter_ids(pages).distinct(), ["run_id", "keyword"], FETCH_ORDER, **cached)
+
+
+def latest_filter_ids(pages: DataFrame) -> DataFrame:
+    """Per run and keyword, the filter ids that are cached after its last page."""
+    latest = (Latest(column).of_block(FETCH_ORDER).alias(column) for column in FILTER_IDS)
+    return _filter_ids(pages).groupBy("run_id", "keyword").agg(*latest)
 
 
 def filter_id_cache(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,19 +164,19 @@ def matching_labels(pages: DataFrame, entries: DataFrame) -> DataFrame:
         with_form_labels(kept_pages(pages, "candidate_id"))
         .select("page_id", "candidate_id", F.inline("labels"))
         .withColumn("label", first_line("text"))
-        .withColumn("marked", mark_boundaries("label"))
     )
     filters = entries.select("candidate_id", needles("title_filters"), needles("job_type_filters"))
     section_filters = F.when(is_title, F.col("title_filters")).otherwise(F.col("job_type_filters"))
-    matched = first_where(section_filters, matches)["phrase"].alias("matched_filter")
     judged = lookup(labels, filters, ["candidate_id"], "inner")
-    return judged.select("page_id", "section", "label_no", "label", matched).dropna()
+    judged = with_computed(judged, marked=mark_boundaries("label"))
+    judged = with_computed(judged, matched_filter=first_where(section_filters, matches)["phrase"])
+    shown = judged.select("page_id", "section", "label_no", "label", "matched_filter")
+    return shown.dropna().distinct()
 
 
 def filter_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkboxes of each page's filter form that the candidate's filters call for."""
-    pages, configs = read_tables(spark, data_dir, "result_pages", "candidate_configs")
-    return matching_labels(pages, active_entries(configs))
+    return matching_labels(read_pages(spark, data_dir), read_entries(spark, data_dir))
 
 
 def _completes_repeats(readings: str, index: Column, repeats: int) -> Column:

@@ -1,4 +1,4 @@
-"""Saved jobs as the backend wants them: position records, bulk documents and its table."""
+"""Saved jobs as the backend wants them: position records, and its table of positions."""
 
 from datetime import datetime
 
@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions import places
 from jobsieve.functions.cards import UNKNOWN
-from jobsieve.functions.text import is_blank, non_empty, normalise, or_default, or_empty
+from jobsieve.functions.text import non_empty, normalise, or_default, or_empty
 from jobsieve.functions.times import moment
 from jobsieve.functions.urls import authority, outside_link_or, url_type
 from jobsieve.operators.groups import first_per_group, last_per_group
 from jobsieve.operators.upsert import change_counts, upsert
 from jobsieve.reporting import report
 from jobsieve.settings import BOARD_SOURCE, STORES_AS_OF
-from jobsieve.sinks.bulk import BulkDocuments, document_name, document_number
-from jobsieve.sinks.database import DatabaseTable
-from jobsieve.sinks.tables import AppendTable, SnapshotTable
+from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.landed import read_table, read_tables
 from jobsieve.workspace import materialize, observed, output_folder
 
@@ -25,9 +23,6 @@ POSITION_KEY = ["source", "source_uid"]
 # All that meeting a position again may change; the rest can have been edited by hand.
 REFRESHED_COLUMNS = ["status", "updated_at", "job_url_type"]
 
-# The backend refuses a whole batch if one of these fields is blank in one record.
-REQUIRED_FIELDS = ["source_uid", "title", "job_url"]
-
 SAVED_ORDER = ["date_extracted", "id"]
 
 
@@ -134,58 +129,6 @@ def position_upsert(
     return stored
 
 
-def export_to_database(
-    jobs: DataFrame, table: DatabaseTable, now: datetime, out_dir: str | None = None
-) -> DataFrame:
-    """Do what `position_upsert` does straight in the backend's database, and store the receipts."""
-    out = output_folder(jobs.sparkSession, out_dir)
-    receipts = table.upsert(table_rows(jobs, now), POSITION_KEY, REFRESHED_COLUMNS)
-    refused = F.col("outcome") == "refused"
-    receipts, counts = observed(receipts, delivered=F.count_if(~refused), refused=F.count_if(refused))
-    stored = SnapshotTable(out / "delivery_receipts").write(receipts)
-    report(out, "export_to_database", **counts.get)
-    return stored
-
-
-def _rejection_reason() -> Column:
-    return F.coalesce(*(F.when(is_blank(f"record.{n}"), f"no_{n}") for n in REQUIRED_FIELDS))
-
-
-def position_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish saved jobs as bulk documents, and quarantine records that would sink a batch.
-
-    Where each record goes is first committed to a ledger, from which documents and quarantine
-    are then written. A rerun completes what a stopped one left and adds only new records.
-    """
-    out = output_folder(spark, out_dir)
-    ledger = AppendTable(out / "publication_ledger")
-    documents = BulkDocuments(out / "published_positions")
-    quarantine = AppendTable(out / "quarantined_positions")
-    valid = F.col("reason").isNull()
-
-    jobs = ledger.unstored(read_table(spark, data_dir, "extracted_jobs"), "id")
-    records = jobs.select("id", F.struct(*position_fields()).alias("record"))
-    records = records.withColumn("reason", _rejection_reason())
-    document = F.when(valid, document_number("id", records.where(valid).count()))
-    ledger.append(records.withColumn("document", document))
-
-    pending = sorted(set(ledger.numbers()) - set(quarantine.numbers()))
-    for batch in pending:
-        entries = ledger.read(batch)
-        documents.append_once(entries.where(valid), F.col("record"), F.col("document"), batch)
-        quarantine.append(entries.where(~valid).select("id", "reason", "record.*"), batch)
-    written = ledger.read_batches(pending).agg(F.count("document"), F.count("reason")).first()
-    report(out, "position_publish", published=written[0], quarantined=written[1])
-
-    return ledger.read_batches(ledger.numbers()).select(
-        "id",
-        *(f"record.{name}" for name in REQUIRED_FIELDS),
-        F.when(valid, "published").otherwise("quarantined").alias("outcome"),
-        "reason",
-        document_name(F.col("batch"), F.col("document")).alias("document"),
-    )
-
-
 def reconcile(jobs: DataFrame, positions: DataFrame) -> DataFrame:
     """Set each job's last history row (``job``) against the backend's position of that job."""
     saved = jobs.where(F.col("job_id") != "").select("job_id", F.struct("*").alias("job"))

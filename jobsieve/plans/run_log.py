@@ -51,10 +51,8 @@ class RunLog:
         return self._merge(runs, refresh=["status", *RESULT_COLUMNS])
 
     def _merge(self, runs: DataFrame, refresh: list[str]) -> DataFrame:
-        version = self.table.last_number()
-        logged = self.table.read(version) if version else runs.limit(0)
-        merged = upsert(logged, runs, ["run_id"], refresh).drop("change")
-        return self.table.write(merged, version + 1)
+        merged = upsert(self.table.read_or(runs.limit(0)), runs, ["run_id"], refresh)
+        return self.table.write(merged.drop("change"))
 
 
 def run_outcomes(events: DataFrame, schedules: DataFrame) -> DataFrame:

@@ -1,28 +1,27 @@
-"""The schedule table: which workflows are due, running them, and setting their next run."""
+"""The schedule table: which workflows are due, their locks, and their next run."""
 
-from datetime import datetime, timedelta
-from time import monotonic
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsieve.folders import Folder
+from jobsieve.functions import json_values as js
 from jobsieve.functions.text import or_default
 from jobsieve.functions.times import add_periods, moment, parse_time, time_text
-from jobsieve.operators.groups import first_per_group
-from jobsieve.operators.joins import lookup
-from jobsieve.plans.extraction import Extraction
-from jobsieve.plans.run_log import ERROR_SUMMARY_LENGTH, INTERRUPTED_NOTE, RunLog, metadata_document
+from jobsieve.operators.groups import first_per_group, last_per_group
+from jobsieve.operators.upsert import change_counts, upsert
+from jobsieve.reporting import report
 from jobsieve.settings import STORES_AS_OF
 from jobsieve.sinks.tables import SnapshotTable
+from jobsieve.sources.api import RECORD_ORDER, read_answers, unwrap_records
 from jobsieve.sources.landed import read_table
-from jobsieve.workspace import materialize, materialize_counted, output_folder
+from jobsieve.workspace import materialize, observed, output_folder
 
-ERROR_DETAIL_LENGTH = 500
 
-TICK_RESULT = """
-    schedule_id bigint, workflow_id bigint, run_id string, status string, records_processed bigint,
-    easy_apply_count bigint, non_easy_apply_count bigint, next_run_at string
-"""
+def schedule_table(out: Folder) -> SnapshotTable:
+    """The stored schedules, which all jobs that are given the same output folder share."""
+    return SnapshotTable(out / "schedules")
 
 
 def due(schedules: DataFrame, now: datetime) -> DataFrame:
@@ -42,7 +41,7 @@ def due_schedules(spark: SparkSession, data_dir: str, now: datetime = STORES_AS_
     return due(read_table(spark, data_dir, "schedules"), now)
 
 
-def _update(schedules: DataFrame, chosen: DataFrame, **values) -> DataFrame:
+def _update(schedules: DataFrame, chosen: DataFrame, **values: Column | int) -> DataFrame:
     """Set ``values`` on the ``chosen`` schedules, which column ``chosen`` then marks."""
     marks = chosen.select("schedule_id", F.lit(True).alias("chosen"))
     marked = schedules.join(marks, "schedule_id", "left").fillna(False, ["chosen"])
@@ -51,6 +50,11 @@ def _update(schedules: DataFrame, chosen: DataFrame, **values) -> DataFrame:
     )
 
 
+def lock(schedules: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All schedules, the ``chosen`` ones marked as running."""
+    return _update(schedules, chosen, is_running=1)
+
+
 def advance(schedules: DataFrame, chosen: DataFrame, now: datetime) -> DataFrame:
     """All schedules, the ``chosen`` ones unlocked and set to run one interval after ``now``."""
     return _update(
@@ -66,7 +70,7 @@ def schedule_advance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = STORES_AS_OF
 ) -> DataFrame:
     """Store the schedule table as it is after a tick: those that ran get their next run time."""
-    table = SnapshotTable(output_folder(spark, out_dir) / "schedules")
+    table = schedule_table(output_folder(spark, out_dir))
     schedules = table.read_or(read_table(spark, data_dir, "schedules"))
     updated = materialize(advance(schedules, due(schedules, now).where("NOT locked"), now))
     table.write(updated.drop("chosen"))
@@ -74,85 +78,62 @@ def schedule_advance(
     return updated.select("schedule_id", advanced, "next_run_at", "last_run_at", "is_running")
 
 
-def scheduled_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = STORES_AS_OF
+def schedule_release(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    now: datetime = STORES_AS_OF,
+    workflow_id: int | None = None,
 ) -> DataFrame:
-    """One tick: lock the due schedules, extract for their workflows, log, unlock and advance.
+    """Unlock the schedules that a killed tick left locked, and make them due at once.
 
-    All due workflows share one extraction, so a job is saved once across them. If two ticks
-    start together, only one gets to store its locks and the other fails before doing anything.
+    Returns the released schedules, of one workflow or of all. Run it only while no tick does.
     """
-    out = output_folder(spark, out_dir)
-    table = SnapshotTable(out / "schedules")
-    version = table.last_number()
-    schedules = table.read(version) if version else read_table(spark, data_dir, "schedules")
-    run_id = F.format_string(f"{now:%Y%m%d_%H%M%S}-{version}-%d", "schedule_id")
-    runs, count = materialize_counted(
-        due(schedules, now)
-        .where("NOT locked")
-        .select("schedule_id", "workflow_id", run_id.alias("run_id"), moment(now).alias("started_at"))
-    )
-    if not count:
-        return spark.createDataFrame([], TICK_RESULT)
-
-    table.write(_update(schedules, runs, is_running=1).drop("chosen"), version + 1)
-    try:
-        results = _extract_and_log(Extraction(spark, data_dir, out), runs, now)
-    finally:
-        advanced = table.write(advance(table.read(), runs, now).drop("chosen"))
-    return results.join(advanced.select("schedule_id", "next_run_at"), "schedule_id").select(
-        "schedule_id",
-        "workflow_id",
-        "run_id",
-        "status",
-        "records_processed",
-        "easy_apply_count",
-        (F.col("job_count") - F.col("easy_apply_count")).alias("non_easy_apply_count"),
-        "next_run_at",
+    table = schedule_table(output_folder(spark, out_dir))
+    schedules = table.read_or(read_table(spark, data_dir, "schedules"))
+    stuck = schedules.where(F.col("is_running") == 1)
+    if workflow_id is not None:
+        stuck = stuck.where(F.col("workflow_id") == workflow_id)
+    released = _update(schedules, stuck, is_running=0, next_run_at=time_text(moment(now)))
+    return table.write(released.drop("chosen")).join(stuck, "schedule_id", "left_semi")
+
+
+def latest_schedules(answers: DataFrame) -> DataFrame:
+    """What the backend last said of each schedule, as rows of the schedule table."""
+
+    def stated(name: str, kind: str = "string") -> Column:
+        return js.as_text(js.member(F.col("record"), name)).try_cast(kind).alias(name)
+
+    workflow = (stated(name, "bigint") for name in ("automation_workflow_id", "workflow_id"))
+    schedules = unwrap_records(answers.where(F.col("kind") == "schedule")).select(
+        *RECORD_ORDER,
+        stated("id", "bigint").alias("schedule_id"),
+        F.coalesce(*workflow).alias("workflow_id"),
+        stated("frequency"),
+        stated("interval_value", "int"),
+        stated("next_run_at"),
+        stated("last_run_at"),
+        stated("is_running", "int"),
     )
+    known = schedules.dropna(subset="schedule_id")
+    return last_per_group(known, ["schedule_id"], RECORD_ORDER).drop(*RECORD_ORDER)
 
 
-def _extract_and_log(extraction: Extraction, runs: DataFrame, now: datetime) -> DataFrame:
-    """Run the workflows' extraction between opening and closing their log entries."""
-    started = monotonic()
-    run_log = RunLog(extraction.out)
-
-    def close(totals: DataFrame, status: str, problem: str | None = None) -> DataFrame:
-        # A workflow's links can be too many for one document, so it names the table they are in.
-        links = F.lit(extraction.journal.folder.path).alias("links_table")
-        problem_text = F.lit(problem).cast("string")
-        detail = F.substring(problem_text, 1, ERROR_DETAIL_LENGTH).alias("error")
-        document = metadata_document(["schedule_id", "run_id", "workflow_id"], links, detail)
-        closed = totals.withColumns(
-            {
-                "status": F.lit(status),
-                "finished_at": moment(now + timedelta(seconds=monotonic() - started)),
-                "records_processed": F.col("job_count"),
-                "error_summary": F.substring(problem_text, 1, ERROR_SUMMARY_LENGTH),
-            }
-        )
-        run_log.close(closed.withColumn("metadata", document))
-        return closed
-
-    no_keywords = F.array().cast("array<string>")
-    nothing_saved = runs.withColumns(
-        {"job_count": F.lit(0), "easy_apply_count": F.lit(0), "keywords": no_keywords}
-    )
-    run_log.open(runs)
-    try:
-        workflows = runs.select("workflow_id")
-        entries = lookup(extraction.validated_entries(), workflows, ["workflow_id"], "left_semi")
-        saved = extraction.run(entries, now).groupBy("workflow_id")
-    except KeyboardInterrupt:
-        close(nothing_saved, "success", INTERRUPTED_NOTE)
-        raise
-    except Exception as error:
-        close(nothing_saved, "failed", str(error))
-        raise
-    totals = saved.agg(
-        F.count("*").alias("job_count"),
-        F.count_if("is_easy_apply").alias("easy_apply_count"),
-        F.sort_array(F.collect_set("keyword")).alias("keywords"),
+def schedule_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the schedules in the backend's landed answers into the schedule table.
+
+    A known schedule takes only its workflow and rhythm from the backend. Its times and lock
+    belong to the ticks, and an old answer would make it run again.
+    """
+    out = output_folder(spark, out_dir)
+    table = schedule_table(out)
+    merged = upsert(
+        table.read_or(read_table(spark, data_dir, "schedules")),
+        latest_schedules(read_answers(spark, data_dir)),
+        ["schedule_id"],
+        refresh=["workflow_id", "frequency", "interval_value"],
     )
-    totals = runs.join(totals, "workflow_id", "left").fillna(0)
-    return close(totals.withColumn("keywords", F.coalesce("keywords", no_keywords)), "success")
+    merged, changes = observed(merged, **change_counts())
+    stored = table.write(merged.drop("change"))
+    report(out, "schedule_sync", **changes.get)
+    return stored

@@ -1,76 +1,89 @@
 """Testing cards against their candidate's title filters and block words."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.functions import cards as card
-from jobsieve.functions.text import one_line
-from jobsieve.functions.words import first_contained, mark_boundaries, with_needles
+from jobsieve.functions.words import first_substring, first_whole_word, with_needles
+from jobsieve.operators.columns import with_computed
 from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.joins import lookup
 from jobsieve.plans.cards import SEEN_ORDER, with_job_id
-from jobsieve.plans.configuration import active_entries
-from jobsieve.sources.landed import read_tables
+from jobsieve.plans.configuration import read_entries
+from jobsieve.sources.landed import read_table
 from jobsieve.workspace import materialize
 
 
-def cards_and_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_cards_and_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The landed cards and the `active_entries` of the landed configuration."""
-    cards, configs = read_tables(spark, data_dir, "job_cards", "candidate_configs")
-    return cards, active_entries(configs)
+    return read_table(spark, data_dir, "job_cards"), read_entries(spark, data_dir)
 
 
-def screen(cards: DataFrame, entries: DataFrame, title_only: bool = False) -> DataFrame:
-    """Add to every card what its candidate's active entry makes of it.
-
-    ``active``: there is such an entry; its ``workflow_id`` and limits are added too.
-    ``matched_filter``: the first title filter that occurs as whole words.
-    ``wanted``: the entry has no title filters, or one matched.
-    ``blocked_by``: the first block word that occurs, even inside a word.
-
-    Title filters look at the card's whole text unless ``title_only`` is set.
-    """
-    block_words = F.transform(
-        "block_words", lambda word: F.struct(word.alias("phrase"), F.lower(word).alias("needle"))
-    )
+def _with_rules(cards: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add each card's active entry, as far as it bears on cards; null if it has none."""
     rules = entries.select(
         "candidate_id",
         "workflow_id",
         "search_limit",
         "location_limit",
-        with_needles(F.col("title_filters")).alias("_filters"),
-        block_words.alias("_block_words"),
-    )
-    active = F.col("_filters").isNotNull()
-    has_filters = F.size("_filters") > 0
-    filtered_text = card.title(card.content_lines()) if title_only else F.col("card_text")
-    matched = F.when(has_filters, first_contained(mark_boundaries(filtered_text), "_filters"))
-    blocked_by = first_contained(F.lower(one_line("card_text")), "_block_words")
-    found = F.struct(matched.alias("matched_filter"), blocked_by.alias("blocked_by"))
-    return (
-        lookup(cards, rules, ["candidate_id"])
-        .select("*", active.alias("active"), F.inline(F.array(found)))
-        .withColumn("wanted", active & (~has_filters | F.col("matched_filter").isNotNull()))
-        .drop("_filters", "_block_words")
+        with_needles("title_filters").alias("title_filters"),
+        "block_words",
     )
+    return lookup(cards, rules, ["candidate_id"])
+
+
+def _matched_filter(title_only: bool = False) -> Column:
+    """The first title filter that occurs as whole words in the card's text, or just its title."""
+    text = card.title(card.content_lines()) if title_only else F.col("card_text")
+    return F.when(F.size("title_filters") > 0, first_whole_word(text, "title_filters"))
+
+
+def _is_wanted(matched_filter: Column) -> Column:
+    return matched_filter.isNotNull() | F.array_size("title_filters").eqNullSafe(0)
+
+
+def _blocked_by() -> Column:
+    return F.when(F.size("block_words") > 0, first_substring("card_text", "block_words"))
 
 
 def with_eligibility(cards: DataFrame, entries: DataFrame) -> DataFrame:
-    """`screen` the cards, and add ``job_id`` and ``eligible``: has an id, wanted, not blocked."""
-    eligible = F.col("job_id").isNotNull() & F.col("wanted") & F.col("blocked_by").isNull()
-    return screen(with_job_id(cards), entries).withColumn("eligible", eligible)
+    """Add ``job_id``, the candidate's ``workflow_id`` and limits, and the outcome of its tests.
+
+    ``rejection`` is the first that applies of 'inactive', 'no_id', 'title_mismatch' and 'blocked'.
+    A card without one is ``eligible``.
+    """
+    rejection = (
+        F.when(F.col("title_filters").isNull(), "inactive")
+        .when(F.col("job_id").isNull(), "no_id")
+        .when(~_is_wanted(_matched_filter()), "title_mismatch")
+        .when(_blocked_by().isNotNull(), "blocked")
+    )
+    tested = with_computed(_with_rules(with_job_id(cards), entries), rejection=rejection)
+    eligible = F.col("rejection").isNull()
+    return tested.withColumn("eligible", eligible).drop("title_filters", "block_words")
+
+
+def wanted_cards(cards: DataFrame, entries: DataFrame, title_only: bool = False) -> DataFrame:
+    """The distinct cards that match a title filter, or whose active candidate has none."""
+    tested = with_computed(_with_rules(cards, entries), matched_filter=_matched_filter(title_only))
+    wanted = tested.where(_is_wanted(F.col("matched_filter")))
+    return wanted.select("card_id", "candidate_id", "matched_filter").distinct()
 
 
 def title_filter(spark: SparkSession, data_dir: str, title_only: bool = False) -> DataFrame:
     """The cards that match one of their candidate's title filters as whole words."""
-    screened = screen(*cards_and_entries(spark, data_dir), title_only)
-    return screened.where("wanted").select("card_id", "candidate_id", "matched_filter").distinct()
+    return wanted_cards(*read_cards_and_entries(spark, data_dir), title_only)
+
+
+def blocked_cards(cards: DataFrame, entries: DataFrame) -> DataFrame:
+    """The distinct cards in which a block word occurs, even inside a word, with the first such."""
+    tested = with_computed(_with_rules(cards, entries), blocked_by=_blocked_by())
+    return tested.select("card_id", "candidate_id", "blocked_by").dropna().distinct()
 
 
 def blocklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that contain one of their workflow's block words, with the word."""
-    blocked = screen(*cards_and_entries(spark, data_dir)).where(F.col("blocked_by").isNotNull())
-    return blocked.select("card_id", "candidate_id", "blocked_by").distinct()
+    return blocked_cards(*read_cards_and_entries(spark, data_dir))
 
 
 def credit_first_eligible(cards: DataFrame, entries: DataFrame) -> DataFrame:
@@ -78,9 +91,9 @@ def credit_first_eligible(cards: DataFrame, entries: DataFrame) -> DataFrame:
     shown = ["job_id", "card_id", "candidate_id", "keyword", "distance", "seen_at"]
     judged = with_eligibility(cards, entries).where(F.col("job_id").isNotNull())
     judged = materialize(judged.select(*shown, "eligible").distinct())
-    firsts = materialize(
-        first_per_group(judged.where("eligible"), ["job_id"], SEEN_ORDER, eligible_cards=F.count("*"))
-    )
+    eligible = judged.where("eligible")
+    firsts = first_per_group(eligible, ["job_id"], SEEN_ORDER, eligible_cards=F.count("*"))
+    firsts = materialize(firsts)
     position = F.struct(*SEEN_ORDER)
     accepted_at = firsts.select("job_id", position.alias("accepted_at"))
     rejected = (
@@ -95,4 +108,4 @@ def credit_first_eligible(cards: DataFrame, entries: DataFrame) -> DataFrame:
 
 def first_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each posting to the first card, of any candidate, that passed its filters."""
-    return credit_first_eligible(*cards_and_entries(spark, data_dir))
+    return credit_first_eligible(*read_cards_and_entries(spark, data_dir))

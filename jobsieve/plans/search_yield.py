@@ -8,7 +8,7 @@ from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.joins import lookup
 from jobsieve.plans.cards import PLACE, SEARCH, SEEN_ORDER, identified, with_job_id
 from jobsieve.plans.configuration import DEFAULT_LOCATION_LIMIT
-from jobsieve.plans.screening import cards_and_entries
+from jobsieve.plans.screening import read_cards_and_entries
 from jobsieve.sources.landed import read_table
 from jobsieve.workspace import materialize
 
@@ -42,7 +42,7 @@ def gate_distances(cards: DataFrame, entries: DataFrame) -> DataFrame:
 
 def bucket_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the widening distance searches were needed, given the limit on jobs per place."""
-    return gate_distances(*cards_and_entries(spark, data_dir))
+    return gate_distances(*read_cards_and_entries(spark, data_dir))
 
 
 def yield_by_distance(cards: DataFrame) -> DataFrame:

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from jobsieve.functions.places import zip_token
 from jobsieve.functions.urls import search_url
 from jobsieve.operators.groups import top_per_group
-from jobsieve.plans.configuration import active_entries
-from jobsieve.sources.landed import read_table
+from jobsieve.operators.joins import lookup
+from jobsieve.plans.cards import SEARCH
+from jobsieve.plans.configuration import read_entries
+from jobsieve.plans.pages import latest_filter_ids
+from jobsieve.settings import CARDS_PER_PAGE, LAST_RESULT
+from jobsieve.sources.landed import read_table, read_tables
 
 MAX_COMBOS = 501
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return active_entries(read_table(spark, data_dir, "candidate_configs"))
-
-
 def planned_searches(entries: DataFrame) -> DataFrame:
     """Each active entry's searches, numbered with keyword changing slowest and distance fastest."""
     searches = (
@@ -37,16 +37,41 @@ def planned_searches(entries: DataFrame) -> DataFrame:
 
 def search_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active candidate's ordered list of searches: keyword by location by distance."""
-    return planned_searches(_entries(spark, data_dir)).drop("timespan")
+    return planned_searches(read_entries(spark, data_dir)).drop("timespan")
 
 
 def search_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address of the first result page of every planned search."""
     url = search_url(*map(F.col, ("keyword", "location", "timespan", "distance")))
-    searches = planned_searches(_entries(spark, data_dir))
+    searches = planned_searches(read_entries(spark, data_dir))
     return searches.select("candidate_id", "search_no", url.alias("url"))
 
 
+def pages_to_fetch(cards: DataFrame, pages: DataFrame, entries: DataFrame) -> DataFrame:
+    """The next page of each active candidate's searches whose last landed page was full."""
+    ends = cards.groupBy(*SEARCH).agg(F.max(F.struct("page_start", "pos")).alias("last"))
+    unfinished = ends.where(F.col("last.pos") + 1 >= CARDS_PER_PAGE).select(
+        *SEARCH, (F.col("last.page_start") + CARDS_PER_PAGE).alias("page_start")
+    )
+    unfinished = unfinished.where(F.col("page_start") < LAST_RESULT)
+    timespans = entries.select("candidate_id", "timespan")
+    wanted = lookup(unfinished, timespans, ["candidate_id"], "inner")
+    url = search_url(
+        *map(F.col, ("keyword", "search_location", "timespan", "distance")),
+        start=F.col("page_start"),
+        title_ids=F.col("title_ids"),
+        job_type_ids=F.col("job_type_ids"),
+    )
+    filtered = lookup(wanted, latest_filter_ids(pages), ["run_id", "keyword"])
+    return filtered.select(*SEARCH, "page_start", url.alias("url"))
+
+
+def next_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a collector picks up searches that stopped on a full page, with their filter ids."""
+    cards, pages = read_tables(spark, data_dir, "job_cards", "result_pages")
+    return pages_to_fetch(cards, pages, read_entries(spark, data_dir))
+
+
 def shuffled_combos(entries: DataFrame, seed: int, limit: int) -> DataFrame:
     """Up to ``limit`` keyword and location pairs per entry, ordered by a seeded hash."""
     pairs = entries.withColumn("keyword", F.explode(F.array_distinct("keywords"))).select(
@@ -61,7 +86,7 @@ def random_combos(
     spark: SparkSession, data_dir: str, seed: int = 0, limit: int = MAX_COMBOS
 ) -> DataFrame:
     """Each candidate's keyword and location pairs in a reproducible random order."""
-    return shuffled_combos(_entries(spark, data_dir), seed, limit)
+    return shuffled_combos(read_entries(spark, data_dir), seed, limit)
 
 
 def coverage(planned: DataFrame, cards: DataFrame) -> DataFrame:
@@ -89,6 +114,6 @@ def coverage(planned: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Planned searches that brought no cards, and searches with cards that are no longer planned."""
-    planned = planned_searches(_entries(spark, data_dir))
+    """Planned searches that brought no cards, and searches with cards that aren't planned."""
+    planned = planned_searches(read_entries(spark, data_dir))
     return coverage(planned, read_table(spark, data_dir, "job_cards"))

@@ -3,26 +3,31 @@
 The registry is written by hand and doesn't grow with the data.
 """
 
+from itertools import groupby, product
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from py4j.protocol import Py4JJavaError
 
-from jobsieve.functions.locators import UnsupportedRuleError, texts_at, to_xpath
-from jobsieve.functions.text import non_empty
+from jobsieve.functions.locators import UnsupportedRuleError, could_match, texts_at, to_xpath
+from jobsieve.functions.text import first_where, non_empty
 from jobsieve.operators.groups import last_per_group
 from jobsieve.operators.joins import lookup
 from jobsieve.operators.upsert import upsert
-from jobsieve.plans.pages import kept_pages
+from jobsieve.plans.pages import kept_pages, read_pages
 from jobsieve.reporting import log, report
 from jobsieve.sinks.tables import SnapshotTable
-from jobsieve.sources.landed import read_table, read_tables
+from jobsieve.sources.landed import read_table
 from jobsieve.sources.pages import with_class_names, with_xml
 from jobsieve.workspace import output_folder
 
 # Rules become expressions of one plan, and releases lines of one report, so both must be few.
 MAX_REGISTRY_ROWS = 1000
 
+RULE_OUTCOME = "struct<name: string, matched_by: string, found: array<string>>"
+
 
 def _registry_rows(rows: DataFrame) -> list[Row]:
     found = rows.take(MAX_REGISTRY_ROWS + 1)
@@ -83,50 +88,78 @@ def class_rule_coverage(rules: DataFrame, pages: DataFrame) -> DataFrame:
     return described.join(counts, "name", "left").fillna(0)
 
 
+def _read_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_rules(read_table(spark, data_dir, "selector_rules"))
+
+
 def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many pages each class-name rule works, needs its fallback, or finds nothing."""
-    registry, pages = read_tables(spark, data_dir, "selector_rules", "result_pages")
-    return class_rule_coverage(current_rules(registry), pages)
+    return class_rule_coverage(_read_rules(spark, data_dir), read_pages(spark, data_dir))
 
 
-def _usable_xpath(spark: SparkSession, rule: Row, choice: str) -> str | None:
-    """The XPath of a rule's primary or fallback value; a broken one is logged and passed over."""
-    if not (value := rule[f"{choice}_value"]):
-        return None
+class Locator(NamedTuple):
+    """A rule's 'primary' or 'fallback' value, and the XPath that it amounts to."""
+
+    rule: str
+    choice: str
+    strategy: str
+    value: str
+    xpath: str
+
+
+def _locators(rules: DataFrame) -> list[Locator]:
+    """The rules' values, each primary before its fallback. Broken ones are logged and left out."""
+    locators = []
+    for rule, choice in product(_registry_rows(rules), ("primary", "fallback")):
+        if value := rule[f"{choice}_value"]:
+            try:
+                xpath = to_xpath(rule.strategy, value)
+            except UnsupportedRuleError as error:
+                log.warning("rule %s: %s", rule.name, error)
+            else:
+                locators.append(Locator(rule.name, choice, rule.strategy, value, xpath))
+    return _accepted_by_spark(rules.sparkSession, locators)
+
+
+def _accepted_by_spark(spark: SparkSession, locators: list[Locator]) -> list[Locator]:
+    """Try the locators on a blank page, all at once, and by halves if that fails."""
+    blank = spark.range(1, numPartitions=1).select(F.lit("<html/>").alias("xml"))
     try:
-        xpath = to_xpath(rule.strategy, value)
-        spark.sql("SELECT xpath('<a/>', ?) FROM VALUES (0)", [f"({xpath})/@id"]).first()
-    except (UnsupportedRuleError, PySparkException, Py4JJavaError):
-        log.warning("rule %s: can't use %r as %s", rule.name, value, rule.strategy)
-        return None
-    return xpath
-
-
-def _apply_rule(spark: SparkSession, rule: Row) -> Column:
-    """A struct of what the rule finds on a page; the fallback runs only if the primary fails."""
-    attempts = [F.lit(None).cast("struct<name:string, matched_by:string, found:array<string>>")]
-    for choice in ("primary", "fallback"):
-        if xpath := _usable_xpath(spark, rule, choice):
-            outcome = F.struct(
-                F.lit(rule.name).alias("name"),
-                F.lit(choice).alias("matched_by"),
-                texts_at(xpath).alias("found"),
-            )
-            attempts.append(F.get(F.filter(F.array(outcome), lambda o: F.size(o["found"]) > 0), 0))
-    return F.coalesce(*attempts)
+        blank.select(*(F.xpath("xml", F.lit(f"({one.xpath})/@id")) for one in locators)).first()
+    except (PySparkException, Py4JJavaError):
+        if len(locators) <= 1:
+            log.warning("not valid as XPath: %s", locators)
+            return []
+        halves = locators[: len(locators) // 2], locators[len(locators) // 2 :]
+        return [locator for half in halves for locator in _accepted_by_spark(spark, half)]
+    return locators
+
+
+def _attempt(locator: Locator) -> Column:
+    """A struct of what the locator finds on a page; null if that is nothing."""
+    outcome = F.struct(
+        F.lit(locator.rule).alias("name"),
+        F.lit(locator.choice).alias("matched_by"),
+        texts_at(locator.xpath).alias("found"),
+    )
+    worth_trying = could_match(locator.strategy, locator.value, F.col("lowered"))
+    return F.when(worth_trying, first_where(F.array(outcome), lambda o: F.size(o["found"]) > 0))
 
 
 def extract_by_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per element that a rule finds on a page, numbered in document order, with its text."""
-    spark = pages.sparkSession
-    no_rule = Row(name=None, primary_value=None, fallback_value=None)
-    outcomes = [_apply_rule(spark, rule) for rule in _registry_rows(rules) or [no_rule]]
-    found = with_xml(kept_pages(pages)).select("page_id", F.inline(F.array(*outcomes)))
+    """One row per element that a rule finds on a page, numbered in document order, with its text.
+
+    A rule's fallback is tried only on pages where its primary value finds nothing.
+    """
+    by_rule = groupby(_locators(rules), key=lambda locator: locator.rule)
+    outcomes = [F.coalesce(*map(_attempt, locators)) for _, locators in by_rule]
+    outcomes = F.array(*outcomes).cast(f"array<{RULE_OUTCOME}>")
+    parsed = with_xml(kept_pages(pages)).withColumn("lowered", F.lower("xml"))
+    found = parsed.select("page_id", F.inline_outer(outcomes))
     texts = F.posexplode("found").alias("match_no", "text")
-    return found.select("page_id", "name", "matched_by", texts)
+    return found.select("page_id", "name", "matched_by", texts).distinct()
 
 
 def selector_driven_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all kept pages anew by the registry's class, id, CSS and XPath rules."""
-    registry, pages = read_tables(spark, data_dir, "selector_rules", "result_pages")
-    return extract_by_rules(current_rules(registry), pages)
+    return extract_by_rules(_read_rules(spark, data_dir), read_pages(spark, data_dir))

@@ -5,16 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsieve.functions.times import TICK, day_of, period_of
+from jobsieve.functions.times import TICK, day_of
 from jobsieve.operators.groups import first_per_group, top_per_group
-from jobsieve.operators.joins import lookup
 from jobsieve.operators.running import Latest, count_of, look_back
 from jobsieve.operators.spacing import accept_spaced
 from jobsieve.plans.cards import SEARCH, SEEN_ORDER, identified, with_fields
 from jobsieve.settings import RETENTION_DAYS
 from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.landed import read_table, read_tables
-from jobsieve.workspace import materialize, output_folder
+from jobsieve.workspace import output_folder
 
 POSTINGS_PER_SEARCH = 15
 
@@ -93,19 +92,9 @@ def accepted_with_memory(cards: DataFrame, memory: timedelta) -> DataFrame:
 
     ``suppressed`` counts the cards that each acceptance kept out.
     """
-    seen = materialize(sightings(cards))
-    accepted = accept_spaced(seen, "job_id", SEEN_ORDER, "seen_at", memory + TICK)
-
-    # An acceptance covers parts of two periods, so a card meets at most two of them in the join.
-    period = period_of("seen_at", memory)
-    covering = accepted.withColumn("period", F.explode(F.array(period, period + 1)))
-    times = seen.select("job_id", F.col("seen_at").alias("time"), period.alias("period"))
-    return (
-        lookup(times, covering, ["job_id", "period"], "inner")
-        .where(F.col("time").between(F.col("seen_at"), F.col("seen_at") + F.lit(memory)))
-        .groupBy("card_id", "job_id", "seen_at", F.col("turn").alias("acceptance"))
-        .agg((F.count("*") - 1).alias("suppressed"))
-    )
+    accepted = accept_spaced(sightings(cards), "job_id", SEEN_ORDER, "seen_at", memory + TICK)
+    acceptance = F.col("turn").alias("acceptance")
+    return accepted.select("card_id", "job_id", "seen_at", acceptance, "suppressed")
 
 
 def ttl_accept(spark: SparkSession, data_dir: str, days: int = RETENTION_DAYS) -> DataFrame:
@@ -117,12 +106,13 @@ def versions(cards: DataFrame) -> DataFrame:
     """Each stretch of a job's consecutive cards that agree in title, company and location."""
     readable = with_fields(identified(cards)).where(F.col("title") != "unknown")
     content = F.struct("title", "company", "location").alias("content")
-    shown = materialize(readable.select("job_id", *SEEN_ORDER, content).distinct())
+    shown = readable.select("job_id", *SEEN_ORDER, content).distinct()
     placed = look_back(shown, ["job_id"], SEEN_ORDER, offset=count_of(), previous=Latest("content"))
 
     # A boundary lies before each card that differs from the previous one, and after a job's last.
-    starts = placed.where(~F.col("content").eqNullSafe(F.col("previous"))).drop("previous", "card_id")
-    ends = shown.groupBy("job_id").agg(F.count("*").alias("offset"))
+    changed = ~F.col("content").eqNullSafe(F.col("previous"))
+    starts = placed.where(changed).drop("previous", "card_id")
+    ends = placed.groupBy("job_id").agg(F.count("*").alias("offset"))
     boundaries = look_back(
         starts.unionByName(ends, allowMissingColumns=True),
         ["job_id"],

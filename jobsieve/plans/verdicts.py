@@ -11,7 +11,7 @@ from jobsieve.operators.joins import lookup
 from jobsieve.plans.cards import RECORD_INPUTS, SEEN_ORDER
 from jobsieve.plans.history import remembered_jobs
 from jobsieve.plans.limits import LIMIT_INPUTS, LIMITS, cut_by_limits, save_one_by_one
-from jobsieve.plans.screening import cards_and_entries, with_eligibility
+from jobsieve.plans.screening import read_cards_and_entries, with_eligibility
 from jobsieve.settings import STORES_AS_OF
 from jobsieve.sources.landed import read_table
 from jobsieve.workspace import materialize
@@ -31,7 +31,7 @@ FUNNEL = {
 
 def _inputs(spark: SparkSession, data_dir: str, now: datetime) -> tuple[DataFrame, ...]:
     known = remembered_jobs(read_table(spark, data_dir, "extracted_jobs"), now)
-    return *cards_and_entries(spark, data_dir), known
+    return *read_cards_and_entries(spark, data_dir), known
 
 
 def _judge_first_cards(eligible: DataFrame, known: DataFrame) -> DataFrame:
@@ -59,17 +59,16 @@ def judge(cards: DataFrame, entries: DataFrame, known: DataFrame) -> DataFrame:
     later ones duplicates even if a limit then cuts it; `sequential_limits` has the other reading.
     """
     screened = with_eligibility(cards, entries)
-    screened = materialize(screened.select(*LIMIT_INPUTS, "active", "wanted", "eligible").distinct())
-    firsts = _judge_first_cards(screened.where("eligible").select(*LIMIT_INPUTS), known)
+    screened = materialize(screened.select(*LIMIT_INPUTS, "rejection").distinct())
+    rejection = F.col("rejection")
+    firsts = _judge_first_cards(screened.where(rejection.isNull()).drop(rejection), known)
     jobs = firsts.select("job_id", F.col("card_id").alias("first_card"), "verdict").unionByName(
         known.withColumn("verdict", F.lit("known")), allowMissingColumns=True
     )
     verdict = (
-        F.when(~F.col("active"), "inactive")
-        .when(F.col("job_id").isNull(), "no_id")
+        F.when(rejection.isin("inactive", "no_id"), rejection)
         .when(F.col("verdict") == "known", "known")
-        .when(~F.col("wanted"), "title_mismatch")
-        .when(~F.col("eligible"), "blocked")
+        .when(rejection.isNotNull(), rejection)
         .when(F.col("card_id") != F.col("first_card"), "duplicate")
         .otherwise(F.col("verdict"))
     )

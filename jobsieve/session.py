@@ -1,5 +1,9 @@
 """A Spark session configured for these jobs."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -18,3 +22,13 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     """Get or create a session. Without ``master``, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("jobsieve").config(map=DEFAULTS | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that none leaves executors idle at its tail.
+
+    Returns their results. A failure is raised only after all of them have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

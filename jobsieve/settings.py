@@ -11,9 +11,17 @@ STORES_AS_OF = datetime(2025, 1, 31)
 FEEDS_AS_OF = datetime(2025, 2, 14)
 TRAINING_ENDS = datetime(2025, 2, 10)
 
+# How long the history keeps a posting from being saved again.
 RETENTION_DAYS = 3
 RETENTION = timedelta(days=RETENTION_DAYS)
 
+# The board shows this many cards on a page, and no result beyond the last one here.
+CARDS_PER_PAGE = 25
+LAST_RESULT = 1000
+
+# What people write in place of a password that they have taken out.
+MASKED_PASSWORD = "*****"
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -52,3 +60,6 @@ NOISE_LABELS = Setting(
 
 # The most rows of one group that an order-dependent operator gives to a single task.
 MAX_GROUP_ROWS = Setting("spark.jobsieve.maxGroupRows", "100000")
+
+# How many connections the backend's database or endpoint can take at once.
+DELIVERY_CONNECTIONS = Setting("spark.jobsieve.delivery.connections", "8")

@@ -68,23 +68,26 @@ class SnapshotTable(NumberedFolders):
     """A table that is replaced as a whole; the highest version is the table."""
 
     label = "version"
+    _changing_version: int | None = None
 
     def read(self, version: int | None = None) -> DataFrame:
+        """One version, by default the current one."""
         return self._read_parquet(version or self.last_number())
 
     def read_or(self, initial: DataFrame) -> DataFrame:
-        """The table, or ``initial`` if it was never written."""
-        version = self.last_number()
-        return self.read(version) if version else initial
-
-    def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Publish ``rows`` as the next version and return them as stored.
+        """The table in order to change it, or ``initial`` if it was never written.
 
-        Naming the ``version`` makes the write fail if another job has published it meanwhile.
+        The next `write` fails if another job has changed the table meanwhile.
         """
-        version = version or self.last_number() + 1
-        self._write_parquet(rows, version)
-        return self.read(version)
+        self._changing_version = version = self.last_number()
+        return self.read(version) if version else initial
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Publish ``rows`` as the next version and return them as stored."""
+        replaced = self.last_number() if self._changing_version is None else self._changing_version
+        self._write_parquet(rows, replaced + 1)
+        self._changing_version = None
+        return self.read(replaced + 1)
 
 
 class AppendTable(NumberedFolders):

@@ -1,12 +1,16 @@
 """Records in the backend's landed answers, which come as bare lists or in an envelope."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.functions import json_values as js
+from jobsieve.sources.landed import read_table
 
 SCHEDULE_ENDPOINT = "schedules/due"
 
+# The order in which the backend sent its records.
+RECORD_ORDER = ["fetched_at", "response_id", "pos"]
+
 
 def parse_answers(responses: DataFrame) -> DataFrame:
     """One row per answer with its list of ``items``, which is null if the answer is unusable.
@@ -33,6 +37,11 @@ def parse_answers(responses: DataFrame) -> DataFrame:
     )
 
 
+def read_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed answers, as `parse_answers` gives them."""
+    return parse_answers(read_table(spark, data_dir, "api_responses"))
+
+
 def count_answers(answers: DataFrame) -> dict[str, int]:
     """How many of the parsed answers there are, and how many of them are unusable."""
     totals = answers.agg(F.count("*"), F.count("items")).first()

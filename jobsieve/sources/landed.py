@@ -5,27 +5,42 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsieve.folders import Folder
 from jobsieve.sources.schemas import SCHEMAS
 
+# About this much of compressed HTML or JSON is worth a task of its own.
+PARSED_BYTES_PER_TASK = 256 * 1024
+
 
 class MissingInputError(ValueError):
     """A landed table, or one of its columns, isn't there."""
 
 
-def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:
+def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return Folder(spark, str(data_dir)) / f"{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema; a column that a file lacks reads as null."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_location(spark, data_dir, name).path)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, data_dir, name).path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for jobs that parse every row.
+
+    A table landed as one file may be a single row group, which Spark can't split, so its rows are
+    dealt out to the cores. A folder of files is parsed where it is read.
+    """
+    table = read_table(spark, data_dir, name)
+    worthwhile = table_location(spark, data_dir, name).file_size() // PARSED_BYTES_PER_TASK
+    tasks = min(worthwhile, spark.sparkContext.defaultParallelism)
+    return table.repartition(tasks) if tasks > 1 else table
+
+
 def require_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, but raise `MissingInputError` unless all declared columns exist."""
-    location = _location(spark, data_dir, name)
+    location = table_location(spark, data_dir, name)
     if not location.exists():
         raise MissingInputError(f"table {name} not found at {location.path}")
     table = read_table(spark, data_dir, name)

@@ -4,8 +4,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from html import escape, unescape
-from html.parser import HTMLParser
+from html.entities import html5
 
 from jobsieve.functions.text import WHITE_SPACE
 
@@ -37,12 +38,24 @@ ENDS_SIBLING = {
     "a": ({"a"}, ENDS_PARAGRAPH),
 }
 
+# Text up to the next piece of markup, and that piece. A tag that the page was cut off in is lost.
+_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
+_INSIDE_TAG = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
+_TOKEN = re.compile(
+    rf"""((?:[^<]++|<(?![a-z/!?]))*+)
+    (?: <(script|style|title|textarea)(?=[\s/>])({_INSIDE_TAG})>(.*?)(?=</\2[\s/>]|\Z)
+      | <(/?)([a-z][^\s/>]*+)({_INSIDE_TAG})>
+      | <!--(?:-?>|.*?(?:--!?>|\Z)) | </?[a-z].* | <[^>]*+>? | \Z )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(rf"([^\s/][^\s/=]*+)(?:\s*+=\s*+({_VALUE}))?", re.ASCII)
+_ENTITY = re.compile(r"&(#?[A-Za-z0-9]+[;=]?)")
 _CLASS_NAME = re.compile(r"[^ \t\n\f\r]+")
 _XML_NAME = re.compile(r"(?!xml)[a-z_][a-z0-9_.-]*")
 _NOT_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\U0000fffe\U0000ffff]")
 
 
-@dataclass
+@dataclass(slots=True)
 class Element:
     """An element; its descendants are ``page.nodes[start:end]``."""
 
@@ -50,25 +63,46 @@ class Element:
     attributes: dict[str, str]
     classes: list[str]
     start: int
-    end: int | None = None
+    end: int
 
 
-class Page(HTMLParser):
-    """A page as a flat list of elements and texts in document order, read as a browser would."""
+def _decode_in_attribute(entity: re.Match) -> str:
+    """Only whole entities count in a value, so '&currentJobId=' doesn't start with a '¤'."""
+    return unescape(entity[0]) if entity[1] in html5 or entity[1][0] == "#" else entity[0]
+
 
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea")
+def _read_attributes(written: str) -> tuple[dict[str, str], list[str]]:
+    """A tag's attributes, of which the first of a name counts, and its class names."""
+    attributes = {}
+    for name, value in _ATTRIBUTE.findall(written):
+        bare = value[1:-1] if value.startswith(("'", '"')) else value
+        attributes.setdefault(name.lower(), _ENTITY.sub(_decode_in_attribute, bare))
+    return attributes, _CLASS_NAME.findall(attributes.get("class", ""))
+
+
+class Page:
+    """A page as a flat list of elements and texts in document order, read as a browser would."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.nodes: list[Element | str] = []
         self._open: list[Element] = []
+        self._open_tags: list[str] = []
         self._in_text = False
-        self.feed(re.sub("\r\n?", "\n", html))
-        if self.cdata_elem:
-            self.handle_data(self.rawdata)
-        elif not re.match("<[A-Za-z/!?]", self.rawdata):
-            # Closing would turn a tag or comment that the page was cut off in into text.
-            self.close()
+        self._read_attributes = cache(_read_attributes)
+        tokens = _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n"))
+        for text, raw_tag, raw_attributes, raw_text, closes, tag, attributes in tokens:
+            if text:
+                self._add_text(text)
+            if closes:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
+            elif raw_tag:
+                self._start(raw_tag.lower(), raw_attributes)
+                if raw_tag.lower() not in ("script", "style"):
+                    self._add_text(raw_text)
+            else:
+                self._in_text = False
         self._close_from(0)
 
     def elements(self, within: Element | None = None, tag: str | None = None) -> Iterator[Element]:
@@ -77,55 +111,48 @@ class Page(HTMLParser):
 
     def text(self, element: Element) -> str:
         """The element's trimmed, non-empty text nodes, one per line."""
-        texts = (n for n in self.nodes[element.start : element.end] if isinstance(n, str))
-        return "\n".join(filter(None, (text.strip(WHITE_SPACE) for text in texts)))
+        inside = self.nodes[element.start : element.end]
+        return "\n".join(filter(None, [n.strip(WHITE_SPACE) for n in inside if isinstance(n, str)]))
+
+    def _add_text(self, written: str) -> None:
+        text = unescape(written)
+        self.nodes.append(self.nodes.pop() + text if self._in_text else text)
+        self._in_text = True
 
-    def handle_starttag(self, tag, attrs):
+    def _start(self, tag: str, attributes: str) -> None:
         self._in_text = False
         if tag in ENDS_SIBLING:
             self._close_nearest(*ENDS_SIBLING[tag])
-        if tag in ENDS_PARAGRAPH:
+        if tag in ENDS_PARAGRAPH and "p" in self._open_tags:
             self._close_nearest({"p"}, {"button", "table"})
-        attributes = {name: value or "" for name, value in reversed(attrs)}
-        classes = _CLASS_NAME.findall(attributes.get("class", ""))
-        element = Element(tag, attributes, classes, len(self.nodes) + 1)
+        start = len(self.nodes) + 1
+        element = Element(tag, *self._read_attributes(attributes), start, start)
         self.nodes.append(element)
-        self._open.append(element)
-        if tag in VOID_TAGS:
-            self._close_from(len(self._open) - 1)
+        if tag not in VOID_TAGS:
+            self._open.append(element)
+            self._open_tags.append(tag)
 
-    handle_startendtag = handle_starttag
-
-    def handle_endtag(self, tag):
-        if tag not in ("body", "html"):
-            self._close_nearest({tag}, {"ul", "ol"} if tag == "li" else ())
-
-    def handle_data(self, data):
-        if self.cdata_elem in ("script", "style"):
+    def _end(self, tag: str) -> None:
+        if tag in ("body", "html"):
             return
-        text = unescape(data) if self.cdata_elem else data
-        self.nodes.append(self.nodes.pop() + text if self._in_text else text)
-        self._in_text = True
-
-    def handle_comment(self, data):
-        self._in_text = False
-
-    def parse_marked_section(self, i, report=1):
-        return self.parse_bogus_comment(i, report)
-
-    def _close_nearest(self, tags, unless_inside) -> None:
-        for depth in range(len(self._open) - 1, -1, -1):
-            if self._open[depth].tag in tags:
+        if self._open_tags and self._open_tags[-1] == tag:
+            self._close_from(-1)
+        else:
+            self._close_nearest({tag}, {"ul", "ol"} if tag == "li" else set())
+
+    def _close_nearest(self, tags: set[str], unless_inside: set[str]) -> None:
+        for depth in range(len(self._open_tags) - 1, -1, -1):
+            if self._open_tags[depth] in tags:
                 self._close_from(depth)
                 return
-            if self._open[depth].tag in unless_inside:
+            if self._open_tags[depth] in unless_inside:
                 return
 
     def _close_from(self, depth: int) -> None:
         self._in_text = False
         for element in self._open[depth:]:
             element.end = len(self.nodes)
-        del self._open[depth:]
+        del self._open[depth:], self._open_tags[depth:]
 
 
 def read_cards(html: str) -> dict:
@@ -165,7 +192,7 @@ def read_form_labels(html: str) -> dict:
         legend = next(map(page.text, page.elements(fieldset, "legend")), "").lower()
         section = next((name for cue, name in FORM_SECTIONS.items() if cue in legend), None)
         if section:
-            claimed |= {label.start: (section, label) for label in page.elements(fieldset, "label")}
+            claimed |= {e.start: (section, e) for e in page.elements(fieldset, "label")}
     labels, counts = [], Counter()
     for section, label in (claimed[start] for start in sorted(claimed)):
         labels.append({"section": section, "label_no": counts[section], "text": page.text(label)})
@@ -174,7 +201,8 @@ def read_form_labels(html: str) -> dict:
 
 
 def read_class_names(html: str) -> dict:
-    return {"classes": list({name for element in Page(html).elements() for name in element.classes})}
+    """The distinct class names of the page's elements."""
+    return {"classes": sorted({name for e in Page(html).elements() for name in e.classes})}
 
 
 def read_as_xml(html: str) -> dict:

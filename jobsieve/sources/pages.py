@@ -1,4 +1,8 @@
-"""Structured columns out of landed HTML, which Spark's own XML functions can't read."""
+"""Structured columns out of landed HTML, which Spark's own XML functions can't read.
+
+Pages are read where they are scanned, and copies of a row stay. Callers drop those from the far
+smaller results, so that no HTML has to be shuffled for it.
+"""
 
 from collections.abc import Callable, Iterator
 
@@ -26,21 +30,19 @@ AS_XML = "xml string, texts array<string>"
 
 
 def _read_html(pages: DataFrame, read: Callable[[str], dict], columns: str) -> DataFrame:
-    """Replace ``html`` by the ``columns`` that ``read`` finds in it, once per distinct row."""
+    """Replace ``html`` by the ``columns`` that ``read`` finds in it."""
     kept = [name for name in pages.columns if name != "html"]
     added = StructType.fromDDL(columns)
     arrow_type = to_arrow_type(added)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [{} if html is None else read(html) for html in batch["html"].to_pylist()]
-            arrays = [*batch.select(kept).columns, *pa.array(found, arrow_type).flatten()]
+            html = batch["html"].dictionary_encode()
+            found = pa.array([read(page.as_py()) for page in html.dictionary], arrow_type)
+            arrays = [*batch.select(kept).columns, *found.take(html.indices).flatten()]
             yield pa.RecordBatch.from_arrays(arrays, [*kept, *added.names])
 
-    # Parsing costs far more per byte than the partition sizes that Spark picks allow for.
-    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = pages.distinct().repartition(partitions, *pages.columns)
-    return spread.mapInArrow(read_batches, StructType([*pages.select(kept).schema, *added]))
+    return pages.mapInArrow(read_batches, StructType([*pages.select(kept).schema, *added]))
 
 
 def with_cards(pages: DataFrame) -> DataFrame:

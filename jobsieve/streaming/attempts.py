@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.times import period_of, whole_seconds_between
 from jobsieve.operators.joins import lookup
-from jobsieve.plans.cards import identified
+from jobsieve.plans.cards import ID_INPUTS, identified
 from jobsieve.sinks.tables import AppendTable, SnapshotTable
 from jobsieve.streaming.feeds import DELIVERIES, StreamJob, materialize_with_span
 
@@ -41,7 +41,10 @@ class SightingAttempts(StreamJob):
     """
 
     name = "sighting_attempts"
-    feeds = ("apply_attempts", "job_cards")
+    feeds = {
+        "apply_attempts": ["attempt_id", "run_id", "job_id", "attempted_at"],
+        "job_cards": ["card_id", "run_id", "seen_at", *ID_INPUTS],
+    }
 
     @cached_property
     def arrivals(self) -> AppendTable:
@@ -52,14 +55,15 @@ class SightingAttempts(StreamJob):
         return AppendTable(self.out / self.name)
 
     def transform(self, attempts: DataFrame, cards: DataFrame) -> DataFrame:
-        tried = attempts.select("run_id", "job_id", F.col("attempted_at").alias("time"), "attempt_id")
-        seen = identified(cards).select("run_id", "job_id", F.col("seen_at").alias("time"), "card_id")
+        job = ["run_id", "job_id"]
+        tried = attempts.select(*job, F.col("attempted_at").alias("time"), "attempt_id")
+        seen = identified(cards).select(*job, F.col("seen_at").alias("time"), "card_id")
         return tried.unionByName(seen, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         if self.pairs.has(batch):
             return
-        earlier = rows.sparkSession.createDataFrame([], rows.schema).limit(0)
+        earlier = rows.limit(0)
         if batches := [number for number in self.arrivals.numbers() if number < batch]:
             rows, first, last = materialize_with_span(rows, "time")
             reach = F.lit(SIGHTING_LASTS)

@@ -11,7 +11,7 @@ from jobsieve.functions.times import TICK, hour_of
 from jobsieve.functions.urls import url_type
 from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.spacing import accept_spaced, not_before
-from jobsieve.plans.cards import RECORD_INPUTS, identified, job_records, with_links
+from jobsieve.plans.cards import ID_INPUTS, RECORD_INPUTS, identified, job_records, with_links
 from jobsieve.plans.positions import position_fields
 from jobsieve.settings import RETENTION
 from jobsieve.sinks.tables import AppendTable
@@ -33,7 +33,7 @@ class SeenWithExpiry(StreamJob):
     """
 
     name = "accepted_cards"
-    feeds = ("job_cards",)
+    feeds = {"job_cards": [*ID_INPUTS, *ARRIVAL_ORDER, "seen_at"]}
 
     @cached_property
     def table(self) -> AppendTable:
@@ -62,12 +62,13 @@ class PositionFlush(KeyedStreamJob):
     """Keeps a position per job: as its first card described it, restamped by its last one."""
 
     name = "live_positions"
-    feeds = ("job_cards",)
+    feeds = {"job_cards": [*ID_INPUTS, *RECORD_INPUTS, "landed_at"]}
     keys = ("source_uid",)
 
     def transform(self, cards: DataFrame) -> DataFrame:
         link_type = url_type("apply_url", is_easy_apply()).alias("link_type")
-        typed = with_links(identified(cards)).select("job_id", "landed_at", *RECORD_INPUTS, link_type)
+        linked = with_links(identified(cards))
+        typed = linked.select("job_id", "landed_at", *RECORD_INPUTS, link_type)
         last = F.max(F.struct(*ARRIVAL_ORDER, "link_type"))
         jobs = job_records(first_per_group(typed, ["job_id"], ARRIVAL_ORDER, last=last))
         return jobs.select("landed_at", "last", *position_fields()).select(
@@ -88,7 +89,7 @@ class HourlyCards(KeyedStreamJob):
     """Counts cards per keyword and the hour they were seen in, however late they land."""
 
     name = "hourly_cards"
-    feeds = ("job_cards",)
+    feeds = {"job_cards": [*ARRIVAL_ORDER, "seen_at", "keyword", "card_text"]}
     keys = ("hour_start", "keyword")
 
     def transform(self, cards: DataFrame) -> DataFrame:

@@ -27,14 +27,13 @@ class RunProgress(KeyedStreamJob):
     """Keeps one status row per run. Every column is an aggregate that ignores arrival order."""
 
     name = "run_progress"
-    feeds = ("run_events",)
+    feeds = {"run_events": ["run_id", *EVENT_ORDER, "level", "step", "event"]}
     keys = ("run_id",)
 
     def transform(self, events: DataFrame) -> DataFrame:
         statuses = F.create_map(*(F.lit(text) for pair in STATUS_AFTER.items() for text in pair))
         return (
-            events.select("run_id", *EVENT_ORDER, "level", "step", "event")
-            .dropDuplicates(["event_id"])
+            events.dropDuplicates(["event_id"])
             .groupBy("run_id")
             .agg(
                 or_default(statuses[closing_event()["event"]], "running").alias("status"),
@@ -57,7 +56,7 @@ class ErrorBursts(KeyedStreamJob):
     """
 
     name = "error_alerts"
-    feeds = ("run_events",)
+    feeds = {"run_events": ["candidate_id", *EVENT_ORDER, "level", "message"]}
     keys = ("candidate_id",)
 
     @cached_property

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from jobsieve.folders import Folder
 from jobsieve.sinks.changelog import KeyedTable
 from jobsieve.sources.landed import read_table
 from jobsieve.sources.schemas import SCHEMAS
-from jobsieve.workspace import materialize, observed, output_folder
+from jobsieve.workspace import materialize, observed, output_folder, scratch_scope
 
 # The column that tells when a table's rows arrived.
 ARRIVAL_TIMES = {"job_cards": "landed_at", "run_events": "ts", "apply_attempts": "attempted_at"}
@@ -63,7 +63,8 @@ class StreamJob(ABC):
     """
 
     name: str
-    feeds: tuple[str, ...]
+    # The tables that the job follows, each with the columns that it reads.
+    feeds: ClassVar[dict[str, list[str]]]
 
     def __init__(self, out: Folder):
         self.out = out
@@ -82,18 +83,25 @@ class StreamJob(ABC):
 
     def start(self, feed_dir: str, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval such as '1 minute', stop once caught up."""
-        feeds = [read_feed(self.out.spark, feed_dir, table) for table in self.feeds]
+        feeds = [
+            read_feed(self.out.spark, feed_dir, table).select(*columns)
+            for table, columns in self.feeds.items()
+        ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(*feeds)
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.out / "checkpoints" / self.name).path)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)
         )
         with _stream_defaults(self.out.spark):
             return writer.start()
 
+    def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.out.spark):
+            self.store(rows, batch)
+
     def catch_up(self, feed_dir: str) -> None:
         """Process everything that has arrived, then stop."""
         self.start(feed_dir).awaitTermination()
@@ -105,11 +113,11 @@ class StreamJob(ABC):
         """Feed landed tables to the job in order of arrival, restarting it for each delivery."""
         job = cls(output_folder(spark, out_dir))
         waiting, arrived = (job.out / "replays" / cls.name / n for n in ("waiting", "arrived"))
-        for table in cls.feeds:
+        for table, columns in cls.feeds.items():
             if not (waiting / table).exists():
                 rows = read_table(spark, data_dir, table)
                 number = _delivery_number(rows, ARRIVAL_TIMES[table], deliveries)
-                writer = rows.withColumn("delivery", number).write.partitionBy("delivery")
+                writer = rows.select(*columns, number.alias("delivery")).write.partitionBy("delivery")
                 with (waiting / table).publishing() as staging:
                     writer.parquet(staging.path)
             (arrived / table).make()
@@ -138,7 +146,7 @@ class KeyedStreamJob(StreamJob):
 
 
 def materialize_with_span(rows: DataFrame, time: str) -> tuple[DataFrame, Column, Column]:
-    """Compute a batch once; also gives its first and last ``time`` as literals to prune scans by."""
+    """Compute a batch once, and give its first and last ``time`` as literals to prune scans by."""
     rows, span = observed(rows, first=F.min(time).cast("string"), last=F.max(time).cast("string"))
     rows = materialize(rows)
     return rows, *(F.lit(span.get[end]).cast("timestamp_ntz") for end in ("first", "last"))

@@ -5,6 +5,9 @@ true sizes to choose joins by.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,10 +15,10 @@ from pyspark.sql import functions as F
 
 from jobsieve.folders import Folder
 
-_PROCESS_FOLDER = f"jobsieve-{uuid4().hex}"
+_scratch_name = ContextVar("scratch_name", default=f"jobsieve-scratch-{uuid4().hex}")
 
 
-def _workspace(spark: SparkSession) -> Folder:
+def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -23,18 +26,36 @@ def _workspace(spark: SparkSession) -> Folder:
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="jobsieve-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared) / _PROCESS_FOLDER
+    return Folder(spark, shared)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
-    """The folder a job writes to: ``out_dir``, or a new one in the workspace."""
-    return Folder(spark, str(out_dir)) if out_dir else _workspace(spark) / "out" / uuid4().hex
+    """The folder a job writes to: ``out_dir``, or a new one in the shared folder."""
+    if out_dir:
+        return Folder(spark, str(out_dir))
+    return _shared_folder(spark) / f"jobsieve-out-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate tables in a new folder, which is removed when it ends.
+
+    DataFrames made in the block may depend on them, so results must be stored inside it.
+    """
+    name = f"jobsieve-scratch-{uuid4().hex}"
+    system, own_folder = (_shared_folder(spark) / name).hadoop()
+    outer = _scratch_name.set(name)
+    try:
+        yield
+    finally:
+        _scratch_name.reset(outer)
+        system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written table."""
     spark = rows.sparkSession
-    table = _workspace(spark) / "scratch" / uuid4().hex
+    table = _shared_folder(spark) / _scratch_name.get() / uuid4().hex
     rows.write.parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
 
@@ -50,9 +71,3 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows in the same pass."""
     rows, observation = observed(rows, rows_written=F.count("*"))
     return materialize(rows), observation.get["rows_written"]
-
-
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the intermediate tables this process wrote. Call it once results are stored."""
-    system, path = (_workspace(spark) / "scratch").hadoop()
-    system.delete(path, True)
