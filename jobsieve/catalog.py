@@ -26,7 +26,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith(("_", "read_"))
+        if function.__module__ == module.__name__
+        and not name.startswith(("_", "read_"))
         and [*inspect.signature(function).parameters][:2] == ["spark", "data_dir"]
     }
     return dict(sorted(found.items()))

@@ -104,6 +104,6 @@ def _leaps(
 
         # Rows are stored in order of time, so the literal bound skips what all keys have passed.
         horizon = F.lit(seen.get["horizon"]).cast(rows.schema[time].dataType)
-        ahead = rows.where(F.col(time) >= horizon)
-        ahead = ahead.join(accepted.select(key, opens.alias("_opens")), key)
-        due = ahead.where(F.col(time) >= F.col("_opens")).drop("_opens")
+        openings = accepted.select(F.col(key).alias("_key"), opens.alias("_opens"))
+        is_due = F.col(key).eqNullSafe(F.col("_key")) & (F.col(time) >= F.col("_opens"))
+        due = rows.where(F.col(time) >= horizon).join(openings, is_due, "left_semi")

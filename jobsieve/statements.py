@@ -6,25 +6,34 @@ Each is a file ``sql/<name>.sql`` beside the job's code, over the landed tables.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 from jobsieve.functions.text import WHITE_SPACE
 
-_WHITE_SPACE_SQL = " || ".join(f"chr({ord(character)})" for character in WHITE_SPACE)
 
+@cache
+def _texts() -> dict[str, str]:
+    white_space = " || ".join(f"chr({ord(character)})" for character in WHITE_SPACE)
+    return {
+        file.stem: file.read_text(encoding="utf-8").replace(":white_space", white_space)
+        for file in sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    }
 
-def statements() -> dict[str, str]:
-    """Every statement by name, each with those that it uses written in front of it."""
-    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
-    texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
 
-    def used_by(name: str) -> list[str]:
-        header = re.match(r"-- uses: (.*)", texts[name])
-        direct = header[1].split(", ") if header else []
-        return list(dict.fromkeys(n for used in direct for n in (*used_by(used), used)))
+def steps(name: str) -> dict[str, str]:
+    """The texts of a statement and of all that it uses, each after those that it needs."""
+    text = _texts()[name]
+    header = re.match(r"-- uses: (.*)", text)
+    used = header[1].split(", ") if header else []
+    return {step: sql for other in used for step, sql in steps(other).items()} | {name: text}
+
+
+def statements() -> dict[str, str]:
+    """Every statement by name, as one query with those that it uses written in front."""
 
     def standalone(name: str) -> str:
-        parts = ",\n".join(f"{part} AS MATERIALIZED (\n{texts[part]})" for part in (*used_by(name), name))
-        return f"WITH {parts}\nSELECT * FROM {name}".replace(":white_space", _WHITE_SPACE_SQL)
+        parts = ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in steps(name).items())
+        return f"WITH {parts}\nSELECT * FROM {name}"
 
-    return {name: standalone(name) for name in texts}
+    return {name: standalone(name) for name in _texts()}

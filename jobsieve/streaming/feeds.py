@@ -117,9 +117,7 @@ class StreamJob(ABC):
             if not (waiting / table).exists():
                 rows = read_table(spark, data_dir, table)
                 number = _delivery_number(rows, ARRIVAL_TIMES[table], deliveries)
-                writer = rows.select(*columns, number.alias("delivery")).write.partitionBy("delivery")
-                with (waiting / table).publishing() as staging:
-                    writer.parquet(staging.path)
+                _write_deliveries(rows.select(*columns, number.alias("delivery")), waiting / table)
             (arrived / table).make()
         for number in range(deliveries):
             for delivery in (f"{table}/delivery={number}" for table in cls.feeds):
@@ -158,3 +156,10 @@ def _delivery_number(rows: DataFrame, time: str, deliveries: int) -> Column:
     ends = rows.agg(F.percentile_approx(time, shares).cast("array<string>")).first()[0] or []
     passed = [(F.col(time) > F.lit(end).cast("timestamp_ntz")).cast("int") for end in ends]
     return sum(passed, F.lit(0))
+
+
+def _write_deliveries(rows: DataFrame, folder: Folder) -> None:
+    """Write a folder per delivery. An empty table gives an empty one, so the job still runs."""
+    with folder.publishing() as staging:
+        rows.write.partitionBy("delivery").parquet(staging.path)
+        rows.drop("delivery").limit(0).write.parquet((staging / "delivery=0").path, mode="ignore")
