@@ -128,6 +128,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and remove its intermediate tables afterwards."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(
         format="%(asctime)s %(levelname)-7s message=%(message)s", datefmt="%Y-%m-%d %H:%M:%S"

@@ -7,14 +7,13 @@ from jobsieve.functions.places import zip_token
 from jobsieve.functions.text import (
     contains_any,
     first_line,
-    first_where,
     is_digits,
     normalise,
     or_default,
     or_empty,
     strip,
 )
-from jobsieve.functions.urls import EASY_APPLY, leave_board_redirect
+from jobsieve.functions.urls import EASY_APPLY, leave_board_redirect, posting_url
 from jobsieve.settings import NOISE_LABELS
 
 UNKNOWN = "Unknown"
@@ -44,7 +43,8 @@ def identity() -> Column:
             )
         )
 
-    from_links = first_where(F.transform("hrefs", in_link), lambda hit: hit.isNotNull())
+    nothing = F.lit(None).cast("struct<job_id: string, found_by: string>")
+    from_links = F.aggregate("hrefs", nothing, lambda hit, href: F.coalesce(hit, in_link(href)))
     return F.when(is_digits("attr_id"), found(F.col("attr_id"), "attribute")).otherwise(from_links)
 
 
@@ -96,12 +96,12 @@ def apply_method() -> Column:
     )
 
 
-def apply_url(method: Column, posting_url: Column) -> Column:
-    """Where one applies; the posting itself if no outside link was captured."""
+def apply_url(method: Column, button: Column) -> Column:
+    """Where one applies, by `apply_method`; the job's posting if no outside link was captured."""
     return (
-        F.when(method == "href", leave_board_redirect(F.col("apply_button.href")))
-        .when(method == "opened", F.col("apply_button.opened_url"))
-        .otherwise(posting_url)
+        F.when(method == "href", leave_board_redirect(button["href"]))
+        .when(method == "opened", button["opened_url"])
+        .otherwise(posting_url("job_id"))
     )
 
 

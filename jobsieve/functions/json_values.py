@@ -44,6 +44,7 @@ def elements(value: Column) -> Column:
 
 
 def is_object(value: Column) -> Column:
+    """Whether the value is a JSON object."""
     return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
 
 
@@ -70,4 +71,5 @@ def as_texts(value: Column) -> Column:
 
 
 def as_json(value: Column) -> Column:
+    """The value as JSON text, with its numbers as they were written."""
     return F.regexp_replace(F.to_json(value), f'"{_TAG}([^"]+)"', "$1")

@@ -1,4 +1,4 @@
-"""Page-reading rules as XPath, which Spark evaluates itself."""
+"""Page-reading rules as expressions over the columns that `sources.pages.with_xml` makes."""
 
 import re
 from functools import reduce
@@ -7,6 +7,11 @@ from operator import and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobsieve.functions.text import contains_any
+
+# The strategies that a page's index answers, and how its keys begin.
+_INDEXED = {"class name": ".", "id": "#"}
+
 _CSS_PIECE = re.compile(
     r"""\s*(?P<joint>[,>+~])\s* | (?P<space>\s+) | (?P<tag>\*|[A-Za-z][\w-]*)
     | \.(?P<class_name>[\w-]+) | \#(?P<id>[\w-]+)
@@ -70,7 +75,7 @@ def to_xpath(strategy: str | None, value: str) -> str:
     raise UnsupportedRuleError(f"can't read {value!r} as {strategy}")
 
 
-def could_match(strategy: str, value: str, lowered_page: Column) -> Column:
+def _could_match(strategy: str, value: str) -> Column:
     """A cheap test that is true of every page on which a rule's value finds something.
 
     Each XPath call parses the page anew, which is wasted where the rule's words aren't even there.
@@ -78,18 +83,26 @@ def could_match(strategy: str, value: str, lowered_page: Column) -> Column:
     if strategy == "xpath" and not _PLAIN_XPATH.fullmatch(value):
         return F.lit(True)
 
+    def has_word(word: str) -> Column:
+        return contains_any(F.col("xml"), sorted({word, word.lower()}))
+
     def has_words(alternative: str) -> Column:
         words = sorted(re.findall(r"[A-Za-z0-9_-]+", alternative), key=len, reverse=True)
-        return reduce(and_, (lowered_page.contains(word.lower()) for word in words), F.lit(True))
+        return reduce(and_, map(has_word, words), F.lit(True))
 
     return reduce(or_, map(has_words, value.split(",")))
 
 
-def texts_at(xpath: str) -> Column:
-    """The text of each element that ``xpath`` finds in the columns made by `pages.with_xml`."""
+def texts_at(strategy: str, value: str) -> Column:
+    """The text of each element that a rule's value finds; null or empty if it finds none."""
 
     def text_of(span: Column) -> Column:
         bounds = F.split(span, " ").cast("array<int>")
         return F.array_join(F.slice("texts", bounds[0], bounds[1]), "\n")
 
-    return F.transform(F.xpath("xml", F.lit(f"({xpath})/@_span")), text_of)
+    if strategy in _INDEXED:
+        spans = F.try_element_at("spans", F.lit(_INDEXED[strategy] + value))
+    else:
+        found = F.xpath("xml", F.lit(f"({to_xpath(strategy, value)})/@_span"))
+        spans = F.when(_could_match(strategy, value), found)
+    return F.transform(spans, text_of)

@@ -7,8 +7,8 @@ from jobsieve.functions.text import (
     OTHER_CHARACTER,
     WORD_CHARACTER,
     ColumnOrName,
+    captured,
     is_digits,
-    non_empty,
     or_empty,
     strip,
 )
@@ -20,8 +20,7 @@ INDIA = "India"
 def _standalone(text: ColumnOrName, pattern: str) -> Column:
     """The first match of ``pattern`` that touches no word character, or null."""
     # A lookbehind would see only half of a letter outside the Basic Multilingual Plane.
-    alone = rf"(?:\A|{OTHER_CHARACTER})({pattern})(?!{WORD_CHARACTER})"
-    return non_empty(F.regexp_extract(text, alone, 1))
+    return captured(text, rf"(?:\A|{OTHER_CHARACTER})({pattern})(?!{WORD_CHARACTER})")
 
 
 def zip_token(location: ColumnOrName) -> Column:
@@ -35,10 +34,12 @@ def _comma_piece(location: Column, index: int) -> Column:
 
 
 def city(location: Column) -> Column:
+    """What stands before the first comma; empty without a comma."""
     return _comma_piece(location, 1)
 
 
 def state(location: Column) -> Column:
+    """The piece after the first comma; empty without a comma."""
     return _comma_piece(location, 2)
 
 

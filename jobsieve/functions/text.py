@@ -19,18 +19,22 @@ OTHER_CHARACTER = r"[^\p{L}\p{N}_]"
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
 def strip(text: ColumnOrName) -> Column:
+    """The text without `WHITE_SPACE` at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def or_default(value: ColumnOrName, default: object) -> Column:
+    """The value, or the literal ``default`` if it is null."""
     return F.coalesce(value, F.lit(default))
 
 
 def or_empty(text: ColumnOrName) -> Column:
+    """The text, or empty text if it is null."""
     return or_default(text, "")
 
 
@@ -39,16 +43,23 @@ def non_empty(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def captured(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's first match, or null if there is no match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty text and white space alone."""
     return strip(or_empty(text)) == ""
 
 
 def normalise(text: ColumnOrName) -> Column:
+    """The text stripped and in lower case."""
     return F.lower(strip(text))
 
 
 def first_line(text: ColumnOrName) -> Column:
+    """The text before its first line feed, stripped."""
     return strip(F.substring_index(text, "\n", 1))
 
 
@@ -64,6 +75,7 @@ def is_digits(text: ColumnOrName, length: int | None = None) -> Column:
 
 
 def contains_any(text: Column, needles: Iterable[str]) -> Column:
+    """Whether one of the literal ``needles`` occurs in the text."""
     return reduce(or_, (text.contains(needle) for needle in needles), F.lit(False))
 
 

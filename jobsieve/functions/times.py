@@ -21,10 +21,12 @@ _CALENDAR_YEARS = 9999
 
 
 def moment(value: datetime) -> Column:
+    """A literal timestamp without a zone."""
     return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
 
 
 def day_of(time: ColumnOrName) -> Column:
+    """The time's calendar day."""
     return as_column(time).cast("date")
 
 
@@ -44,6 +46,7 @@ def time_label(time: ColumnOrName) -> Column:
 
 
 def iso_text(time: ColumnOrName) -> Column:
+    """The time in ISO 8601, with its fraction if it has one."""
     return F.translate(as_column(time).cast("string"), " ", "T")
 
 
@@ -60,6 +63,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """`seconds_between`, rounded down."""
     return F.floor(seconds_between(start, end)).cast("bigint")
 
 

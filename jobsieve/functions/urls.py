@@ -1,18 +1,12 @@
 """Reading, decoding, classifying and building links."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobsieve.functions.text import (
-    ColumnOrName,
-    as_column,
-    contains_any,
-    is_digits,
-    non_empty,
-    or_empty,
-)
+from jobsieve.functions.text import ColumnOrName, as_column, captured, is_digits, or_empty
 from jobsieve.settings import ATS_DOMAINS, BOARD_DOMAIN
 
 EASY_APPLY = "Easy Apply"
@@ -32,7 +26,7 @@ def _form_decode(text: Column) -> Column:
     """Turn '+' into a space and decode escapes; malformed ones stay as written."""
     escaped = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
     # The JVM would give one U+FFFD for a whole encoded surrogate rather than one per byte.
-    return F.url_decode(F.regexp_replace(escaped, "(?i)%ED(?=%[AB][0-9A-F])", "%FF"))
+    return F.url_decode(F.regexp_replace(escaped, "%[Ee][Dd](?=%[ABab][0-9A-Fa-f])", "%FF"))
 
 
 def percent_decode(text: Column) -> Column:
@@ -42,8 +36,7 @@ def percent_decode(text: Column) -> Column:
 
 def redirect_target(link: ColumnOrName) -> Column:
     """The first non-empty ``url`` parameter of the link's query, decoded once; else null."""
-    query = F.regexp_extract(link, r"\A[^?#]*\?([^#]*)", 1)
-    return _form_decode(non_empty(F.regexp_extract(query, r"(?:\A|&)url=([^&]+)", 1)))
+    return _form_decode(captured(link, r"\A[^?#]*+\?(?:[^#]*?&)??url=([^&#]++)"))
 
 
 def leave_board_redirect(link: Column) -> Column:
@@ -71,7 +64,7 @@ def follow_redirects(link: ColumnOrName) -> Column:
 
 def query_parameter(link: ColumnOrName, name: str) -> Column:
     """The first non-empty value of a parameter, as written; else null."""
-    return non_empty(F.regexp_extract(link, rf"[?&]\Q{name}\E=([^&]+)", 1))
+    return captured(link, rf"[?&]\Q{name}\E=([^&]+)")
 
 
 def authority(link: ColumnOrName) -> Column:
@@ -83,10 +76,11 @@ def authority(link: ColumnOrName) -> Column:
 def url_type(apply_url: ColumnOrName, is_easy_apply: ColumnOrName) -> Column:
     """Where one applies: on the board, in a tracking system, behind a login or at the company."""
     site = authority(apply_url)
+    tracking_systems = "|".join(map(re.escape, ATS_DOMAINS.items())) or "(?!)"
     return (
         F.when(as_column(is_easy_apply), EASY_APPLY)
         .when(or_empty(apply_url) == "", "Unknown")
-        .when(contains_any(site, ATS_DOMAINS.items()), ATS)
+        .when(site.rlike(tracking_systems), ATS)
         .when(site.contains(BOARD_DOMAIN.text()), "Board Login Required")
         .otherwise("Company Website")
     )

@@ -10,7 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobsieve.functions.text import WORD_CHARACTER, ColumnOrName, first_where, one_line
+from jobsieve.functions.text import (
+    WORD_CHARACTER,
+    ColumnOrName,
+    as_column,
+    contains_any,
+    first_where,
+    one_line,
+)
 
 BOUNDARY = "\n"
 
@@ -23,7 +30,8 @@ def fold_case(text: ColumnOrName) -> Column:
     folded = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
     for rare, usual in SECOND_SMALL_FORMS.items():
         folded = F.replace(folded, F.lit(rare), F.lit(usual))
-    return folded
+    needs_care = contains_any(as_column(text), ["İ", "Σ", *SECOND_SMALL_FORMS])
+    return F.when(needs_care, folded).otherwise(F.lower(text))
 
 
 def terms(text: ColumnOrName) -> Column:
@@ -44,29 +52,32 @@ def _enclose(text: Column, edge: str) -> Column:
 
 def mark_boundaries(text: ColumnOrName) -> Column:
     """The case-folded text on one line, with `BOUNDARY` before and after every word."""
-    return _mark(fold_case(one_line(text)))
+    return _mark(one_line(fold_case(text)))
 
 
-def needle(phrase: Column) -> Column:
+def _needle_of(folded: Column) -> Column:
+    marked = F.btrim(_mark(folded), F.lit(BOUNDARY))
+    return F.when(~folded.contains("\n"), _enclose(marked, BOUNDARY))
+
+
+def needle(phrase: ColumnOrName) -> Column:
     """What a marked text contains where ``phrase`` occurs in it; null if it never can."""
-    marked = F.btrim(_mark(fold_case(phrase)), F.lit(BOUNDARY))
-    return F.when(~phrase.contains("\n"), _enclose(marked, BOUNDARY))
+    return _needle_of(fold_case(phrase))
 
 
 def with_needles(phrases: ColumnOrName) -> Column:
     """Prepare a list of phrases for `first_whole_word`: each with its `needle` and short cuts."""
 
-    def prepare(phrase: Column) -> Column:
-        folded = fold_case(phrase)
+    def prepare(phrase: Column, folded: Column) -> Column:
         ends_in_words = folded.rlike(rf"(?s)\A{WORD_CHARACTER}(?:.*{WORD_CHARACTER})?\z")
         return F.struct(
             phrase.alias("phrase"),
             folded.alias("folded"),
             F.when(ends_in_words, _enclose(folded, " ")).alias("spaced"),
-            needle(phrase).alias("needle"),
+            _needle_of(folded).alias("needle"),
         )
 
-    return F.transform(phrases, prepare)
+    return F.zip_with(phrases, F.transform(phrases, fold_case), prepare)
 
 
 def _first_in(text: Column, items: ColumnOrName, test: Callable[..., Column]) -> Column:
@@ -86,7 +97,7 @@ def first_whole_word(text: ColumnOrName, phrases: ColumnOrName) -> Column:
             folded.contains(phrase["spaced"]) | _mark(folded).contains(phrase["needle"])
         )
 
-    return _first_in(_enclose(fold_case(one_line(text)), " "), phrases, occurs)["phrase"]
+    return _first_in(_enclose(one_line(fold_case(text)), " "), phrases, occurs)["phrase"]
 
 
 def first_substring(text: ColumnOrName, words: ColumnOrName) -> Column:

@@ -7,15 +7,14 @@ spreads over, so 'senior' says next to nothing and 'site reliability' a lot.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.functions import cards as card
 from jobsieve.functions.times import moment
 from jobsieve.functions.words import terms
 from jobsieve.operators.groups import first_per_group, top_per_group
 from jobsieve.operators.joins import lookup
-from jobsieve.plans.cards import SEEN_ORDER, identified
+from jobsieve.plans.cards import SEEN_ORDER, identified, with_fields
 from jobsieve.reporting import report
 from jobsieve.settings import TRAINING_ENDS
 from jobsieve.sinks.tables import SnapshotTable
@@ -59,8 +58,9 @@ def train(examples: DataFrame) -> DataFrame:
         shares.where(F.col("term") == ANY_TITLE), ["term"], [F.desc("seen"), "keyword"], SUGGESTIONS
     )
 
-    def votes(rows: DataFrame, weight) -> DataFrame:
-        return rows.select("term", "keyword", (F.col("share") * weight).cast(VOTE_TYPE).alias("vote"))
+    def votes(rows: DataFrame, weight: Column | float) -> DataFrame:
+        vote = (F.col("share") * weight).cast(VOTE_TYPE)
+        return rows.select("term", "keyword", vote.alias("vote"))
 
     return votes(telling, focus * trust).union(votes(commonest, ANY_TITLE_WEIGHT))
 
@@ -82,7 +82,7 @@ def title_keyword_model(
     """
     out = output_folder(spark, out_dir)
     cards = identified(read_table(spark, data_dir, "job_cards"))
-    titled = cards.select("job_id", "keyword", *SEEN_ORDER, card.title(card.content_lines()).alias("title"))
+    titled = with_fields(cards).select("job_id", "keyword", *SEEN_ORDER, "title")
     # A job counts once per title and keyword, however often it is shown.
     titled = materialize(first_per_group(titled, ["job_id", "title", "keyword"], SEEN_ORDER))
     is_past = F.col("seen_at") < moment(split)

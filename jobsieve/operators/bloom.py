@@ -37,7 +37,7 @@ def build_filter(rows: DataFrame, value: str) -> DataFrame:
     members, size = materialize_counted(rows.select(value).dropna().distinct())
     words = MIN_WORDS + size * BITS_PER_VALUE // 64
     masks = members.select(_word_number(value, words), _mask(value).alias("word"))
-    blank = rows.sparkSession.range(words).select(F.col("id").alias("word_no"), F.lit(0).alias("word"))
+    blank = rows.sparkSession.range(words).toDF("word_no").withColumn("word", F.lit(0))
     filled = masks.unionByName(blank).groupBy("word_no").agg(F.bit_or("word").alias("word"))
     shard = F.expr(f"word_no div {WORDS_PER_SHARD}").alias("shard")
     return filled.groupBy(shard).agg(ordered_list("word", ["word_no"]).alias("words"))

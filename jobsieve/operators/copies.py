@@ -1,0 +1,21 @@
+"""Dropping copies of a row from a stream."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie near each other in a task, without a shuffle.
+
+    In a batch query, ``distinct`` does this by itself. A stream's ``dropDuplicates`` doesn't, and
+    would pull a flood of copies of one row through a single task, so this goes before it.
+    """
+
+    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_batches, rows.schema.toNullable())

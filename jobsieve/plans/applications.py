@@ -2,10 +2,10 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.functions.text import WORD_CHARACTER, non_empty, or_default, or_empty
+from jobsieve.functions.text import WORD_CHARACTER, captured, or_default, or_empty
 from jobsieve.functions.times import moment, whole_seconds_between
 from jobsieve.operators.groups import first_per_group, last_per_group
 from jobsieve.operators.joins import lookup
@@ -64,9 +64,8 @@ def apply_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def log_rows(attempts: DataFrame) -> DataFrame:
     """Attempts as rows of the application log, with job and company read from the page title."""
 
-    def from_title(piece: int, pattern: str):
-        text = F.split_part("page_title", F.lit(TITLE_SEPARATOR), F.lit(piece))
-        return non_empty(F.regexp_extract(text, pattern, 1))
+    def from_title(piece: int, pattern: str) -> Column:
+        return captured(F.split_part("page_title", F.lit(TITLE_SEPARATOR), F.lit(piece)), pattern)
 
     return attempts.select(
         "attempt_id",
@@ -98,6 +97,7 @@ def application_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def tried_since(attempts: DataFrame, start: datetime) -> DataFrame:
+    """Per job, the attempts and successes strictly after ``start``."""
     recent = attempts.where(F.col("attempted_at") > moment(start)).dropna(subset="job_id")
     jobs = recent.select("job_id", *ATTEMPT_ORDER, "succeeded").distinct().groupBy("job_id")
     return jobs.agg(
@@ -141,7 +141,7 @@ def cooldown_cap(
 
 
 def _questions_asked(attempts: DataFrame) -> DataFrame:
-    """One row per attempt and question: the ``fields`` asking it on that form, and the last answer."""
+    """One row per attempt and question: the form's ``fields`` asking it, and the last answer."""
     fields = attempts.select(*ATTEMPT_ORDER, F.posexplode("answers").alias("pos", "field"))
     return (
         fields.where(F.col("field.question").isNotNull())

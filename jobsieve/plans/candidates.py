@@ -117,7 +117,7 @@ def candidate_sync(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     candidates = SnapshotTable(out / "candidates")
     cached = candidates.read_or(cache).select("candidate_id", *SYNCED_COLUMNS, "created_at")
     merged = upsert(cached, latest, ["candidate_id"], refresh=SYNCED_COLUMNS)
-    merged, changes = observed(merged, **change_counts())
+    counted, changes = observed(merged, **change_counts())
 
     marketing = SnapshotTable(out / "candidate_marketing")
     stated = latest.select("candidate_id", "run_extract")
@@ -125,13 +125,13 @@ def candidate_sync(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     stored, flags, counts = side_by_side(
         spark,
-        partial(candidates.write, merged),
+        partial(candidates.write, counted.drop("change")),
         partial(marketing.write, flags.drop("change")),
         partial(count_answers, answers),
     )
     report(out, "candidate_sync", **counts, **changes.get)
     flagged = stored.join(flags, "candidate_id", "left")
-    return flagged.select(*cached.columns, "run_extract", "change")
+    return flagged.join(merged.select("candidate_id", "change"), "candidate_id")
 
 
 def cached_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -56,7 +56,7 @@ def with_fields(cards: DataFrame) -> DataFrame:
 def with_links(cards: DataFrame) -> DataFrame:
     """Add to identified cards the posting's ``url``, the ``apply_url`` and ``how`` it was got."""
     linked = cards.withColumns({"url": posting_url("job_id"), "how": card.apply_method()})
-    return linked.withColumn("apply_url", card.apply_url(F.col("how"), F.col("url")))
+    return linked.withColumn("apply_url", card.apply_url(F.col("how"), F.col("apply_button")))
 
 
 def job_records(cards: DataFrame) -> DataFrame:

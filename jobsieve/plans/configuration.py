@@ -15,13 +15,17 @@ from jobsieve.functions.text import (
 )
 from jobsieve.operators.groups import first_per_group
 from jobsieve.reporting import report
-from jobsieve.settings import MASKED_PASSWORD
+from jobsieve.settings import (
+    DEFAULT_BLOCK_WORDS,
+    DEFAULT_DISTANCE,
+    DEFAULT_KEYWORDS,
+    MASKED_PASSWORD,
+)
 from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.landed import read_table, require_table
 from jobsieve.workspace import observed, output_folder
 
 # What applies where neither a candidate's entry nor its workflow's settings say otherwise.
-DEFAULT_DISTANCE = 50
 DEFAULT_DISTANCE_BUCKETS = [5, 10, 25, 50, 100]
 DEFAULT_LOCATION = "United States"
 DEFAULT_TIMESPAN = "24h"
@@ -44,7 +48,11 @@ SEVERITIES = {
 
 def _max_distance() -> Column:
     stated = (F.nullifzero(name) for name in ("distance_miles", "settings.distance_miles"))
-    return F.coalesce(*stated, F.lit(DEFAULT_DISTANCE))
+    return F.coalesce(*stated, F.lit(DEFAULT_DISTANCE.number()))
+
+
+def _default_keywords() -> Column:
+    return items_or(comma_list("settings.default_keywords"), F.lit(DEFAULT_KEYWORDS.items()))
 
 
 def _timespan() -> Column:
@@ -71,7 +79,7 @@ def active_entries(configs: DataFrame, active_by_default: bool = False) -> DataF
     entries = first_per_group(
         named.drop("name", "username", "password"), ["candidate_id"], ["config_id"]
     )
-    default_keywords = comma_list("settings.default_keywords")
+    block_words = comma_list(or_default("settings.blacklist_words", DEFAULT_BLOCK_WORDS.text()))
     default_location = or_default(non_empty("settings.default_location"), DEFAULT_LOCATION)
     locations = items_or(filled_items("locations"), F.array(default_location))
     location_limit = or_default("settings.jobs_per_location_limit", DEFAULT_LOCATION_LIMIT)
@@ -79,7 +87,7 @@ def active_entries(configs: DataFrame, active_by_default: bool = False) -> DataF
         "candidate_id",
         "config_id",
         "workflow_id",
-        items_or(filled_items("keywords"), default_keywords).alias("keywords"),
+        items_or(filled_items("keywords"), _default_keywords()).alias("keywords"),
         F.transform(locations, strip).alias("locations"),
         _max_distance().alias("max_distance"),
         _timespan().alias("timespan"),
@@ -88,7 +96,7 @@ def active_entries(configs: DataFrame, active_by_default: bool = False) -> DataF
         _distances().alias("distances"),
         filled_items("title_filters").alias("title_filters"),
         filled_items("job_type_filters").alias("job_type_filters"),
-        comma_list("settings.blacklist_words").alias("block_words"),
+        block_words.alias("block_words"),
     )
 
 
@@ -110,7 +118,7 @@ def findings(configs: DataFrame) -> DataFrame:
     no_password = is_blank("password") | (F.col("password") == MASKED_PASSWORD)
     applies = {
         "missing_id": is_blank("candidate_id"),
-        "no_keywords": ~has_keyword & (F.size(comma_list("settings.default_keywords")) == 0),
+        "no_keywords": ~has_keyword & (F.size(_default_keywords()) == 0),
         "unusual_distance": ~_max_distance().between(*USUAL_DISTANCES),
         "no_login": is_blank("username") | no_password,
         "dry_run": F.col("settings.dry_run"),
@@ -143,6 +151,7 @@ def config_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def without_passwords(rows: DataFrame) -> DataFrame:
+    """The rows with empty text for every ``password``."""
     return rows.withColumn("password", F.lit(""))
 
 

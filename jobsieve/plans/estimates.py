@@ -28,7 +28,7 @@ def daily_sketches(cards: DataFrame) -> DataFrame:
 
 
 def _distinct_in(sketches: Column) -> Column:
-    # A sketch that was never merged estimates by the order its values came in; a merged one doesn't.
+    # Only a merged sketch gives an estimate that is independent of the order its values came in.
     merged = F.hll_union_agg(sketches)
     return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
@@ -56,7 +56,7 @@ def trailing_estimates(sketches: DataFrame, days: int) -> DataFrame:
 def approx_distinct_jobs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Store daily sketches per keyword, and estimate distinct postings per day and trailing days."""
+    """Store daily sketches per keyword, and estimate distinct postings per day and last days."""
     table = SnapshotTable(output_folder(spark, out_dir) / "daily_job_sketches")
     sketches = table.write(daily_sketches(read_table(spark, data_dir, "job_cards")))
     return trailing_estimates(sketches, days)

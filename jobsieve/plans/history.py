@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from jobsieve.folders import Folder
 from jobsieve.functions.times import moment
 from jobsieve.operators.groups import last_per_group
-from jobsieve.operators.upsert import change_counts, upsert
+from jobsieve.operators.upsert import materialize_changes, upsert
 from jobsieve.plans.cards import RECORD_INPUTS, SEEN_ORDER, identified, job_records
 from jobsieve.reporting import report
 from jobsieve.settings import RETENTION_DAYS, STORES_AS_OF
@@ -70,11 +70,10 @@ def history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     table = history_table(out)
     cards = identified(read_table(spark, data_dir, "job_cards")).select("job_id", *RECORD_INPUTS)
     latest = job_records(last_per_group(cards, ["job_id"], SEEN_ORDER))
-    merged = upsert(read_history(table, data_dir), latest, ["id"])
-    merged, changes = observed(merged, **change_counts())
-    stored = table.write(merged.replace("updated", "replaced", "change"))
-    report(out, "history_upsert", **changes.get)
-    return stored
+    merged, changes = materialize_changes(upsert(read_history(table, data_dir), latest, ["id"]))
+    table.write(merged.drop("change"))
+    report(out, "history_upsert", **changes)
+    return merged.replace("updated", "replaced", "change")
 
 
 def _conform(generation: DataFrame) -> DataFrame:

@@ -66,6 +66,9 @@ def _count_ahead(cards: DataFrame, largest_place: int, **kinds: Column) -> DataF
     So a card takes part in a logarithmic number of running counts and is never paired with
     another. Level 0 is the card's own search.
     """
+    if largest_place <= MAX_GROUP_ROWS.number():
+        # One shuffle of the cards then serves all levels, and the sum over them.
+        cards = cards.repartition("place")
     own_search = F.col("level") == 0
     outer_half = F.expr("level > 0 AND shiftright(ring, level - 1) % 2 = 1")
     nodes = cards.withColumn("level", F.explode(F.sequence(F.lit(0), "ring_bits")))

@@ -11,12 +11,12 @@ from jobsieve.functions.text import non_empty, normalise, or_default, or_empty
 from jobsieve.functions.times import moment
 from jobsieve.functions.urls import authority, outside_link_or, url_type
 from jobsieve.operators.groups import first_per_group, last_per_group
-from jobsieve.operators.upsert import change_counts, upsert
+from jobsieve.operators.upsert import materialize_changes, upsert
 from jobsieve.reporting import report
-from jobsieve.settings import BOARD_SOURCE, STORES_AS_OF
+from jobsieve.settings import BOARD_SOURCE, DEFAULT_COUNTRY, STORES_AS_OF
 from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.landed import read_table, read_tables
-from jobsieve.workspace import materialize, observed, output_folder
+from jobsieve.workspace import materialize, output_folder
 
 POSITION_KEY = ["source", "source_uid"]
 
@@ -26,7 +26,7 @@ REFRESHED_COLUMNS = ["status", "updated_at", "job_url_type"]
 SAVED_ORDER = ["date_extracted", "id"]
 
 
-def position_fields(default_country: str = places.USA, whole_words: bool = False) -> list[Column]:
+def position_fields(whole_words: bool = False) -> list[Column]:
     """The fourteen fields of a position record, from the columns of a history row."""
     location = normalise(or_empty("location"))
     zipcode = or_empty("zipcode")
@@ -39,7 +39,7 @@ def position_fields(default_country: str = places.USA, whole_words: bool = False
         places.city(location).alias("city"),
         places.state(location).alias("state"),
         places.position_zip(zipcode, location).alias("zip"),
-        places.published_country(basis, default_country).alias("country"),
+        places.published_country(basis, DEFAULT_COUNTRY.text()).alias("country"),
         link.alias("job_url"),
         link.alias("apply_url"),
         F.lit(BOARD_SOURCE.text()).alias("source"),
@@ -50,12 +50,13 @@ def position_fields(default_country: str = places.USA, whole_words: bool = False
     ]
 
 
-def position_records(
-    spark: SparkSession, data_dir: str, default_country: str = places.USA, whole_words: bool = False
-) -> DataFrame:
-    """Saved jobs as the backend's position records, with city, state, zip and country."""
+def position_records(spark: SparkSession, data_dir: str, whole_words: bool = False) -> DataFrame:
+    """Saved jobs as the backend's position records, with city, state, zip and country.
+
+    With ``whole_words``, a country's name doesn't count inside a word, as in Indianapolis.
+    """
     jobs = read_table(spark, data_dir, "extracted_jobs")
-    return jobs.select("id", *position_fields(default_country, whole_words))
+    return jobs.select("id", *position_fields(whole_words))
 
 
 def url_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def compare_country_rules(jobs: DataFrame) -> DataFrame:
     zipcode, location = F.col("zipcode"), F.col("location")
     pairs = jobs.fillna("", ["zipcode", "location"]).groupBy(zipcode, location)
     countries = {
-        "api_country": places.published_country(F.col("api_basis")),
+        "api_country": places.published_country(F.col("api_basis"), DEFAULT_COUNTRY.text()),
         "table_country": places.table_country(zipcode),
         "search_country": places.search_country(zipcode),
     }
@@ -121,12 +122,11 @@ def position_upsert(
     out = output_folder(spark, out_dir)
     jobs, landed = read_tables(spark, data_dir, "extracted_jobs", "job_positions")
     table = SnapshotTable(out / "positions")
-    positions = table.read_or(landed).select(*landed.columns)
-    merged = upsert(positions, table_rows(jobs, now), POSITION_KEY, REFRESHED_COLUMNS)
-    merged, changes = observed(merged, **change_counts())
-    stored = table.write(merged)
-    report(out, "position_upsert", **changes.get)
-    return stored
+    merged = upsert(table.read_or(landed), table_rows(jobs, now), POSITION_KEY, REFRESHED_COLUMNS)
+    merged, changes = materialize_changes(merged)
+    table.write(merged.drop("change"))
+    report(out, "position_upsert", **changes)
+    return merged
 
 
 def reconcile(jobs: DataFrame, positions: DataFrame) -> DataFrame:

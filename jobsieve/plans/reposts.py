@@ -13,6 +13,7 @@ from jobsieve.workspace import materialize
 
 
 def final_destinations(jobs: DataFrame) -> DataFrame:
+    """The ``final_url`` and ``hops`` of each history row that has an apply link."""
     linked = jobs.where(F.col("apply_url") != "")
     return linked.select("id", F.inline(F.array(follow_redirects("apply_url"))))
 

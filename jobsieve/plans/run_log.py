@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.folders import Folder
+from jobsieve.functions.cards import apply_method, apply_url
 from jobsieve.functions.text import non_empty
 from jobsieve.functions.times import day_of, iso_text
 from jobsieve.operators.groups import first_per_group, ordered_list
 from jobsieve.operators.joins import lookup
 from jobsieve.operators.upsert import upsert
-from jobsieve.plans.cards import SEEN_ORDER, identified, with_links
+from jobsieve.plans.cards import SEEN_ORDER, identified
 from jobsieve.plans.runs import at_first_event, closing_event, count_events, distinct_events
 from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.landed import read_table, read_tables
@@ -116,8 +117,10 @@ def metadata_document(parameters: list[str], links: Column, *extra: Column) -> C
 
 def jobs_met(cards: DataFrame) -> DataFrame:
     """Each run's first card of every job, with its ``apply_url`` and ``how`` that was got."""
-    met = with_links(identified(cards)).select("run_id", "job_id", *SEEN_ORDER, "how", "apply_url")
-    return first_per_group(met, ["run_id", "job_id"], SEEN_ORDER)
+    job = ["run_id", "job_id"]
+    met = identified(cards).select(*job, *SEEN_ORDER, apply_method().alias("how"), "apply_button")
+    link = apply_url(F.col("how"), F.col("apply_button"))
+    return first_per_group(met, job, SEEN_ORDER).withColumn("apply_url", link)
 
 
 def result_documents(cards: DataFrame) -> DataFrame:
@@ -137,7 +140,8 @@ def result_documents(cards: DataFrame) -> DataFrame:
         ordered_list("apply_url", SEEN_ORDER).alias("links"),
     )
     links = F.coalesce("links", F.array())
-    return runs.join(jobs, "run_id", "left").fillna(0).select(
+    summaries = runs.join(jobs, "run_id", "left").fillna(0)
+    return summaries.select(
         "run_id",
         "job_count",
         "easy_apply_count",

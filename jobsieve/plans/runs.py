@@ -29,7 +29,13 @@ LEVEL_COUNTERS = {"errors": "ERROR", "warnings": "WARNING"}
 APPLY_COUNTERS = ["attempted", "submitted", "skipped", "failed"]
 
 # Phrases in an error message which mean that the browser is gone and a new one will help.
-RESTART_MARKERS = ["invalid session", "disconnected", "no such window", "browser_crash", "retry_failed"]
+RESTART_MARKERS = [
+    "invalid session",
+    "disconnected",
+    "no such window",
+    "browser_crash",
+    "retry_failed",
+]
 
 RECENT_ERRORS = 5
 SHOWN_MESSAGE_LENGTH = 80
@@ -52,10 +58,12 @@ def closing_event(*columns: str) -> Column:
 
 
 def count_events(name: str) -> Column:
+    """Aggregate: the number of events of this name."""
     return F.count_if(F.col("event") == name)
 
 
 def is_error() -> Column:
+    """Whether an event's level is exactly ERROR."""
     return F.col("level") == "ERROR"
 
 
@@ -137,6 +145,7 @@ def last_errors(spark: SparkSession, data_dir: str, limit: int = RECENT_ERRORS)
 
 
 def triage(events: DataFrame) -> DataFrame:
+    """Each distinct error with its `restart_marker`, and 'retry' or 'drop' as ``action``."""
     errors = events.where(is_error()).select("event_id", "run_id", restart_marker().alias("marker"))
     action = F.when(F.col("marker").isNull(), "drop").otherwise("retry")
     return errors.distinct().withColumn("action", action)
@@ -148,6 +157,7 @@ def error_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_counters(events: DataFrame) -> DataFrame:
+    """Per run the `APPLY_COUNTERS`, and the number and names of its other apply events."""
     applying = distinct_events(events.where(F.col("step") == "apply"), "event")
     unknown = ~or_default(F.col("event").isin(APPLY_COUNTERS), False)
     unknown_names = F.sort_array(F.collect_set(F.when(unknown, F.col("event"))))
@@ -164,7 +174,7 @@ def session_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_lists(events: DataFrame, cards: DataFrame) -> DataFrame:
-    """Per run the four lists in its report; each is reduced to its entries before it is gathered."""
+    """Per run the four lists in its report, each reduced to its entries before it is gathered."""
     searched = (
         cards.withColumnsRenamed({"keyword": "keywords", "search_location": "locations"})
         .unpivot(["run_id", *SEEN_ORDER], ["keywords", "locations"], "list", "entry")

@@ -8,7 +8,7 @@ from jobsieve.functions.words import first_substring, first_whole_word, with_nee
 from jobsieve.operators.columns import with_computed
 from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.joins import lookup
-from jobsieve.plans.cards import SEEN_ORDER, with_job_id
+from jobsieve.plans.cards import SEEN_ORDER, identified, with_job_id
 from jobsieve.plans.configuration import read_entries
 from jobsieve.sources.landed import read_table
 from jobsieve.workspace import materialize
@@ -19,8 +19,8 @@ def read_cards_and_entries(spark: SparkSession, data_dir: str) -> tuple[DataFram
     return read_table(spark, data_dir, "job_cards"), read_entries(spark, data_dir)
 
 
-def _with_rules(cards: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add each card's active entry, as far as it bears on cards; null if it has none."""
+def _with_rules(cards: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each card to its candidate's active entry, as far as that bears on cards."""
     rules = entries.select(
         "candidate_id",
         "workflow_id",
@@ -29,7 +29,7 @@ def _with_rules(cards: DataFrame, entries: DataFrame) -> DataFrame:
         with_needles("title_filters").alias("title_filters"),
         "block_words",
     )
-    return lookup(cards, rules, ["candidate_id"])
+    return lookup(cards, rules, ["candidate_id"], how)
 
 
 def _matched_filter(title_only: bool = False) -> Column:
@@ -58,11 +58,18 @@ def with_eligibility(cards: DataFrame, entries: DataFrame) -> DataFrame:
         .when(~_is_wanted(_matched_filter()), "title_mismatch")
         .when(_blocked_by().isNotNull(), "blocked")
     )
-    tested = with_computed(_with_rules(with_job_id(cards), entries), rejection=rejection)
+    tested = with_computed(_with_rules(with_job_id(cards), entries, "left"), rejection=rejection)
     eligible = F.col("rejection").isNull()
     return tested.withColumn("eligible", eligible).drop("title_filters", "block_words")
 
 
+def eligible_cards(cards: DataFrame, entries: DataFrame) -> DataFrame:
+    """Only the cards that `with_eligibility` finds eligible; no work is spent on the others."""
+    passes = _blocked_by().isNull() & _is_wanted(_matched_filter())
+    passed = _with_rules(cards, entries).where(passes)
+    return identified(passed.drop("title_filters", "block_words"))
+
+
 def wanted_cards(cards: DataFrame, entries: DataFrame, title_only: bool = False) -> DataFrame:
     """The distinct cards that match a title filter, or whose active candidate has none."""
     tested = with_computed(_with_rules(cards, entries), matched_filter=_matched_filter(title_only))

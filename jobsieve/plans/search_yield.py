@@ -19,8 +19,8 @@ KEYWORDS_PER_TILE = 256
 def jobs_per_search(cards: DataFrame) -> DataFrame:
     """Per search its distinct ``jobs``, and the ``new_jobs`` that no nearer distance showed."""
     found = with_job_id(cards).groupBy(*PLACE, "job_id")
-    found = found.agg(F.collect_set("distance").alias("distances"), F.min("distance").alias("nearest"))
-    is_new = F.col("job_id").isNotNull() & (F.col("distance") == F.col("nearest"))
+    found = found.agg(F.collect_set("distance").alias("distances"))
+    is_new = F.col("job_id").isNotNull() & (F.col("distance") == F.array_min("distances"))
     searches = found.withColumn("distance", F.explode("distances")).groupBy(*SEARCH)
     return searches.agg(F.count("job_id").alias("jobs"), F.count_if(is_new).alias("new_jobs"))
 
@@ -46,9 +46,12 @@ def bucket_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yield_by_distance(cards: DataFrame) -> DataFrame:
+    """Per distance its searches, pages and jobs, and the jobs ``added`` to nearer ones."""
     found = jobs_per_search(cards).groupBy("distance")
     found = found.agg(
-        F.count("*").alias("searches"), F.sum("jobs").alias("jobs"), F.sum("new_jobs").alias("added")
+        F.count("*").alias("searches"),
+        F.sum("jobs").alias("jobs"),
+        F.sum("new_jobs").alias("added"),
     )
     pages = cards.groupBy("distance").agg(F.count_distinct("page_id").alias("pages"))
     per_page = (F.col("added") / F.col("pages")).alias("added_per_page")

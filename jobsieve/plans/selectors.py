@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsieve.functions.locators import UnsupportedRuleError, could_match, texts_at, to_xpath
+from jobsieve.functions.locators import UnsupportedRuleError, texts_at, to_xpath
 from jobsieve.functions.text import first_where, non_empty
 from jobsieve.operators.groups import last_per_group
 from jobsieve.operators.joins import lookup
@@ -140,10 +140,9 @@ def _attempt(locator: Locator) -> Column:
     outcome = F.struct(
         F.lit(locator.rule).alias("name"),
         F.lit(locator.choice).alias("matched_by"),
-        texts_at(locator.xpath).alias("found"),
+        texts_at(locator.strategy, locator.value).alias("found"),
     )
-    worth_trying = could_match(locator.strategy, locator.value, F.col("lowered"))
-    return F.when(worth_trying, first_where(F.array(outcome), lambda o: F.size(o["found"]) > 0))
+    return first_where(F.array(outcome), lambda attempt: F.size(attempt["found"]) > 0)
 
 
 def extract_by_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
@@ -154,8 +153,7 @@ def extract_by_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
     by_rule = groupby(_locators(rules), key=lambda locator: locator.rule)
     outcomes = [F.coalesce(*map(_attempt, locators)) for _, locators in by_rule]
     outcomes = F.array(*outcomes).cast(f"array<{RULE_OUTCOME}>")
-    parsed = with_xml(kept_pages(pages)).withColumn("lowered", F.lower("xml"))
-    found = parsed.select("page_id", F.inline_outer(outcomes))
+    found = with_xml(kept_pages(pages)).select("page_id", F.inline_outer(outcomes))
     texts = F.posexplode("found").alias("match_no", "text")
     return found.select("page_id", "name", "matched_by", texts).distinct()
 

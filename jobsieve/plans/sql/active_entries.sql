@@ -9,7 +9,8 @@ WITH chosen AS (
         coalesce(nullif(settings.search_timespan, ''), '24h') AS written_timespan
     FROM candidate_configs c
     WHERE run_extract
-    QUALIFY row_number() OVER (PARTITION BY coalesce(c.candidate_id, 'unknown') ORDER BY config_id) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY coalesce(c.candidate_id, 'unknown') ORDER BY config_id) = 1
 )
 SELECT candidate_id, config_id, workflow_id,
     if(len(own_keywords) > 0, own_keywords, [k FOR k IN default_keywords IF k <> '']) AS keywords,

@@ -9,6 +9,6 @@ WITH decided AS (
         OVER (PARTITION BY run_id, keyword, search_location, job_id ORDER BY seen_no) = 1
 )
 SELECT * EXCLUDE (seen_no),
-    if(action = 'apply', row_number() OVER (PARTITION BY run_id, action ORDER BY seen_no), NULL)::INT
-        AS turn
+    if(action = 'apply', row_number() OVER (PARTITION BY run_id, action ORDER BY seen_no), NULL)
+        ::INT AS turn
 FROM decided

@@ -2,7 +2,8 @@ WITH ours AS (
     SELECT job_id, [lower(trim(coalesce(t, ''), :white_space)) FOR t IN [title, company]] AS saved
     FROM extracted_jobs
     WHERE job_id <> ''
-    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY date_extracted DESC NULLS LAST, id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY job_id ORDER BY date_extracted DESC NULLS LAST, id DESC) = 1
 ),
 theirs AS (
     SELECT source_uid AS job_id, status,

@@ -9,7 +9,8 @@ WITH split AS (
             )
         ) AS lines,
         trim(string_split(company_text, chr(10))[1], :white_space) AS employer,
-        coalesce(trim(string_split(location_text, chr(10))[1], :white_space), search_location) AS place
+        coalesce(trim(string_split(location_text, chr(10))[1], :white_space), search_location)
+            AS place
     FROM job_cards
 )
 SELECT card_id,
@@ -17,7 +18,8 @@ SELECT card_id,
     lower(CASE WHEN employer <> 'Unknown' THEN employer ELSE coalesce(lines[2], 'Unknown') END)
         AS company,
     lower(trim(
-        CASE WHEN place IN (search_location, 'Unknown') AND NOT regexp_matches(lines[3], 'ago|Apply')
+        CASE WHEN place IN (search_location, 'Unknown')
+                AND NOT regexp_matches(lines[3], 'ago|Apply')
             THEN lines[3] ELSE place END,
         :white_space
     )) AS location,

@@ -21,7 +21,8 @@ firsts AS (
     QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY seen_no) = 1
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY place, distance ORDER BY seen_no) > search_limit AS cut
+    SELECT *,
+        row_number() OVER (PARTITION BY place, distance ORDER BY seen_no) > search_limit AS cut
     FROM firsts
 ),
 limited AS (

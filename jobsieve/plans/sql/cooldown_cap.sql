@@ -3,7 +3,8 @@ WITH RECURSIVE successes AS (
     FROM (SELECT DISTINCT attempt_id, run_id, attempted_at FROM apply_attempts WHERE succeeded)
 ),
 walk AS (
-    SELECT attempt_id, run_id, n, 'allowed' AS decision, 1 AS allowed_so_far, attempted_at AS allowed_at
+    SELECT attempt_id, run_id, n, 'allowed' AS decision, 1 AS allowed_so_far,
+        attempted_at AS allowed_at
     FROM successes
     WHERE n = 1
     UNION ALL

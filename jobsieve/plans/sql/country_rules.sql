@@ -13,5 +13,7 @@ SELECT zipcode, location, count(*) AS jobs,
         WHEN regexp_full_match(zipcode, '[0-9]{6}') THEN 'India'
     END AS search_country,
     api_country = table_country AND coalesce(search_country = api_country, true) AS agree
-FROM (SELECT coalesce(zipcode, '') AS zipcode, coalesce(location, '') AS location FROM extracted_jobs)
+FROM (
+    SELECT coalesce(zipcode, '') AS zipcode, coalesce(location, '') AS location FROM extracted_jobs
+)
 GROUP BY zipcode, location

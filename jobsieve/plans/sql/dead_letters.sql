@@ -7,5 +7,6 @@ WITH failed AS (
     QUALIFY row_number() OVER (PARTITION BY c.job_id, how ORDER BY seen_no) = 1
 )
 SELECT *, reason || '_' || job_id || '_' || strftime(seen_at, '%Y%m%d_%H%M%S') AS capture_name,
-    (SELECT max(length(html))::INT FROM result_pages p WHERE p.page_id = failed.page_id) AS html_chars
+    (SELECT max(length(html))::INT FROM result_pages p WHERE p.page_id = failed.page_id)
+        AS html_chars
 FROM failed

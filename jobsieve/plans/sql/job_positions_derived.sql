@@ -23,7 +23,8 @@ SELECT id, card_id, authority,
     coalesce(
         CASE WHEN regexp_full_match(searched, '[0-9]+') THEN searched END,
         list_filter(
-            regexp_extract_all(place, '[\pL\pN_]+'), lambda word: regexp_full_match(word, '[0-9]{5}')
+            regexp_extract_all(place, '[\pL\pN_]+'),
+            lambda word: regexp_full_match(word, '[0-9]{5}')
         )[1],
         ''
     ) AS zip,

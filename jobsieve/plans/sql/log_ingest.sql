@@ -2,7 +2,8 @@ WITH parsed AS (
     SELECT line_id, log_file, line,
         regexp_extract(
             line,
-            '(?s)^(\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):\d\d:[0-5]\d) (DEBUG|INFO|WARNING|ERROR|CRITICAL) +'
+            '(?s)^(\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):\d\d:[0-5]\d) '
+            || '(DEBUG|INFO|WARNING|ERROR|CRITICAL) +'
             || '(?:job_id=([^ ]+) )?(?:step=([^ ]+) )?(?:event=([^ ]+) )?'
             || '(?:exception_type=([^ ]+) )?message=(.*)',
             ['ts', 'level', 'job_id', 'step', 'event', 'exception_type', 'message']

@@ -9,7 +9,8 @@ WITH applied AS (
         coalesce(nullif(apply_url, ''), url, '') AS job_url, 'open' AS status,
         TIMESTAMP '2025-01-31' AS created_at, TIMESTAMP '2025-01-31' AS updated_at,
         first_value(job_url_type)
-            OVER (PARTITION BY job_id ORDER BY date_extracted DESC NULLS LAST, id DESC) AS job_url_type
+            OVER (PARTITION BY job_id ORDER BY date_extracted DESC NULLS LAST, id DESC)
+            AS job_url_type
     FROM extracted_jobs JOIN url_types USING (id)
     WHERE job_id <> ''
     QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY date_extracted NULLS FIRST, id) = 1

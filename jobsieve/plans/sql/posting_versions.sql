@@ -7,7 +7,8 @@ WITH marked AS (
 ),
 numbered AS (
     SELECT *,
-        sum(changed::INT) OVER (PARTITION BY job_id ORDER BY date_extracted, card_id)::INT AS version
+        sum(changed::INT) OVER (PARTITION BY job_id ORDER BY date_extracted, card_id)::INT
+            AS version
     FROM marked
 )
 SELECT job_id, version, title, company, location, min(date_extracted) AS valid_from,

@@ -1,6 +1,7 @@
 SELECT *, row_number() OVER (ORDER BY name)::INT AS name_order
 FROM (
-    SELECT name, strategy, primary_value, if(shape = 'pair', fallback_value, NULL) AS fallback_value,
+    SELECT name, strategy, primary_value,
+        if(shape = 'pair', fallback_value, NULL) AS fallback_value,
         released_at AS last_synced
     FROM selector_rules
     WHERE shape IN ('pair', 'single')

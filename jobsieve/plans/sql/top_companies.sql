@@ -7,6 +7,8 @@ WITH companies AS (
     WHERE source_uid <> '' AND company_name NOT IN ('', 'unknown')
     GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY country, state ORDER BY jobs DESC, company_name)::INT AS rank
+SELECT country, state, company_name,
+    row_number() OVER (PARTITION BY country, state ORDER BY jobs DESC, company_name)::INT AS rank,
+    jobs, ats_jobs, easy_jobs
 FROM companies
 QUALIFY rank <= 5

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from jobsieve.functions.text import or_default
 from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.joins import lookup
-from jobsieve.plans.cards import RECORD_INPUTS, SEEN_ORDER
+from jobsieve.plans.cards import RECORD_INPUTS, SEARCH, SEEN_ORDER
 from jobsieve.plans.history import remembered_jobs
 from jobsieve.plans.limits import LIMIT_INPUTS, LIMITS, cut_by_limits, save_one_by_one
-from jobsieve.plans.screening import read_cards_and_entries, with_eligibility
+from jobsieve.plans.screening import eligible_cards, read_cards_and_entries, with_eligibility
 from jobsieve.settings import STORES_AS_OF
 from jobsieve.sources.landed import read_table
 from jobsieve.workspace import materialize
@@ -48,7 +48,7 @@ def saved_cards(cards: DataFrame, entries: DataFrame, known: DataFrame) -> DataF
     Cards are reduced to one per job before anything is stored or joined with the history.
     """
     columns = dict.fromkeys([*LIMIT_INPUTS, *RECORD_INPUTS, "workflow_id", "page_id"])
-    eligible = with_eligibility(cards, entries).where("eligible").select(*columns)
+    eligible = eligible_cards(cards, entries).select(*columns)
     return _judge_first_cards(eligible, known).where(F.col("verdict") == "saved")
 
 
@@ -94,5 +94,7 @@ def sequential_limits(
 ) -> DataFrame:
     """The cards saved if a job cut by a limit stays available to later searches."""
     cards, entries, known = _inputs(spark, data_dir, now)
-    eligible = with_eligibility(cards, entries).where("eligible").select(*LIMIT_INPUTS)
-    return save_one_by_one(lookup(eligible, known, ["job_id"], "left_anti").distinct())
+    eligible = eligible_cards(cards, entries).select(*LIMIT_INPUTS)
+    # Limits only tighten within a search, so a job that it shows again has no second chance there.
+    chances = first_per_group(eligible, [*SEARCH, "job_id"], SEEN_ORDER)
+    return save_one_by_one(lookup(chances, known, ["job_id"], "left_anti"))

@@ -16,5 +16,6 @@ def report(out: Folder, job: str, **figures: object) -> None:
 
 
 def last_report(out: Folder, job: str) -> dict:
+    """The figures that the job reported last."""
     folder = out / "reports" / job
     return folder.read_json(folder.names()[-1])

@@ -58,6 +58,14 @@ NOISE_LABELS = Setting(
     "1 week ago,2 weeks ago,days ago,hours ago,Viewed",
 )
 
+# What applies where neither a candidate's entry nor its workflow's settings say otherwise.
+DEFAULT_DISTANCE = Setting("spark.jobsieve.default.distanceMiles", "50")
+DEFAULT_KEYWORDS = Setting("spark.jobsieve.default.keywords", "")
+DEFAULT_BLOCK_WORDS = Setting("spark.jobsieve.default.blockWords", "")
+
+# The country of a published position whose zip code and location don't tell.
+DEFAULT_COUNTRY = Setting("spark.jobsieve.default.country", "USA")
+
 # The most rows of one group that an order-dependent operator gives to a single task.
 MAX_GROUP_ROWS = Setting("spark.jobsieve.maxGroupRows", "100000")
 

@@ -14,6 +14,7 @@ class MissingInputError(ValueError):
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    """Where a landed table lies."""
     return Folder(spark, str(data_dir)) / f"{name}.parquet"
 
 
@@ -23,6 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """`read_table` for each of the names."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

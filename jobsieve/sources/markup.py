@@ -1,7 +1,7 @@
 """Reading one result page. This runs inside Spark tasks, a page at a time."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -209,20 +209,29 @@ def read_as_xml(html: str) -> dict:
     """The page as well-formed XML for Spark's XPath functions, and its texts by node number.
 
     Each element gets an attribute ``_span="first length"``: its share of ``texts``, from 1.
+    ``spans`` lists those of the elements with a class under '.class', and with an id under '#id'.
     """
     page = Page(html)
-    parts, unclosed = [], []
+    parts, unclosed, spans = [], [], defaultdict(list)
     for number, node in enumerate([*page.nodes, ""]):
         while unclosed and unclosed[-1][0] <= number:
             parts.append(f"</{unclosed.pop()[1]}>")
         if isinstance(node, str):
             parts.append(escape(node))
             continue
+        span = f"{node.start + 1} {node.end - node.start}"
+        for name in set(node.classes):
+            spans[f".{name}"].append(span)
+        if "id" in node.attributes:
+            spans[f"#{node.attributes['id']}"].append(span)
         tag = node.tag if _XML_NAME.fullmatch(node.tag) else "unknown"
-        attributes = node.attributes | {"_span": f"{node.start + 1} {node.end - node.start}"}
+        attributes = node.attributes | {"_span": span}
         written = (f' {n}="{escape(v)}"' for n, v in attributes.items() if _XML_NAME.fullmatch(n))
         parts.append(f"<{tag}{''.join(written)}>")
         unclosed.append((node.end, tag))
     xml = _NOT_IN_XML.sub(" ", "".join(parts)).strip()
-    texts = [n.strip(WHITE_SPACE) or None if isinstance(n, str) else None for n in page.nodes]
-    return {"xml": xml if xml.startswith("<html ") else f"<html>{xml}</html>", "texts": texts}
+    return {
+        "xml": xml if xml.startswith("<html ") else f"<html>{xml}</html>",
+        "texts": [n.strip(WHITE_SPACE) or None if isinstance(n, str) else None for n in page.nodes],
+        "spans": [*spans.items()],
+    }

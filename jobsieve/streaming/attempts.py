@@ -10,7 +10,8 @@ from jobsieve.functions.times import period_of, whole_seconds_between
 from jobsieve.operators.joins import lookup
 from jobsieve.plans.cards import ID_INPUTS, identified
 from jobsieve.sinks.tables import AppendTable, SnapshotTable
-from jobsieve.streaming.feeds import DELIVERIES, StreamJob, materialize_with_span
+from jobsieve.sinks.timeline import Timeline, materialize_with_span
+from jobsieve.streaming.feeds import DELIVERIES, StreamJob
 
 # A sighting explains the attempts that its run makes on the job within this time.
 SIGHTING_LASTS = timedelta(hours=24)
@@ -37,7 +38,7 @@ class SightingAttempts(StreamJob):
 
     No row may be dropped as late, so a stream-stream join could never let go of its state, and
     would keep a hot job's rows in one partition. Arrivals are kept in a table instead, of which
-    each batch reads only the span of time that it can match.
+    each batch reads only the recent end that it can match.
     """
 
     name = "sighting_attempts"
@@ -47,8 +48,8 @@ class SightingAttempts(StreamJob):
     }
 
     @cached_property
-    def arrivals(self) -> AppendTable:
-        return AppendTable(self.out / "sightings_and_attempts")
+    def arrivals(self) -> Timeline:
+        return Timeline(self.out / "sightings_and_attempts", "time")
 
     @cached_property
     def pairs(self) -> AppendTable:
@@ -63,13 +64,9 @@ class SightingAttempts(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         if self.pairs.has(batch):
             return
-        earlier = rows.limit(0)
-        if batches := [number for number in self.arrivals.numbers() if number < batch]:
-            rows, first, last = materialize_with_span(rows, "time")
-            reach = F.lit(SIGHTING_LASTS)
-            earlier = self.arrivals.read_batches(batches).drop("batch")
-            earlier = earlier.where(F.col("time").between(first - reach, last + reach))
-        self.arrivals.append_once(rows.subtract(earlier), batch)
+        rows, span = materialize_with_span(rows, "time")
+        earlier = self.arrivals.read_from(span, SIGHTING_LASTS, batch, like=rows)
+        self.arrivals.append_span(rows.distinct().subtract(earlier), batch, span)
         fresh = self.arrivals.read(batch)
         pairs = explaining_sightings(fresh, fresh.union(earlier))
         self.pairs.append(pairs.union(explaining_sightings(earlier, fresh)), batch)

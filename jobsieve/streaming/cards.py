@@ -6,16 +6,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.functions.cards import is_easy_apply
+from jobsieve.functions.cards import apply_method, apply_url, is_easy_apply
 from jobsieve.functions.times import TICK, hour_of
 from jobsieve.functions.urls import url_type
+from jobsieve.operators.copies import thin_out_copies
 from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.spacing import accept_spaced, not_before
-from jobsieve.plans.cards import ID_INPUTS, RECORD_INPUTS, identified, job_records, with_links
+from jobsieve.plans.cards import ID_INPUTS, RECORD_INPUTS, identified, job_records
 from jobsieve.plans.positions import position_fields
 from jobsieve.settings import RETENTION
-from jobsieve.sinks.tables import AppendTable
-from jobsieve.streaming.feeds import DELIVERIES, KeyedStreamJob, StreamJob, materialize_with_span
+from jobsieve.sinks.timeline import Timeline, materialize_with_span
+from jobsieve.streaming.feeds import DELIVERIES, KeyedStreamJob, StreamJob
 
 ARRIVAL_ORDER = ["landed_at", "card_id"]
 
@@ -36,8 +37,8 @@ class SeenWithExpiry(StreamJob):
     feeds = {"job_cards": [*ID_INPUTS, *ARRIVAL_ORDER, "seen_at"]}
 
     @cached_property
-    def table(self) -> AppendTable:
-        return AppendTable(self.out / self.name)
+    def table(self) -> Timeline:
+        return Timeline(self.out / self.name, "seen_at")
 
     def transform(self, cards: DataFrame) -> DataFrame:
         return identified(cards).select("card_id", "job_id", "seen_at", "landed_at")
@@ -45,14 +46,12 @@ class SeenWithExpiry(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         if self.table.has(batch):
             return
-        cards, gap = rows, RETENTION + TICK
-        if self.table.numbers():
-            cards, earliest, _ = materialize_with_span(rows, "seen_at")
-            in_force = self.table.read().where(F.col("seen_at") >= earliest - F.lit(RETENTION))
-            last = in_force.groupBy("job_id").agg(F.max("seen_at").alias("seen_at"))
-            cards = not_before(cards, last, "job_id", "seen_at", gap)
-        accepted = accept_spaced(cards, "job_id", ARRIVAL_ORDER, "seen_at", gap)
-        self.table.append(accepted.select(*rows.columns), batch)
+        (cards, span), gap = materialize_with_span(rows, "seen_at"), RETENTION + TICK
+        in_force = self.table.read_from(span, RETENTION, batch, like=cards)
+        last = in_force.groupBy("job_id").agg(F.max("seen_at").alias("seen_at"))
+        due = not_before(cards, last, "job_id", "seen_at", gap)
+        accepted = accept_spaced(due, "job_id", ARRIVAL_ORDER, "seen_at", gap)
+        self.table.append_span(accepted.select(*rows.columns), batch, span)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -66,12 +65,12 @@ class PositionFlush(KeyedStreamJob):
     keys = ("source_uid",)
 
     def transform(self, cards: DataFrame) -> DataFrame:
-        link_type = url_type("apply_url", is_easy_apply()).alias("link_type")
-        linked = with_links(identified(cards))
-        typed = linked.select("job_id", "landed_at", *RECORD_INPUTS, link_type)
-        last = F.max(F.struct(*ARRIVAL_ORDER, "link_type"))
-        jobs = job_records(first_per_group(typed, ["job_id"], ARRIVAL_ORDER, last=last))
-        return jobs.select("landed_at", "last", *position_fields()).select(
+        met = identified(cards).select("job_id", "landed_at", *RECORD_INPUTS)
+        last = F.max(F.struct(*ARRIVAL_ORDER, apply_method().alias("how"), "apply_button"))
+        jobs = job_records(first_per_group(met, ["job_id"], ARRIVAL_ORDER, last=last))
+        last_link = apply_url(F.col("last.how"), F.col("last.apply_button"))
+        positions = jobs.select("landed_at", "last", last_link.alias("link"), *position_fields())
+        return positions.select(
             "source_uid",
             "title",
             "company_name",
@@ -79,7 +78,7 @@ class PositionFlush(KeyedStreamJob):
             "country",
             "job_url",
             "status",
-            F.col("last.link_type").alias("job_url_type"),
+            url_type("link", F.col("last.how") == "easy").alias("job_url_type"),
             F.col("landed_at").alias("created_at"),
             F.col("last.landed_at").alias("updated_at"),
         )
@@ -102,7 +101,8 @@ class HourlyCards(KeyedStreamJob):
             (F.col("landed_at") > F.col("seen_at") + F.lit(LATE_AFTER)).alias("late"),
         )
         return (
-            facts.withWatermark("landed_at", COPIES_ARRIVE_WITHIN)
+            thin_out_copies(facts)
+            .withWatermark("landed_at", COPIES_ARRIVE_WITHIN)
             .dropDuplicates(["card_id", "landed_at"])
             .groupBy(*self.keys)
             .agg(

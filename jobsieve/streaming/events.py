@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.text import or_default
 from jobsieve.functions.times import period_of
+from jobsieve.operators.copies import thin_out_copies
 from jobsieve.plans.runs import EVENT_ORDER, closing_event, count_events, is_error, restart_marker
 from jobsieve.sinks.changelog import KeyedTable
 from jobsieve.streaming.feeds import DELIVERIES, KeyedStreamJob
@@ -33,7 +34,8 @@ class RunProgress(KeyedStreamJob):
     def transform(self, events: DataFrame) -> DataFrame:
         statuses = F.create_map(*(F.lit(text) for pair in STATUS_AFTER.items() for text in pair))
         return (
-            events.dropDuplicates(["event_id"])
+            thin_out_copies(events)
+            .dropDuplicates(["event_id"])
             .groupBy("run_id")
             .agg(
                 or_default(statuses[closing_event()["event"]], "running").alias("status"),
@@ -64,9 +66,9 @@ class ErrorBursts(KeyedStreamJob):
         return KeyedTable(self.out / "error_slots", ["candidate_id", "slot"])
 
     def transform(self, events: DataFrame) -> DataFrame:
+        marker = restart_marker().alias("marker")
         return (
-            events.where(is_error())
-            .select("event_id", "candidate_id", "ts", restart_marker().alias("marker"))
+            thin_out_copies(events.where(is_error()).select("candidate_id", *EVENT_ORDER, marker))
             .dropDuplicates(["event_id"])
             .groupBy("candidate_id", period_of("ts", BURST_GAP).alias("slot"))
             .agg(

@@ -17,7 +17,7 @@ from jobsieve.folders import Folder
 from jobsieve.sinks.changelog import KeyedTable
 from jobsieve.sources.landed import read_table
 from jobsieve.sources.schemas import SCHEMAS
-from jobsieve.workspace import materialize, observed, output_folder, scratch_scope
+from jobsieve.workspace import output_folder, scratch_scope
 
 # The column that tells when a table's rows arrived.
 ARRIVAL_TIMES = {"job_cards": "landed_at", "run_events": "ts", "apply_attempts": "attempted_at"}
@@ -31,6 +31,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No result here waits for a watermark, so a batch without data has nothing to store.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -143,13 +145,6 @@ class KeyedStreamJob(StreamJob):
         return self.table.read()
 
 
-def materialize_with_span(rows: DataFrame, time: str) -> tuple[DataFrame, Column, Column]:
-    """Compute a batch once, and give its first and last ``time`` as literals to prune scans by."""
-    rows, span = observed(rows, first=F.min(time).cast("string"), last=F.max(time).cast("string"))
-    rows = materialize(rows)
-    return rows, *(F.lit(span.get[end]).cast("timestamp_ntz") for end in ("first", "last"))
-
-
 def _delivery_number(rows: DataFrame, time: str, deliveries: int) -> Column:
     """Cut rows into deliveries of similar size, such that later ones hold later times."""
     shares = [(n + 1) / deliveries for n in range(deliveries)]

@@ -1,7 +1,8 @@
 -- uses: distinct_events, error_triage
 WITH marked AS (
     SELECT candidate_id, ts, event_no, action,
-        ts > lag(ts) OVER (PARTITION BY candidate_id ORDER BY event_no) + INTERVAL 60 SECONDS AS starts
+        ts > lag(ts) OVER (PARTITION BY candidate_id ORDER BY event_no) + INTERVAL 60 SECONDS
+            AS starts
     FROM distinct_events JOIN error_triage USING (event_id)
 )
 SELECT candidate_id, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS errors,

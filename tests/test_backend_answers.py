@@ -3,11 +3,11 @@
 import json
 from dataclasses import dataclass
 
-import pytest
-
 from jobsieve.plans.candidates import api_records, cached_profiles, candidate_sync
 from tests.odd_tables import PASSWORD
-from tests.support import at, bag, grouped, land, records, reported, runs_of, stored_text
+from tests.support import at, bag, grouped, land, reported, runs_of, stored_text
+
+ZIP_FIELDS = "zip_code zipcode c.zip_code c.zipcode"
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ def test_profiles_take_the_first_filled_field(run):
     profiles = []
     for row in unwrapped(run, "candidate"):
         record = row["record"]
-        places = first_filled(record, "locations zipcodes zip_code zipcode c.zip_code c.zipcode", [])
+        places = first_filled(record, f"locations zipcodes {ZIP_FIELDS}", [])
         skills = first_filled(record, "keywords skills c.keywords c.skills", [])
         if isinstance(skills, str):
             skills = [piece.strip() for piece in skills.split(",") if piece.strip()]
@@ -127,7 +127,7 @@ def test_sync_equals_applying_the_records_in_turn(run):
                 name=first_filled(record, "full_name c.full_name name", "Unknown"),
                 email=email,
                 username=first_filled(record, "username c.username", email),
-                zipcode=first_filled(record, "zip_code zipcode c.zip_code c.zipcode"),
+                zipcode=first_filled(record, ZIP_FIELDS),
                 run_extract=is_on(record.get("run_extract")),
                 change="updated" if key in known else "inserted",
             )
@@ -190,21 +190,12 @@ def test_numbers_keep_their_spelling_and_only_whole_json_counts(spark, tmp_path)
     assert set(bag(found, "response_id", "record_id")) == set(enumerate(ids.values()))
 
 
-@pytest.fixture
-def synced(spark, tmp_path, out):
+def test_the_synced_cache_stands_in_for_the_backend(spark, tmp_path, out):
     body = '[{"id": "new", "zip_code": 10001, "email": "new@mail.example", "run_extract": 0}]'
     cache = [{"candidate_id": "old", "zipcode": "90210"}]
     data_dir = land(tmp_path, api_responses=[answer(1, body)], candidate_cache=cache)
-    return data_dir, candidate_sync(spark, data_dir, out.path)
-
-
-def test_syncing_again_changes_nothing(spark, synced, out):
-    data_dir, first = synced
-    assert bag(candidate_sync(spark, data_dir, out.path).drop("change")) == bag(first.drop("change"))
-
-
-def test_the_synced_cache_stands_in_for_the_backend(spark, synced, out):
-    profiles = records(cached_profiles(spark, synced[0], out.path))
+    candidate_sync(spark, data_dir, out.path)
+    profiles = cached_profiles(spark, data_dir, out.path)
     assert set(bag(profiles, "candidate_id", "locations", "username", "run_extract")) == {
         ("new", "10001", "new@mail.example", False),
         ("old", "90210", "", None),

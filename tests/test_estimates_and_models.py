@@ -2,13 +2,18 @@
 
 import re
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from statistics import mean
 
+import pytest
+
+from jobsieve.folders import Folder
 from jobsieve.models.application_success import application_success_model
 from jobsieve.models.title_families import title_families
 from jobsieve.models.title_keywords import title_keyword_model
+from jobsieve.plans.estimates import jobs_between
 from jobsieve.settings import TRAINING_ENDS
+from jobsieve.sinks.tables import SnapshotTable
 from tests.support import at, bag, card, grouped, land, reported, runs_of
 
 
@@ -29,6 +34,15 @@ def test_distinct_jobs_are_estimated_within_a_twentieth(run):
             assert abs(row[column] - jobs) <= max(2, 0.05 * jobs)
 
 
+@runs_of("approx_distinct_jobs", on=["sample"])
+def test_any_range_of_days_can_be_estimated_from_the_stored_sketches(spark, run):
+    first, last = date(2025, 2, 2), date(2025, 2, 11)
+    sketches = SnapshotTable(Folder(spark, str(run.out_dir)) / "daily_job_sketches").read()
+    in_range = grouped((row for row in sighted(run) if first <= row["day"] <= last), "keyword")
+    exact = {keyword: len(grouped(cards, "job_id")) for keyword, cards in in_range.items()}
+    assert dict(jobs_between(sketches, first, last).collect()) == pytest.approx(exact, rel=0.05)
+
+
 @runs_of("approx_posting_lifetimes")
 def test_lifetime_quantiles_are_within_a_hundredth_in_rank(run):
     keywords = grouped(sighted(run), "keyword")
@@ -139,6 +153,6 @@ def test_levels_and_remarks_fall_away_from_a_role(spark, tmp_path):
     forms = ["{}", "{}", "{}", "senior {}", "senior {}", "{} ii", "lead {} - payments", "({})"]
     titles = {form.format(role): role for role in roles for form in forms}
     posted = [form.format(role) for role in roles for form in forms]
-    jobs = [{"id": str(number), "title": title} for number, title in enumerate([*posted, None, "-"])]
+    jobs = [{"id": str(n), "title": title} for n, title in enumerate([*posted, None, "-"])]
     found = bag(title_families(spark, land(tmp_path, extracted_jobs=jobs)), "title", "family")
     assert set(found) == {(title.strip("()"), role) for title, role in titles.items()}

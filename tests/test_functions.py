@@ -53,7 +53,7 @@ def test_a_block_word_is_found_inside_words_and_across_lines():
 
 
 def test_percent_decoding_agrees_with_the_standard_library():
-    pieces = ["%", "%2", "%25", "%2B", "+", "a", "é", "%C3", "%A9", "%ED", "%A0", "%F0", "%9F", "%80"]
+    pieces = "% %2 %25 %2B + a é %C3 %A9 %ED %A0 %F0 %9F %80".split()
     encoded = random_texts(pieces, 3000, 6)
     decoded = evaluate(urls.percent_decode(F.col("s")), zip(encoded), "s string")
     assert decoded == [unquote(value) for value in encoded]

@@ -66,5 +66,6 @@ def test_a_tick_judges_the_cards_of_due_workflows_together(run):
         key = schedule["schedule_id"]
         expected[key, workflow, "success", next_runs[key], *counts] += 1
     counted = ["records_processed", "easy_apply_count", "non_easy_apply_count"]
-    assert bag(run.rows, "schedule_id", "workflow_id", "status", "next_run_at", *counted) == expected
+    found = bag(run.rows, "schedule_id", "workflow_id", "status", "next_run_at", *counted)
+    assert found == expected
     assert len({row["run_id"] for row in run.rows}) == len(due)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from jobsieve.functions.words import mark_boundaries, needle
 from jobsieve.operators.bloom import ask_filter, build_filter
 from jobsieve.operators.components import connected_components
+from jobsieve.operators.copies import thin_out_copies
 from jobsieve.operators.groups import first_per_group, split_by_size, top_per_group
 from jobsieve.operators.joins import lookup
 from jobsieve.operators.phrases import find_needles
@@ -54,7 +55,9 @@ def test_rows_are_numbered_without_gaps(skewed, any_group_size):
     assert all(row["id"] == row["n"] for row in records(number_rows(skewed, ["id"], "n")))
 
 
-@pytest.mark.parametrize(("order", "cap"), [(["time", "id"], None), (["time", "id"], 2), (["id"], 9)])
+@pytest.mark.parametrize(
+    ("order", "cap"), [(["time", "id"], None), (["time", "id"], 2), (["id"], 9)]
+)
 def test_spacing_counts_from_the_last_accepted_row(skewed, any_group_size, order, cap):
     gap, expected = timedelta(seconds=30), []
     for rows in in_order(skewed, order).values():
@@ -96,9 +99,8 @@ def test_the_first_row_keeps_its_nulls():
 
 
 def test_lookup_lets_a_hot_partition_be_split(spark):
-    facts = spark.range(60_000, numPartitions=6).select(
-        F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"), F.sha2(F.hex("id"), 256)
-    )
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    facts = spark.range(60_000, numPartitions=6).select(key, F.sha2(F.hex("id"), 256))
     table = spark.range(9_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("found"))
     tiny_thresholds = {
         "spark.sql.shuffle.partitions": 16,
@@ -113,6 +115,11 @@ def test_lookup_lets_a_hot_partition_be_split(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_flood_of_copies_is_thinned_out_in_each_task(spark):
+    rows = spark.range(4000, numPartitions=2).select(F.nullifzero(F.col("id") % 2).alias("value"))
+    assert bag(thin_out_copies(rows)) == {(None,): 2, (1,): 2}
+
+
 def test_upsert_refreshes_only_the_named_columns():
     schema = "key int, kept string, fresh string"
     table = frame([(1, "old", "old"), (2, "old", "old"), (4, None, None)], schema)
@@ -128,7 +135,7 @@ def test_upsert_refreshes_only_the_named_columns():
 def test_components_of_a_shuffled_chain_a_hub_and_a_loop():
     chain = Random(5).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(300, 400)), (500, 500)]
-    labels = dict(bag(connected_components(frame(edges, "a int, b int")), "node", "component").keys())
+    labels = dict(connected_components(frame(edges, "a int, b int")).collect())
     assert labels == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(301, 400), 999], 300)
 
 

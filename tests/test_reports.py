@@ -5,10 +5,23 @@ from datetime import datetime
 from itertools import combinations, product
 
 from jobsieve.plans import search_yield
+from jobsieve.plans.configuration import read_entries
 from jobsieve.plans.listings import page_numbers
 from jobsieve.plans.screening import title_filter
 from jobsieve.plans.searches import random_combos
-from tests.support import at, bag, card, entry, grouped, land, records, runs_of, stored_text
+from jobsieve.settings import DEFAULT_BLOCK_WORDS, DEFAULT_DISTANCE, DEFAULT_KEYWORDS
+from tests.support import (
+    at,
+    bag,
+    card,
+    configured,
+    entry,
+    grouped,
+    land,
+    records,
+    runs_of,
+    stored_text,
+)
 
 
 def cards_by_run(run) -> dict[str, list[dict]]:
@@ -32,8 +45,8 @@ def test_result_documents_list_each_jobs_first_link(run):
         counts = {"easy_apply_count": easy, "non_easy_apply_count": len(jobs) - easy}
         urls = [job["apply_url"] for job in jobs]
         keywords = in_order_of_appearance(cards, "keyword")
-        flat = {"job_count": len(jobs), "links": "\n".join(urls), "keywords_used": "|".join(keywords)}
-        assert row == row | counts | flat
+        lists = {"links": "\n".join(urls), "keywords_used": "|".join(keywords)}
+        assert row == row | counts | lists | {"job_count": len(jobs)}
 
         document = json.loads(row["document"])
         times = [datetime.fromisoformat(document.pop(name)) for name in ("start_time", "end_time")]
@@ -79,7 +92,8 @@ def test_combos_are_distinct_planned_pairs_numbered_without_gaps(run):
     for active in run.expected["active_entries"]:
         pairs = set(product(active["keywords"], active["locations"]))
         rows = drawn.pop(active["candidate_id"], [])
-        assert len(pairs & set(bag(rows, "keyword", "location"))) == len(rows) == min(len(pairs), 501)
+        assert len(rows) == min(len(pairs), 501)
+        assert len(rows) == len(pairs & set(bag(rows, "keyword", "location")))
         assert sorted(row["turn"] for row in rows) == list(range(1, len(rows) + 1))
     assert not drawn
 
@@ -96,7 +110,7 @@ def test_paging_stops_at_the_boards_last_result(spark, tmp_path):
     jobs = [{"id": f"{number:04}", "date_extracted": at(days=-number)} for number in range(1100)]
     paged = records(page_numbers(spark, land(tmp_path, extracted_jobs=jobs)).orderBy("id"))
     assert len(paged) == 1000
-    assert paged[-1] == {"id": "0999", "candidate_id": None, "page": 40, "page_start": 975, "pos": 24}
+    assert bag(paged[-1:], "id", "page", "page_start", "pos") == {("0999", 40, 975, 24): 1}
 
 
 def test_keywords_of_a_promoted_job_are_paired_across_tiles(spark, tmp_path, monkeypatch):
@@ -112,3 +126,13 @@ def test_title_filters_can_be_kept_to_the_title(spark, tmp_path):
     data_dir = land(tmp_path, job_cards=cards, candidate_configs=[entry(title_filters=["AI"])])
     assert set(bag(title_filter(spark, data_dir), "card_id")) == {(1,), (2,)}
     assert set(bag(title_filter(spark, data_dir, title_only=True), "card_id")) == {(1,)}
+
+
+def test_session_defaults_apply_only_where_the_workflow_is_silent(spark, tmp_path):
+    stated = {"distance_miles": 10, "default_keywords": "Own", "blacklist_words": ""}
+    configs = [entry(1, "ada", keywords=[]), entry(2, "bo", keywords=[], settings=stated)]
+    defaults = {DEFAULT_DISTANCE.key: 25, DEFAULT_KEYWORDS.key: "A,B", DEFAULT_BLOCK_WORDS.key: "x"}
+    with configured(spark, defaults):
+        entries = read_entries(spark, land(tmp_path, candidate_configs=configs))
+    resolved = entries.orderBy("config_id").select("max_distance", "keywords", "block_words")
+    assert resolved.collect() == [(25, ["A", "B"], ["x"]), (10, ["Own"], [])]

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,17 +13,19 @@ from pyspark.sql import functions as F
 
 from jobsieve.folders import Folder
 from jobsieve.plans.applications import application_log
+from jobsieve.plans.candidates import candidate_sync
 from jobsieve.plans.configuration import config_validation
 from jobsieve.plans.history import history_cleanup, history_upsert, upgrade_history
 from jobsieve.plans.positions import position_upsert
 from jobsieve.plans.selectors import selector_sync
 from jobsieve.sinks.changelog import KeyedTable
 from jobsieve.sinks.csv_backup import CsvBackup
-from jobsieve.sinks.tables import SnapshotTable
+from jobsieve.sinks.tables import AppendTable, SnapshotTable
+from jobsieve.sinks.timeline import Span, Timeline
 from jobsieve.sources.files import WITHHELD_PASSWORD, read_log_files, read_workflow_files
 from jobsieve.sources.landed import MissingInputError, read_table
 from jobsieve.workspace import materialize, scratch_scope
-from tests.support import bag, configured, frame, grouped, land, records, reported, runs_of
+from tests.support import at, bag, configured, frame, grouped, land, records, reported, runs_of
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, out):
@@ -49,6 +52,16 @@ def test_a_keyed_table_keeps_each_keys_last_batch_through_compaction(out):
     assert set(bag(table.read())) == {("a", 2), ("b", 1), ("c", 3)}
 
 
+def test_a_timeline_opens_only_the_batches_that_can_hold_recent_rows(out):
+    timeline = Timeline(out / "table", "time")
+    for batch, day in enumerate([0, 9, 1]):
+        rows = frame([(at(days=day),)], "time timestamp_ntz")
+        timeline.append_span(rows, batch, Span(at(days=day), at(days=day)))
+    recent = timeline.read_from(Span(at(days=10), at(days=11)), timedelta(days=1), 3, like=rows)
+    assert bag(recent) == {(at(days=9),): 1}
+    assert not any("batch=0" in file for file in recent.inputFiles())
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     lasting = materialize(spark.range(2))
     with scratch_scope(spark):
@@ -59,11 +72,21 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
 
 
 @pytest.mark.parametrize(
-    "job", [application_log, history_cleanup, history_upsert, position_upsert, selector_sync]
+    ("job", "table", "name"),
+    [
+        (application_log, AppendTable, "applications"),
+        (candidate_sync, SnapshotTable, "candidates"),
+        (history_cleanup, SnapshotTable, "history"),
+        (history_upsert, SnapshotTable, "history"),
+        (position_upsert, SnapshotTable, "positions"),
+        (selector_sync, SnapshotTable, "selectors"),
+    ],
 )
-def test_running_again_stores_the_same_table(spark, odd_dir, out, job):
-    first, second = (bag(job(spark, odd_dir, out.path).drop("change")) for _ in range(2))
-    assert first == second
+def test_running_again_stores_the_same_table(spark, odd_dir, out, job, table, name):
+    job(spark, odd_dir, out.path)
+    first = bag(table(out / name).read())
+    job(spark, odd_dir, out.path)
+    assert bag(table(out / name).read()) == first
 
 
 @runs_of("history_cleanup")
@@ -98,7 +121,7 @@ def test_old_generations_gain_the_columns_they_lack(spark, odd_dir, out):
 
 def test_any_text_survives_the_csv_backup(spark, tmp_path, out):
     titles = ['"', '""', "\\", '\\"', 'a,"b"\n', "a\r\nb", "\r", " 007\t", "#x", "\0", "é" * 99_999]
-    jobs = [{"id": str(number), "job_id": title, "title": title} for number, title in enumerate(titles)]
+    jobs = [{"id": str(n), "job_id": title, "title": title} for n, title in enumerate(titles)]
     backup = CsvBackup(out / "backup")
     backup.append(read_table(spark, land(tmp_path / "in", extracted_jobs=jobs), "extracted_jobs"))
     assert sorted(row["title"] for row in records(backup.read())) == sorted(titles)
