@@ -9,8 +9,9 @@ and works in any language that separates its words.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.functions.text import OTHER_CHARACTER, one_line
+from jobsieve.functions.text import WORD_CHARACTER, captured, one_line
 from jobsieve.functions.words import BOUNDARY, mark_boundaries
+from jobsieve.operators.columns import with_computed
 from jobsieve.operators.groups import last_per_group
 from jobsieve.operators.joins import lookup
 from jobsieve.operators.phrases import find_needles
@@ -22,11 +23,12 @@ from jobsieve.workspace import materialize, output_folder
 def families(jobs: DataFrame) -> DataFrame:
     """Each distinct title with its number of jobs, its ``family`` and that family's size."""
     # Titles run from their first to their last word, since a filter has to end in words.
-    edges = rf"\A{OTHER_CHARACTER}+|{OTHER_CHARACTER}+\z"
-    title = F.regexp_replace(F.lower(one_line("title")), edges, "").alias("title")
-    titled = jobs.select(F.coalesce("job_id", "id").alias("job"), title)
-    titles = titled.groupBy("title").agg(F.count_distinct("job").alias("jobs"))
-    titles = titles.where(~F.col("title").isin("", "unknown"))
+    words = rf"(?s)({WORD_CHARACTER}(?:.*{WORD_CHARACTER})?)"
+    titled = with_computed(jobs, bare=captured(F.lower(one_line("title")), words))
+    titles = titled.where(F.col("bare") != "unknown").groupBy(F.col("bare").alias("title"))
+    titles = titles.agg(
+        F.min("id").alias("title_id"), F.count_distinct(F.coalesce("job_id", "id")).alias("jobs")
+    )
     titles = materialize(titles.withColumn("marked", mark_boundaries("title")))
 
     roles = titles.select(
@@ -35,11 +37,10 @@ def families(jobs: DataFrame) -> DataFrame:
         F.col("jobs").alias("posted"),
         F.size(F.split("marked", BOUNDARY)).alias("segments"),
     )
-    contained = find_needles(titles, "marked", roles.select("needle"))
-    candidates = lookup(contained, roles, ["needle"], "inner").drop("needle")
-    assigned = materialize(
-        last_per_group(candidates, ["title"], ["posted", -F.col("segments"), "family"])
-    )
+    contained = find_needles(titles.select("title_id", "marked"), "marked", roles.select("needle"))
+    options = lookup(contained, roles, ["needle"], "inner").drop("needle")
+    chosen = last_per_group(options, ["title_id"], ["posted", -F.col("segments"), "family"])
+    assigned = materialize(titles.join(chosen, "title_id").select("title", "jobs", "family"))
     sizes = assigned.groupBy("family").agg(
         F.count("*").alias("family_titles"), F.sum("jobs").alias("family_jobs")
     )

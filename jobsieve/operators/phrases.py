@@ -1,12 +1,19 @@
 """Finding many phrases in many texts by equi-joins instead of testing every pair."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.words import BOUNDARY
+from jobsieve.operators.columns import with_computed
 from jobsieve.operators.joins import lookup
 
 
+def _segments(marked: str) -> Column:
+    """The pieces between a marked text's first and last boundary."""
+    pieces = F.split(marked, BOUNDARY)
+    return F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0)))
+
+
 def find_needles(rows: DataFrame, marked: str, needles: DataFrame) -> DataFrame:
     """One row per row and ``needle`` that its ``marked`` text contains; see `functions.words`.
 
@@ -15,18 +22,27 @@ def find_needles(rows: DataFrame, marked: str, needles: DataFrame) -> DataFrame:
     lengths are then compared. ``rows`` must be distinct without the text, which is dropped.
     """
     needles = needles.where(F.col("needle") != "").distinct()
-    parts = F.split("needle", BOUNDARY)
-    shapes = needles.select(parts[1].alias("segment"), (F.size(parts) - 2).alias("length"))
+    parts = _segments("needle")
+    shapes = needles.select(F.get(parts, 0).alias("segment"), F.size(parts).alias("length"))
 
-    others = [name for name in rows.columns if name != marked]
-    # What comes before the first boundary or after the last can't be part of a match.
-    pieces = F.split(marked, BOUNDARY)
-    inner = F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0)))
-    starts = rows.select(*others, inner.alias("segments")).select(
-        "*", F.posexplode("segments").alias("start", "segment")
+    # Segments travel with a hash of their text, as a long text can't go along with each of them.
+    # Should two texts share a hash, some more runs are compared.
+    texts = with_computed(rows, _hash=F.xxhash64(marked), _segments=_segments(marked))
+    starts = texts.withColumn("_size", F.size("_segments")).select(
+        "_hash", "_size", F.posexplode("_segments").alias("start", "segment")
+    )
+    spans = (
+        lookup(starts, shapes.distinct(), ["segment"], "inner")
+        .where("start + length <= _size")
+        .groupBy("_hash")
+        .agg(F.collect_set(F.struct("start", "length")).alias("_spans"))
     )
-    run = F.array_join(F.slice("segments", F.col("start") + 1, F.col("length")), BOUNDARY)
-    runs = lookup(starts, shapes.distinct(), ["segment"], "inner").select(
-        *others, F.concat(F.lit(BOUNDARY), run, F.lit(BOUNDARY)).alias("needle")
+
+    run = F.slice("_segments", F.col("_span.start") + 1, F.col("_span.length"))
+    needle = F.concat(F.lit(BOUNDARY), F.array_join(run, BOUNDARY), F.lit(BOUNDARY))
+    runs = (
+        lookup(texts, spans, ["_hash"], "inner")
+        .withColumn("_span", F.explode("_spans"))
+        .select(*rows.drop(marked).columns, needle.alias("needle"))
     )
     return lookup(runs, needles, ["needle"], "left_semi").distinct()

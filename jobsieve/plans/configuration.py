@@ -20,8 +20,10 @@ from jobsieve.settings import (
     DEFAULT_DISTANCE,
     DEFAULT_KEYWORDS,
     MASKED_PASSWORD,
+    WORKFLOW_FILES,
 )
 from jobsieve.sinks.tables import SnapshotTable
+from jobsieve.sources.files import read_workflow_files
 from jobsieve.sources.landed import read_table, require_table
 from jobsieve.workspace import observed, output_folder
 
@@ -100,9 +102,19 @@ def active_entries(configs: DataFrame, active_by_default: bool = False) -> DataF
     )
 
 
+def read_configs(spark: SparkSession, data_dir: str, checked: bool = False) -> DataFrame:
+    """The configuration: from `WORKFLOW_FILES` if set, else the landed table.
+
+    If ``checked``, a table that is missing or lacks a column raises `MissingInputError`.
+    """
+    if files := WORKFLOW_FILES.text():
+        return read_workflow_files(spark, files)
+    return (require_table if checked else read_table)(spark, data_dir, "candidate_configs")
+
+
 def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `active_entries` of the landed configuration."""
-    return active_entries(read_table(spark, data_dir, "candidate_configs"))
+    """The `active_entries` of the configuration."""
+    return active_entries(read_configs(spark, data_dir))
 
 
 def active_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +154,7 @@ def finding_counts() -> dict[str, Column]:
 
 def config_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List, store and count every missing, unusual or noteworthy value in the configuration."""
-    found = findings(require_table(spark, data_dir, "candidate_configs"))
+    found = findings(read_configs(spark, data_dir, checked=True))
     out = output_folder(spark, out_dir)
     found, counts = observed(found, **finding_counts())
     stored = SnapshotTable(out / "config_findings").write(found)

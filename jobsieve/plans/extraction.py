@@ -18,7 +18,7 @@ from jobsieve.functions.cards import capture_failure
 from jobsieve.functions.times import moment, parse_time
 from jobsieve.operators.upsert import upsert
 from jobsieve.plans.cards import job_records
-from jobsieve.plans.configuration import SEVERITIES, active_entries, findings
+from jobsieve.plans.configuration import SEVERITIES, active_entries, findings, read_configs
 from jobsieve.plans.dead_letters import capture_name
 from jobsieve.plans.history import history_table, is_retained, read_history, remembered_jobs
 from jobsieve.plans.positions import position_fields
@@ -29,7 +29,7 @@ from jobsieve.settings import STORES_AS_OF
 from jobsieve.sinks.bulk import BulkDocuments, document_number
 from jobsieve.sinks.csv_backup import CsvBackup
 from jobsieve.sinks.tables import AppendTable
-from jobsieve.sources.landed import read_table, require_table
+from jobsieve.sources.landed import read_table
 from jobsieve.workspace import output_folder
 
 # What the journal keeps of a saved card besides its history row.
@@ -56,8 +56,10 @@ class Sitting:
 class Extraction:
     """The extraction of landed tables into an output folder, which holds all of its state."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out: Folder):
-        self.spark, self.data_dir, self.out = spark, data_dir, out
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out: Folder, landed_since: datetime | None = None
+    ):
+        self.spark, self.data_dir, self.out, self.landed_since = spark, data_dir, out, landed_since
         self.journal = AppendTable(out / "saved_jobs")
         self.history = history_table(out)
         self.export = CsvBackup(out / "export")
@@ -66,7 +68,7 @@ class Extraction:
 
     def validated_entries(self, strict: bool = False) -> DataFrame:
         """The active entries, after logging what is wrong or unusual in the configuration."""
-        configs = require_table(self.spark, self.data_dir, "candidate_configs")
+        configs = read_configs(self.spark, self.data_dir, checked=True)
         counts = dict(findings(configs).groupBy("finding").count().take(len(SEVERITIES)))
         errors = {name: count for name, count in counts.items() if SEVERITIES[name] == "error"}
         (log.warning if errors else log.info)("configuration findings: %s", counts)
@@ -83,6 +85,8 @@ class Extraction:
         history = self._read_history(version)
 
         cards = read_table(self.spark, self.data_dir, "job_cards")
+        if self.landed_since:
+            cards = cards.where(F.col("landed_at") >= moment(self.landed_since))
         if stop_at:
             cards = cards.where(F.col("seen_at") < moment(stop_at))
         saved = saved_cards(cards, entries, remembered_jobs(history, now))
@@ -171,17 +175,19 @@ def extraction_run(
     data_dir: str,
     out_dir: str | None = None,
     now: datetime = STORES_AS_OF,
+    landed_since: datetime | None = None,
     stop_at: datetime | None = None,
     dry_run: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Turn landed cards into new positions, and write history, CSV export and bulk documents.
 
-    Returns the positions saved. With ``stop_at`` only cards seen before then are taken; calling
-    again with the same ``now`` carries the run on. With ``dry_run`` nothing in ``out_dir`` is
-    touched and the effects are returned instead. ``strict`` refuses a faulty configuration.
+    Returns the positions saved. The backlog is all cards, or those ``landed_since`` a time. With
+    ``stop_at`` only cards seen before then are taken; calling again with the same ``now`` carries
+    the run on. With ``dry_run`` nothing in ``out_dir`` is touched and the effects are returned
+    instead. ``strict`` refuses a faulty configuration.
     """
-    extraction = Extraction(spark, data_dir, output_folder(spark, out_dir))
+    extraction = Extraction(spark, data_dir, output_folder(spark, out_dir), landed_since)
     entries = extraction.validated_entries(strict)
     if dry_run:
         return extraction.effects(extraction.plan(entries, now, stop_at))

@@ -99,8 +99,9 @@ def offers(entries: DataFrame, jobs: DataFrame, limit: int) -> DataFrame:
     listed = jobs.select("id", "date_extracted", or_empty("title").alias("title"))
     per_title = top_per_group(listed, ["title"], order, limit)
     titles = per_title.select("id", "date_extracted", mark_boundaries("title").alias("marked"))
+    titles = materialize(titles)
     matches = find_needles(titles, "marked", wishes.select("needle"))
-    anything = listed.drop("title").orderBy(*order).limit(limit).withColumn("needle", F.lit(""))
+    anything = titles.drop("marked").orderBy(*order).limit(limit).withColumn("needle", F.lit(""))
     per_filter = top_per_group(matches, ["needle"], order, limit).drop("rank").unionByName(anything)
 
     offered = lookup(wishes, per_filter, ["needle"], "inner").drop("needle")

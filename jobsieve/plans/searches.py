@@ -50,8 +50,8 @@ def search_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_fetch(cards: DataFrame, pages: DataFrame, entries: DataFrame) -> DataFrame:
     """The next page of each active candidate's searches whose last landed page was full."""
     ends = cards.groupBy(*SEARCH).agg(F.max(F.struct("page_start", "pos")).alias("last"))
-    unfinished = ends.where(F.col("last.pos") + 1 >= CARDS_PER_PAGE).select(
-        *SEARCH, (F.col("last.page_start") + CARDS_PER_PAGE).alias("page_start")
+    unfinished = ends.where(F.col("last.pos") >= CARDS_PER_PAGE - 1).select(
+        *SEARCH, F.try_add("last.page_start", F.lit(CARDS_PER_PAGE)).alias("page_start")
     )
     unfinished = unfinished.where(F.col("page_start") < LAST_RESULT)
     timespans = entries.select("candidate_id", "timespan")

@@ -24,7 +24,11 @@ TICK_RESULT = """
 
 
 def scheduled_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = STORES_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    now: datetime = STORES_AS_OF,
+    landed_since: datetime | None = None,
 ) -> DataFrame:
     """One tick: lock the due schedules, extract for their workflows, log, unlock and advance.
 
@@ -43,7 +47,7 @@ def scheduled_run(
 
     table.write(lock(schedules, runs).drop("chosen"))
     try:
-        results = _extract_and_log(Extraction(spark, data_dir, out), runs, now)
+        results = _extract_and_log(Extraction(spark, data_dir, out, landed_since), runs, now)
     finally:
         advanced = table.write(advance(table.read_or(schedules), runs, now).drop("chosen"))
     return results.join(advanced.select("schedule_id", "next_run_at"), "schedule_id").select(

@@ -58,6 +58,9 @@ NOISE_LABELS = Setting(
     "1 week ago,2 weeks ago,days ago,hours ago,Viewed",
 )
 
+# YAML files to take the candidate configuration from, instead of the landed table.
+WORKFLOW_FILES = Setting("spark.jobsieve.workflowFiles", "")
+
 # What applies where neither a candidate's entry nor its workflow's settings say otherwise.
 DEFAULT_DISTANCE = Setting("spark.jobsieve.default.distanceMiles", "50")
 DEFAULT_KEYWORDS = Setting("spark.jobsieve.default.keywords", "")

@@ -10,7 +10,7 @@ from jobsieve.sinks.tables import AppendTable
 
 
 class KeyedTable:
-    """Each batch stores the rows of the keys it changed; a key's last batch counts.
+    """Each batch, from 0 on, stores the rows of the keys it changed; a key's last batch counts.
 
     Every ``compact_every``-th batch stores the whole table, so that a reader never merges more
     batches than that, and a key has no more versions than that.
@@ -27,21 +27,17 @@ class KeyedTable:
             # A stream's state only moves on when the rows of its batch are computed.
             rows.write.format("noop").mode("append").save()
             return
-        if batch % self.compact_every == 0 and self._live_batches():
+        if batch and batch % self.compact_every == 0:
             changed = rows.withColumn("batch", F.lit(batch))
-            rows = self._latest(self._versions().unionByName(changed))
+            rows = self._latest(self._versions(batch - 1).unionByName(changed))
         self.batches.append(rows, batch)
 
-    def read(self) -> DataFrame:
-        return self._latest(self._versions())
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The table as of ``batch``, by default of the last one."""
+        return self._latest(self._versions(self.batches.last_number() if batch is None else batch))
 
-    def _live_batches(self) -> list[int]:
-        batches = self.batches.numbers()
-        whole = max((batch for batch in batches if batch % self.compact_every == 0), default=0)
-        return [batch for batch in batches if batch >= whole]
-
-    def _versions(self) -> DataFrame:
-        return self.batches.read_batches(self._live_batches())
+    def _versions(self, batch: int) -> DataFrame:
+        return self.batches.read_batches(range(batch - batch % self.compact_every, batch + 1))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))

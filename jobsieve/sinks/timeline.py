@@ -28,7 +28,10 @@ def materialize_with_span(rows: DataFrame, time: str) -> tuple[DataFrame, Span]:
 
 
 class Timeline(AppendTable):
-    """Each batch notes the latest ``time`` in it or before it, so old batches needn't be opened."""
+    """Batches numbered from 0, as a stream's are.
+
+    Each notes the latest ``time`` in it or before it, so that old batches needn't be opened.
+    """
 
     def __init__(self, folder: Folder, time: str):
         super().__init__(folder)
@@ -37,7 +40,7 @@ class Timeline(AppendTable):
     def append_span(self, rows: DataFrame, batch: int, span: Span) -> None:
         """Publish ``rows``, which lie in ``span``, as ``batch`` unless it is already there."""
         if not self.has(batch):
-            latest = max([span.last, *map(self._latest, self._before(batch)[:1])])
+            latest = max(span.last, self._latest(batch - 1)) if batch else span.last
             self.append(rows, batch, {"latest": latest.isoformat()})
 
     def read_from(self, span: Span, reach: timedelta, batch: int, like: DataFrame) -> DataFrame:
@@ -45,14 +48,12 @@ class Timeline(AppendTable):
 
         If no batch can hold any, the result is empty and has the columns of ``like``.
         """
-        recent = [*takewhile(lambda n: span.first - self._latest(n) <= reach, self._before(batch))]
+        newest_first = reversed(range(batch))
+        recent = [*takewhile(lambda n: span.first - self._latest(n) <= reach, newest_first)]
         if not recent:
             return like.limit(0)
         rows = self.read_batches(recent).drop(self.label)
         return rows.where(F.col(self.time) >= moment(span.first) - F.lit(reach))
 
-    def _before(self, batch: int) -> list[int]:
-        return [number for number in reversed(self.numbers()) if number < batch]
-
     def _latest(self, batch: int) -> datetime:
         return datetime.fromisoformat(self.note(batch)["latest"])

@@ -39,7 +39,9 @@ def read_workflow_files(spark: SparkSession, path: str) -> DataFrame:
     is by default the file's number in order of path, from 1. Passwords are withheld.
     """
     files = spark.read.text(str(path), wholetext=True).select("_metadata.file_path", "value")
-    files = number_rows(files, ["file_path"], "file_no")
+    # Only the paths are stored to be numbered; the texts still hold passwords.
+    paths = number_rows(files.select("file_path"), ["file_path"], "file_no")
+    files = files.join(paths, "file_path")
     entries = files.mapInArrow(_decode_workflows, "file_no bigint, pos bigint, entry string")
     entry = F.from_json("entry", SCHEMAS["candidate_configs"], {"mode": "FAILFAST"})
     numbered = number_rows(entries, ["file_no", "pos"], "number")

@@ -50,6 +50,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(rf"([^\s/][^\s/=]*+)(?:\s*+=\s*+({_VALUE}))?", re.ASCII)
 _ENTITY = re.compile(r"&(#?[A-Za-z0-9]+[;=]?)")
+_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _CLASS_NAME = re.compile(r"[^ \t\n\f\r]+")
 _XML_NAME = re.compile(r"(?!xml)[a-z_][a-z0-9_.-]*")
 _NOT_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\U0000fffe\U0000ffff]")
@@ -66,9 +67,14 @@ class Element:
     end: int
 
 
+def _decode(text: str) -> str:
+    """Decode entities. Eight digits are beyond Unicode already, and thousands would raise."""
+    return unescape(_DECIMAL_ENTITY.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _decode_in_attribute(entity: re.Match) -> str:
     """Only whole entities count in a value, so '&currentJobId=' doesn't start with a '¤'."""
-    return unescape(entity[0]) if entity[1] in html5 or entity[1][0] == "#" else entity[0]
+    return _decode(entity[0]) if entity[1] in html5 or entity[1][0] == "#" else entity[0]
 
 
 def _read_attributes(written: str) -> tuple[dict[str, str], list[str]]:
@@ -115,7 +121,7 @@ class Page:
         return "\n".join(filter(None, [n.strip(WHITE_SPACE) for n in inside if isinstance(n, str)]))
 
     def _add_text(self, written: str) -> None:
-        text = unescape(written)
+        text = _decode(written)
         self.nodes.append(self.nodes.pop() + text if self._in_text else text)
         self._in_text = True
 

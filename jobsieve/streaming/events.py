@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobsieve.functions.text import or_default
 from jobsieve.functions.times import period_of
 from jobsieve.operators.copies import thin_out_copies
+from jobsieve.operators.joins import lookup
 from jobsieve.plans.runs import EVENT_ORDER, closing_event, count_events, is_error, restart_marker
 from jobsieve.sinks.changelog import KeyedTable
 from jobsieve.streaming.feeds import DELIVERIES, KeyedStreamJob
@@ -82,7 +83,8 @@ class ErrorBursts(KeyedStreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self.slots.upsert_once(rows, batch)
         touched = self.slots.batches.read(batch).select("candidate_id").distinct()
-        super().store(bursts(self.slots.read().join(touched, "candidate_id", "left_semi")), batch)
+        slots = lookup(self.slots.read(batch), touched, ["candidate_id"], "left_semi")
+        super().store(bursts(slots), batch)
 
 
 def bursts(slots: DataFrame) -> DataFrame:

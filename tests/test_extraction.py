@@ -14,10 +14,23 @@ from jobsieve.plans.history import history_table
 from jobsieve.plans.run_log import INTERRUPTED_NOTE, RunLog
 from jobsieve.plans.schedules import schedule_release, schedule_table
 from jobsieve.plans.ticks import scheduled_run
+from jobsieve.settings import WORKFLOW_FILES
 from jobsieve.sinks.csv_backup import CsvBackup
 from jobsieve.sinks.tables import AppendTable
+from jobsieve.workspace import scratch_scope
 from tests.odd_tables import PASSWORD
-from tests.support import START, at, bag, card, entry, land, records, runs_of, stored_text
+from tests.support import (
+    START,
+    at,
+    bag,
+    card,
+    configured,
+    entry,
+    land,
+    records,
+    runs_of,
+    stored_text,
+)
 
 
 def published(folder: Path) -> list[dict]:
@@ -74,6 +87,19 @@ def test_a_job_is_saved_again_only_once_it_has_expired(spark, data_dir, out):
     assert saved_at(at(days=4)) == {"1", "2"}
 
 
+def test_a_run_on_workflow_files_and_newly_landed_cards(spark, data_dir, tmp_path, out):
+    pytest.importorskip("yaml")
+    workflow = tmp_path / "workflow.yaml"
+    workflow.write_text(json.dumps({"candidates": [entry(password=PASSWORD)]}))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with configured(spark, {WORKFLOW_FILES.key: workflow}), scratch_scope(spark):
+        saved = extraction_run(spark, data_dir, out.path, landed_since=at(days=1))
+        assert bag(saved, "job_id") == {("3",): 1}
+        (scratch,) = set(shared.iterdir()) - before
+        assert PASSWORD not in stored_text(scratch)
+
+
 def test_a_crash_while_flushing_loses_and_repeats_no_job(spark, data_dir, out, monkeypatch):
     def crash(*_):
         raise OSError("disk gone")

@@ -3,13 +3,15 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
-from xml.etree.ElementTree import Element, SubElement
+from xml.etree.ElementTree import Element, SubElement, fromstring
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from jobsieve.functions.locators import UnsupportedRuleError, to_xpath
 from jobsieve.plans.selectors import extract_by_rules
-from jobsieve.sources.markup import read_cards
+from jobsieve.sources.markup import read_as_xml, read_cards
 from tests.support import Expected, bag, card, frame, grouped, land, records, reported, runs_of
 
 
@@ -223,6 +225,7 @@ def test_an_unknown_strategy_is_refused():
         ("kept<a href='cut off", "kept"),
         ("kept<!-- cut off", "kept"),
         ("a\r\nb", "a\nb"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="endless entities"),
     ],
 )
 def test_markup_is_read_as_a_browser_would(inside, text):
@@ -237,3 +240,13 @@ def test_a_parameter_that_starts_like_an_entity_stays():
 def test_an_unclosed_card_ends_with_its_list_item():
     page = read_cards("<ul><li><div data-job-id=1>a<li><div data-job-id=2>b</ul>c")
     assert [found["card_text"] for found in page["cards"]] == ["a", "b"]
+
+
+MARKUP = "< </ > <!-- --> ' \" = & &# ; / a p li div html title script xmlns:x data-job-id".split()
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*MARKUP, " ", "<div ", "<html>"]) | st.text(max_size=2)))
+def test_any_text_can_be_read_and_gives_well_formed_xml(pieces):
+    read_cards("".join(pieces))
+    assert fromstring(read_as_xml("".join(pieces))["xml"]).tag == "html"
