@@ -28,11 +28,14 @@ class Folder:
         system, path = self.hadoop()
         return system.exists(path)
 
-    def file_size(self) -> int:
-        """The number of bytes if the path is a single file, and 0 for a folder."""
+    def is_file(self) -> bool:
         system, path = self.hadoop()
-        status = system.getFileStatus(path)
-        return status.getLen() if status.isFile() else 0
+        return system.getFileStatus(path).isFile()
+
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        system, path = self.hadoop()
+        return system.getContentSummary(path).getLength()
 
     def make(self) -> None:
         system, path = self.hadoop()

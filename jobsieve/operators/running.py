@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.text import ColumnOrName, as_column, or_default
 from jobsieve.operators.groups import split_by_size
+from jobsieve.session import shuffle_partitions
 from jobsieve.settings import MAX_GROUP_ROWS
 from jobsieve.workspace import materialize
 
@@ -97,9 +98,8 @@ def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 def _cut_into_blocks(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     """Number consecutive ranges of rows in ``_block``; stored, so that all readers agree."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = ceil(size / MAX_GROUP_ROWS.number())
-    blocks = BLOCKS_PER_SHUFFLE_PARTITION * min(wanted, partitions)
+    blocks = BLOCKS_PER_SHUFFLE_PARTITION * min(wanted, shuffle_partitions(rows.sparkSession))
     ranged = rows.repartitionByRange(blocks, *order)
     return materialize(ranged.withColumn("_block", F.spark_partition_id()))
 

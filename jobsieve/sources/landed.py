@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsieve.folders import Folder
 from jobsieve.sources.schemas import SCHEMAS
 
-# About this much of compressed HTML or JSON is worth a task of its own.
+# About this much of compressed HTML is worth a task of its own.
 PARSED_BYTES_PER_TASK = 256 * 1024
 
 
@@ -35,7 +35,8 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     dealt out to the cores. A folder of files is parsed where it is read.
     """
     table = read_table(spark, data_dir, name)
-    worthwhile = table_location(spark, data_dir, name).file_size() // PARSED_BYTES_PER_TASK
+    location = table_location(spark, data_dir, name)
+    worthwhile = location.size() // PARSED_BYTES_PER_TASK if location.is_file() else 0
     tasks = min(worthwhile, spark.sparkContext.defaultParallelism)
     return table.repartition(tasks) if tasks > 1 else table
 

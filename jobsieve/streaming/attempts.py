@@ -11,7 +11,9 @@ from jobsieve.operators.joins import lookup
 from jobsieve.plans.cards import ID_INPUTS, identified
 from jobsieve.sinks.tables import AppendTable, SnapshotTable
 from jobsieve.sinks.timeline import Timeline, materialize_with_span
-from jobsieve.streaming.feeds import DELIVERIES, StreamJob
+from jobsieve.streaming.feeds import StreamJob
+from jobsieve.streaming.replay import DELIVERIES, replay
+from jobsieve.workspace import output_folder
 
 # A sighting explains the attempts that its run makes on the job within this time.
 SIGHTING_LASTS = timedelta(hours=24)
@@ -90,4 +92,4 @@ def stream_sighting_attempts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Replay attempts and cards through `SightingAttempts`; unexplained attempts have no card."""
-    return SightingAttempts.replay(spark, data_dir, out_dir, deliveries).settle()
+    return replay(SightingAttempts(output_folder(spark, out_dir)), data_dir, deliveries)

@@ -16,7 +16,9 @@ from jobsieve.plans.cards import ID_INPUTS, RECORD_INPUTS, identified, job_recor
 from jobsieve.plans.positions import position_fields
 from jobsieve.settings import RETENTION
 from jobsieve.sinks.timeline import Timeline, materialize_with_span
-from jobsieve.streaming.feeds import DELIVERIES, KeyedStreamJob, StreamJob
+from jobsieve.streaming.feeds import KeyedStreamJob, StreamJob
+from jobsieve.streaming.replay import DELIVERIES, replay
+from jobsieve.workspace import output_folder
 
 ARRIVAL_ORDER = ["landed_at", "card_id"]
 
@@ -117,18 +119,18 @@ def stream_seen_ttl(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Replay the landed cards through `SeenWithExpiry`, and return the accepted ones."""
-    return SeenWithExpiry.replay(spark, data_dir, out_dir, deliveries).result()
+    return replay(SeenWithExpiry(output_folder(spark, out_dir)), data_dir, deliveries)
 
 
 def stream_position_flush(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Replay the landed cards through `PositionFlush`, and return the position table."""
-    return PositionFlush.replay(spark, data_dir, out_dir, deliveries).result()
+    return replay(PositionFlush(output_folder(spark, out_dir)), data_dir, deliveries)
 
 
 def stream_hourly_cards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Replay the landed cards through `HourlyCards`, and return the counts."""
-    return HourlyCards.replay(spark, data_dir, out_dir, deliveries).result()
+    return replay(HourlyCards(output_folder(spark, out_dir)), data_dir, deliveries)

@@ -16,7 +16,9 @@ from jobsieve.operators.copies import thin_out_copies
 from jobsieve.operators.joins import lookup
 from jobsieve.plans.runs import EVENT_ORDER, closing_event, count_events, is_error, restart_marker
 from jobsieve.sinks.changelog import KeyedTable
-from jobsieve.streaming.feeds import DELIVERIES, KeyedStreamJob
+from jobsieve.streaming.feeds import KeyedStreamJob
+from jobsieve.streaming.replay import DELIVERIES, replay
+from jobsieve.workspace import output_folder
 
 STATUS_AFTER = {"run_ok": "success", "run_interrupted": "interrupted", "run_error": "failed"}
 
@@ -110,11 +112,11 @@ def stream_run_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Replay the landed events through `RunProgress`, and return the status board."""
-    return RunProgress.replay(spark, data_dir, out_dir, deliveries).result()
+    return replay(RunProgress(output_folder(spark, out_dir)), data_dir, deliveries)
 
 
 def stream_error_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Replay the landed events through `ErrorBursts`, and return the alerts."""
-    return ErrorBursts.replay(spark, data_dir, out_dir, deliveries).result()
+    return replay(ErrorBursts(output_folder(spark, out_dir)), data_dir, deliveries)

@@ -4,25 +4,16 @@ A feed is a folder ``<feed_dir>/<table>`` in which Parquet files of a landed tab
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cached_property
-from typing import ClassVar, Self
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.folders import Folder
 from jobsieve.sinks.changelog import KeyedTable
-from jobsieve.sources.landed import read_table
 from jobsieve.sources.schemas import SCHEMAS
-from jobsieve.workspace import output_folder, scratch_scope
-
-# The column that tells when a table's rows arrived.
-ARRIVAL_TIMES = {"job_cards": "landed_at", "run_events": "ts", "apply_attempts": "attempted_at"}
-
-DELIVERIES = 3
+from jobsieve.workspace import scratch_scope
 
 # Used for a query unless the session sets its own values.
 STREAM_DEFAULTS = {
@@ -38,17 +29,12 @@ STREAM_DEFAULTS = {
 }
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply `STREAM_DEFAULTS` while a query starts, which is when it copies the settings."""
-    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STREAM_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` over `STREAM_DEFAULTS`; ``spark`` stays as it is."""
+    session = spark.newSession()
+    for key, value in (STREAM_DEFAULTS | spark.conf.getAll).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
 
 
 def read_feed(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
@@ -83,51 +69,37 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far; it can be read while the job runs."""
 
-    def start(self, feed_dir: str, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Without an interval such as '1 minute', stop once caught up."""
+    def settle(self) -> DataFrame:
+        """The result once the feeds have ended, after storing whatever only that decides."""
+        return self.result()
+
+    def start(
+        self, feed_dir: str, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume. Without an interval such as '1 minute', stop once caught up.
+
+        The first start fixes the ``partitions`` of the state, by default the session's.
+        """
+        session = _stream_session(self.out.spark)
+        if partitions:
+            session.conf.set("spark.sql.shuffle.partitions", partitions)
         feeds = [
-            read_feed(self.out.spark, feed_dir, table).select(*columns)
+            read_feed(session, feed_dir, table).select(*columns)
             for table, columns in self.feeds.items()
         ]
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.transform(*feeds)
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.out / "checkpoints" / self.name).path)
             .foreachBatch(self._store_and_tidy)
-            .trigger(**trigger)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
         )
-        with _stream_defaults(self.out.spark):
-            return writer.start()
 
     def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope(self.out.spark):
             self.store(rows, batch)
 
-    def catch_up(self, feed_dir: str) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start(feed_dir).awaitTermination()
-
-    @classmethod
-    def replay(
-        cls, spark: SparkSession, data_dir: str, out_dir: str | None, deliveries: int
-    ) -> Self:
-        """Feed landed tables to the job in order of arrival, restarting it for each delivery."""
-        job = cls(output_folder(spark, out_dir))
-        waiting, arrived = (job.out / "replays" / cls.name / n for n in ("waiting", "arrived"))
-        for table, columns in cls.feeds.items():
-            if not (waiting / table).exists():
-                rows = read_table(spark, data_dir, table)
-                number = _delivery_number(rows, ARRIVAL_TIMES[table], deliveries)
-                _write_deliveries(rows.select(*columns, number.alias("delivery")), waiting / table)
-            (arrived / table).make()
-        for number in range(deliveries):
-            for delivery in (f"{table}/delivery={number}" for table in cls.feeds):
-                if (waiting / delivery).exists():
-                    (waiting / delivery).publish_as(arrived / delivery)
-            job.catch_up(arrived.path)
-        return job
-
 
 class KeyedStreamJob(StreamJob):
     """A streaming aggregation whose changed rows are upserted into a table by ``keys``."""
@@ -143,18 +115,3 @@ class KeyedStreamJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-
-def _delivery_number(rows: DataFrame, time: str, deliveries: int) -> Column:
-    """Cut rows into deliveries of similar size, such that later ones hold later times."""
-    shares = [(n + 1) / deliveries for n in range(deliveries)]
-    ends = rows.agg(F.percentile_approx(time, shares).cast("array<string>")).first()[0] or []
-    passed = [(F.col(time) > F.lit(end).cast("timestamp_ntz")).cast("int") for end in ends]
-    return sum(passed, F.lit(0))
-
-
-def _write_deliveries(rows: DataFrame, folder: Folder) -> None:
-    """Write a folder per delivery. An empty table gives an empty one, so the job still runs."""
-    with folder.publishing() as staging:
-        rows.write.partitionBy("delivery").parquet(staging.path)
-        rows.drop("delivery").limit(0).write.parquet((staging / "delivery=0").path, mode="ignore")

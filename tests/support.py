@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from jobsieve.folders import Folder
 from jobsieve.reporting import last_report
+from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.schemas import SCHEMAS
 from jobsieve.statements import steps
 
@@ -131,6 +132,13 @@ class Run:
     out_dir: Path
     expected: Expected
 
+    @property
+    def out(self) -> Folder:
+        return Folder(SparkSession.active(), str(self.out_dir))
+
+    def stored(self, table: str) -> list[dict]:
+        return records(SnapshotTable(self.out / table).read())
+
 
 def runs_of(*names: str, on: Iterable[str] = DATA_SETS):
     """Repeat a test with the `Run` of each named job on each data set as fixture ``run``."""

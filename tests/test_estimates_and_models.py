@@ -7,7 +7,6 @@ from statistics import mean
 
 import pytest
 
-from jobsieve.folders import Folder
 from jobsieve.models.application_success import application_success_model
 from jobsieve.models.title_families import title_families
 from jobsieve.models.title_keywords import title_keyword_model
@@ -35,9 +34,9 @@ def test_distinct_jobs_are_estimated_within_a_twentieth(run):
 
 
 @runs_of("approx_distinct_jobs", on=["sample"])
-def test_any_range_of_days_can_be_estimated_from_the_stored_sketches(spark, run):
+def test_any_range_of_days_can_be_estimated_from_the_stored_sketches(run):
     first, last = date(2025, 2, 2), date(2025, 2, 11)
-    sketches = SnapshotTable(Folder(spark, str(run.out_dir)) / "daily_job_sketches").read()
+    sketches = SnapshotTable(run.out / "daily_job_sketches").read()
     in_range = grouped((row for row in sighted(run) if first <= row["day"] <= last), "keyword")
     exact = {keyword: len(grouped(cards, "job_id")) for keyword, cards in in_range.items()}
     assert dict(jobs_between(sketches, first, last).collect()) == pytest.approx(exact, rel=0.05)

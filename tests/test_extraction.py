@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from jobsieve.folders import Folder
 from jobsieve.plans.backfill import daily_backfill
 from jobsieve.plans.extraction import Extraction, InvalidConfigurationError, extraction_run
 from jobsieve.plans.history import history_table
@@ -49,17 +48,17 @@ def data_dir(tmp_path):
 
 
 @runs_of("extraction_run")
-def test_every_output_holds_exactly_the_saved_jobs(spark, run):
-    out = Folder(spark, str(run.out_dir))
+def test_every_output_holds_exactly_the_saved_jobs(run):
     saved = bag(run.rows, "job_id", "title", "job_url_type")
-    assert bag(CsvBackup(out / "export").read(), "source_job_id", "title", "job_url_type") == saved
+    exported = CsvBackup(run.out / "export").read()
+    assert bag(exported, "source_job_id", "title", "job_url_type") == saved
     assert bag(published(run.out_dir / "bulk"), "source_uid", "title", "job_url_type") == saved
 
     effects = {row["effect"]: row["row_count"] for row in run.expected["extraction_dry_run"]}
-    history = bag(history_table(out).read(), "id", "date_extracted")
+    history = bag(history_table(run.out).read(), "id", "date_extracted")
     assert history.total() == effects["history_after"]
     assert bag(run.rows, "job_id", "date_extracted") <= history
-    assert AppendTable(out / "dead_letters").read().count() == effects["dead_letters"]
+    assert AppendTable(run.out / "dead_letters").read().count() == effects["dead_letters"]
 
 
 @runs_of("extraction_run", "scheduled_run", "config_validation", "candidate_scrub", on=["odd"])
@@ -73,8 +72,8 @@ def test_a_dry_run_writes_nothing(run):
 
 
 @runs_of("extraction_resume", on=["odd"])
-def test_a_stopped_sitting_is_recorded_as_interrupted(spark, run):
-    journal = AppendTable(Folder(spark, str(run.out_dir)) / "saved_jobs")
+def test_a_stopped_sitting_is_recorded_as_interrupted(run):
+    journal = AppendTable(run.out / "saved_jobs")
     assert [journal.note(batch)["status"] for batch in (1, 2)] == ["interrupted", "success"]
 
 

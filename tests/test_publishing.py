@@ -12,7 +12,6 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import PySparkException
 
-from jobsieve.folders import Folder
 from jobsieve.plans.positions import REFRESHED_COLUMNS
 from jobsieve.plans.publishing import export_to_database, export_to_endpoint, position_publish
 from jobsieve.settings import DELIVERY_CONNECTIONS, STORES_AS_OF
@@ -33,7 +32,7 @@ def documents(out_dir: Path) -> dict[str, list[dict]]:
 
 
 @runs_of("position_publish")
-def test_each_record_is_in_its_document_or_in_the_quarantine(spark, run):
+def test_each_record_is_in_its_document_or_in_the_quarantine(run):
     positions = {row.pop("id"): row for row in run.expected["position_records"]}
     assert sorted(row["id"] for row in run.rows) == sorted(positions)
     expected, refused = {}, []
@@ -48,7 +47,7 @@ def test_each_record_is_in_its_document_or_in_the_quarantine(spark, run):
             expected.setdefault(row["document"], []).append(position)
     written = {name: bag(held) for name, held in documents(run.out_dir).items()}
     assert written == {name: bag(held) for name, held in expected.items()}
-    quarantine = AppendTable(Folder(spark, str(run.out_dir)) / "quarantined_positions")
+    quarantine = AppendTable(run.out / "quarantined_positions")
     assert bag(quarantine.read()) == bag(refused)
     counts = {"published": len(positions) - len(refused), "quarantined": len(refused)}
     assert reported(run.out_dir, run.name) == counts

@@ -25,7 +25,7 @@ from jobsieve.sinks.timeline import Span, Timeline
 from jobsieve.sources.files import WITHHELD_PASSWORD, read_log_files, read_workflow_files
 from jobsieve.sources.landed import MissingInputError, read_table
 from jobsieve.workspace import materialize, scratch_scope
-from tests.support import at, bag, configured, frame, grouped, land, records, reported, runs_of
+from tests.support import at, bag, configured, frame, grouped, land, records
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, out):
@@ -89,25 +89,6 @@ def test_running_again_stores_the_same_table(spark, odd_dir, out, job, table, na
     assert bag(table(out / name).read()) == first
 
 
-@runs_of("history_cleanup")
-def test_cleanup_reports_what_it_deleted(run):
-    deleted = len(run.expected["extracted_jobs"]) - len(run.rows)
-    assert reported(run.out_dir, run.name) == {"kept": len(run.rows), "deleted": deleted}
-
-
-@runs_of("position_upsert")
-def test_upsert_reports_its_changes(run):
-    changes = {kind: bag(run.rows, "change")[kind,] for kind in ("inserted", "updated", "kept")}
-    assert reported(run.out_dir, run.name) == changes
-
-
-@runs_of("log_ingest")
-def test_every_log_line_is_in_an_entry_or_in_the_quarantine(spark, run):
-    quarantine = SnapshotTable(Folder(spark, str(run.out_dir)) / "quarantined_log_lines")
-    in_entries = sum(row["line_count"] for row in run.rows)
-    assert in_entries + quarantine.read().count() == len(run.expected["log_lines"])
-
-
 def test_old_generations_gain_the_columns_they_lack(spark, odd_dir, out):
     history = read_table(spark, odd_dir, "extracted_jobs")
     old = history.select(*reversed(history.drop("apply_url").columns))

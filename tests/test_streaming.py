@@ -52,8 +52,8 @@ def test_a_batch_killed_after_storing_is_not_counted_twice(
             deliver(odd_dir, table, feed_dir, number, shuffled)
         if number == 1:
             with pytest.raises(StreamingQueryException, match="killed"):
-                Killed(out).catch_up(feed_dir)
+                Killed(out).start(feed_dir).awaitTermination()
             assert not stream(out).result().isEmpty()
         else:
-            stream(out).catch_up(feed_dir)
+            stream(out).start(feed_dir).awaitTermination()
     assert bag(stream(out).result()) == bag(Expected(odd_dir)[statement])
