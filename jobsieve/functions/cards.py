@@ -1,10 +1,13 @@
 """What a result card says. The expressions refer to the columns of ``job_cards`` by name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobsieve.functions.places import zip_token
 from jobsieve.functions.text import (
+    captured,
     contains_any,
     first_line,
     is_digits,
@@ -29,23 +32,29 @@ ID_IN_LINK = {
 NOT_A_PLACE = ("ago", "Apply")
 
 
-def identity() -> Column:
-    """A struct of the card's ``job_id`` and where it was found (``found_by``), or null."""
+def _at_first_id(of_attribute: Column, of_link: Callable[[Column, str], Column]) -> Column:
+    """``of_attribute`` if that holds the id, else the first ``of_link`` that isn't null.
+
+    Links are tried in their order, and each in the ways of `ID_IN_LINK`.
+    """
+
+    def keep_or_try(found: Column, href: Column) -> Column:
+        return F.coalesce(found, *(of_link(href, way) for way in ID_IN_LINK))
 
-    def found(job_id: Column, by: str) -> Column:
-        return F.struct(job_id.alias("job_id"), F.lit(by).alias("found_by"))
+    from_links = F.aggregate("hrefs", F.lit(None).cast("string"), keep_or_try)
+    return F.when(is_digits("attr_id"), of_attribute).otherwise(from_links)
 
-    def in_link(href: Column) -> Column:
-        return F.coalesce(
-            *(
-                F.when(href.rlike(pattern), found(F.regexp_extract(href, pattern, 1), by))
-                for by, pattern in ID_IN_LINK.items()
-            )
-        )
 
-    nothing = F.lit(None).cast("struct<job_id: string, found_by: string>")
-    from_links = F.aggregate("hrefs", nothing, lambda hit, href: F.coalesce(hit, in_link(href)))
-    return F.when(is_digits("attr_id"), found(F.col("attr_id"), "attribute")).otherwise(from_links)
+def job_id() -> Column:
+    """The card's id attribute if that is a number, else the first id in its links, else null."""
+    return _at_first_id(F.col("attr_id"), lambda href, way: captured(href, ID_IN_LINK[way]))
+
+
+def found_by() -> Column:
+    """Where `job_id` finds the id: 'attribute', or a way of `ID_IN_LINK`."""
+    return _at_first_id(
+        F.lit("attribute"), lambda href, way: F.when(href.rlike(ID_IN_LINK[way]), way)
+    )
 
 
 def is_easy_apply() -> Column:

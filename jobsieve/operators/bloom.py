@@ -3,6 +3,10 @@
 The filter is register-blocked (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters",
 2007): a value sets all its bits in one 64-bit word, so asking for it is one join on the word's
 number. With 24 bits per value, about 0.1% of other values are taken for members.
+
+To ask it outside Spark, join the shards' words in order. Let h be XXH64 of the text's UTF-8 with
+seed 42, and g XXH64 of the four little-endian bytes of 1 with seed h. A member has set, in word
+h (signed) modulo the number of words, the bits that the seven lowest six-bit groups of g name.
 """
 
 from functools import reduce

@@ -108,7 +108,7 @@ def latest_candidates(records: DataFrame) -> DataFrame:
 def candidate_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the backend's candidates into the local cache and its table of marketing flags.
 
-    Returns the stored candidates with their stored flag. Passwords are never read.
+    Returns the stored candidates with their stored flag. Passwords are never stored.
     """
     out = output_folder(spark, out_dir)
     answers, cache = read_answers(spark, data_dir), read_table(spark, data_dir, "candidate_cache")

@@ -31,8 +31,8 @@ RECORD_INPUTS = [
 
 
 def with_job_id(cards: DataFrame) -> DataFrame:
-    """Add ``job_id`` and ``found_by``, which are null on adverts and other cards without an id."""
-    return with_computed(cards, _identity=card.identity()).select(*cards.columns, "_identity.*")
+    """Add ``job_id``, which is null on adverts and other cards without an id."""
+    return with_computed(cards, job_id=card.job_id())
 
 
 def identified(cards: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def job_records(cards: DataFrame) -> DataFrame:
 def card_job_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's job id, where it was found, and the posting's canonical address."""
     cards = identified(read_table(spark, data_dir, "job_cards"))
-    ids = cards.select("card_id", "job_id", "found_by").distinct()
+    ids = cards.select("card_id", "job_id", card.found_by().alias("found_by")).distinct()
     return ids.withColumn("url", posting_url("job_id"))
 
 

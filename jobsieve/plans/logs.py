@@ -4,14 +4,19 @@ An entry is ``YYYY-MM-DD HH:MM:SS LEVEL [field=value ...] message=...``. Its mes
 all following lines that don't start an entry, as a stack trace does.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.functions.text import non_empty, or_empty
+from jobsieve.functions.text import captured, non_empty, or_default, or_empty
 from jobsieve.functions.times import DATE_TIME_PATTERN, day_of, parse_time, time_text
+from jobsieve.operators.columns import with_computed
 from jobsieve.operators.groups import ordered_list
+from jobsieve.operators.joins import lookup
 from jobsieve.operators.running import Latest, look_back
 from jobsieve.reporting import report
+from jobsieve.session import side_by_side
 from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sinks.text_files import TextFiles
 from jobsieve.sources.landed import read_table
@@ -29,17 +34,25 @@ _HEAD = (
 )
 
 
-def _head_part(text: str, group: int) -> Column:
-    return non_empty(F.regexp_extract(text, _HEAD, group))
-
-
 def assign_to_entries(lines: DataFrame) -> DataFrame:
-    """Each distinct line with its ``entry``'s first line_id; null before a file's first entry."""
+    """Each distinct line with its ``entry``'s first line_id; null before a file's first entry.
+
+    ``started`` is the same on an entry's first line, and null on all others.
+    """
     distinct = lines.select("line_id", "log_file", or_empty("line").alias("line")).distinct()
-    starts_entry = parse_time(F.regexp_extract("line", _HEAD, 1)).isNotNull()
-    marked = distinct.withColumn("started", F.when(starts_entry, F.col("line_id")))
+    headed = with_computed(distinct, time=captured("line", _HEAD))
+    started = F.when(parse_time("time").isNotNull(), F.col("line_id")).alias("started")
+    marked = headed.select(*distinct.columns, started)
     placed = look_back(marked, ["log_file"], ["line_id"], continued=Latest("started"))
-    return placed.select(*distinct.columns, F.coalesce("started", "continued").alias("entry"))
+    return placed.select(*marked.columns, F.coalesce("started", "continued").alias("entry"))
+
+
+def orphaned_lines(assigned: DataFrame) -> DataFrame:
+    """The lines of `assign_to_entries` that have no entry, found without sorting the files."""
+    firsts = assigned.groupBy("log_file").agg(F.min("started").alias("first_entry"))
+    is_orphan = or_default(F.col("line_id") < F.col("first_entry"), True)
+    orphans = lookup(assigned, firsts, ["log_file"]).where(is_orphan)
+    return orphans.select("line_id", "log_file", "line")
 
 
 def parse_entries(assigned: DataFrame) -> DataFrame:
@@ -49,12 +62,18 @@ def parse_entries(assigned: DataFrame) -> DataFrame:
         F.array_join(ordered_list("line", ["line_id"]), "\n").alias("text"),
         F.count("*").cast("int").alias("line_count"),
     )
-    return texts.select(
+    # Rewritten with one space after each part of its head, an entry is taken apart by one split.
+    parts = ["day", "time", "level", *FIELDS, "message"]
+    spaced = "".join(f"${group} " for group in range(1, len(parts) - 1))
+    rewritten = F.regexp_replace("text", _HEAD, spaced)
+    split = with_computed(texts, parts=F.split(rewritten, " ", len(parts)))
+    part = {name: F.col("parts")[index] for index, name in enumerate(parts)}
+    return split.select(
         F.col("entry").alias("line_id"),
         "log_file",
-        F.regexp_extract("text", _HEAD, 1).cast("timestamp_ntz").alias("ts"),
-        *(_head_part("text", n).alias(name) for n, name in enumerate(["level", *FIELDS], start=2)),
-        F.regexp_replace("text", _HEAD, "").alias("message"),
+        F.concat_ws(" ", part["day"], part["time"]).cast("timestamp_ntz").alias("ts"),
+        *(non_empty(part[name]).alias(name) for name in ("level", *FIELDS)),
+        part["message"].alias("message"),
         "line_count",
     )
 
@@ -62,15 +81,16 @@ def parse_entries(assigned: DataFrame) -> DataFrame:
 def ingest_lines(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Store the entries of log lines by day, and quarantine the lines that belong to none."""
     out = output_folder(lines.sparkSession, out_dir)
-    orphaned = F.col("entry").isNull()
-    assigned, counts = observed(
-        assign_to_entries(lines), lines=F.count("*"), quarantined=F.count_if(orphaned)
-    )
-    assigned = materialize(assigned)
-    SnapshotTable(out / "quarantined_log_lines").write(assigned.where(orphaned).drop("entry"))
+    assigned = assign_to_entries(lines)
     entries = parse_entries(assigned).withColumn("day", day_of("ts")).hint("rebalance", "day")
-    stored = SnapshotTable(out / "log_entries", ["day"]).write(entries)
-    report(out, "log_ingest", **counts.get)
+    entries, parsed = observed(entries, entries=F.count("*"))
+    orphans, refused = observed(orphaned_lines(assigned), quarantined=F.count("*"))
+    stored, _ = side_by_side(
+        lines.sparkSession,
+        partial(SnapshotTable(out / "log_entries", ["day"]).write, entries),
+        partial(SnapshotTable(out / "quarantined_log_lines").write, orphans),
+    )
+    report(out, "log_ingest", **parsed.get, **refused.get)
     return stored.drop("day")
 
 

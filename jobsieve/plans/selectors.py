@@ -126,9 +126,11 @@ def _accepted_by_spark(spark: SparkSession, locators: list[Locator]) -> list[Loc
     blank = spark.range(1, numPartitions=1).select(F.lit("<html/>").alias("xml"))
     try:
         blank.select(*(F.xpath("xml", F.lit(f"({one.xpath})/@id")) for one in locators)).first()
-    except (PySparkException, Py4JJavaError):
-        if len(locators) <= 1:
-            log.warning("not valid as XPath: %s", locators)
+    except (PySparkException, Py4JJavaError) as error:
+        if "Invalid XPath" not in str(error):
+            raise
+        if len(locators) == 1:
+            log.warning("rule %s: %r isn't valid XPath", locators[0].rule, locators[0].xpath)
             return []
         halves = locators[: len(locators) // 2], locators[len(locators) // 2 :]
         return [locator for half in halves for locator in _accepted_by_spark(spark, half)]

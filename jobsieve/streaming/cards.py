@@ -48,7 +48,8 @@ class SeenWithExpiry(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         if self.table.has(batch):
             return
-        (cards, span), gap = materialize_with_span(rows, "seen_at"), RETENTION + TICK
+        gap = RETENTION + TICK
+        cards, span = materialize_with_span(rows, "seen_at")
         in_force = self.table.read_from(span, RETENTION, batch, like=cards)
         last = in_force.groupBy("job_id").agg(F.max("seen_at").alias("seen_at"))
         due = not_before(cards, last, "job_id", "seen_at", gap)

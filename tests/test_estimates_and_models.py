@@ -70,6 +70,18 @@ def test_the_prefilter_misses_no_known_job(run):
     assert stored_bytes <= 4 * len(known) + 4096
 
 
+@runs_of("seen_prefilter", on=["sample"])
+def test_a_collector_can_ask_the_stored_prefilter_without_spark(run):
+    xxhash = pytest.importorskip("xxhash")
+    shards = sorted(run.stored("seen_filter"), key=lambda shard: shard["shard"])
+    words = [word for shard in shards for word in shard["words"]]
+    for row in run.rows:
+        first = xxhash.xxh64(row["job_id"].encode(), seed=42)
+        second = xxhash.xxh64_intdigest((1).to_bytes(4, "little"), seed=first.intdigest())
+        word = words[int.from_bytes(first.digest(), signed=True) % len(words)]
+        assert row["maybe_seen"] == all(word >> (second >> 6 * n & 63) & 1 for n in range(7))
+
+
 @runs_of("application_success_model")
 def test_every_later_attempt_gets_a_probability(run):
     later = [row for row in run.expected["apply_attempts"] if row["attempted_at"] >= TRAINING_ENDS]

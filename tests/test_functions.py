@@ -120,14 +120,15 @@ def test_search_address_with_every_option():
 
 def test_the_first_link_with_an_id_decides():
     cases = {
-        ("042", ("/view/7",)): {"job_id": "042", "found_by": "attribute"},
-        ("42 ", ("/a-b-123?z=1", "/view/77")): {"job_id": "123", "found_by": "suffix"},
-        (None, (None, "/x-1?currentJobId=9")): {"job_id": "9", "found_by": "parameter"},
-        ("", ("?currentJobId=9&/view/a/view/8",)): {"job_id": "8", "found_by": "view"},
-        ("٤٢", ("/about", "/a?b-1")): None,
-        (None, None): None,
+        ("042", ("/view/7",)): ["042", "attribute"],
+        ("42 ", ("/a-b-123?z=1", "/view/77")): ["123", "suffix"],
+        (None, (None, "/x-1?currentJobId=9")): ["9", "parameter"],
+        ("", ("?currentJobId=9&/view/a/view/8",)): ["8", "view"],
+        ("٤٢", ("/about", "/a?b-1")): [None, None],
+        (None, None): [None, None],
     }
-    assert_gives(cards.identity(), "attr_id string, hrefs array<string>", cases)
+    found = F.array(cards.job_id(), cards.found_by())
+    assert_gives(found, "attr_id string, hrefs array<string>", cases)
 
 
 def test_a_third_line_is_the_place_unless_it_looks_like_an_age():

@@ -182,6 +182,9 @@ def test_rules_find_what_the_element_tree_finds(run):
     assert bag(rows, "page_id", "name", "matched_by", "match_no", "text") == expected
 
 
+LONG_TEST = "contains(translate(text(), 'FOUR', 'four'), 'four') and not(.//h3) or @data-x"
+
+
 def test_css_and_xpath_rules_with_broken_ones_passed_over(spark):
     html = """<div class="Pill x"><a href="/a?b&amp;c" name=go>one</a><p><a>two</a></p></div>
         <span data-role="it's, ok">three</span><b>four</b><I>five</I>"""
@@ -196,6 +199,7 @@ def test_css_and_xpath_rules_with_broken_ones_passed_over(spark):
         "named": ("name", "go", None, ["one"]),
         "tag": ("tag name", "b", None, ["four"]),
         "function": ("xpath", "//a[not(contains(@href, 'absent'))]", None, ["one", "two"]),
+        "union": ("xpath", " | ".join(f"//{tag}[{LONG_TEST}]" for tag in "bipq"), None, ["four"]),
         "pseudo": ("css selector", "a:hover", "b", ["four"]),
         "broken": ("xpath", "//a[", "//i", ["five"]),
     }

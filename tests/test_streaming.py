@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from jobsieve.streaming.attempts import SightingAttempts
 from jobsieve.streaming.cards import HourlyCards, PositionFlush, SeenWithExpiry
 from jobsieve.streaming.events import ErrorBursts, RunProgress
+from jobsieve.streaming.replay import replay
 from tests.support import Expected, bag
 
 # Each job with its statement, and whether its feeds may arrive in any order.
@@ -57,3 +58,15 @@ def test_a_batch_killed_after_storing_is_not_counted_twice(
         else:
             stream(out).start(feed_dir).awaitTermination()
     assert bag(stream(out).result()) == bag(Expected(odd_dir)[statement])
+
+
+def test_a_stopped_replay_goes_on_where_it_was(odd_dir, out):
+    class Stopped(RunProgress):
+        def store(self, rows, batch):
+            if batch == 1:
+                raise RuntimeError("stopped")
+            super().store(rows, batch)
+
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        replay(Stopped(out), odd_dir)
+    assert bag(replay(RunProgress(out), odd_dir)) == bag(Expected(odd_dir)["stream_run_progress"])
