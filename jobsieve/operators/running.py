@@ -25,7 +25,7 @@ class Total:
     def over(self, window: WindowSpec, carried: Column) -> Column:
         return or_default(carried, 0) + or_default(F.sum(self.value).over(window), 0)
 
-    def of_block(self, order: Sequence[str]) -> Column:
+    def aggregate(self, order: Sequence[str]) -> Column:
         return F.sum(self.value)
 
 
@@ -38,7 +38,7 @@ class Latest:
     def over(self, window: WindowSpec, carried: Column) -> Column:
         return F.coalesce(F.last(self.value, ignorenulls=True).over(window), carried)
 
-    def of_block(self, order: Sequence[str]) -> Column:
+    def aggregate(self, order: Sequence[str]) -> Column:
         return F.max_by(self.value, F.when(as_column(self.value).isNotNull(), F.struct(*order)))
 
 
@@ -51,10 +51,11 @@ class Smallest:
     def over(self, window: WindowSpec, carried: Column) -> Column:
         return F.least(F.min(self.value).over(window), carried)
 
-    def of_block(self, order: Sequence[str]) -> Column:
+    def aggregate(self, order: Sequence[str]) -> Column:
         return F.min(self.value)
 
 
+# A measure can be taken `over` a window, going on from a carried value, or as an `aggregate`.
 Measure = Total | Latest | Smallest
 
 
@@ -110,7 +111,7 @@ def _look_back_blockwise(
     """Window each block on its own, starting from what the group's earlier blocks amount to."""
     piece = F.struct(*keys, "_block").alias("_piece")
     summaries = blocks.groupBy(*keys, "_block").agg(
-        *(measure.of_block(order).alias(name) for name, measure in measures.items())
+        *(measure.aggregate(order).alias(name) for name, measure in measures.items())
     )
     earlier_blocks = _earlier_rows(keys, ["_block"])
     carried = [

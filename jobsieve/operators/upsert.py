@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.workspace import materialize, observed
-
 CHANGES = ("inserted", "updated", "kept")
 
 
@@ -39,9 +37,3 @@ def upsert(
 def change_counts() -> dict[str, Column]:
     """Aggregates that count each kind of change in the result of `upsert`."""
     return {change: F.count_if(F.col("change") == change) for change in CHANGES}
-
-
-def materialize_changes(merged: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Compute the result of `upsert` once, for both storing and showing it; counts its changes."""
-    merged, changes = observed(merged, **change_counts())
-    return materialize(merged), changes.get

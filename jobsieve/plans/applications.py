@@ -11,7 +11,6 @@ from jobsieve.operators.groups import first_per_group, last_per_group
 from jobsieve.operators.joins import lookup
 from jobsieve.operators.running import Latest, Smallest, count_of, look_back
 from jobsieve.operators.spacing import accept_spaced
-from jobsieve.operators.upsert import upsert
 from jobsieve.plans.cards import SEEN_ORDER, identified
 from jobsieve.plans.screening import read_cards_and_entries
 from jobsieve.reporting import report
@@ -25,6 +24,9 @@ ATTEMPT_ORDER = ["attempted_at", "attempt_id"]
 APPLIED_BADGE = "Applied"
 RECENT_DAYS = 2
 
+# The candidate that an attempt without one is booked to.
+NO_CANDIDATE = "default"
+
 # The guard on a run: so many applications at most, so far apart at least.
 MAX_APPLICATIONS = 10
 COOLDOWN_SECONDS = 90
@@ -75,7 +77,7 @@ def log_rows(attempts: DataFrame) -> DataFrame:
         from_title(2, COMPANY_PATTERN).alias("company"),
         (or_empty("button_text") != "").alias("attempted"),
         "succeeded",
-        or_default("candidate_id", "default").alias("candidate_id"),
+        or_default("candidate_id", NO_CANDIDATE).alias("candidate_id"),
         "proxy_used",
     ).distinct()
 
@@ -96,6 +98,28 @@ def application_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return applications.read()
 
 
+def totals_per_run(attempts: DataFrame) -> DataFrame:
+    """Per run its candidate, first and last attempt, outcomes, and the last proxy it used."""
+    position = F.struct(*ATTEMPT_ORDER)
+    tried = attempts.select("run_id", *ATTEMPT_ORDER, "candidate_id", "succeeded", "proxy_used")
+    runs = tried.distinct().groupBy("run_id")
+    return runs.agg(
+        F.min_by(or_default("candidate_id", NO_CANDIDATE), position).alias("candidate_id"),
+        F.min("attempted_at").alias("started_at"),
+        F.max("attempted_at").alias("completed_at"),
+        F.count_if("succeeded").alias("applications_submitted"),
+        F.count_if(~F.col("succeeded")).alias("applications_failed"),
+        Latest("proxy_used").aggregate(ATTEMPT_ORDER).alias("proxy_used"),
+    )
+
+
+def run_applications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the table of each run's submitted and failed applications up to date."""
+    table = SnapshotTable(output_folder(spark, out_dir) / "run_applications")
+    totals = totals_per_run(read_table(spark, data_dir, "apply_attempts"))
+    return table.merge(totals, ["run_id"]).stored
+
+
 def tried_since(attempts: DataFrame, start: datetime) -> DataFrame:
     """Per job, the attempts and successes strictly after ``start``."""
     recent = attempts.where(F.col("attempted_at") > moment(start)).dropna(subset="job_id")
@@ -163,7 +187,7 @@ def answer_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Merge form answers into the store, where a question's latest answer replaces earlier ones."""
     store = SnapshotTable(output_folder(spark, out_dir) / "answers")
     latest = latest_answers(read_table(spark, data_dir, "apply_attempts"))
-    return store.write(upsert(store.read_or(latest.limit(0)), latest, ["question"]).drop("change"))
+    return store.merge(latest, ["question"]).stored
 
 
 def answers_at_the_time(attempts: DataFrame) -> DataFrame:

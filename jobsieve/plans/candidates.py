@@ -4,16 +4,20 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobsieve.functions import json_values as js
 from jobsieve.functions.text import comma_list, items_or, non_empty, or_default, or_empty
+from jobsieve.functions.times import day_of
 from jobsieve.operators.groups import last_per_group
-from jobsieve.operators.upsert import change_counts, upsert
+from jobsieve.plans.configuration import active_entries
+from jobsieve.plans.searches import planned_searches
 from jobsieve.reporting import report
 from jobsieve.session import side_by_side
 from jobsieve.sinks.tables import SnapshotTable
-from jobsieve.sources.api import RECORD_ORDER, count_answers, read_answers, unwrap_records
+from jobsieve.sources.api import FAULTS, RECORD_ORDER, count_answers, read_answers, unwrap_records
 from jobsieve.sources.landed import read_table
+from jobsieve.sources.schemas import SCHEMAS
 from jobsieve.workspace import materialize, observed, output_folder
 
 DEFAULT_KEYWORD = "Software Engineer"
@@ -24,6 +28,7 @@ LOCATION_FIELDS = ("locations", "zipcodes", *ZIP_FIELDS)
 KEYWORD_FIELDS = ("keywords", "skills", "candidate.keywords", "candidate.skills")
 LOGIN_FIELDS = ("username", "email", "candidate.username", "candidate.email")
 
+KEY = ["candidate_id"]
 SYNCED_COLUMNS = ["name", "email", "username", "zipcode"]
 
 
@@ -45,6 +50,13 @@ def api_records(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return unwrap_records(answers).withColumn("record", js.as_json(F.col("record")))
 
 
+def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per endpoint and day, how many of the backend's answers were usable, and why not the rest."""
+    faults = (F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS)
+    days = read_answers(spark, data_dir).groupBy("endpoint", day_of("fetched_at").alias("day"))
+    return days.agg(F.count("*").alias("answers"), F.count("items").alias("usable"), *faults)
+
+
 def search_profiles(records: DataFrame) -> DataFrame:
     """A uniform profile per candidate record; ``locations`` is empty if the record has none."""
     places, skills, flag = F.col("places"), F.col("skills"), F.col("flag")
@@ -57,8 +69,7 @@ def search_profiles(records: DataFrame) -> DataFrame:
             "flag": js.member(F.col("record"), "run_extract"),
         }
     ).select(
-        "response_id",
-        "pos",
+        *RECORD_ORDER,
         or_default("record_id", "unknown").alias("candidate_id"),
         or_empty(_text("full_name", "name", "candidate.full_name")).alias("name"),
         or_empty(_text(*LOGIN_FIELDS)).alias("username"),
@@ -86,7 +97,19 @@ def candidate_profiles(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     profiles = materialize(profiles)
     report(output_folder(spark, out_dir), "candidate_profiles", **counts.get)
-    return _lists_joined(profiles.where(located))
+    return _lists_joined(profiles.where(located).drop("fetched_at"))
+
+
+def backend_search_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searches for the backend's own candidates, without any hand-written configuration.
+
+    Each candidate's last profile decides. It needs an id and a location, and mustn't be off.
+    """
+    records = _candidate_records(read_answers(spark, data_dir)).where(F.col("record_id") != "")
+    latest = last_per_group(search_profiles(records), KEY, RECORD_ORDER)
+    configs = latest.where(F.size("locations") > 0).withColumn("config_id", F.lit(0))
+    entries = active_entries(configs.to(StructType.fromDDL(SCHEMAS["candidate_configs"])))
+    return planned_searches(entries).drop("timespan")
 
 
 def latest_candidates(records: DataFrame) -> DataFrame:
@@ -113,25 +136,17 @@ def candidate_sync(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = output_folder(spark, out_dir)
     answers, cache = read_answers(spark, data_dir), read_table(spark, data_dir, "candidate_cache")
     latest = materialize(latest_candidates(_candidate_records(answers)))
-
-    candidates = SnapshotTable(out / "candidates")
-    cached = candidates.read_or(cache).select("candidate_id", *SYNCED_COLUMNS, "created_at")
-    merged = upsert(cached, latest, ["candidate_id"], refresh=SYNCED_COLUMNS)
-    counted, changes = observed(merged, **change_counts())
-
-    marketing = SnapshotTable(out / "candidate_marketing")
-    stated = latest.select("candidate_id", "run_extract")
-    flags = upsert(marketing.read_or(stated.limit(0)), stated, ["candidate_id"])
-
-    stored, flags, counts = side_by_side(
+    cached = cache.select(*KEY, *SYNCED_COLUMNS, "created_at")
+    candidates, flags = (SnapshotTable(out / n) for n in ("candidates", "candidate_marketing"))
+    merge, flag_merge, counts = side_by_side(
         spark,
-        partial(candidates.write, counted.drop("change")),
-        partial(marketing.write, flags.drop("change")),
+        partial(candidates.merge, latest, KEY, SYNCED_COLUMNS, initial=cached),
+        partial(flags.merge, latest.select(*KEY, "run_extract"), KEY),
         partial(count_answers, answers),
     )
-    report(out, "candidate_sync", **counts, **changes.get)
-    flagged = stored.join(flags, "candidate_id", "left")
-    return flagged.join(merged.select("candidate_id", "change"), "candidate_id")
+    report(out, "candidate_sync", **counts, **merge.counts)
+    flagged = merge.stored.join(flag_merge.stored, KEY, "left")
+    return flagged.join(merge.with_change.select(*KEY, "change"), KEY)
 
 
 def cached_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

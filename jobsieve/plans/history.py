@@ -11,15 +11,14 @@ from pyspark.sql.types import StructType
 from jobsieve.folders import Folder
 from jobsieve.functions.times import moment
 from jobsieve.operators.groups import last_per_group
-from jobsieve.operators.upsert import materialize_changes, upsert
 from jobsieve.plans.cards import RECORD_INPUTS, SEEN_ORDER, identified, job_records
 from jobsieve.reporting import report
 from jobsieve.settings import RETENTION_DAYS, STORES_AS_OF
 from jobsieve.sinks.csv_backup import CsvBackup
 from jobsieve.sinks.tables import SnapshotTable
-from jobsieve.sources.landed import read_table
+from jobsieve.sources.landed import read_table, read_tables
 from jobsieve.sources.schemas import SCHEMAS
-from jobsieve.workspace import observed, output_folder
+from jobsieve.workspace import materialize, observed, output_folder
 
 
 def history_table(out: Folder) -> SnapshotTable:
@@ -67,13 +66,12 @@ def history_cleanup(
 def history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the history from each posting's last card, replacing whole rows by id."""
     out = output_folder(spark, out_dir)
-    table = history_table(out)
-    cards = identified(read_table(spark, data_dir, "job_cards")).select("job_id", *RECORD_INPUTS)
-    latest = job_records(last_per_group(cards, ["job_id"], SEEN_ORDER))
-    merged, changes = materialize_changes(upsert(read_history(table, data_dir), latest, ["id"]))
-    table.write(merged.drop("change"))
-    report(out, "history_upsert", **changes)
-    return merged.replace("updated", "replaced", "change")
+    cards, landed = read_tables(spark, data_dir, "job_cards", "extracted_jobs")
+    cards = identified(cards).select("job_id", *RECORD_INPUTS)
+    latest = job_records(last_per_group(cards, ["job_id"], SEEN_ORDER)).select(*landed.columns)
+    merge = history_table(out).merge(materialize(latest), ["id"], initial=landed)
+    report(out, "history_upsert", **merge.counts)
+    return merge.with_change.replace("updated", "replaced", "change")
 
 
 def _conform(generation: DataFrame) -> DataFrame:

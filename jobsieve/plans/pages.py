@@ -137,7 +137,7 @@ def with_filter_ids(pages: DataFrame) -> DataFrame:
 
 def latest_filter_ids(pages: DataFrame) -> DataFrame:
     """Per run and keyword, the filter ids that are cached after its last page."""
-    latest = (Latest(column).of_block(FETCH_ORDER).alias(column) for column in FILTER_IDS)
+    latest = (Latest(column).aggregate(FETCH_ORDER).alias(column) for column in FILTER_IDS)
     return _filter_ids(pages).groupBy("run_id", "keyword").agg(*latest)
 
 

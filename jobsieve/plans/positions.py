@@ -11,7 +11,6 @@ from jobsieve.functions.text import non_empty, normalise, or_default, or_empty
 from jobsieve.functions.times import moment
 from jobsieve.functions.urls import authority, outside_link_or, url_type
 from jobsieve.operators.groups import first_per_group, last_per_group
-from jobsieve.operators.upsert import materialize_changes, upsert
 from jobsieve.reporting import report
 from jobsieve.settings import BOARD_SOURCE, DEFAULT_COUNTRY, STORES_AS_OF
 from jobsieve.sinks.tables import SnapshotTable
@@ -121,12 +120,10 @@ def position_upsert(
     """Merge saved jobs into the position table: insert new ones, reopen and restamp known ones."""
     out = output_folder(spark, out_dir)
     jobs, landed = read_tables(spark, data_dir, "extracted_jobs", "job_positions")
-    table = SnapshotTable(out / "positions")
-    merged = upsert(table.read_or(landed), table_rows(jobs, now), POSITION_KEY, REFRESHED_COLUMNS)
-    merged, changes = materialize_changes(merged)
-    table.write(merged.drop("change"))
-    report(out, "position_upsert", **changes)
-    return merged
+    updates = materialize(table_rows(jobs, now))
+    merge = SnapshotTable(out / "positions").merge(updates, POSITION_KEY, REFRESHED_COLUMNS, landed)
+    report(out, "position_upsert", **merge.counts)
+    return merge.with_change
 
 
 def reconcile(jobs: DataFrame, positions: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from jobsieve.functions.text import non_empty
 from jobsieve.functions.times import day_of, iso_text
 from jobsieve.operators.groups import first_per_group, ordered_list
 from jobsieve.operators.joins import lookup
-from jobsieve.operators.upsert import upsert
 from jobsieve.plans.cards import SEEN_ORDER, identified
 from jobsieve.plans.runs import at_first_event, closing_event, count_events, distinct_events
 from jobsieve.sinks.tables import SnapshotTable
@@ -37,23 +36,16 @@ class RunLog:
 
     def open(self, runs: DataFrame) -> None:
         """Add a 'running' row for each run that the log doesn't hold yet."""
-        opened = runs.select(
-            "run_id",
-            "schedule_id",
-            "workflow_id",
-            F.lit("running").alias("status"),
-            "started_at",
-            *(F.lit(None).cast(kind).alias(name) for name, kind in RESULT_COLUMNS.items()),
-        )
-        self._merge(opened, refresh=[])
+        unknown = {name: F.lit(None).cast(kind) for name, kind in RESULT_COLUMNS.items()}
+        self._merge(runs.withColumns(unknown | {"status": F.lit("running")}), refresh=[])
 
     def close(self, runs: DataFrame) -> DataFrame:
         """Set the status and `RESULT_COLUMNS` of these runs, and return the whole log."""
         return self._merge(runs, refresh=["status", *RESULT_COLUMNS])
 
     def _merge(self, runs: DataFrame, refresh: list[str]) -> DataFrame:
-        merged = upsert(self.table.read_or(runs.limit(0)), runs, ["run_id"], refresh)
-        return self.table.write(merged.drop("change"))
+        columns = ["run_id", "schedule_id", "workflow_id", "status", "started_at", *RESULT_COLUMNS]
+        return self.table.merge(runs.select(*columns), ["run_id"], refresh).stored
 
 
 def run_outcomes(events: DataFrame, schedules: DataFrame) -> DataFrame:

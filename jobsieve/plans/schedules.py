@@ -10,13 +10,12 @@ from jobsieve.functions import json_values as js
 from jobsieve.functions.text import or_default
 from jobsieve.functions.times import add_periods, moment, parse_time, time_text
 from jobsieve.operators.groups import first_per_group, last_per_group
-from jobsieve.operators.upsert import change_counts, upsert
 from jobsieve.reporting import report
 from jobsieve.settings import STORES_AS_OF
 from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.api import RECORD_ORDER, read_answers, unwrap_records
 from jobsieve.sources.landed import read_table
-from jobsieve.workspace import materialize, observed, output_folder
+from jobsieve.workspace import materialize, output_folder
 
 
 def schedule_table(out: Folder) -> SnapshotTable:
@@ -126,14 +125,11 @@ def schedule_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None
     belong to the ticks, and an old answer would make it run again.
     """
     out = output_folder(spark, out_dir)
-    table = schedule_table(out)
-    merged = upsert(
-        table.read_or(read_table(spark, data_dir, "schedules")),
+    merge = schedule_table(out).merge(
         latest_schedules(read_answers(spark, data_dir)),
         ["schedule_id"],
         refresh=["workflow_id", "frequency", "interval_value"],
+        initial=read_table(spark, data_dir, "schedules"),
     )
-    merged, changes = observed(merged, **change_counts())
-    stored = table.write(merged.drop("change"))
-    report(out, "schedule_sync", **changes.get)
-    return stored
+    report(out, "schedule_sync", **merge.counts)
+    return merge.stored

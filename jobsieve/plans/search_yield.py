@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import or_default
+from jobsieve.functions.times import whole_seconds_between
 from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.joins import lookup
 from jobsieve.plans.cards import PLACE, SEARCH, SEEN_ORDER, identified, with_job_id
@@ -12,6 +13,9 @@ from jobsieve.plans.screening import read_cards_and_entries
 from jobsieve.sources.landed import read_table
 from jobsieve.workspace import materialize
 
+# A collector opens no further page of a search after this long.
+SEARCH_BUDGET_SECONDS = 3600
+
 # One task pairs at most this many keywords with as many others.
 KEYWORDS_PER_TILE = 256
 
@@ -64,6 +68,23 @@ def distance_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return yield_by_distance(read_table(spark, data_dir, "job_cards"))
 
 
+def timed_searches(cards: DataFrame, budget_seconds: int) -> DataFrame:
+    """Per search its pages, and the ``seconds`` from its first card to its last."""
+    searches = cards.groupBy(*SEARCH).agg(
+        F.count_distinct("page_id").alias("pages"),
+        F.min("seen_at").alias("started_at"),
+        whole_seconds_between(F.min("seen_at"), F.max("seen_at")).alias("seconds"),
+    )
+    return searches.withColumn("out_of_time", F.col("seconds") >= budget_seconds)
+
+
+def search_durations(
+    spark: SparkSession, data_dir: str, budget_seconds: int = SEARCH_BUDGET_SECONDS
+) -> DataFrame:
+    """How long each search took, and whether it used up the time after which paging stops."""
+    return timed_searches(read_table(spark, data_dir, "job_cards"), budget_seconds)
+
+
 def rolled_up(cards: DataFrame) -> DataFrame:
     """Cards, distinct jobs and first-found jobs at five depths, from the total to each search."""
     levels = ["candidate_id", "keyword", "search_location", "distance"]

@@ -15,7 +15,6 @@ from jobsieve.functions.locators import UnsupportedRuleError, texts_at, to_xpath
 from jobsieve.functions.text import first_where, non_empty
 from jobsieve.operators.groups import last_per_group
 from jobsieve.operators.joins import lookup
-from jobsieve.operators.upsert import upsert
 from jobsieve.plans.pages import kept_pages, read_pages
 from jobsieve.reporting import log, report
 from jobsieve.sinks.tables import SnapshotTable
@@ -55,8 +54,7 @@ def selector_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Merge the registry's releases into the stored rule table, and report the rules in each."""
     out = output_folder(spark, out_dir)
     registry = read_table(spark, data_dir, "selector_rules")
-    table, rules = SnapshotTable(out / "selectors"), current_rules(registry)
-    stored = table.write(upsert(table.read_or(rules.limit(0)), rules, ["name"]).drop("change"))
+    stored = SnapshotTable(out / "selectors").merge(current_rules(registry), ["name"]).stored
     releases = _storable(registry).groupBy(F.col("released_at").cast("string"))
     written = _registry_rows(releases.agg(F.count_distinct("name")))
     report(out, "selector_sync", rules_per_release=dict(sorted(written)))

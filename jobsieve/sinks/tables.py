@@ -6,12 +6,14 @@ deleted. This needs a file system with atomic renames, as Structured Streaming d
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobsieve.folders import Folder
+from jobsieve.operators.upsert import change_counts, upsert
 from jobsieve.workspace import observed
 
 SCHEMA_FILE = "_schema.json"
@@ -64,6 +66,18 @@ class NumberedFolders:
         return rows.select(*schema.names)
 
 
+class Merge(NamedTuple):
+    """A merged table as ``stored``, its rows ``with_change``, and the ``counts`` of each change.
+
+    The change isn't stored, so that merging the same rows again stores the same table. It costs a
+    second join, but only if it is used.
+    """
+
+    stored: DataFrame
+    with_change: DataFrame
+    counts: dict[str, int]
+
+
 class SnapshotTable(NumberedFolders):
     """A table that is replaced as a whole; the highest version is the table."""
 
@@ -89,6 +103,19 @@ class SnapshotTable(NumberedFolders):
         self._changing_version = None
         return self.read(replaced + 1)
 
+    def merge(
+        self,
+        updates: DataFrame,
+        keys: Sequence[str],
+        refresh: Sequence[str] | None = None,
+        initial: DataFrame | None = None,
+    ) -> Merge:
+        """`upsert` into the table, which starts as ``initial`` or else empty, and publish it."""
+        initial = updates.limit(0) if initial is None else initial
+        merged = upsert(self.read_or(initial).select(*initial.columns), updates, keys, refresh)
+        counted, changes = observed(merged, **change_counts())
+        return Merge(self.write(counted.drop("change")), merged, changes.get)
+
 
 class AppendTable(NumberedFolders):
     """A table that grows by batches."""

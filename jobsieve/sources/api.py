@@ -4,36 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.functions import json_values as js
+from jobsieve.functions.text import or_empty
 from jobsieve.sources.landed import read_table
 
 SCHEDULE_ENDPOINT = "schedules/due"
 
+# What can make an answer unusable; the first that applies is its fault.
+FAULTS = ["not_authorised", "other_status", "not_json", "broken_json", "no_list"]
+
 # The order in which the backend sent its records.
 RECORD_ORDER = ["fetched_at", "response_id", "pos"]
 
 
 def parse_answers(responses: DataFrame) -> DataFrame:
-    """One row per answer with its list of ``items``, which is null if the answer is unusable.
+    """One row per answer with either its list of ``items`` or, if unusable, its ``fault``.
 
     A cut-off body is unusable as a whole: a partial list would pass for a complete one.
     """
     # JSON allows a key to repeat in an object; the last one counts.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    is_json = (F.col("status_code") == 200) & F.lower("content_type").contains("application/json")
+    status, content = F.col("status_code"), F.col("content")
+    is_ok = status.eqNullSafe(200)
+    is_json = F.lower(or_empty("content_type")).contains("application/json")
     is_schedule = F.col("endpoint") == SCHEDULE_ENDPOINT
-    content = F.col("content")
     enveloped = F.when(is_schedule, js.member(content, "schedules")).otherwise(
         js.member(content, "data")
     )
+    fault = (
+        F.when(status.isin(401, 403), "not_authorised")
+        .when(~is_ok, "other_status")
+        .when(~is_json, "not_json")
+        .when(content.isNull(), "broken_json")
+        .when(F.col("items").isNull(), "no_list")
+    )
+    kind = F.when(is_schedule, "schedule").otherwise("candidate")
     return (
         responses.distinct()
-        .withColumn("content", F.when(is_json, js.parse_exact(F.col("body"))))
-        .select(
-            "response_id",
-            F.when(is_schedule, "schedule").otherwise("candidate").alias("kind"),
-            "fetched_at",
-            F.coalesce(js.elements(content), js.elements(enveloped)).alias("items"),
-        )
+        .withColumn("content", F.when(is_ok & is_json, js.parse_exact(F.col("body"))))
+        .withColumn("items", F.coalesce(js.elements(content), js.elements(enveloped)))
+        .withColumns({"kind": kind, "fault": fault})
+        .select("response_id", "endpoint", "kind", "fetched_at", "items", "fault")
     )
 
 

@@ -1,9 +1,12 @@
 """The jobs on the backend's answers, against the same rules applied to Python's own JSON values."""
 
 import json
+from collections import Counter
 from dataclasses import dataclass
+from itertools import product
 
-from jobsieve.plans.candidates import api_records, cached_profiles, candidate_sync
+from jobsieve.plans.candidates import api_records, cached_profiles, candidate_sync, endpoint_health
+from jobsieve.sources.api import FAULTS
 from tests.odd_tables import PASSWORD
 from tests.support import at, bag, grouped, land, reported, runs_of, stored_text
 
@@ -82,8 +85,18 @@ def test_records_are_unwrapped(run):
     assert reported(run.out_dir, "api_records")["unusable_answers"] == unusable
 
 
-@runs_of("candidate_profiles")
-def test_profiles_take_the_first_filled_field(run):
+@runs_of("endpoint_health")
+def test_every_answer_is_usable_or_has_one_fault(run):
+    responses = [row | {"day": row["fetched_at"].date()} for row in run.expected["api_responses"]]
+    days = grouped(responses, "endpoint", "day")
+    assert len(run.rows) == len(days)
+    for row in run.rows:
+        answers = days[row["endpoint"], row["day"]]
+        assert row["answers"] == len(answers) == row["usable"] + sum(row[name] for name in FAULTS)
+        assert row["usable"] == sum(items_of(response) is not None for response in answers)
+
+
+def profiles_of(run) -> list[dict]:
     def texts(values: list) -> list[str]:
         return [as_text(value) for value in values if value is not None]
 
@@ -107,6 +120,26 @@ def test_profiles_take_the_first_filled_field(run):
                 "run_extract": None if flag is None else is_on(flag),
             }
             profiles.append(profile)
+    return profiles
+
+
+@runs_of("backend_search_plan")
+def test_each_backend_candidate_is_planned_by_its_last_profile(run):
+    sent = unwrapped(run, "candidate")
+    last = {row["record_id"]: (row["response_id"], row["pos"]) for row in sent}
+    expected = Counter()
+    for profile in profiles_of(run):
+        key = profile["candidate_id"]
+        if key and last.get(key) == (profile["response_id"], profile["pos"]):
+            lists = profile["keywords"].split("|"), profile["locations"].split("|"), [5, 10, 25, 50]
+            searches = product(*lists) if profile["run_extract"] else []
+            expected.update((key, k, place.strip(), d) for k, place, d in searches if k and place)
+    assert bag(run.rows, "candidate_id", "keyword", "location", "distance") == expected
+
+
+@runs_of("candidate_profiles")
+def test_profiles_take_the_first_filled_field(run):
+    profiles = profiles_of(run)
     assert bag(run.rows) == bag(profiles)
     skipped = len(unwrapped(run, "candidate")) - len(profiles)
     assert reported(run.out_dir, "candidate_profiles")["skipped_without_location"] == skipped
@@ -190,6 +223,19 @@ def test_numbers_keep_their_spelling_and_only_whole_json_counts(spark, tmp_path)
     assert set(bag(found, "response_id", "record_id")) == set(enumerate(ids.values()))
 
 
+def test_the_first_fault_of_an_answer_is_counted(spark, tmp_path):
+    faulty = {
+        "not_authorised": {"status_code": 403, "content_type": None},
+        "other_status": {"status_code": None},
+        "not_json": {"content_type": "text/html", "body": "<p>"},
+        "broken_json": {"body": "[{}"},
+        "no_list": {"body": '{"data": null}'},
+    }
+    answers = [answer(n, "[]") | faulty[name] | {"endpoint": name} for n, name in enumerate(faulty)]
+    health = endpoint_health(spark, land(tmp_path, api_responses=answers)).collect()
+    assert {row.endpoint: row[row.endpoint] for row in health} == dict.fromkeys(FAULTS, 1)
+
+
 def test_the_synced_cache_stands_in_for_the_backend(spark, tmp_path, out):
     body = '[{"id": "new", "zip_code": 10001, "email": "new@mail.example", "run_extract": 0}]'
     cache = [{"candidate_id": "old", "zipcode": "90210"}]

@@ -5,7 +5,7 @@ from datetime import datetime
 from itertools import combinations, product
 
 from jobsieve.plans import search_yield
-from jobsieve.plans.configuration import read_entries
+from jobsieve.plans.configuration import active_entries, read_configs, read_entries
 from jobsieve.plans.listings import page_numbers
 from jobsieve.plans.screening import title_filter
 from jobsieve.plans.searches import random_combos
@@ -136,3 +136,9 @@ def test_session_defaults_apply_only_where_the_workflow_is_silent(spark, tmp_pat
         entries = read_entries(spark, land(tmp_path, candidate_configs=configs))
     resolved = entries.orderBy("config_id").select("max_distance", "keywords", "block_words")
     assert resolved.collect() == [(25, ["A", "B"], ["x"]), (10, ["Own"], [])]
+
+
+def test_a_missing_flag_means_inactive_unless_asked_otherwise(spark, tmp_path):
+    configs = read_configs(spark, land(tmp_path, candidate_configs=[entry(run_extract=None)]))
+    assert active_entries(configs).isEmpty()
+    assert not active_entries(configs, active_by_default=True).isEmpty()
