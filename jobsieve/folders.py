@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -69,16 +69,10 @@ class Folder:
     def write_json(self, name: str, value: dict) -> None:
         """Create a small JSON file in the folder."""
         system, path = (self / name).hadoop()
-        stream = system.create(path, False)
-        try:
+        with closing(system.create(path, False)) as stream:
             stream.write(json.dumps(value).encode() + b"\n")
-        finally:
-            stream.close()
 
     def read_json(self, name: str) -> dict:
         system, path = (self / name).hadoop()
-        stream = system.open(path)
-        try:
+        with closing(system.open(path)) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
