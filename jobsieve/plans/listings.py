@@ -105,6 +105,8 @@ def offers(entries: DataFrame, jobs: DataFrame, limit: int) -> DataFrame:
     per_filter = top_per_group(matches, ["needle"], order, limit).drop("rank").unionByName(anything)
 
     offered = lookup(wishes, per_filter, ["needle"], "inner").drop("needle")
+    # A candidate has at most `limit` rows per filter, so one shuffle can serve both steps.
+    offered = offered.repartition("candidate_id")
     once = first_per_group(offered, ["candidate_id", "id"], ["preference"])
     ranked = top_per_group(once, ["candidate_id"], order, limit)
     return ranked.select("candidate_id", "id", "rank", F.col("phrase").alias("matched_filter"))
