@@ -15,7 +15,7 @@ from jobsieve.catalog import STREAMS, jobs
 from jobsieve.plans.history import history_table, read_history
 from jobsieve.plans.publishing import export_to_database, export_to_endpoint
 from jobsieve.reporting import log
-from jobsieve.session import build_session
+from jobsieve.session import build_session, interruptible
 from jobsieve.sinks.delivery import DIALECTS, BulkEndpoint
 from jobsieve.sources.files import read_log_files, read_workflow_files
 from jobsieve.sources.landed import table_location
@@ -135,5 +135,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
     log.setLevel(logging.INFO)
     spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
-    with scratch_scope(spark):
+    with scratch_scope(spark), interruptible(spark):
         options.run(spark, options)

@@ -73,7 +73,7 @@ def application_success_model(
     scored = examples.where(~is_past).withColumn("probability", F.lit(0.5))
     if sizes.get["learned_from"]:
         models = SnapshotTable(out / "application_success_model")
-        version = models.last_number() + 1
+        version = models.next_number()
         with models.part(version).publishing() as staging:
             train(examples.where(is_past & is_labelled)).save(staging.path)
         scored = score(PipelineModel.load(models.part(version).path), examples.where(~is_past))

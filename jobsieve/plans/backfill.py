@@ -46,6 +46,7 @@ def daily_backfill(
     A restart ``from_day`` takes earlier days as stored and replaces that day and all later ones.
     """
     replays = AppendTable(output_folder(spark, out_dir) / "backfill", ["day"])
+    batch = replays.next_number()
     judged = with_eligibility(*read_cards_and_entries(spark, data_dir))
     judged = judged.select("job_id", "candidate_id", *SEEN_ORDER, "eligible").distinct()
     judged = materialize(judged).withColumn("day", day_of("seen_at"))
@@ -59,7 +60,7 @@ def daily_backfill(
         settled = current_saves(replays).where(F.col("day") < F.lit(from_day))
         earlier = earlier.union(settled.select("job_id", "seen_at"))
         eligible = eligible.where(F.col("seen_at") >= moment(datetime.combine(from_day, time())))
-    replays.append(replay_saves(eligible, earlier).hint("rebalance", "day"), note=note)
+    replays.append(replay_saves(eligible, earlier).hint("rebalance", "day"), batch, note)
 
     seen = judged.groupBy("day").agg(
         F.count("*").alias("cards"), F.count_if("eligible").alias("eligible")

@@ -4,7 +4,8 @@ A run is known by its clock, and may take several sittings. Each sitting judges
 against the history as it was when the run began, so limits and duplicates come out as in one
 uninterrupted pass, and commits the jobs that earlier sittings haven't saved to a journal. All
 outputs are then written from that journal batch, each at most once. Whatever a sitting that was
-killed left unwritten, the next one completes first.
+killed left unwritten, the next one completes first. Of two overlapping sittings, only the quicker
+gets to commit.
 """
 
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ from jobsieve.session import side_by_side
 from jobsieve.settings import STORES_AS_OF
 from jobsieve.sinks.bulk import BulkDocuments, document_number
 from jobsieve.sinks.csv_backup import CsvBackup
-from jobsieve.sinks.tables import AppendTable
+from jobsieve.sinks.tables import AppendTable, Journal
 from jobsieve.sources.landed import read_table
 from jobsieve.workspace import output_folder
 
@@ -60,7 +61,7 @@ class Extraction:
         self, spark: SparkSession, data_dir: str, out: Folder, landed_since: datetime | None = None
     ):
         self.spark, self.data_dir, self.out, self.landed_since = spark, data_dir, out, landed_since
-        self.journal = AppendTable(out / "saved_jobs")
+        self.journal = Journal(out / "saved_jobs")
         self.history = history_table(out)
         self.export = CsvBackup(out / "export")
         self.dead_letters = AppendTable(out / "dead_letters", ["reason"])
@@ -116,6 +117,7 @@ class Extraction:
 
     def run(self, entries: DataFrame, now: datetime, stop_at: datetime | None = None) -> DataFrame:
         """Do one sitting and return the jobs that it saved, as stored in the journal."""
+        batch = self.journal.next_number()
         self._flush_pending()
         sitting = self.plan(entries, now, stop_at)
         note = {
@@ -123,7 +125,7 @@ class Extraction:
             "history_version": sitting.history_version,
             "status": "interrupted" if sitting.interrupted else "success",
         }
-        batch = self.journal.append(sitting.jobs, note=note)
+        self.journal.append(sitting.jobs, batch, note)
         try:
             self._flush_pending()
         except KeyboardInterrupt:
@@ -145,11 +147,12 @@ class Extraction:
         return batches
 
     def _flush_pending(self) -> None:
-        """Write the outputs of journal batches that lack the last of them, the bulk documents."""
-        for batch in sorted(set(self.journal.numbers()) - set(self.bulk.numbers())):
+        for batch in self.journal.pending():
             self._flush(batch)
+            self.journal.mark_done(batch)
 
     def _flush(self, batch: int) -> None:
+        """Write a journal batch's outputs; doing so again changes nothing."""
         jobs, note = self.journal.read(batch), self.journal.note(batch)
         now = datetime.fromisoformat(note["now"])
         history = upsert(self._read_history().where(is_retained(now)), jobs, ["id"])

@@ -19,7 +19,7 @@ from jobsieve.reporting import report
 from jobsieve.settings import DELIVERY_CONNECTIONS
 from jobsieve.sinks.bulk import BulkDocuments, document_name, document_number
 from jobsieve.sinks.delivery import BulkEndpoint, DatabaseTable, deliver
-from jobsieve.sinks.tables import AppendTable, SnapshotTable
+from jobsieve.sinks.tables import AppendTable, Journal, SnapshotTable
 from jobsieve.sources.landed import read_table
 from jobsieve.workspace import observed, output_folder
 
@@ -38,22 +38,24 @@ def position_publish(spark: SparkSession, data_dir: str, out_dir: str | None = N
     are then written. A rerun completes what a stopped one left and adds only new records.
     """
     out = output_folder(spark, out_dir)
-    ledger = AppendTable(out / "publication_ledger")
+    ledger = Journal(out / "publication_ledger")
     documents = BulkDocuments(out / "published_positions")
     quarantine = AppendTable(out / "quarantined_positions")
     valid = F.col("reason").isNull()
 
+    new_batch = ledger.next_number()
     jobs = ledger.unstored(read_table(spark, data_dir, "extracted_jobs"), "id")
     records = jobs.select("id", F.struct(*position_fields()).alias("record"))
     records = records.withColumn("reason", _rejection_reason())
     document = F.when(valid, document_number("id", records.where(valid).count()))
-    ledger.append(records.withColumn("document", document))
+    ledger.append(records.withColumn("document", document), new_batch)
 
-    pending = sorted(set(ledger.numbers()) - set(quarantine.numbers()))
+    pending = ledger.pending()
     for batch in pending:
         entries = ledger.read(batch)
         documents.append_once(entries.where(valid), F.col("record"), F.col("document"), batch)
-        quarantine.append(entries.where(~valid).select("id", "reason", "record.*"), batch)
+        quarantine.append_once(entries.where(~valid).select("id", "reason", "record.*"), batch)
+        ledger.mark_done(batch)
     written = ledger.read_batches(pending).agg(F.count("document"), F.count("reason")).first()
     report(out, "position_publish", published=written[0], quarantined=written[1])
 

@@ -62,18 +62,34 @@ def scheduled_run(
     )
 
 
+def _totals(runs: DataFrame, saved: DataFrame | None) -> DataFrame:
+    """Add to each run the counts and keywords of its workflow's ``saved`` jobs, if any."""
+    no_keywords = F.array().cast("array<string>")
+    nothing = {"job_count": F.lit(0), "easy_apply_count": F.lit(0), "keywords": no_keywords}
+    if saved is None:
+        return runs.withColumns(nothing)
+    totals = saved.groupBy("workflow_id").agg(
+        F.count("*").alias("job_count"),
+        F.count_if("is_easy_apply").alias("easy_apply_count"),
+        F.sort_array(F.collect_set("keyword")).alias("keywords"),
+    )
+    filled = {name: F.coalesce(name, default) for name, default in nothing.items()}
+    return runs.join(totals, "workflow_id", "left").withColumns(filled)
+
+
 def _extract_and_log(extraction: Extraction, runs: DataFrame, now: datetime) -> DataFrame:
     """Run the workflows' extraction between opening and closing their log entries."""
     started = monotonic()
-    run_log = RunLog(extraction.out)
+    run_log, journal = RunLog(extraction.out), extraction.journal
+    batch = journal.next_number()
 
-    def close(totals: DataFrame, status: str, problem: str | None = None) -> DataFrame:
+    def close(saved: DataFrame | None, status: str, problem: str | None = None) -> DataFrame:
         # A workflow's links can be too many for one document, so it names the table they are in.
-        links = F.lit(extraction.journal.folder.path).alias("links_table")
+        links = F.lit(journal.folder.path).alias("links_table")
         problem_text = F.lit(problem).cast("string")
         detail = F.substring(problem_text, 1, ERROR_DETAIL_LENGTH).alias("error")
         document = metadata_document(["schedule_id", "run_id", "workflow_id"], links, detail)
-        closed = totals.withColumns(
+        closed = _totals(runs, saved).withColumns(
             {
                 "status": F.lit(status),
                 "finished_at": moment(now + timedelta(seconds=monotonic() - started)),
@@ -84,25 +100,15 @@ def _extract_and_log(extraction: Extraction, runs: DataFrame, now: datetime) ->
         run_log.close(closed.withColumn("metadata", document))
         return closed
 
-    no_keywords = F.array().cast("array<string>")
-    nothing_saved = runs.withColumns(
-        {"job_count": F.lit(0), "easy_apply_count": F.lit(0), "keywords": no_keywords}
-    )
     run_log.open(runs)
     try:
         workflows = runs.select("workflow_id")
         entries = lookup(extraction.validated_entries(), workflows, ["workflow_id"], "left_semi")
-        saved = extraction.run(entries, now).groupBy("workflow_id")
+        saved = extraction.run(entries, now)
     except KeyboardInterrupt:
-        close(nothing_saved, "success", INTERRUPTED_NOTE)
+        close(journal.read(batch) if journal.has(batch) else None, "success", INTERRUPTED_NOTE)
         raise
     except Exception as error:
-        close(nothing_saved, "failed", str(error))
+        close(None, "failed", str(error))
         raise
-    totals = saved.agg(
-        F.count("*").alias("job_count"),
-        F.count_if("is_easy_apply").alias("easy_apply_count"),
-        F.sort_array(F.collect_set("keyword")).alias("keywords"),
-    )
-    totals = runs.join(totals, "workflow_id", "left").fillna(0)
-    return close(totals.withColumn("keywords", F.coalesce("keywords", no_keywords)), "success")
+    return close(saved, "success")

@@ -1,7 +1,9 @@
-"""A Spark session configured for these jobs."""
+"""A Spark session configured for these jobs, and ways of running actions on it."""
 
-from collections.abc import Callable
+import signal
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,3 +39,24 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+@contextmanager
+def interruptible(spark: SparkSession) -> Iterator[None]:
+    """Within the block, SIGINT and SIGTERM cancel running jobs and raise `KeyboardInterrupt`.
+
+    PySpark's own handler talks to the JVM over the connection that it has just interrupted, which
+    turns a stop into a connection error. This one uses another thread's connection.
+    """
+
+    def stop(*_: object) -> None:
+        with ThreadPoolExecutor(1) as pool:
+            pool.submit(spark.sparkContext.cancelAllJobs)
+        raise KeyboardInterrupt
+
+    replaced = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        for number, handler in replaced.items():
+            signal.signal(number, handler)

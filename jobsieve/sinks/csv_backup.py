@@ -51,7 +51,7 @@ class CsvBackup(NumberedFolders):
             writer.csv(staging.path, quoteAll=True)
 
     def append(self, jobs: DataFrame) -> None:
-        self.append_once(jobs, self.last_number() + 1)
+        self.append_once(jobs, self.next_number())
 
     def read(self) -> DataFrame:
         """All rows written so far, with the ``batch`` they came in."""

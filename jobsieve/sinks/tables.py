@@ -6,6 +6,7 @@ deleted. This needs a file system with atomic renames, as Structured Streaming d
 """
 
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from jobsieve.workspace import observed
 
 SCHEMA_FILE = "_schema.json"
 NOTE_FILE = "_note.json"
+DONE_FILE = "_done.json"
 
 
 class NumberedFolders:
@@ -38,6 +40,9 @@ class NumberedFolders:
         """The highest published number, 0 before the first write."""
         return max(self.numbers(), default=0)
 
+    def next_number(self) -> int:
+        return self.last_number() + 1
+
     def part(self, number: int) -> Folder:
         return self.folder / f"{self.label}={number}"
 
@@ -132,11 +137,13 @@ class AppendTable(NumberedFolders):
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*(self.part(n).path for n in batches)).select(*schema.names)
 
-    def append(self, rows: DataFrame, batch: int | None = None, note: dict | None = None) -> int:
-        """Publish ``rows`` as ``batch``, by default the next one, and return its number."""
-        batch = self.last_number() + 1 if batch is None else batch
+    def append(self, rows: DataFrame, batch: int, note: dict | None = None) -> None:
+        """Publish ``rows`` as ``batch``; raises if that number is taken.
+
+        Where the rows depend on what the table holds, take the `next_number` before reading it.
+        Of two overlapping jobs, the slower one then fails instead of adding the same rows.
+        """
         self._write_parquet(rows, batch, note)
-        return batch
 
     def append_once(self, rows: DataFrame, batch: int) -> None:
         """Publish ``rows`` as ``batch`` unless an earlier attempt already has."""
@@ -149,6 +156,20 @@ class AppendTable(NumberedFolders):
 
     def append_new(self, rows: DataFrame, key: str) -> int:
         """Append the `unstored` rows, so that a rerun adds none twice, and count them."""
+        batch = self.next_number()
         fresh, written = observed(self.unstored(rows, key), count=F.count("*"))
-        self.append(fresh)
+        self.append(fresh, batch)
         return written.get["count"]
+
+
+class Journal(AppendTable):
+    """Decisions that are committed first, batch by batch, and then carried out in that order."""
+
+    def pending(self) -> list[int]:
+        """The batches that haven't been carried out in full, oldest first."""
+        newest_first = reversed(self.numbers())
+        return sorted(takewhile(lambda n: not (self.part(n) / DONE_FILE).exists(), newest_first))
+
+    def mark_done(self, batch: int) -> None:
+        """Record that ``batch`` is carried out, so its outputs may be taken away from now on."""
+        self.part(batch).write_json(DONE_FILE, {})

@@ -13,7 +13,7 @@ class TextFiles(NumberedFolders):
 
     def write(self, rows: DataFrame, text: str) -> Folder:
         """Write column ``text``, each value followed by a line feed; returns the new folder."""
-        version = self.last_number() + 1
+        version = self.next_number()
         writer = rows.select(*self.partition_by, text).write.partitionBy(*self.partition_by)
         with self.part(version).publishing() as staging:
             writer.text(staging.path)

@@ -1,12 +1,16 @@
 """The command line reaches every job and passes its options on."""
 
+import os
 import re
+import signal
 from pathlib import Path
+from threading import Timer
 
 import pytest
 
 from jobsieve.catalog import jobs
 from jobsieve.cli import build_parser, main
+from jobsieve.session import interruptible
 from jobsieve.streaming.events import RunProgress
 from tests.support import at, bag, land, reported
 
@@ -54,3 +58,11 @@ def test_a_feed_is_followed_until_caught_up(tmp_path, out):
     (feed / "first.parquet").write_bytes(landed.read_bytes())
     main(["follow", "run_progress", "--feed-dir", str(feed.parent), "--out-dir", out.path])
     assert bag(RunProgress(out).result(), "run_id", "status") == {("run", "success"): 1}
+
+
+def test_a_signal_during_a_spark_job_is_a_stop_and_leaves_the_session_usable(spark):
+    slow = spark.range(600, numPartitions=1).selectExpr("reflect('java.lang.Thread', 'sleep', 99L)")
+    with interruptible(spark), pytest.raises(KeyboardInterrupt):
+        Timer(2, os.kill, [os.getpid(), signal.SIGINT]).start()
+        slow.write.format("noop").mode("append").save()
+    assert spark.range(3).count() == 3

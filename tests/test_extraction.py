@@ -14,6 +14,7 @@ from jobsieve.plans.run_log import INTERRUPTED_NOTE, RunLog
 from jobsieve.plans.schedules import schedule_release, schedule_table
 from jobsieve.plans.ticks import scheduled_run
 from jobsieve.settings import WORKFLOW_FILES
+from jobsieve.sinks.bulk import BulkDocuments
 from jobsieve.sinks.csv_backup import CsvBackup
 from jobsieve.sinks.tables import AppendTable
 from jobsieve.workspace import scratch_scope
@@ -115,6 +116,26 @@ def test_a_crash_while_flushing_loses_and_repeats_no_job(spark, data_dir, out, m
     assert bag(history_table(out).read(), "id") == once_each
 
 
+def test_documents_that_the_backend_took_away_are_not_published_again(spark, data_dir, out):
+    extraction_run(spark, data_dir, out.path, START)
+    (out / "bulk").publish_as(out / "loaded")
+    extraction_run(spark, data_dir, out.path, at(hours=1))
+    assert not published(Path(out.path) / "bulk")
+
+
+def test_of_two_overlapping_runs_only_the_quicker_commits(spark, data_dir, out):
+    class Overtaken(Extraction):
+        def plan(self, *arguments):
+            sitting = super().plan(*arguments)
+            extraction_run(spark, data_dir, out.path, at(hours=1))
+            return sitting
+
+    slower = Overtaken(spark, data_dir, out)
+    with pytest.raises(FileExistsError):
+        slower.run(slower.validated_entries(), START)
+    assert slower.export.read().count() == 3
+
+
 def test_a_strict_run_refuses_a_faulty_configuration_before_writing(spark, tmp_path, out):
     data_dir = land(tmp_path / "in", candidate_configs=[entry(keywords=[" "])])
     with pytest.raises(InvalidConfigurationError, match="no_keywords"):
@@ -152,6 +173,21 @@ def test_a_tick_that_ends_early_is_logged_and_unlocked(
     assert set(schedules) == {(1, 0, "2025-02-02 00:00:00"), (2, 1, None)}
 
 
+def test_a_tick_stopped_while_flushing_finishes_that_and_logs_its_jobs(
+    spark, data_dir, out, monkeypatch
+):
+    def stop_once(*_):
+        monkeypatch.undo()
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(BulkDocuments, "append_once", stop_once)
+    with pytest.raises(KeyboardInterrupt):
+        scheduled_run(spark, data_dir, out.path, START)
+    assert len(published(Path(out.path) / "bulk")) == 3
+    logged = bag(RunLog(out).table.read(), "records_processed", "error_summary")
+    assert logged == {(3, INTERRUPTED_NOTE): 1}
+
+
 def test_a_released_schedule_runs_at_the_next_tick(spark, data_dir, out):
     schedule_release(spark, data_dir, out.path, START, workflow_id=2)
     ran = scheduled_run(spark, data_dir, out.path, START)
