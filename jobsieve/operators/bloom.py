@@ -38,7 +38,7 @@ def _mask(value: str) -> Column:
 
 def build_filter(rows: DataFrame, value: str) -> DataFrame:
     """Summarise a column's values as rows of ``shard`` and its consecutive ``words``."""
-    members, size = materialize_counted(rows.select(value).dropna().distinct())
+    members, size = materialize_counted(rows.select(value).where(F.isnotnull(value)).distinct())
     words = MIN_WORDS + size * BITS_PER_VALUE // 64
     masks = members.select(_word_number(value, words), _mask(value).alias("word"))
     blank = rows.sparkSession.range(words).toDF("word_no").withColumn("word", F.lit(0))

@@ -122,7 +122,7 @@ def run_applications(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def tried_since(attempts: DataFrame, start: datetime) -> DataFrame:
     """Per job, the attempts and successes strictly after ``start``."""
-    recent = attempts.where(F.col("attempted_at") > moment(start)).dropna(subset="job_id")
+    recent = attempts.where(F.col("attempted_at") > moment(start)).where("job_id IS NOT NULL")
     jobs = recent.select("job_id", *ATTEMPT_ORDER, "succeeded").distinct().groupBy("job_id")
     return jobs.agg(
         F.count("*").alias("attempts"),

@@ -8,10 +8,11 @@ from jobsieve.functions.times import time_label
 from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.joins import lookup
 from jobsieve.plans.cards import SEEN_ORDER
+from jobsieve.plans.pages import kept_pages
 from jobsieve.plans.sightings import sightings
 from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.landed import read_tables
-from jobsieve.workspace import output_folder
+from jobsieve.workspace import materialize, output_folder
 
 
 def capture_name(time: str) -> Column:
@@ -24,8 +25,11 @@ def failed_captures(cards: DataFrame, pages: DataFrame) -> DataFrame:
     failed = cards.withColumn("reason", capture_failure(apply_method())).dropna(subset="reason")
     failures = sightings(failed, "reason", "page_id")
     firsts = first_per_group(failures, ["job_id", "reason"], SEEN_ORDER, failures=F.count("*"))
-    kept = pages.select("page_id", "html").dropna().distinct()
-    return lookup(firsts, kept, ["page_id"]).select(
+    firsts = materialize(firsts)
+    # Few pages are wanted, and only their HTML need be shuffled to drop copies.
+    page_ids = firsts.select("page_id").distinct()
+    wanted = lookup(kept_pages(pages), page_ids, ["page_id"], "left_semi")
+    return lookup(firsts, wanted.distinct(), ["page_id"]).select(
         "job_id",
         "reason",
         "failures",

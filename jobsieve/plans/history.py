@@ -42,7 +42,7 @@ def is_retained(now: datetime, days: int = RETENTION_DAYS) -> Column:
 
 def remembered_jobs(history: DataFrame, now: datetime) -> DataFrame:
     """The distinct job ids of the rows that haven't expired."""
-    return history.where(is_retained(now)).select("job_id").dropna().distinct()
+    return history.where(is_retained(now)).select("job_id").where("job_id IS NOT NULL").distinct()
 
 
 def history_cleanup(

@@ -50,7 +50,7 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kept_pages(pages: DataFrame, *columns: str) -> DataFrame:
     """``page_id``, ``html`` and further ``columns`` of the pages whose HTML was kept."""
-    return pages.select("page_id", *columns, "html").dropna(subset="html")
+    return pages.select("page_id", *columns, "html").where("html IS NOT NULL")
 
 
 def _card_rows(parsed: DataFrame) -> DataFrame:

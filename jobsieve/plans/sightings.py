@@ -25,7 +25,7 @@ def sightings(cards: DataFrame, *columns: str) -> DataFrame:
 
 def first_on_page(cards: DataFrame) -> DataFrame:
     """Each job's topmost card on each page, with the number of times the page showed it."""
-    shown = sightings(cards, "page_id", "pos").drop("seen_at")
+    shown = identified(cards).select("card_id", "job_id", "page_id", "pos").distinct()
     return first_per_group(shown, ["page_id", "job_id"], ["pos", "card_id"], shown=F.count("*"))
 
 

@@ -22,9 +22,9 @@ SIGHTING_LASTS = timedelta(hours=24)
 def explaining_sightings(attempts: DataFrame, cards: DataFrame) -> DataFrame:
     """Pair the attempts among some arrivals with the cards among others that explain them."""
     period = period_of("time", SIGHTING_LASTS)
-    tried = attempts.dropna(subset="attempt_id").drop("card_id")
+    tried = attempts.where("attempt_id IS NOT NULL").drop("card_id")
     tried = tried.withColumn("period", F.explode(F.array(period - 1, period)))
-    seen = cards.dropna(subset="card_id").select(
+    seen = cards.where("card_id IS NOT NULL").select(
         "run_id", "job_id", period.alias("period"), "card_id", F.col("time").alias("seen_at")
     )
     gap = whole_seconds_between("seen_at", "time").alias("gap_seconds")
@@ -75,9 +75,9 @@ class SightingAttempts(StreamJob):
 
     def unexplained(self) -> DataFrame:
         """The attempts that no card has explained so far."""
-        attempts = self.arrivals.read().dropna(subset="attempt_id").select("attempt_id", "job_id")
+        attempts = self.arrivals.read().where("attempt_id IS NOT NULL")
         explained = self.pairs.read().select("attempt_id").distinct()
-        return attempts.join(explained, "attempt_id", "left_anti")
+        return attempts.join(explained, "attempt_id", "left_anti").select("attempt_id", "job_id")
 
     def result(self) -> DataFrame:
         return self.pairs.read().unionByName(self.unexplained(), allowMissingColumns=True)
