@@ -1,54 +1,73 @@
 """Role families found in saved titles, each named by a phrase that works as a title filter.
 
 Employers wrap a role in levels and remarks: "Senior Data Engineer II - Payments". But the bare
-role is posted too, and more often than any one wrapping. So a title's family is the most posted
-title that occurs in it as whole words. This needs no labels, word lists or number of clusters,
-and works in any language that separates its words.
+role is posted too, often, and it occurs inside many other titles. So a title's family is that
+title inside it which stands out most in these two ways. This needs no labels, word lists or number
+of clusters, and works in any language that separates its words.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.functions.text import WORD_CHARACTER, captured, one_line
-from jobsieve.functions.words import BOUNDARY, mark_boundaries
-from jobsieve.operators.columns import with_computed
-from jobsieve.operators.groups import last_per_group
+from jobsieve.functions.text import WORD_CHARACTER, captured, normalise, one_line
+from jobsieve.functions.words import mark_boundaries, needle
+from jobsieve.operators.groups import last_per_group, top_per_group
 from jobsieve.operators.joins import lookup
 from jobsieve.operators.phrases import find_needles
 from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.landed import read_table
 from jobsieve.workspace import materialize, output_folder
 
+PROPOSALS = 3
 
-def families(jobs: DataFrame) -> DataFrame:
-    """Each distinct title with its number of jobs, its ``family`` and that family's size."""
-    # Titles run from their first to their last word, since a filter has to end in words.
-    words = rf"(?s)({WORD_CHARACTER}(?:.*{WORD_CHARACTER})?)"
-    titled = with_computed(jobs, bare=captured(F.lower(one_line("title")), words))
-    titles = titled.where(F.col("bare") != "unknown").groupBy(F.col("bare").alias("title"))
-    titles = titles.agg(
-        F.min("id").alias("title_id"), F.count_distinct(F.coalesce("job_id", "id")).alias("jobs")
-    )
+# A filter has to end in words, so a role is a title from its first word to its last.
+_ROLE = rf"(?s)({WORD_CHARACTER}(?:.*{WORD_CHARACTER})?)"
+
+
+def _titled(jobs: DataFrame) -> DataFrame:
+    """History rows that have a title, with that normalised and with a key for their ``job``."""
+    titled = jobs.withColumns({"title": normalise("title"), "job": F.coalesce("job_id", "id")})
+    return titled.where(F.col("title") != "unknown")
+
+
+def assign_families(jobs: DataFrame) -> DataFrame:
+    """Each distinct normalised title that has a word, with its ``jobs`` and its ``family``."""
+    titles = _titled(jobs).groupBy("title")
+    titles = titles.agg(F.min("id").alias("title_id"), F.count_distinct("job").alias("jobs"))
     titles = materialize(titles.withColumn("marked", mark_boundaries("title")))
+    roles = titles.groupBy(captured(one_line("title"), _ROLE).alias("family"))
+    roles = roles.agg(F.sum("jobs").alias("posted")).withColumn("needle", needle("family"))
+    roles = materialize(roles)
 
-    roles = titles.select(
-        F.col("marked").alias("needle"),
-        F.col("title").alias("family"),
-        F.col("jobs").alias("posted"),
-        F.size(F.split("marked", BOUNDARY)).alias("segments"),
-    )
-    contained = find_needles(titles.select("title_id", "marked"), "marked", roles.select("needle"))
-    options = lookup(contained, roles, ["needle"], "inner").drop("needle")
-    chosen = last_per_group(options, ["title_id"], ["posted", -F.col("segments"), "family"])
-    assigned = materialize(titles.join(chosen, "title_id").select("title", "jobs", "family"))
+    inside = find_needles(titles.select("title_id", "marked"), "marked", roles.select("needle"))
+    inside = materialize(inside)
+    # Spread counts only by its logarithm, or a seldom posted "engineer" would take in every kind.
+    weight = F.col("posted") * F.log1p("count")
+    weighed = roles.join(inside.groupBy("needle").count(), "needle")
+    weighed = weighed.select("needle", "family", weight.alias("weight"))
+    options = lookup(inside, weighed, ["needle"], "inner").drop("needle")
+    chosen = last_per_group(options, ["title_id"], ["weight", "family"])
+    return titles.join(chosen, "title_id").select("title", "jobs", "family")
+
+
+def title_families(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Group saved titles into role families, and store each title with its family's size."""
+    assigned = materialize(assign_families(read_table(spark, data_dir, "extracted_jobs")))
     sizes = assigned.groupBy("family").agg(
         F.count("*").alias("family_titles"), F.sum("jobs").alias("family_jobs")
     )
-    sized = lookup(assigned, sizes, ["family"])
-    return sized.select("title", "jobs", "family", "family_titles", "family_jobs")
+    sized = lookup(assigned, sizes, ["family"]).select("title", "jobs", *sizes.columns)
+    return SnapshotTable(output_folder(spark, out_dir) / "title_families").write(sized)
 
 
-def title_families(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group saved titles into role families, whose names can be proposed as title filters."""
-    table = SnapshotTable(output_folder(spark, out_dir) / "title_families")
-    return table.write(families(read_table(spark, data_dir, "extracted_jobs")))
+def proposed_title_filters(spark: SparkSession, data_dir: str, limit: int = PROPOSALS) -> DataFrame:
+    """For each candidate, the families that most of their saved jobs belong to, as filters."""
+    jobs = read_table(spark, data_dir, "extracted_jobs")
+    saved = _titled(jobs).where("candidate_id IS NOT NULL")
+    counts = (
+        lookup(saved, assign_families(jobs).drop("jobs"), ["title"], "inner")
+        .groupBy("candidate_id", F.col("family").alias("title_filter"))
+        .agg(F.count_distinct("job").alias("jobs"))
+    )
+    best = top_per_group(counts, ["candidate_id"], [F.desc("jobs"), "title_filter"], limit)
+    return best.select("candidate_id", "rank", "title_filter", "jobs")

@@ -8,7 +8,7 @@ from statistics import mean
 import pytest
 
 from jobsieve.models.application_success import application_success_model
-from jobsieve.models.title_families import title_families
+from jobsieve.models.title_families import proposed_title_filters, title_families
 from jobsieve.models.title_keywords import title_keyword_model
 from jobsieve.plans.estimates import jobs_between
 from jobsieve.settings import TRAINING_ENDS
@@ -156,14 +156,23 @@ def test_a_family_is_named_by_a_filter_that_finds_its_titles(run):
     for family, rows in grouped(run.rows, "family").items():
         sizes = len(rows), sum(row["jobs"] for row in rows)
         assert set(bag(rows, "family_titles", "family_jobs")) == {sizes}
-        assert all(re.search(rf"(?i)\b{re.escape(family)}\b", row["title"]) for row in rows)
+        for title in (row["title"].replace("\n", " ") for row in rows):
+            assert re.search(rf"(?i)\b{re.escape(family)}\b", title)
 
 
 def test_levels_and_remarks_fall_away_from_a_role(spark, tmp_path):
     roles = ["data engineer", "qa engineer", "data analyst", "chef de projet"]
-    forms = ["{}", "{}", "{}", "senior {}", "senior {}", "{} ii", "lead {} - payments", "({})"]
+    forms = ["{}"] * 3 + ["senior {}"] * 4 + ["{} ii", "lead {} - payments", "({})"]
     titles = {form.format(role): role for role in roles for form in forms}
     posted = [form.format(role) for role in roles for form in forms]
-    jobs = [{"id": str(n), "title": title} for n, title in enumerate([*posted, None, "-"])]
+    odd = [None, "-", "Unknown", " Engineer"]
+    jobs = [{"id": str(n), "title": title} for n, title in enumerate(posted + odd)]
     found = bag(title_families(spark, land(tmp_path, extracted_jobs=jobs)), "title", "family")
-    assert set(found) == {(title.strip("()"), role) for title, role in titles.items()}
+    assert set(found) == {*titles.items(), ("engineer", "engineer")}
+
+
+def test_a_candidates_commonest_families_are_proposed(spark, tmp_path):
+    saved = [("ada", "cook"), ("ada", "tester"), ("ada", "Senior Tester"), (None, "tester")]
+    jobs = [{"id": str(n), "candidate_id": who, "title": t} for n, (who, t) in enumerate(saved)]
+    proposals = proposed_title_filters(spark, land(tmp_path, extracted_jobs=jobs))
+    assert sorted(proposals.collect()) == [("ada", 1, "tester", 2), ("ada", 2, "cook", 1)]
