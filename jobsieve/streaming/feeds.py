@@ -4,13 +4,17 @@ A feed is a folder ``<feed_dir>/<table>`` in which Parquet files of a landed tab
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.folders import Folder
+from jobsieve.session import configured
 from jobsieve.sinks.changelog import KeyedTable
 from jobsieve.sources.schemas import SCHEMAS
 from jobsieve.workspace import scratch_scope
@@ -28,13 +32,18 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_STARTING = Lock()
 
-def _stream_session(spark: SparkSession) -> SparkSession:
-    """A session with the settings of ``spark`` over `STREAM_DEFAULTS`; ``spark`` stays as it is."""
-    session = spark.newSession()
-    for key, value in (STREAM_DEFAULTS | spark.conf.getAll).items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    return session
+
+@contextmanager
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Apply a query's settings while it starts, which is when it copies the session's."""
+    with _STARTING:
+        settings = {k: v for k, v in STREAM_DEFAULTS.items() if spark.conf.get(k, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = partitions
+        with configured(spark, settings):
+            yield
 
 
 def read_feed(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
@@ -80,21 +89,19 @@ class StreamJob(ABC):
 
         The first start fixes the ``partitions`` of the state, by default the session's.
         """
-        session = _stream_session(self.out.spark)
-        if partitions:
-            session.conf.set("spark.sql.shuffle.partitions", partitions)
         feeds = [
-            read_feed(session, feed_dir, table).select(*columns)
+            read_feed(self.out.spark, feed_dir, table).select(*columns)
             for table, columns in self.feeds.items()
         ]
-        return (
+        writer = (
             self.transform(*feeds)
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.out / "checkpoints" / self.name).path)
             .foreachBatch(self._store_and_tidy)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        with _stream_settings(self.out.spark, partitions):
+            return writer.start()
 
     def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope(self.out.spark):

@@ -8,10 +8,10 @@ import pytest
 
 from jobsieve.catalog import jobs
 from jobsieve.folders import Folder
-from jobsieve.session import build_session
+from jobsieve.session import build_session, configured
 from jobsieve.settings import MAX_GROUP_ROWS
 from tests.odd_tables import odd_tables
-from tests.support import Expected, Run, configured, land, records
+from tests.support import Expected, Run, land, records
 
 # The odd tables are run the way a cluster would run large ones: hot groups are cut up and no side
 # of a join is broadcast. The zone has a missing hour, which must make no difference.

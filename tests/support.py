@@ -1,8 +1,7 @@
 """Helpers for writing small tables, running jobs and comparing rows."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -94,18 +93,6 @@ def stored_text(folder: Path) -> str:
     )
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 class Expected:
     """The landed tables of one folder, and the results of the SQL statements over them."""
 

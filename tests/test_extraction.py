@@ -13,24 +13,14 @@ from jobsieve.plans.history import history_table
 from jobsieve.plans.run_log import INTERRUPTED_NOTE, RunLog
 from jobsieve.plans.schedules import schedule_release, schedule_table
 from jobsieve.plans.ticks import scheduled_run
+from jobsieve.session import configured
 from jobsieve.settings import WORKFLOW_FILES
 from jobsieve.sinks.bulk import BulkDocuments
 from jobsieve.sinks.csv_backup import CsvBackup
 from jobsieve.sinks.tables import AppendTable
 from jobsieve.workspace import scratch_scope
 from tests.odd_tables import PASSWORD
-from tests.support import (
-    START,
-    at,
-    bag,
-    card,
-    configured,
-    entry,
-    land,
-    records,
-    runs_of,
-    stored_text,
-)
+from tests.support import START, at, bag, card, entry, land, records, runs_of, stored_text
 
 
 def published(folder: Path) -> list[dict]:

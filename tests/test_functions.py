@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsieve.functions import cards, places, text, times, urls, words
+from jobsieve.session import configured
 from jobsieve.settings import ATS_DOMAINS, BOARD_DOMAIN
-from tests.support import configured, evaluate
+from tests.support import evaluate
 
 
 def assert_gives(expression, schema: str, cases: dict):

@@ -18,8 +18,9 @@ from jobsieve.operators.phrases import find_needles
 from jobsieve.operators.running import Latest, Smallest, Total, look_back, number_rows
 from jobsieve.operators.spacing import accept_spaced
 from jobsieve.operators.upsert import upsert
+from jobsieve.session import configured
 from jobsieve.settings import MAX_GROUP_ROWS
-from tests.support import at, bag, configured, frame, grouped, records
+from tests.support import at, bag, frame, grouped, records
 
 
 @pytest.fixture(scope="module")

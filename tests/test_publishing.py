@@ -14,11 +14,12 @@ from pyspark.errors import PySparkException
 
 from jobsieve.plans.positions import REFRESHED_COLUMNS
 from jobsieve.plans.publishing import export_to_database, export_to_endpoint, position_publish
+from jobsieve.session import configured
 from jobsieve.settings import DELIVERY_CONNECTIONS, STORES_AS_OF
 from jobsieve.sinks.delivery import BulkEndpoint, DatabaseTable
 from jobsieve.sinks.tables import AppendTable
 from jobsieve.sources.landed import read_table
-from tests.support import Expected, bag, configured, land, records, reported, runs_of
+from tests.support import Expected, bag, land, records, reported, runs_of
 
 
 def documents(out_dir: Path) -> dict[str, list[dict]]:

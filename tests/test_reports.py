@@ -9,19 +9,9 @@ from jobsieve.plans.configuration import active_entries, read_configs, read_entr
 from jobsieve.plans.listings import page_numbers
 from jobsieve.plans.screening import title_filter
 from jobsieve.plans.searches import random_combos
+from jobsieve.session import configured
 from jobsieve.settings import DEFAULT_BLOCK_WORDS, DEFAULT_DISTANCE, DEFAULT_KEYWORDS
-from tests.support import (
-    at,
-    bag,
-    card,
-    configured,
-    entry,
-    grouped,
-    land,
-    records,
-    runs_of,
-    stored_text,
-)
+from tests.support import at, bag, card, entry, grouped, land, records, runs_of, stored_text
 
 
 def cards_by_run(run) -> dict[str, list[dict]]:

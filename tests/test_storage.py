@@ -18,6 +18,7 @@ from jobsieve.plans.configuration import config_validation
 from jobsieve.plans.history import history_cleanup, history_upsert, upgrade_history
 from jobsieve.plans.positions import position_upsert
 from jobsieve.plans.selectors import selector_sync
+from jobsieve.session import configured
 from jobsieve.sinks.changelog import KeyedTable
 from jobsieve.sinks.csv_backup import CsvBackup
 from jobsieve.sinks.tables import AppendTable, SnapshotTable
@@ -25,7 +26,7 @@ from jobsieve.sinks.timeline import Span, Timeline
 from jobsieve.sources.files import WITHHELD_PASSWORD, read_log_files, read_workflow_files
 from jobsieve.sources.landed import MissingInputError, read_table
 from jobsieve.workspace import materialize, scratch_scope
-from tests.support import at, bag, configured, frame, grouped, land, records
+from tests.support import at, bag, frame, grouped, land, records
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, out):

@@ -70,3 +70,16 @@ def test_a_stopped_replay_goes_on_where_it_was(odd_dir, out):
     with pytest.raises(StreamingQueryException, match="stopped"):
         replay(Stopped(out), odd_dir)
     assert bag(replay(RunProgress(out), odd_dir)) == bag(Expected(odd_dir)["stream_run_progress"])
+
+
+def test_a_query_runs_in_the_callers_session_and_leaves_its_settings(spark, odd_dir, tmp_path, out):
+    deliver(odd_dir, "run_events", tmp_path, 0, shuffled=True)
+    settings = spark.conf.getAll
+    query = RunProgress(out).start(tmp_path, every="1 second", partitions=2)
+    try:
+        assert query.id in [active.id for active in spark.streams.active]
+        assert spark.conf.getAll == settings
+        query.processAllAvailable()
+        assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 2
+    finally:
+        query.stop()
