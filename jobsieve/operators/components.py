@@ -20,12 +20,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower")
     )
-    links = materialize(links.distinct())
+    stars, links = _split_off_stars(materialize(links.distinct()))
     while True:
         links, changes = observed(_small_star(_large_star(links)), moved=F.count_if("moved"))
         links = materialize(links).drop("moved")
         if not changes.get["moved"]:
-            return links.withColumnRenamed("lower", "component")
+            return links.unionByName(stars).withColumnRenamed("lower", "component")
+
+
+def _split_off_stars(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links of components that already are a star around their smallest node, and the rest.
+
+    Most components are that simple, and needn't go through the passes that the longest chain takes.
+    """
+    uppers = links.select("node", F.lit(True).alias("upper"))
+    ends = uppers.union(links.select("lower", F.lit(False)))
+    # A knot has a link downwards, and any other link besides.
+    is_knot = F.bool_or("upper") & (F.count("*") > 1)
+    knots = ends.groupBy("node").agg(is_knot.alias("knot")).where("knot").select("node")
+    tangled = lookup(links, knots, ["node"], "left_semi")
+    open_ends = tangled.select(F.explode(F.array("node", "lower")).alias("lower"))
+    open_ends = materialize(open_ends.distinct())
+    return tuple(lookup(links, open_ends, ["lower"], how) for how in ("left_anti", "left_semi"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -140,6 +140,17 @@ def test_components_of_a_shuffled_chain_a_hub_and_a_loop():
     assert labels == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(301, 400), 999], 300)
 
 
+def test_components_of_a_sparse_random_graph():
+    random = Random(7)
+    edges = [(random.randrange(900), random.randrange(900)) for _ in range(400)]
+    members = {node: {node} for edge in edges for node in edge}
+    for a, b in edges:
+        joined = members[a] | members[b]
+        members |= dict.fromkeys(joined, joined)
+    expected = [(node, min(group)) for node, group in members.items() if node != min(group)]
+    assert sorted(connected_components(frame(edges, "a int, b int")).collect()) == sorted(expected)
+
+
 def test_needles_are_found_as_by_testing_every_pair():
     pieces = ["a", "b", " ", "+"]
     written = ["".join(text) for length in range(5) for text in product(pieces, repeat=length)]
