@@ -4,12 +4,12 @@ A written table cuts lineage, outlives the executors that computed it, and gives
 true sizes to choose joins by.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,8 @@ def _shared_folder(spark: SparkSession) -> Folder:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="jobsieve-"))
+        # A local session's own folder goes when the session stops.
+        context.setCheckpointDir(f"{SparkFiles.getRootDirectory()}/checkpoints")
         shared = context.getCheckpointDir()
     return Folder(spark, shared)
 
@@ -36,6 +37,11 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     return _shared_folder(spark) / f"jobsieve-out-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """The folder that intermediate tables and files are being put in."""
+    return _shared_folder(spark) / _scratch_name.get()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate tables in a new folder, which is removed when it ends.
@@ -55,7 +61,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written table."""
     spark = rows.sparkSession
-    table = _shared_folder(spark) / _scratch_name.get() / uuid4().hex
+    table = scratch_folder(spark) / uuid4().hex
     rows.write.parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
 
