@@ -27,6 +27,8 @@ CALIBRATION_SHARE = 0.2
 MIN_CALIBRATION_DOCS = 10
 # Beyond about this many characters, a text's subject moves its cross-entropy more than chance.
 STEADY_LENGTH = 500
+# However uniform a language's texts are, a few foreign names mustn't get one rejected.
+MIN_EXCESS_BITS = 1.0
 
 _LEVELS = "lang string, size int, grams binary, masses binary, contexts binary, backoffs binary"
 _LEVEL_TYPES = (np.uint64, np.float32, np.uint64, np.float32)
@@ -147,7 +149,8 @@ def _with_rejection(scored: DataFrame, false_rejections: float) -> DataFrame:
         .where((F.col("documents") >= MIN_CALIBRATION_DOCS) & (F.col("variance") > 1e-6))
     )
     deviations = (1 / false_rejections - 1) ** 0.5
-    strays = (entropy - F.col("mean")) * F.sqrt(weight) > deviations * F.sqrt("variance")
+    excess = entropy - F.col("mean")
+    strays = (excess > MIN_EXCESS_BITS) & (excess * F.sqrt(weight) > deviations * F.sqrt("variance"))
     rejected = ~F.col("has_letter") | strays.eqNullSafe(True)
     return scored.join(F.broadcast(calibration), "lang_pred", "left").select(
         "doc_id", "lang_pred", "score", "cross_entropy", rejected.alias("rejected")
