@@ -23,16 +23,12 @@ from jobsieve.workspace import materialize, observed, output_folder
 
 SUGGESTIONS = 3
 
-# Shares below this are noise. Leaving them out also bounds a term to 100 votes.
-MIN_SHARE = 0.01
-
 # A term seen this often is trusted half.
 HALF_TRUST_SIGHTINGS = 3
 
-# Every title has the empty term. It votes faintly for the commonest keywords, which fill up the
-# suggestions for titles about which little is known.
+# Every title has the empty term. Its votes, for the commonest keywords, only break ties and fill up
+# the suggestions for titles about which little is known.
 ANY_TITLE = ""
-ANY_TITLE_WEIGHT = 1e-6
 
 # Votes are exact decimals, so that their sum doesn't depend on the order of adding.
 VOTE_TYPE = "decimal(20,18)"
@@ -53,7 +49,7 @@ def train(examples: DataFrame) -> DataFrame:
 
     focus = F.col("squares").cast("double") / F.pow("total", 2)
     trust = F.col("total") / (F.col("total") + HALF_TRUST_SIGHTINGS)
-    telling = shares.where((F.col("term") != ANY_TITLE) & (F.col("share") >= MIN_SHARE))
+    telling = shares.where(F.col("term") != ANY_TITLE)
     commonest = top_per_group(
         shares.where(F.col("term") == ANY_TITLE), ["term"], [F.desc("seen"), "keyword"], SUGGESTIONS
     )
@@ -62,14 +58,19 @@ def train(examples: DataFrame) -> DataFrame:
         vote = (F.col("share") * weight).cast(VOTE_TYPE)
         return rows.select("term", "keyword", vote.alias("vote"))
 
-    return votes(telling, focus * trust).union(votes(commonest, ANY_TITLE_WEIGHT))
+    return votes(telling, focus * trust).union(votes(commonest, 1))
 
 
 def suggest(model: DataFrame, titles: DataFrame) -> DataFrame:
     """The best keywords for each distinct ``title``, ranked."""
     votes = lookup(_with_terms(titles.select("title").distinct()), model, ["term"], "inner")
-    tallies = votes.groupBy("title", "keyword").agg(F.sum("vote").alias("votes"))
-    best = top_per_group(tallies, ["title"], [F.desc("votes"), "keyword"], SUGGESTIONS)
+    fills_up = F.col("term") == ANY_TITLE
+    tallies = votes.groupBy("title", "keyword").agg(
+        F.sum(F.when(~fills_up, F.col("vote"))).alias("votes"),
+        F.sum(F.when(fills_up, F.col("vote"))).alias("prior"),
+    )
+    order = [F.desc("votes"), F.desc("prior"), "keyword"]
+    best = top_per_group(tallies, ["title"], order, SUGGESTIONS)
     return best.select("title", "rank", F.col("keyword").alias("suggested_keyword"))
 
 

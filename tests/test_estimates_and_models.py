@@ -9,11 +9,11 @@ import pytest
 
 from jobsieve.models.application_success import application_success_model
 from jobsieve.models.title_families import proposed_title_filters, title_families
-from jobsieve.models.title_keywords import title_keyword_model
+from jobsieve.models.title_keywords import suggest, title_keyword_model, train
 from jobsieve.plans.estimates import jobs_between
 from jobsieve.settings import TRAINING_ENDS
 from jobsieve.sinks.tables import SnapshotTable
-from tests.support import at, bag, card, grouped, land, reported, runs_of
+from tests.support import at, bag, card, frame, grouped, land, reported, runs_of
 
 
 def sighted(run) -> list[dict]:
@@ -176,3 +176,11 @@ def test_a_candidates_commonest_families_are_proposed(spark, tmp_path):
     jobs = [{"id": str(n), "candidate_id": who, "title": t} for n, (who, t) in enumerate(saved)]
     proposals = proposed_title_filters(spark, land(tmp_path, extracted_jobs=jobs))
     assert sorted(proposals.collect()) == [("ada", 1, "tester", 2), ("ada", 2, "cook", 1)]
+
+
+def test_a_title_spread_over_many_keywords_keeps_all_their_votes():
+    examples = [("nurse", f"Nursing {number:03}") for number in range(101)]
+    examples += [("java developer", f"Java {number % 3}") for number in range(900)]
+    model = train(frame(examples, "title string, keyword string"))
+    suggested = suggest(model, frame([("nurse",)], "title string"))
+    assert set(bag(suggested, "suggested_keyword")) == {(f"Nursing 00{n}",) for n in range(3)}
