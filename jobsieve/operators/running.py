@@ -55,8 +55,21 @@ class Smallest:
         return F.min(self.value)
 
 
+@dataclass(frozen=True)
+class Largest:
+    """The largest ``value``; null if there is none."""
+
+    value: ColumnOrName
+
+    def over(self, window: WindowSpec, carried: Column) -> Column:
+        return F.greatest(F.max(self.value).over(window), carried)
+
+    def aggregate(self, order: Sequence[str]) -> Column:
+        return F.max(self.value)
+
+
 # A measure can be taken `over` a window, going on from a carried value, or as an `aggregate`.
-Measure = Total | Latest | Smallest
+Measure = Total | Latest | Smallest | Largest
 
 
 def count_of(condition: Column | bool = True) -> Total:

@@ -4,16 +4,16 @@ Whether a row is accepted depends on the last *accepted* row, not on the previou
 window function can express it.
 """
 
-from collections.abc import Iterator, Sequence
-from datetime import timedelta
-from functools import reduce
-from itertools import count
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsieve.functions.times import moment, seconds_between
 from jobsieve.operators.groups import first_per_group, split_by_size
 from jobsieve.operators.joins import lookup
+from jobsieve.operators.running import Smallest, Total, look_back
 from jobsieve.workspace import materialize, observed
 
 
@@ -38,10 +38,7 @@ def accept_spaced(
     groups = split_by_size(rows, [key])
     accepted = _fold_groups(groups.light, key, order, time, gap, cap)
     if groups.heavy_rows:
-        leaps = reduce(DataFrame.union, _leaps(groups.heavy, key, order, time, gap, cap))
-        left_at_next = F.lead("_left", default=0).over(Window.partitionBy(key).orderBy("turn"))
-        leaps = leaps.withColumn("suppressed", F.col("_left") - left_at_next - 1)
-        accepted = accepted.unionByName(leaps.drop("_left"))
+        accepted = accepted.unionByName(_follow_chains(groups.heavy, key, order, time, gap, cap))
     return accepted if order[0] == time else accepted.drop("suppressed")
 
 
@@ -81,29 +78,64 @@ def _fold_groups(
     return groups.select(key, F.inline_outer(accepted)).select(key, "row.*", "turn", "suppressed")
 
 
-def _leaps(
+def _follow_chains(
     rows: DataFrame, key: str, order: Sequence[str], time: str, gap: timedelta, cap: int | None
-) -> Iterator[DataFrame]:
-    """For hot groups: find every key's next acceptance at once, as a minimum over all tasks.
+) -> DataFrame:
+    """For hot groups: find every row's successor at once, and follow them from the first row.
+
+    An accepted row is later in time than all rows before it. So whatever was accepted earlier, its
+    successor is the first of all rows that are at least ``gap`` later. Of rows with one time, only
+    the first can be accepted, and the time serves as its name.
+    """
+    named = rows.withColumns({"_key": F.struct(key), "_at": F.col(time)})
+    nodes = materialize(first_per_group(named, ["_key", "_at"], order, _rows=F.count("*")))
+    ranked = nodes.select("_key", "_at", "_rows", F.struct(*order, "_at").alias("_rank"))
+    firsts = ranked.groupBy("_key").agg(F.min("_rank")["_at"].alias("_at"), F.lit(1).alias("turn"))
+    chains = _successors(ranked, gap).join(firsts, ["_key", "_at"], "left")
+    accepted = _number_by_doubling(chains, cap)
+    return nodes.join(accepted, ["_key", "_at"]).select(*rows.columns, "turn", "suppressed")
 
-    Each task sends one row per key, and the number of leaps is bounded by the time span divided
-    by the gap however many rows there are. A row passed over once can't be due later, since the
-    time from which rows are due only moves forward. ``_left`` counts the rows that were due.
+
+def _successors(nodes: DataFrame, gap: timedelta) -> DataFrame:
+    """Each node's successor ``_to``, and the rows ``suppressed`` before it, in one pass backwards.
+
+    Every node sends a probe ``gap`` ahead, which reads off the first of the nodes from there on.
+    """
+    probes = nodes.select("_key", "_at", (F.col("_at") + F.lit(gap)).alias("_due"))
+    is_probe = F.col("_due").isNotNull()
+    backwards = seconds_between(F.coalesce("_due", "_at"), moment(datetime(1970, 1, 1)))
+    merged = nodes.unionByName(probes, allowMissingColumns=True)
+    merged = merged.withColumns({"_back": backwards, "_probe": is_probe})
+    seen = look_back(
+        merged, ["_key"], ["_back", "_probe"], _first=Smallest("_rank"), _later=Total("_rows")
+    )
+    between = F.when(is_probe, -F.col("_later")).otherwise(F.col("_later") + F.col("_rows") - 1)
+    return seen.groupBy("_key", "_at").agg(
+        F.max(F.when(is_probe, F.col("_first._at"))).alias("_to"),
+        F.sum(between).alias("suppressed"),
+    )
+
+
+def _number_by_doubling(chains: DataFrame, cap: int | None) -> DataFrame:
+    """Give the nodes that follow one with ``turn`` 1 their turns, by pointer doubling.
+
+    After ``n`` passes the first ``2 ** n`` turns are known, and ``_to`` leads as many nodes ahead.
     """
-    rows = due = materialize(rows.sortWithinPartitions(time))
-    opens = F.col(time) + F.lit(gap)
-    for turn in count(1):
-        accepted, seen = observed(
-            first_per_group(due, [key], order, _left=F.count("*"), _last=F.max(time)),
-            horizon=F.min(F.when(F.col("_last") >= opens, opens)).cast("string"),
+    stride, leads_on = 1, F.col("turn").isNotNull() & F.col("_to").isNotNull()
+    while True:
+        chains, seen = observed(chains, unfinished=F.count_if(leads_on))
+        chains = materialize(chains)
+        if not seen.get["unfinished"] or (cap and stride >= cap):
+            return chains.where(F.col("turn") <= (cap or stride))
+        # Most nodes are nobody's successor, and drop out in the first pass.
+        reached = chains.groupBy("_key", "_to").agg(F.min("turn")).toDF("_key", "_at", "_from")
+        alive = chains.join(reached.withColumn("_reached", F.lit(True)), ["_key", "_at"], "left")
+        onward = chains.select("_key", F.col("_at").alias("_to"), F.col("_to").alias("_beyond"))
+        chains = lookup(alive.where("_reached OR turn > 0"), onward, ["_key", "_to"]).select(
+            "_key",
+            "_at",
+            F.col("_beyond").alias("_to"),
+            "suppressed",
+            F.coalesce("turn", F.col("_from") + stride).alias("turn"),
         )
-        accepted = materialize(accepted.drop("_last"))
-        yield accepted.withColumn("turn", F.lit(turn))
-        if turn == cap or seen.get["horizon"] is None:
-            return
-
-        # Rows are stored in order of time, so the literal bound skips what all keys have passed.
-        horizon = F.lit(seen.get["horizon"]).cast(rows.schema[time].dataType)
-        openings = accepted.select(F.col(key).alias("_key"), opens.alias("_opens"))
-        is_due = F.col(key).eqNullSafe(F.col("_key")) & (F.col(time) >= F.col("_opens"))
-        due = rows.where(F.col(time) >= horizon).join(openings, is_due, "left_semi")
+        stride *= 2

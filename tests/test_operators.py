@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsieve.functions.words import mark_boundaries, needle
+from jobsieve.operators import spacing
 from jobsieve.operators.bloom import ask_filter, build_filter
 from jobsieve.operators.components import connected_components
-from jobsieve.operators.copies import thin_out_copies
 from jobsieve.operators.groups import first_per_group, split_by_size, top_per_group
 from jobsieve.operators.joins import lookup
 from jobsieve.operators.phrases import find_needles
@@ -20,6 +20,7 @@ from jobsieve.operators.spacing import accept_spaced
 from jobsieve.operators.upsert import upsert
 from jobsieve.session import configured
 from jobsieve.settings import MAX_GROUP_ROWS
+from jobsieve.workspace import materialize
 from tests.support import at, bag, frame, grouped, records
 
 
@@ -74,6 +75,17 @@ def test_spacing_counts_from_the_last_accepted_row(skewed, any_group_size, order
     assert bag(accepted, *accepted.columns) == bag(expected, *accepted.columns)
 
 
+def test_a_year_long_hot_key_takes_a_logarithmic_number_of_passes(spark, monkeypatch):
+    daily = frame([("hot", at(days=day)) for day in range(365)], "key string, time timestamp_ntz")
+    arguments, passes = (daily, "key", ["time"], "time", timedelta(days=3, seconds=1)), []
+    folded = bag(accept_spaced(*arguments))
+    monkeypatch.setattr(spacing, "materialize", lambda rows: passes.append(1) or materialize(rows))
+    with configured(spark, {MAX_GROUP_ROWS.key: 100}):
+        assert bag(accept_spaced(*arguments)) == folded
+    assert len(folded) == 92
+    assert len(passes) == 2 + 7
+
+
 def test_spacing_needs_a_gap(skewed):
     with pytest.raises(ValueError, match="positive"):
         accept_spaced(skewed, "key", ["id"], "time", timedelta(0))
@@ -116,11 +128,6 @@ def test_lookup_lets_a_hot_partition_be_split(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_flood_of_copies_is_thinned_out_in_each_task(spark):
-    rows = spark.range(4000, numPartitions=2).select(F.nullifzero(F.col("id") % 2).alias("value"))
-    assert bag(thin_out_copies(rows)) == {(None,): 2, (1,): 2}
-
-
 def test_upsert_refreshes_only_the_named_columns():
     schema = "key int, kept string, fresh string"
     table = frame([(1, "old", "old"), (2, "old", "old"), (4, None, None)], schema)
