@@ -6,14 +6,16 @@ have brought ``location_limit`` jobs. The functions here take distinct cards wit
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsieve.operators.components import connected_components
 from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.joins import lookup
-from jobsieve.operators.running import count_of, look_back, number_rows
+from jobsieve.operators.running import count_of, look_back
 from jobsieve.plans.cards import PLACE, SEARCH, SEEN_ORDER
 from jobsieve.settings import MAX_GROUP_ROWS
 from jobsieve.workspace import materialize, materialize_counted, observed
@@ -110,71 +112,97 @@ def save_one_by_one(cards: DataFrame) -> DataFrame:
     """The cards that a single pass in `SEEN_ORDER` would save, numbered per search in ``turn``.
 
     A job cut by a limit stays available to later cards, so decisions form chains across
-    searches. Each pass settles, for all places at once, whatever no open card can change: a card
-    is out if the saved cards ahead of it fill a limit, and in if it is its job's first open card
-    and even all saved and open cards ahead of it leave room. A long chain would advance by only
-    a link per pass; so once a pass settles less than a task can hold, or no more than that is
-    left, the earliest open cards are also walked in order.
+    searches. The first pass settles, for all places at once, whatever no open card can change: a
+    card is out if the saved cards ahead of it fill a limit, and in if it is its job's first open
+    card and even all saved and open cards ahead of it leave room.
+
+    That follows a chain by only one link. But places affect each other only through shared open
+    jobs, so the rest falls into components, which later passes walk side by side.
     """
-    block_rows = MAX_GROUP_ROWS.number()
-    cards, left = materialize_counted(cards)
+    cards = materialize(cards)
     places, largest = _measure_places(cards)
     undecided = _in_rings(cards, places)
-    saved = undecided.limit(0)
-    first_pass = True
-    while left:
-        before = left
-        hopeful, left = materialize_counted(_not_ruled_out(undecided, saved, largest))
-        certain = first_per_group(hopeful, ["job_id"], SEEN_ORDER).where(_within_limits("possible"))
-        newly_saved = certain.select(*saved.columns)
-        walk = not first_pass and min(left, before - left) <= block_rows
-        if walk:
-            walked = _walk(_earliest(hopeful, left, block_rows)).select(*saved.columns)
-            newly_saved = newly_saved.union(walked).distinct()
-        saved = materialize(saved.union(newly_saved))
-        if walk and left <= block_rows:
+    columns, saved = undecided.columns, undecided.limit(0)
+    hopeful = materialize(_with_counts(undecided, saved, largest).where(_within_limits("sure")))
+    certain = first_per_group(hopeful, ["job_id"], SEEN_ORDER).where(_within_limits("possible"))
+    saved = newly_saved = materialize(certain.select(columns))
+    while True:
+        undecided = lookup(hopeful, newly_saved.select("job_id"), ["job_id"], "left_anti")
+        undecided, left = materialize_counted(undecided.select(columns))
+        if not left:
             break
-        undecided = lookup(hopeful, saved.select("job_id"), ["job_id"], "left_anti")
-        undecided = undecided.select(*saved.columns)
-        first_pass = False
+        counted = _with_counts(undecided, saved, largest)
+        walked = materialize(_walk(_in_blocks(counted, undecided, left)))
+        newly_saved, hopeful = walked.where("saved").select(columns), walked.where("NOT saved")
+        saved = saved.union(newly_saved)
 
     numbered = look_back(saved, ["place", "ring"], SEEN_ORDER, largest, earlier=count_of())
     turn = (F.col("earlier") + 1).cast("int").alias("turn")
     return numbered.select("job_id", "card_id", "candidate_id", turn)
 
 
-def _not_ruled_out(undecided: DataFrame, saved: DataFrame, largest_place: int) -> DataFrame:
-    """The undecided cards that saved ones leave room for, with ``sure`` and ``possible`` counts."""
+def _with_counts(undecided: DataFrame, saved: DataFrame, largest_place: int) -> DataFrame:
+    """The undecided cards with the counts of ``sure`` and of ``possible`` saves ahead of them."""
     relevant = lookup(saved, undecided.select("place").distinct(), ["place"], "left_semi")
     cards = undecided.withColumn("saved", F.lit(False)).unionByName(
         relevant.withColumn("saved", F.lit(True))
     )
     counted = _count_ahead(cards, largest_place, sure=F.col("saved"), possible=F.lit(True))
-    return counted.where(~F.col("saved") & _within_limits("sure"))
-
-
-def _earliest(cards: DataFrame, size: int, wanted: int) -> DataFrame:
-    if size <= wanted:
-        return cards
-    return number_rows(cards, SEEN_ORDER, "before").where(F.col("before") < wanted).drop("before")
-
-
-def _walk(block: DataFrame) -> DataFrame:
-    """Decide a bounded block of the earliest open cards in order; returns the saved ones."""
-
-    def walk(cards: pd.DataFrame) -> pd.DataFrame:
-        saved: dict[str, int] = {}
-        saved_by_ring: dict[int, Counter] = defaultdict(Counter)
-        for card in cards.sort_values(SEEN_ORDER).itertuples():
-            rings = saved_by_ring[card.place]
-            nearer = sum(count for ring, count in rings.items() if ring < card.ring)
-            if (
-                card.job_id not in saved
-                and card.sure_in_search + rings[card.ring] < card.search_limit
-                and card.sure_nearer + nearer < card.location_limit
-            ):
-                saved[card.job_id] = card.Index
-                rings[card.ring] += 1
-        return cards.loc[list(saved.values())]
-
-    return block.groupBy().applyInPandas(walk, block.schema)
+    return counted.where(~F.col("saved"))
+
+
+def _in_blocks(counted: DataFrame, undecided: DataFrame, size: int) -> DataFrame:
+    """Add each card's ``component`` and ``block``, and the ``first_card`` that is open of its job.
+
+    A component too large for one task has several blocks, each a stretch of its cards in order.
+    """
+    first = F.min(F.struct(*SEEN_ORDER, "place"))
+    jobs = undecided.groupBy("job_id").agg(
+        first["card_id"].alias("first_card"), first["place"].alias("first_place")
+    )
+    links = lookup(undecided, jobs, ["job_id"]).select("place", "first_place")
+    components = connected_components(links.toDF("a", "b")).toDF("place", "component")
+    cards = lookup(lookup(counted, jobs, ["job_id"]), components, ["place"])
+    cards = cards.withColumn("component", F.coalesce("component", "place"))
+    cards = look_back(cards, ["component"], SEEN_ORDER, size, block=count_of())
+    return cards.withColumn("block", F.floor(F.col("block") / MAX_GROUP_ROWS.number()))
+
+
+def _walk(cards: DataFrame) -> DataFrame:
+    """Go through every block in order, updating the counts by what is decided on the way.
+
+    Returns the cards that are ``saved`` and those that stay open. None stays open in the first
+    block of a component; a later block decides all that doesn't depend on the blocks before it.
+    """
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def fits(card: tuple, in_search: int, nearer: int, by_ring: Counter) -> bool:
+            nearer += sum(count for ring, count in by_ring.items() if ring < card.ring)
+            in_search += by_ring[card.ring]
+            return in_search < card.search_limit and nearer < card.location_limit
+
+        block = None
+        for batch in batches:
+            outcomes = {}
+            for card in batch.itertuples():
+                if block != (card.component, card.block):
+                    block, taken, available = (card.component, card.block), set(), set()
+                    gained, lost = defaultdict(Counter), defaultdict(Counter)
+                if card.card_id == card.first_card:
+                    available.add(card.job_id)
+                least = card.sure_in_search, card.sure_nearer, gained[card.place]
+                most = card.possible_in_search, card.possible_nearer, lost[card.place]
+                if card.job_id in taken or not fits(card, *least):
+                    lost[card.place][card.ring] -= 1
+                elif card.job_id in available and fits(card, *most):
+                    gained[card.place][card.ring] += 1
+                    taken.add(card.job_id)
+                    outcomes[card.Index] = True
+                else:
+                    available.discard(card.job_id)
+                    outcomes[card.Index] = False
+            yield batch.loc[list(outcomes)].assign(saved=pd.Series(outcomes, dtype=bool))
+
+    block = ["component", "block"]
+    in_order = cards.repartition(*block).sortWithinPartitions(*block, *SEEN_ORDER)
+    return in_order.mapInPandas(walk, cards.schema.toNullable())
