@@ -13,7 +13,6 @@ from jobsieve.functions.text import captured, non_empty, or_default, or_empty
 from jobsieve.functions.times import DATE_TIME_PATTERN, day_of, parse_time, time_text
 from jobsieve.operators.columns import with_computed
 from jobsieve.operators.groups import ordered_list
-from jobsieve.operators.joins import lookup
 from jobsieve.operators.running import Latest, look_back
 from jobsieve.reporting import report
 from jobsieve.session import side_by_side
@@ -34,33 +33,36 @@ _HEAD = (
 )
 
 
-def assign_to_entries(lines: DataFrame) -> DataFrame:
-    """Each distinct line with its ``entry``'s first line_id; null before a file's first entry.
-
-    ``started`` is the same on an entry's first line, and null on all others.
-    """
-    distinct = lines.select("line_id", "log_file", or_empty("line").alias("line")).distinct()
-    headed = with_computed(distinct, time=captured("line", _HEAD))
+def with_starts(lines: DataFrame) -> DataFrame:
+    """The lines with ``started``: their own line_id if they start an entry, else null."""
+    lines = lines.select("line_id", "log_file", or_empty("line").alias("line"))
+    headed = with_computed(lines, time=captured("line", _HEAD))
     started = F.when(parse_time("time").isNotNull(), F.col("line_id")).alias("started")
-    marked = headed.select(*distinct.columns, started)
-    placed = look_back(marked, ["log_file"], ["line_id"], continued=Latest("started"))
-    return placed.select(*marked.columns, F.coalesce("started", "continued").alias("entry"))
-
+    return headed.select(*lines.columns, started)
 
-def orphaned_lines(assigned: DataFrame) -> DataFrame:
-    """The lines of `assign_to_entries` that have no entry, found without sorting the files."""
-    firsts = assigned.groupBy("log_file").agg(F.min("started").alias("first_entry"))
-    is_orphan = or_default(F.col("line_id") < F.col("first_entry"), True)
-    orphans = lookup(assigned, firsts, ["log_file"]).where(is_orphan)
-    return orphans.select("line_id", "log_file", "line")
 
+def continuations(marked: DataFrame) -> DataFrame:
+    """The distinct lines that start no entry, with the line_id of the ``entry`` that they continue.
 
-def parse_entries(assigned: DataFrame) -> DataFrame:
-    """One typed row per entry of `assign_to_entries`."""
-    entries = assigned.dropna(subset="entry").groupBy("log_file", "entry")
-    texts = entries.agg(
-        F.array_join(ordered_list("line", ["line_id"]), "\n").alias("text"),
-        F.count("*").cast("int").alias("line_count"),
+    That is null before a file's first entry. Files are put in order without their text.
+    """
+    outline = marked.drop("line").distinct()
+    placed = look_back(outline, ["log_file"], ["line_id"], entry=Latest("started"))
+    entries = placed.where("started IS NULL").select("line_id", "entry")
+    further = marked.where("started IS NULL").drop("started").dropDuplicates(["line_id"])
+    return further.join(entries, "line_id")
+
+
+def parse_entries(marked: DataFrame, further: DataFrame) -> DataFrame:
+    """One typed row per entry, from the lines `with_starts` and their `continuations`."""
+    tails = further.dropna(subset="entry").groupBy(F.col("entry").alias("line_id"))
+    tails = tails.agg(ordered_list("line", [further.line_id]).alias("tail"))
+    heads = marked.dropna(subset="started").dropDuplicates(["line_id"])
+    texts = heads.join(tails, "line_id", "left").select(
+        "line_id",
+        "log_file",
+        F.concat_ws("\n", "line", "tail").alias("text"),
+        (or_default(F.array_size("tail"), 0) + 1).alias("line_count"),
     )
     # Rewritten with one space after each part of its head, an entry is taken apart by one split.
     parts = ["day", "time", "level", *FIELDS, "message"]
@@ -69,7 +71,7 @@ def parse_entries(assigned: DataFrame) -> DataFrame:
     split = with_computed(texts, parts=F.split(rewritten, " ", len(parts)))
     part = {name: F.col("parts")[index] for index, name in enumerate(parts)}
     return split.select(
-        F.col("entry").alias("line_id"),
+        "line_id",
         "log_file",
         F.concat_ws(" ", part["day"], part["time"]).cast("timestamp_ntz").alias("ts"),
         *(non_empty(part[name]).alias(name) for name in ("level", *FIELDS)),
@@ -81,10 +83,12 @@ def parse_entries(assigned: DataFrame) -> DataFrame:
 def ingest_lines(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Store the entries of log lines by day, and quarantine the lines that belong to none."""
     out = output_folder(lines.sparkSession, out_dir)
-    assigned = assign_to_entries(lines)
-    entries = parse_entries(assigned).withColumn("day", day_of("ts")).hint("rebalance", "day")
-    entries, parsed = observed(entries, entries=F.count("*"))
-    orphans, refused = observed(orphaned_lines(assigned), quarantined=F.count("*"))
+    marked = with_starts(lines)
+    further = materialize(continuations(marked))
+    entries = parse_entries(marked, further).withColumn("day", day_of("ts"))
+    entries, parsed = observed(entries.hint("rebalance", "day"), entries=F.count("*"))
+    orphans = further.where("entry IS NULL").drop("entry")
+    orphans, refused = observed(orphans, quarantined=F.count("*"))
     stored, _ = side_by_side(
         lines.sparkSession,
         partial(SnapshotTable(out / "log_entries", ["day"]).write, entries),
