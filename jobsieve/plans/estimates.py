@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from jobsieve.functions.times import day_of, seconds_between
 from jobsieve.operators.bloom import ask_filter, build_filter
 from jobsieve.plans.cards import identified
+from jobsieve.plans.history import read_history
 from jobsieve.plans.sightings import sightings
 from jobsieve.settings import RETENTION, RETENTION_DAYS
 from jobsieve.sinks.tables import SnapshotTable
-from jobsieve.sources.landed import read_table, read_tables
+from jobsieve.sources.landed import read_table
 from jobsieve.workspace import output_folder
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -82,8 +83,8 @@ def approx_posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seen_prefilter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a Bloom filter of the history's job ids, and screen the jobs on cards with it."""
-    cards, history = read_tables(spark, data_dir, "job_cards", "extracted_jobs")
-    table = SnapshotTable(output_folder(spark, out_dir) / "seen_filter")
-    stored = table.write(build_filter(history, "job_id"))
+    out, cards = output_folder(spark, out_dir), read_table(spark, data_dir, "job_cards")
+    shards = build_filter(read_history(out, data_dir), "job_id")
+    stored = SnapshotTable(out / "seen_filter").write(shards)
     jobs = sightings(cards).groupBy("job_id").agg(F.count("*").alias("sightings"))
     return ask_filter(jobs, "job_id", stored, "maybe_seen")

@@ -1,11 +1,10 @@
 """The main job: from landed cards to new positions, the history, the CSV export and bulk files.
 
 A run is known by its clock, and may take several sittings. Each sitting judges the cards
-against the history as it was when the run began, so limits and duplicates come out as in one
-uninterrupted pass, and commits the jobs that earlier sittings haven't saved to a journal. All
-outputs are then written from that journal batch, each at most once. Whatever a sitting that was
-killed left unwritten, the next one completes first. Of two overlapping sittings, only the quicker
-gets to commit.
+against the history as it was when the run began, with the jobs of earlier sittings counted against
+the limits, and commits the jobs that it saves to a journal. All outputs are then written from that
+journal batch, each at most once. Whatever a sitting that was killed left unwritten, the next one
+completes first. Of two overlapping sittings, only the quicker gets to commit.
 """
 
 from dataclasses import dataclass
@@ -17,11 +16,17 @@ from pyspark.sql import functions as F
 from jobsieve.folders import Folder
 from jobsieve.functions.cards import capture_failure
 from jobsieve.functions.times import moment, parse_time
-from jobsieve.operators.upsert import upsert
 from jobsieve.plans.cards import job_records
 from jobsieve.plans.configuration import SEVERITIES, active_entries, findings, read_configs
 from jobsieve.plans.dead_letters import capture_name
-from jobsieve.plans.history import history_table, is_retained, read_history, remembered_jobs
+from jobsieve.plans.history import (
+    history_table,
+    is_retained,
+    read_history,
+    remembered_jobs,
+    update_history,
+)
+from jobsieve.plans.limits import LIMIT_INPUTS
 from jobsieve.plans.positions import position_fields
 from jobsieve.plans.verdicts import saved_cards
 from jobsieve.reporting import log, report
@@ -46,12 +51,16 @@ class InvalidConfigurationError(ValueError):
 
 @dataclass(frozen=True)
 class Sitting:
-    """What a sitting is about to do: add ``jobs`` to a run that began at ``history_version``."""
+    """What a sitting is about to commit to the journal: its ``jobs``, and a ``note`` on them."""
 
     now: datetime
     jobs: DataFrame
-    history_version: int
-    interrupted: bool
+    note: dict
+
+
+def saved_jobs_journal(out: Folder) -> Journal:
+    """The jobs that extractions have saved, in a batch per sitting."""
+    return Journal(out / "saved_jobs")
 
 
 class Extraction:
@@ -61,8 +70,7 @@ class Extraction:
         self, spark: SparkSession, data_dir: str, out: Folder, landed_since: datetime | None = None
     ):
         self.spark, self.data_dir, self.out, self.landed_since = spark, data_dir, out, landed_since
-        self.journal = Journal(out / "saved_jobs")
-        self.history = history_table(out)
+        self.journal = saved_jobs_journal(out)
         self.export = CsvBackup(out / "export")
         self.dead_letters = AppendTable(out / "dead_letters", ["reason"])
         self.bulk = BulkDocuments(out / "bulk")
@@ -77,29 +85,32 @@ class Extraction:
             raise InvalidConfigurationError(f"the configuration has errors: {errors}")
         return active_entries(configs)
 
-    def plan(self, entries: DataFrame, now: datetime, stop_at: datetime | None = None) -> Sitting:
-        """Work out the jobs still to save, of the cards seen before ``stop_at`` if given."""
-        earlier = self._sittings_of(now)
-        version = self.history.last_number()
-        if earlier:
-            version = self.journal.note(earlier[0])["history_version"]
-        history = self._read_history(version)
-
+    def backlog(self, stop_at: datetime | None) -> DataFrame:
+        """The cards to judge; with ``stop_at``, only those seen before then."""
         cards = read_table(self.spark, self.data_dir, "job_cards")
         if self.landed_since:
             cards = cards.where(F.col("landed_at") >= moment(self.landed_since))
-        if stop_at:
-            cards = cards.where(F.col("seen_at") < moment(stop_at))
-        saved = saved_cards(cards, entries, remembered_jobs(history, now))
-        if earlier:
-            done = self.journal.read_batches(earlier).select("job_id")
-            saved = saved.join(done, "job_id", "left_anti")
-        jobs = job_records(saved).select(*history.columns, *PROVENANCE)
-        return Sitting(now, jobs, version, interrupted=stop_at is not None)
+        return cards.where(F.col("seen_at") < moment(stop_at)) if stop_at else cards
+
+    def plan(self, entries: DataFrame, now: datetime, stop_at: datetime | None = None) -> Sitting:
+        """Work out the jobs still to save, of the cards seen before ``stop_at`` if given."""
+        return self.judge(self.backlog(stop_at), entries, now)
+
+    def judge(self, cards: DataFrame, entries: DataFrame, now: datetime) -> Sitting:
+        """Work out which of these cards' jobs the run with this clock has still to save."""
+        version, settled = history_table(self.out).last_number(), None
+        if earlier := self._sittings_of(now):
+            version = self.journal.note(earlier[0])["history_version"]
+            settled = self.journal.read_batches(earlier).select("claim.*")
+        history = read_history(self.out, self.data_dir, version)
+        saved = saved_cards(cards, entries, remembered_jobs(history, now), settled)
+        claim = F.struct(*LIMIT_INPUTS).alias("claim")
+        jobs = job_records(saved).select(*history.columns, *PROVENANCE, claim)
+        return Sitting(now, jobs, {"now": now.isoformat(), "history_version": version})
 
     def effects(self, sitting: Sitting) -> DataFrame:
         """The number of rows that committing ``sitting`` would delete, leave and write."""
-        history = self._read_history()
+        history = read_history(self.out, self.data_dir)
         rows = history.select("id", is_retained(sitting.now).alias("retained")).unionByName(
             sitting.jobs.select("id", F.lit(True).alias("retained"), "how"),
             allowMissingColumns=True,
@@ -120,12 +131,8 @@ class Extraction:
         batch = self.journal.next_number()
         self._flush_pending()
         sitting = self.plan(entries, now, stop_at)
-        note = {
-            "now": now.isoformat(),
-            "history_version": sitting.history_version,
-            "status": "interrupted" if sitting.interrupted else "success",
-        }
-        self.journal.append(sitting.jobs, batch, note)
+        status = {"status": "interrupted" if stop_at else "success"}
+        self.journal.append(sitting.jobs, batch, sitting.note | status)
         try:
             self._flush_pending()
         except KeyboardInterrupt:
@@ -134,9 +141,6 @@ class Extraction:
             raise
         return self.journal.read(batch)
 
-    def _read_history(self, version: int | None = None) -> DataFrame:
-        return read_history(self.history, self.data_dir, version)
-
     def _sittings_of(self, now: datetime) -> list[int]:
         """The journal's last batches, as far as they belong to the run with this clock."""
         batches = []
@@ -155,15 +159,13 @@ class Extraction:
         """Write a journal batch's outputs; doing so again changes nothing."""
         jobs, note = self.journal.read(batch), self.journal.note(batch)
         now = datetime.fromisoformat(note["now"])
-        history = upsert(self._read_history().where(is_retained(now)), jobs, ["id"])
-        saved, *_ = side_by_side(
+        saved, record = jobs.count(), F.struct(*position_fields())
+        side_by_side(
             self.spark,
-            jobs.count,
-            lambda: self.history.write(history.drop("change")),
+            lambda: update_history(self.out, self.data_dir, now, jobs if saved else None),
             lambda: self.export.append_once(jobs, batch),
             lambda: self.dead_letters.append_once(_dead_letters(jobs), batch),
         )
-        record = F.struct(*position_fields())
         self.bulk.append_once(jobs, record, document_number("id", saved), batch)
         report(self.out, "extraction", sitting=batch, jobs_saved=saved, **note)
 

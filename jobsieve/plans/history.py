@@ -2,42 +2,48 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobsieve.folders import Folder
-from jobsieve.functions.times import moment
 from jobsieve.operators.groups import last_per_group
 from jobsieve.plans.cards import RECORD_INPUTS, SEEN_ORDER, identified, job_records
 from jobsieve.reporting import report
+from jobsieve.session import side_by_side
 from jobsieve.settings import RETENTION_DAYS, STORES_AS_OF
 from jobsieve.sinks.csv_backup import CsvBackup
-from jobsieve.sinks.tables import SnapshotTable
+from jobsieve.sinks.expiring import ExpiringTable, not_expired
 from jobsieve.sources.landed import read_table, read_tables
 from jobsieve.sources.schemas import SCHEMAS
-from jobsieve.workspace import materialize, observed, output_folder
+from jobsieve.workspace import output_folder
 
 
-def history_table(out: Folder) -> SnapshotTable:
+def history_table(out: Folder) -> ExpiringTable:
     """The stored history, which all jobs that are given the same output folder share."""
-    return SnapshotTable(out / "history")
+    return ExpiringTable(out / "history", key="id", time="date_extracted")
 
 
-def read_history(table: SnapshotTable, data_dir: str, version: int | None = None) -> DataFrame:
+def read_history(out: Folder, data_dir: str, version: int | None = None) -> DataFrame:
     """The current history, or one ``version``; 0 is the landed table that it started from."""
-    landed = read_table(table.folder.spark, data_dir, "extracted_jobs")
-    if version == 0:
-        return landed
-    return (table.read(version) if version else table.read_or(landed)).select(*landed.columns)
+    table, landed = history_table(out), read_table(out.spark, data_dir, "extracted_jobs")
+    version = table.last_number() if version is None else version
+    return table.read(version).select(landed.columns) if version else landed
+
+
+def update_history(
+    out: Folder, data_dir: str, now: datetime, jobs: DataFrame | None, days: int = RETENTION_DAYS
+) -> None:
+    """Purge the stored history of rows over ``days`` old, and then add any newly saved ``jobs``."""
+    landed = read_table(out.spark, data_dir, "extracted_jobs")
+    history_table(out).change(landed, now - timedelta(days=days), jobs)
 
 
 def is_retained(now: datetime, days: int = RETENTION_DAYS) -> Column:
     """Whether a history row is at most ``days`` old; rows without a date never expire."""
-    saved_at = F.col("date_extracted")
-    return saved_at.isNull() | (saved_at >= moment(now - timedelta(days=days)))
+    return not_expired("date_extracted", now - timedelta(days=days))
 
 
 def remembered_jobs(history: DataFrame, now: datetime) -> DataFrame:
@@ -54,13 +60,12 @@ def history_cleanup(
 ) -> DataFrame:
     """Store the history without its expired rows, and report how many went."""
     out = output_folder(spark, out_dir)
-    table, retained = history_table(out), is_retained(now, days)
-    history, counts = observed(
-        read_history(table, data_dir), kept=F.count_if(retained), deleted=F.count_if(~retained)
-    )
-    stored = table.write(history.where(retained))
-    report(out, "history_cleanup", **counts.get)
-    return stored
+    retained = is_retained(now, days)
+    counts = read_history(out, data_dir).agg(F.count_if(retained), F.count_if(~retained))
+    update = partial(update_history, out, data_dir, now, None, days)
+    (kept, deleted), _ = side_by_side(spark, counts.first, update)
+    report(out, "history_cleanup", kept=kept, deleted=deleted)
+    return read_history(out, data_dir)
 
 
 def history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,7 +74,7 @@ def history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     cards, landed = read_tables(spark, data_dir, "job_cards", "extracted_jobs")
     cards = identified(cards).select("job_id", *RECORD_INPUTS)
     latest = job_records(last_per_group(cards, ["job_id"], SEEN_ORDER)).select(*landed.columns)
-    merge = history_table(out).merge(materialize(latest), ["id"], initial=landed)
+    merge = history_table(out).merge(latest, ["id"], initial=landed)
     report(out, "history_upsert", **merge.counts)
     return merge.with_change.replace("updated", "replaced", "change")
 
@@ -100,8 +105,8 @@ def csv_export(
 
     The rows that a cleanup at ``now`` would delete go first, in a batch of their own.
     """
-    history = read_table(spark, data_dir, "extracted_jobs")
-    backup = CsvBackup(output_folder(spark, out_dir) / "history_backup")
+    out = output_folder(spark, out_dir)
+    history, backup = read_history(out, data_dir), CsvBackup(out / "history_backup")
     backup.append(history.where(~is_retained(now)))
     backup.append(history.where(is_retained(now)))
     return backup.read().drop("batch")

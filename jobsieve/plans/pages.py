@@ -20,6 +20,7 @@ from jobsieve.operators.joins import lookup
 from jobsieve.operators.running import Latest, look_back
 from jobsieve.plans.cards import identified, with_fields
 from jobsieve.plans.configuration import read_entries
+from jobsieve.plans.history import read_history
 from jobsieve.reporting import report
 from jobsieve.settings import CARDS_PER_PAGE
 from jobsieve.sinks.tables import SnapshotTable
@@ -112,7 +113,7 @@ def pages_to_postings(spark: SparkSession, data_dir: str, out_dir: str | None =
     Reports the pages that gave no card, which is the first sign of a changed layout.
     """
     out = output_folder(spark, out_dir)
-    history = read_table(spark, data_dir, "extracted_jobs")
+    history = read_history(out, data_dir)
     parsed, counts = observed(
         with_cards(kept_pages(read_pages(spark, data_dir), "fetched_at")).distinct(),
         kept_pages=F.count("*"),

@@ -5,16 +5,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsieve.folders import Folder
 from jobsieve.functions import places
 from jobsieve.functions.cards import UNKNOWN
 from jobsieve.functions.text import non_empty, normalise, or_default, or_empty
 from jobsieve.functions.times import moment
 from jobsieve.functions.urls import authority, outside_link_or, url_type
 from jobsieve.operators.groups import first_per_group, last_per_group
+from jobsieve.plans.history import read_history
 from jobsieve.reporting import report
 from jobsieve.settings import BOARD_SOURCE, DEFAULT_COUNTRY, STORES_AS_OF
-from jobsieve.sinks.tables import SnapshotTable
-from jobsieve.sources.landed import read_table, read_tables
+from jobsieve.sinks.tables import Merge, SnapshotTable
+from jobsieve.sources.landed import read_table
 from jobsieve.workspace import materialize, output_folder
 
 POSITION_KEY = ["source", "source_uid"]
@@ -114,14 +116,23 @@ def table_rows(jobs: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def position_table(out: Folder) -> SnapshotTable:
+    """The stored positions, which all jobs that are given the same output folder share."""
+    return SnapshotTable(out / "positions")
+
+
+def upsert_positions(jobs: DataFrame, data_dir: str, out: Folder, now: datetime) -> Merge:
+    """Merge history rows into the stored position table, which starts as the landed one."""
+    landed = read_table(out.spark, data_dir, "job_positions")
+    return position_table(out).merge(table_rows(jobs, now), POSITION_KEY, REFRESHED_COLUMNS, landed)
+
+
 def position_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = STORES_AS_OF
 ) -> DataFrame:
     """Merge saved jobs into the position table: insert new ones, reopen and restamp known ones."""
     out = output_folder(spark, out_dir)
-    jobs, landed = read_tables(spark, data_dir, "extracted_jobs", "job_positions")
-    updates = materialize(table_rows(jobs, now))
-    merge = SnapshotTable(out / "positions").merge(updates, POSITION_KEY, REFRESHED_COLUMNS, landed)
+    merge = upsert_positions(read_history(out, data_dir), data_dir, out, now)
     report(out, "position_upsert", **merge.counts)
     return merge.with_change
 
@@ -149,11 +160,16 @@ def reconcile(jobs: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def backend_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare the history with the backend, and store the jobs it never got for resending."""
-    compared = reconcile(*read_tables(spark, data_dir, "extracted_jobs", "job_positions"))
+def reconcile_store(data_dir: str, out: Folder) -> DataFrame:
+    """`reconcile` the stored history and positions, and store the missing jobs for resending."""
+    positions = position_table(out).read_or(read_table(out.spark, data_dir, "job_positions"))
+    compared = reconcile(read_history(out, data_dir), positions)
     missing = F.col("outcome") == "missing_in_backend"
     compared = materialize(compared.withColumn("job", F.when(missing, F.col("job"))))
-    resend = SnapshotTable(output_folder(spark, out_dir) / "jobs_to_resend")
-    resend.write(compared.where(missing).select("job.*"))
+    SnapshotTable(out / "jobs_to_resend").write(compared.where(missing).select("job.*"))
     return compared.drop("job")
+
+
+def backend_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the history with the backend, and store the jobs it never got for resending."""
+    return reconcile_store(data_dir, output_folder(spark, out_dir))

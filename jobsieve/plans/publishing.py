@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.text import is_blank
 from jobsieve.operators.groups import last_per_group
+from jobsieve.plans.history import read_history
 from jobsieve.plans.positions import (
     POSITION_KEY,
     REFRESHED_COLUMNS,
@@ -20,7 +21,6 @@ from jobsieve.settings import DELIVERY_CONNECTIONS
 from jobsieve.sinks.bulk import BulkDocuments, document_name, document_number
 from jobsieve.sinks.delivery import BulkEndpoint, DatabaseTable, deliver
 from jobsieve.sinks.tables import AppendTable, Journal, SnapshotTable
-from jobsieve.sources.landed import read_table
 from jobsieve.workspace import observed, output_folder
 
 # The backend refuses a whole batch if one of these fields is blank in one record.
@@ -31,11 +31,28 @@ def _rejection_reason() -> Column:
     return F.coalesce(*(F.when(is_blank(f"record.{n}"), f"no_{n}") for n in REQUIRED_FIELDS))
 
 
+def _latest_entries(ledger: Journal) -> DataFrame:
+    """Each id's last entry. Only one that was quarantined can have had another."""
+    batches = ledger.numbers()
+    entries = ledger.read_batches(batches)
+    return last_per_group(entries, ["id"], ["batch"]) if len(batches) > 1 else entries
+
+
+def _unsettled(records: DataFrame, ledger: Journal) -> DataFrame:
+    """The records that are neither published, nor quarantined just as they are now."""
+    if not ledger.numbers():
+        return records
+    refused = F.when(F.col("reason").isNotNull(), F.col("record")).alias("refused")
+    entered = records.join(_latest_entries(ledger).select("id", "batch", refused), "id", "left")
+    return entered.where("batch IS NULL OR refused != record").select(records.columns)
+
+
 def position_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish saved jobs as bulk documents, and quarantine records that would sink a batch.
 
     Where each record goes is first committed to a ledger, from which documents and quarantine
-    are then written. A rerun completes what a stopped one left and adds only new records.
+    are then written. A rerun completes what a stopped one left, and adds only the records that are
+    new or have changed since they were quarantined.
     """
     out = output_folder(spark, out_dir)
     ledger = Journal(out / "publication_ledger")
@@ -44,9 +61,8 @@ def position_publish(spark: SparkSession, data_dir: str, out_dir: str | None = N
     valid = F.col("reason").isNull()
 
     new_batch = ledger.next_number()
-    jobs = ledger.unstored(read_table(spark, data_dir, "extracted_jobs"), "id")
-    records = jobs.select("id", F.struct(*position_fields()).alias("record"))
-    records = records.withColumn("reason", _rejection_reason())
+    records = read_history(out, data_dir).select("id", F.struct(*position_fields()).alias("record"))
+    records = _unsettled(records, ledger).withColumn("reason", _rejection_reason())
     document = F.when(valid, document_number("id", records.where(valid).count()))
     ledger.append(records.withColumn("document", document), new_batch)
 
@@ -59,7 +75,7 @@ def position_publish(spark: SparkSession, data_dir: str, out_dir: str | None = N
     written = ledger.read_batches(pending).agg(F.count("document"), F.count("reason")).first()
     report(out, "position_publish", published=written[0], quarantined=written[1])
 
-    return ledger.read_batches(ledger.numbers()).select(
+    return _latest_entries(ledger).select(
         "id",
         *(f"record.{name}" for name in REQUIRED_FIELDS),
         F.when(valid, "published").otherwise("quarantined").alias("outcome"),

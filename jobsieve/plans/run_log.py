@@ -1,14 +1,17 @@
 """The run log: a row per run that is opened as running and later closed, and its metadata."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.folders import Folder
 from jobsieve.functions.cards import apply_method, apply_url
 from jobsieve.functions.text import non_empty
-from jobsieve.functions.times import day_of, iso_text
+from jobsieve.functions.times import day_of, iso_text, moment
 from jobsieve.operators.groups import first_per_group, ordered_list
 from jobsieve.operators.joins import lookup
+from jobsieve.operators.running import count_of, look_back
 from jobsieve.plans.cards import SEEN_ORDER, identified
 from jobsieve.plans.runs import at_first_event, closing_event, count_events, distinct_events
 from jobsieve.sinks.tables import SnapshotTable
@@ -17,6 +20,7 @@ from jobsieve.workspace import materialize, output_folder
 
 # The backend knows no status for a stopped run, so it is logged as a success with this note.
 INTERRUPTED_NOTE = "Interrupted by user (Ctrl+C) - Marked as Success"
+ABANDONED_NOTE = "The run never finished, and its lock was released"
 ERROR_SUMMARY_LENGTH = 250
 
 # What closing a run sets besides its status.
@@ -28,6 +32,11 @@ RESULT_COLUMNS = {
 }
 
 
+def _no_result(status: str) -> dict[str, Column]:
+    unknown = {name: F.lit(None).cast(kind) for name, kind in RESULT_COLUMNS.items()}
+    return unknown | {"status": F.lit(status)}
+
+
 class RunLog:
     """The stored table of runs, keyed by ``run_id``."""
 
@@ -36,8 +45,12 @@ class RunLog:
 
     def open(self, runs: DataFrame) -> None:
         """Add a 'running' row for each run that the log doesn't hold yet."""
-        unknown = {name: F.lit(None).cast(kind) for name, kind in RESULT_COLUMNS.items()}
-        self._merge(runs.withColumns(unknown | {"status": F.lit("running")}), refresh=[])
+        self._merge(runs.withColumns(_no_result("running")), refresh=[])
+
+    def give_up(self, runs: DataFrame, now: datetime) -> None:
+        """Close, as failed, runs that ended without closing their own entries."""
+        ending = {"finished_at": moment(now), "error_summary": F.lit(ABANDONED_NOTE)}
+        self.close(runs.withColumns(_no_result("failed") | ending))
 
     def close(self, runs: DataFrame) -> DataFrame:
         """Set the status and `RESULT_COLUMNS` of these runs, and return the whole log."""
@@ -147,3 +160,10 @@ def result_documents(cards: DataFrame) -> DataFrame:
 def run_result_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that each run met, as the JSON document that the run log carries."""
     return result_documents(read_table(spark, data_dir, "job_cards"))
+
+
+def run_result_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links of `run_result_documents` as numbered rows, for runs too large for one document."""
+    met = jobs_met(read_table(spark, data_dir, "job_cards")).drop("apply_button", "how")
+    numbered = look_back(met, ["run_id"], SEEN_ORDER, earlier=count_of())
+    return numbered.select("run_id", (F.col("earlier") + 1).alias("link_no"), "job_id", "apply_url")

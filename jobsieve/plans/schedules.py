@@ -1,6 +1,6 @@
 """The schedule table: which workflows are due, their locks, and their next run."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,12 @@ from jobsieve.functions import json_values as js
 from jobsieve.functions.text import or_default
 from jobsieve.functions.times import add_periods, moment, parse_time, time_text
 from jobsieve.operators.groups import first_per_group, last_per_group
+from jobsieve.plans.run_log import RunLog
 from jobsieve.reporting import report
 from jobsieve.settings import STORES_AS_OF
 from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.api import RECORD_ORDER, read_answers, unwrap_records
-from jobsieve.sources.landed import read_table
+from jobsieve.sources.landed import read_table, read_tables
 from jobsieve.workspace import materialize, output_folder
 
 
@@ -77,22 +78,43 @@ def schedule_advance(
     return updated.select("schedule_id", advanced, "next_run_at", "last_run_at", "is_running")
 
 
+def _lock_holders(locks: DataFrame, run_log: RunLog) -> DataFrame:
+    """Per schedule the run that took its last lock, unless that run has given the lock back."""
+    taken = locks.withColumnsRenamed({"locked_at": "started_at", "unlocked_at": "finished_at"})
+    if run_log.table.numbers():
+        logged = run_log.table.read().select(taken.drop("lock_id").columns)
+        taken = taken.unionByName(logged, allowMissingColumns=True)
+    last = last_per_group(taken, ["schedule_id"], ["started_at", "lock_id", "run_id"])
+    return last.where("finished_at IS NULL").select("schedule_id", "run_id", "started_at")
+
+
 def schedule_release(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     now: datetime = STORES_AS_OF,
     workflow_id: int | None = None,
+    longest_run_hours: float = 6,
 ) -> DataFrame:
     """Unlock the schedules that a killed tick left locked, and make them due at once.
 
-    Returns the released schedules, of one workflow or of all. Run it only while no tick does.
+    A lock stays if the run log or the landed locks show a run that took it within
+    ``longest_run_hours``. An older run is closed as failed. Returns the released schedules, of one
+    workflow or of all.
     """
-    table = schedule_table(output_folder(spark, out_dir))
-    schedules = table.read_or(read_table(spark, data_dir, "schedules"))
-    stuck = schedules.where(F.col("is_running") == 1)
+    out = output_folder(spark, out_dir)
+    table, run_log = schedule_table(out), RunLog(out)
+    landed, locks = read_tables(spark, data_dir, "schedules", "schedule_locks")
+    schedules = table.read_or(landed)
+    locked = schedules.where(F.col("is_running") == 1).select("schedule_id", "workflow_id")
     if workflow_id is not None:
-        stuck = stuck.where(F.col("workflow_id") == workflow_id)
+        locked = locked.where(F.col("workflow_id") == workflow_id)
+    overdue = F.col("started_at") < moment(now - timedelta(hours=longest_run_hours))
+    locked = locked.join(_lock_holders(locks, run_log), "schedule_id", "left")
+    stuck = materialize(locked.where(or_default(overdue, True)))
+
+    dead_runs = first_per_group(stuck.dropna(subset="run_id"), ["run_id"], ["schedule_id"])
+    run_log.give_up(dead_runs, now)
     released = _update(schedules, stuck, is_running=0, next_run_at=time_text(moment(now)))
     return table.write(released.drop("chosen")).join(stuck, "schedule_id", "left_semi")
 

@@ -1,19 +1,28 @@
-"""One tick of the schedule: run the workflows that are due, and log how that went."""
+"""Ticks of the schedule: run the workflows that are due on their new cards, and log how that went.
+
+How far each workflow's cards have been taken is a table of marks. A tick writes its version of that
+table first and names it in the journal batch that commits its jobs, so the marks move exactly when
+the jobs are saved. The same batch holds every run's links, as rows.
+"""
 
 from datetime import datetime, timedelta
 from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from jobsieve.folders import Folder
 from jobsieve.functions.times import moment
 from jobsieve.operators.joins import lookup
-from jobsieve.plans.extraction import Extraction
+from jobsieve.operators.running import count_of, look_back
+from jobsieve.plans.extraction import Extraction, Sitting, saved_jobs_journal
 from jobsieve.plans.run_log import ERROR_SUMMARY_LENGTH, INTERRUPTED_NOTE, RunLog, metadata_document
 from jobsieve.plans.schedules import advance, due, lock, schedule_table
-from jobsieve.settings import STORES_AS_OF
+from jobsieve.settings import STORES_AS_OF, TICK_TIMES
+from jobsieve.sinks.tables import AppendTable
 from jobsieve.sources.landed import read_table
-from jobsieve.workspace import materialize_counted, output_folder
+from jobsieve.workspace import materialize, materialize_counted, no_rows, observed, output_folder
 
 ERROR_DETAIL_LENGTH = 500
 
@@ -21,6 +30,60 @@ TICK_RESULT = """
     schedule_id bigint, workflow_id bigint, run_id string, status string, records_processed bigint,
     easy_apply_count bigint, non_easy_apply_count bigint, next_run_at string
 """
+MARKS = "workflow_id bigint, landed_through timestamp_ntz"
+LINKS = """
+    card_id bigint, job_id string, apply_url string, tick_at timestamp_ntz, workflow_id bigint,
+    schedule_id bigint, run_id string, link_no bigint
+"""
+
+
+class TickExtraction(Extraction):
+    """An extraction for some ``runs``, of the cards that landed after their workflows' marks."""
+
+    def __init__(
+        self,
+        data_dir: str,
+        out: Folder,
+        runs: DataFrame,
+        landed_since: datetime | None,
+        landed_before: datetime | None,
+    ):
+        super().__init__(out.spark, data_dir, out, landed_since)
+        self.runs, self.landed_before = runs, landed_before
+        self.marks = AppendTable(out / "input_marks")
+
+    def plan(self, entries: DataFrame, now: datetime, stop_at: datetime | None = None) -> Sitting:
+        cards, marks = self.backlog(stop_at), self._committed_marks()
+        if self.landed_before:
+            cards = cards.where(F.col("landed_at") < moment(self.landed_before))
+        entries = lookup(entries, self.runs.select("workflow_id"), ["workflow_id"], "left_semi")
+        mark = F.coalesce("landed_through", moment(datetime.min))
+        entries, marked = observed(
+            lookup(entries, marks, ["workflow_id"]), lowest=F.min(mark).cast("string")
+        )
+        entries = materialize(entries)
+
+        # The literal bound lets the scan skip the files that all these workflows are past.
+        lowest = F.lit(marked.get["lowest"]).cast("timestamp_ntz")
+        owners = entries.select("candidate_id", "workflow_id", "landed_through")
+        new = lookup(cards.where(F.col("landed_at") > lowest), owners, ["candidate_id"], "inner")
+        new = new.where(F.col("landed_at") > mark)
+        moved = marks.union(new.select("workflow_id", "landed_at")).groupBy("workflow_id")
+        version = self.marks.next_number()
+        self.marks.append(moved.agg(F.max("landed_through").alias("landed_through")), version)
+
+        sitting = self.judge(new.select(cards.columns), entries.drop("landed_through"), now)
+        runs = self.runs.withColumnRenamed("started_at", "tick_at")
+        jobs = lookup(sitting.jobs, runs, ["workflow_id"], "inner")
+        jobs = look_back(jobs, ["run_id"], ["date_extracted", "card_id"], link_no=count_of())
+        jobs = jobs.withColumn("link_no", F.col("link_no") + 1)
+        return Sitting(now, jobs, sitting.note | {"marks_version": version})
+
+    def _committed_marks(self) -> DataFrame:
+        for batch in reversed(self.journal.numbers()):
+            if version := self.journal.note(batch).get("marks_version"):
+                return self.marks.read(version)
+        return no_rows(self.spark, MARKS)
 
 
 def scheduled_run(
@@ -29,11 +92,14 @@ def scheduled_run(
     out_dir: str | None = None,
     now: datetime = STORES_AS_OF,
     landed_since: datetime | None = None,
+    landed_before: datetime | None = None,
 ) -> DataFrame:
     """One tick: lock the due schedules, extract for their workflows, log, unlock and advance.
 
-    All due workflows share one extraction, so a job is saved once across them. If two ticks
-    start together, only one gets to store its locks and the other fails before doing anything.
+    A workflow takes the cards that landed after the last one it took. Give ``landed_before`` if
+    files are still being delivered: later cards then wait for another tick. All due workflows
+    share one extraction, so a job is saved once across them. If two ticks start together, only one
+    gets to store its locks and the other fails before doing anything.
     """
     out = output_folder(spark, out_dir)
     table = schedule_table(out)
@@ -43,11 +109,12 @@ def scheduled_run(
     runs = chosen.withColumns({"run_id": run_id, "started_at": moment(now)})
     runs, count = materialize_counted(runs)
     if not count:
-        return spark.createDataFrame([], TICK_RESULT)
+        return no_rows(spark, TICK_RESULT)
 
     table.write(lock(schedules, runs).drop("chosen"))
     try:
-        results = _extract_and_log(Extraction(spark, data_dir, out, landed_since), runs, now)
+        extraction = TickExtraction(data_dir, out, runs, landed_since, landed_before)
+        results = _extract_and_log(extraction, runs, now)
     finally:
         advanced = table.write(advance(table.read_or(schedules), runs, now).drop("chosen"))
     return results.join(advanced.select("schedule_id", "next_run_at"), "schedule_id").select(
@@ -84,8 +151,8 @@ def _extract_and_log(extraction: Extraction, runs: DataFrame, now: datetime) ->
     batch = journal.next_number()
 
     def close(saved: DataFrame | None, status: str, problem: str | None = None) -> DataFrame:
-        # A workflow's links can be too many for one document, so it names the table they are in.
-        links = F.lit(journal.folder.path).alias("links_table")
+        # A run's links can be too many for one document. They are this table's rows with its id.
+        links = F.lit(journal.part(batch).path if journal.has(batch) else None).alias("links_table")
         problem_text = F.lit(problem).cast("string")
         detail = F.substring(problem_text, 1, ERROR_DETAIL_LENGTH).alias("error")
         document = metadata_document(["schedule_id", "run_id", "workflow_id"], links, detail)
@@ -102,9 +169,7 @@ def _extract_and_log(extraction: Extraction, runs: DataFrame, now: datetime) ->
 
     run_log.open(runs)
     try:
-        workflows = runs.select("workflow_id")
-        entries = lookup(extraction.validated_entries(), workflows, ["workflow_id"], "left_semi")
-        saved = extraction.run(entries, now)
+        saved = extraction.run(extraction.validated_entries(), now)
     except KeyboardInterrupt:
         close(journal.read(batch) if journal.has(batch) else None, "success", INTERRUPTED_NOTE)
         raise
@@ -112,3 +177,24 @@ def _extract_and_log(extraction: Extraction, runs: DataFrame, now: datetime) ->
         close(None, "failed", str(error))
         raise
     return close(saved, "success")
+
+
+def run_links(out: Folder) -> DataFrame:
+    """The `LINKS` that all ticks so far have saved, numbered within their runs."""
+    journal = saved_jobs_journal(out)
+    batches = [batch for batch in journal.numbers() if "marks_version" in journal.note(batch)]
+    links = journal.read_batches(batches) if batches else no_rows(out.spark, LINKS)
+    return links.select(StructType.fromDDL(LINKS).names)
+
+
+def incremental_ticks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, ticks: str = TICK_TIMES
+) -> DataFrame:
+    """Catch up on ``ticks``, a comma-separated list of times, and list every run's links.
+
+    Each is a `scheduled_run` on the cards that had landed by then.
+    """
+    out = output_folder(spark, out_dir)
+    for now in sorted(datetime.fromisoformat(tick.strip()) for tick in ticks.split(",")):
+        scheduled_run(spark, data_dir, out.path, now, landed_before=now)
+    return run_links(out)

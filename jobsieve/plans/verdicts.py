@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import or_default
+from jobsieve.functions.times import moment
 from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.joins import lookup
 from jobsieve.plans.cards import RECORD_INPUTS, SEARCH, SEEN_ORDER
@@ -34,22 +35,33 @@ def _inputs(spark: SparkSession, data_dir: str, now: datetime) -> tuple[DataFram
     return *read_cards_and_entries(spark, data_dir), known
 
 
-def _judge_first_cards(eligible: DataFrame, known: DataFrame) -> DataFrame:
+def _judge_first_cards(
+    eligible: DataFrame, known: DataFrame, settled: DataFrame | None = None
+) -> DataFrame:
     """The first eligible card of each unknown job; its ``verdict`` is 'saved' or names a limit."""
     firsts = first_per_group(eligible, ["job_id"], SEEN_ORDER)
-    firsts = materialize(firsts.join(known, "job_id", "left_anti"))
-    judged = firsts.join(cut_by_limits(firsts), "job_id", "left")
+    contenders = firsts = materialize(firsts.join(known, "job_id", "left_anti"))
+    if settled is not None:
+        ahead = settled.withColumn("seen_at", moment(datetime.min))
+        contenders = firsts.select(LIMIT_INPUTS).unionByName(ahead)
+    judged = firsts.join(cut_by_limits(contenders), "job_id", "left")
     return judged.withColumn("verdict", or_default("verdict", "saved"))
 
 
-def saved_cards(cards: DataFrame, entries: DataFrame, known: DataFrame) -> DataFrame:
+def saved_cards(
+    cards: DataFrame, entries: DataFrame, known: DataFrame, settled: DataFrame | None = None
+) -> DataFrame:
     """The cards that `judge` calls saved, ready for `job_records`.
 
     Cards are reduced to one per job before anything is stored or joined with the history.
+    ``settled`` holds the `LIMIT_INPUTS` of cards that the run has already saved. They use up the
+    limits first, also ahead of a card that was seen before them but has landed since.
     """
     columns = dict.fromkeys([*LIMIT_INPUTS, *RECORD_INPUTS, "workflow_id", "page_id"])
     eligible = eligible_cards(cards, entries).select(*columns)
-    return _judge_first_cards(eligible, known).where(F.col("verdict") == "saved")
+    if settled is not None:
+        known = known.union(settled.select("job_id"))
+    return _judge_first_cards(eligible, known, settled).where(F.col("verdict") == "saved")
 
 
 def judge(cards: DataFrame, entries: DataFrame, known: DataFrame) -> DataFrame:
@@ -72,7 +84,9 @@ def judge(cards: DataFrame, entries: DataFrame, known: DataFrame) -> DataFrame:
         .when(F.col("card_id") != F.col("first_card"), "duplicate")
         .otherwise(F.col("verdict"))
     )
-    judged = lookup(screened, jobs, ["job_id"])
+    has_id = F.col("job_id").isNotNull()
+    judged = lookup(screened.where(has_id), jobs, ["job_id"])
+    judged = judged.unionByName(screened.where(~has_id), allowMissingColumns=True)
     return judged.select("card_id", "job_id", verdict.alias("verdict"), "keyword")
 
 

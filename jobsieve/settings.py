@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 STORES_AS_OF = datetime(2025, 1, 31)
 FEEDS_AS_OF = datetime(2025, 2, 14)
 TRAINING_ENDS = datetime(2025, 2, 10)
+TICK_TIMES = "2025-02-02,2025-02-04,2025-02-18"
 
 # How long the history keeps a posting from being saved again.
 RETENTION_DAYS = 3
@@ -72,5 +73,8 @@ DEFAULT_COUNTRY = Setting("spark.jobsieve.default.country", "USA")
 # The most rows of one group that an order-dependent operator gives to a single task.
 MAX_GROUP_ROWS = Setting("spark.jobsieve.maxGroupRows", "100000")
 
+# The most input that a stream takes as one batch when it follows a feed.
+MAX_BATCH_BYTES = Setting("spark.jobsieve.stream.maxBatchBytes", str(64 << 30))
+
 # How many connections the backend's database or endpoint can take at once.
 DELIVERY_CONNECTIONS = Setting("spark.jobsieve.delivery.connections", "8")

@@ -3,6 +3,8 @@
 Every write goes to a hidden folder that is then renamed into place, so a job that stops midway
 leaves nothing visible and two writers can't both take one number. Nothing is overwritten or
 deleted. This needs a file system with atomic renames, as Structured Streaming does.
+
+A column whose name begins with an underscore is written, but is no part of the table.
 """
 
 from collections.abc import Sequence
@@ -11,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from jobsieve.folders import Folder
 from jobsieve.operators.upsert import change_counts, upsert
@@ -19,7 +21,6 @@ from jobsieve.workspace import observed
 
 SCHEMA_FILE = "_schema.json"
 NOTE_FILE = "_note.json"
-DONE_FILE = "_done.json"
 
 
 class NumberedFolders:
@@ -52,21 +53,23 @@ class NumberedFolders:
     def _write_parquet(self, rows: DataFrame, number: int, note: dict | None = None) -> None:
         with self.part(number).publishing() as staging:
             rows.write.partitionBy(*self.partition_by).parquet(staging.path)
-            staging.write_json(SCHEMA_FILE, rows.schema.jsonValue())
+            shown = [field for field in rows.schema if not field.name.startswith("_")]
+            staging.write_json(SCHEMA_FILE, StructType(shown).jsonValue())
             if note is not None:
                 staging.write_json(NOTE_FILE, note)
 
     def note(self, number: int) -> dict:
-        """The note that was published together with the rows of ``number``."""
-        return self.part(number).read_json(NOTE_FILE)
+        """The note that was published together with the rows of ``number``, if any."""
+        part = self.part(number)
+        return part.read_json(NOTE_FILE) if (part / NOTE_FILE).exists() else {}
 
     def _schema(self, number: int) -> StructType:
         if not self.has(number):
             raise FileNotFoundError(f"{self.part(number).path} hasn't been written")
         return StructType.fromJson(self.part(number).read_json(SCHEMA_FILE))
 
-    def _read_parquet(self, number: int) -> DataFrame:
-        schema = self._schema(number)
+    def _read_parquet(self, number: int, *hidden: StructField) -> DataFrame:
+        schema = StructType([*self._schema(number), *hidden])
         rows = self.folder.spark.read.schema(schema).parquet(self.part(number).path)
         return rows.select(*schema.names)
 
@@ -74,8 +77,7 @@ class NumberedFolders:
 class Merge(NamedTuple):
     """A merged table as ``stored``, its rows ``with_change``, and the ``counts`` of each change.
 
-    The change isn't stored, so that merging the same rows again stores the same table. It costs a
-    second join, but only if it is used.
+    The change is no part of the table, so merging the same rows again stores the same table.
     """
 
     stored: DataFrame
@@ -119,7 +121,14 @@ class SnapshotTable(NumberedFolders):
         initial = updates.limit(0) if initial is None else initial
         merged = upsert(self.read_or(initial).select(*initial.columns), updates, keys, refresh)
         counted, changes = observed(merged, **change_counts())
-        return Merge(self.write(counted.drop("change")), merged, changes.get)
+        version = self._changing_version + 1
+        stored = self.write(counted.withColumnRenamed("change", "_change"))
+        with_change = self._read_parquet(version, StructField("_change", StringType()))
+        return Merge(stored, with_change.withColumnRenamed("_change", "change"), changes.get)
+
+    def expirable(self, keep: int) -> list[Folder]:
+        """The folders that can be deleted without harm to the last ``keep`` versions."""
+        return [self.part(version) for version in self.numbers()[:-keep]]
 
 
 class AppendTable(NumberedFolders):
@@ -165,11 +174,11 @@ class AppendTable(NumberedFolders):
 class Journal(AppendTable):
     """Decisions that are committed first, batch by batch, and then carried out in that order."""
 
-    def pending(self) -> list[int]:
-        """The batches that haven't been carried out in full, oldest first."""
-        newest_first = reversed(self.numbers())
-        return sorted(takewhile(lambda n: not (self.part(n) / DONE_FILE).exists(), newest_first))
+    def pending(self, step: str = "done") -> list[int]:
+        """The batches for which ``step`` hasn't been carried out in full, oldest first."""
+        newest_first, mark = reversed(self.numbers()), f"_{step}.json"
+        return sorted(takewhile(lambda n: not (self.part(n) / mark).exists(), newest_first))
 
-    def mark_done(self, batch: int) -> None:
-        """Record that ``batch`` is carried out, so its outputs may be taken away from now on."""
-        self.part(batch).write_json(DONE_FILE, {})
+    def mark_done(self, batch: int, step: str = "done") -> None:
+        """Record that ``step`` is carried out, so its outputs may be taken away from now on."""
+        self.part(batch).write_json(f"_{step}.json", {})

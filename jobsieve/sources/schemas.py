@@ -15,6 +15,11 @@ SCHEMAS = {
         fetched_at timestamp_ntz, url string, html string,
         scroll_heights array<int>, card_counts array<int>
     """,
+    # The page as it stood after a card was clicked. Rows equal in detail_id are copies.
+    "detail_pages": """
+        detail_id bigint, run_id string, job_id string, fetched_at timestamp_ntz,
+        is_easy_apply boolean, html string, opened_url string
+    """,
     # One candidate entry of a workflow's configuration, with the workflow's settings.
     "candidate_configs": """
         config_id bigint, workflow_id bigint, candidate_id string, name string,
@@ -27,6 +32,8 @@ SCHEMAS = {
             total_run_limit: int, distance_buckets: array<int>, dry_run: boolean
         >
     """,
+    # The experience levels that a configuration entry searches for, one row per config_id.
+    "candidate_levels": "config_id bigint, experience_levels array<int>",
     # The local copy of the backend's candidates, one per candidate_id.
     "candidate_cache": """
         candidate_id string, name string, email string, created_at timestamp_ntz,
@@ -42,6 +49,11 @@ SCHEMAS = {
         schedule_id bigint, workflow_id bigint, frequency string, interval_value int,
         next_run_at string, last_run_at string, is_running int
     """,
+    # One lock that a tick took on a schedule. Rows equal in lock_id are copies.
+    "schedule_locks": """
+        lock_id bigint, schedule_id bigint, run_id string, locked_at timestamp_ntz,
+        unlocked_at timestamp_ntz
+    """,
     # The history of saved job records, one per id.
     "extracted_jobs": """
         id string, job_id string, url string, apply_url string, title string, company string,

@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobsieve.folders import Folder
 
@@ -66,6 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and drops from unions and joins."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on the returned rows computes in passing."""
     observation = Observation()
