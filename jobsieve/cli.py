@@ -1,4 +1,4 @@
-"""The command line: one command per job, and ``follow``, ``land`` and ``deliver``."""
+"""The command line: one command per job, and ``follow``, ``land``, ``deliver``, ``expirable``."""
 
 import inspect
 import logging
@@ -16,7 +16,9 @@ from jobsieve.plans.history import history_table, read_history
 from jobsieve.plans.publishing import export_to_database, export_to_endpoint
 from jobsieve.reporting import log
 from jobsieve.session import build_session, interruptible
+from jobsieve.settings import MAX_BATCH_BYTES
 from jobsieve.sinks.delivery import DIALECTS, BulkEndpoint
+from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.files import read_log_files, read_workflow_files
 from jobsieve.sources.landed import table_location
 from jobsieve.workspace import output_folder, scratch_scope
@@ -70,7 +72,7 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the files that appear in a feed folder."""
     stream = next(stream for stream in STREAMS if stream.name == options.stream)
     job = stream(output_folder(spark, options.out_dir))
-    job.start(options.feed_dir, options.every).awaitTermination()
+    job.start(options.feed_dir, options.every, MAX_BATCH_BYTES.number()).awaitTermination()
 
 
 def _land(spark: SparkSession, options: Namespace) -> None:
@@ -81,13 +83,23 @@ def _land(spark: SparkSession, options: Namespace) -> None:
 
 def _deliver(spark: SparkSession, options: Namespace) -> None:
     """Send the jobs in the history to the backend's bulk endpoint or database."""
-    saved = read_history(history_table(output_folder(spark, options.out_dir)), options.data_dir)
+    saved = read_history(output_folder(spark, options.out_dir), options.data_dir)
     if options.url:
         export_to_endpoint(saved, BulkEndpoint(options.url, options.headers), options.out_dir)
     else:
         export_to_database(saved, options.connect, options.dialect, _now(), options.out_dir)
 
 
+def _list_expirable(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders of old table versions that the last ones no longer need."""
+    out = output_folder(spark, options.out_dir)
+    history = history_table(out)
+    for folder in (out / name for name in out.names()):
+        table = history if folder == history.folder else SnapshotTable(folder)
+        for version in table.expirable(options.keep):
+            print(version.path)
+
+
 def build_parser() -> ArgumentParser:
     """The parser; the options it returns have the function to ``run``."""
     parser = ArgumentParser(prog="jobsieve", description="Spark jobs on landed job-board data.")
@@ -122,6 +134,10 @@ def build_parser() -> ArgumentParser:
     deliver.add_argument("--headers", default=dict, help="gives the HTTP headers", **function)
     deliver.add_argument("--dialect", choices=DIALECTS, default="mysql")
 
+    expirable = add("expirable", _list_expirable)
+    expirable.add_argument("--out-dir", required=True)
+    expirable.add_argument("--keep", type=int, default=10, help="versions; default: %(default)s")
+
     for name, job in jobs().items():
         _add_job_options(add(name, partial(_run_job, job), job), job)
     return parser

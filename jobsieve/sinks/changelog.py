@@ -1,44 +1,67 @@
-"""A keyed table that a stream keeps up to date without rewriting it for every batch."""
+"""Tables that a stream keeps up to date without rewriting them for every batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.folders import Folder
 from jobsieve.sinks.tables import AppendTable
+from jobsieve.sinks.timeline import Span, Timeline
 
 
 class KeyedTable:
-    """Each batch, from 0 on, stores the rows of the keys it changed; a key's last batch counts.
+    """Each batch, from 0 on, stores its own row per key. ``combine`` merges a key's rows into one.
 
     Every ``compact_every``-th batch stores the whole table, so that a reader never merges more
-    batches than that, and a key has no more versions than that.
+    batches than that, and a key has no more rows than that.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], compact_every: int = 32):
+    def __init__(
+        self, folder: Folder, combine: Callable[[DataFrame], DataFrame], compact_every: int = 32
+    ):
         self.batches = AppendTable(folder)
-        self.keys = list(keys)
+        self.combine = combine
         self.compact_every = compact_every
 
     def upsert_once(self, rows: DataFrame, batch: int) -> None:
-        """Replace all rows of the keys in ``rows``, unless ``batch`` is already stored."""
-        if self.batches.has(batch):
-            # A stream's state only moves on when the rows of its batch are computed.
-            rows.write.format("noop").mode("append").save()
-            return
+        """Merge ``rows`` into the table, unless ``batch`` is already stored."""
         if batch and batch % self.compact_every == 0:
-            changed = rows.withColumn("batch", F.lit(batch))
-            rows = self._latest(self._versions(batch - 1).unionByName(changed))
-        self.batches.append(rows, batch)
+            rows = rows.unionByName(self._parts(batch - 1))
+        self.batches.append_once(self.combine(rows), batch)
 
-    def read(self, batch: int | None = None) -> DataFrame:
-        """The table as of ``batch``, by default of the last one."""
-        return self._latest(self._versions(self.batches.last_number() if batch is None else batch))
+    def read(self) -> DataFrame:
+        """The table as of its last batch."""
+        return self.combine(self._parts(self.batches.last_number()))
 
-    def _versions(self, batch: int) -> DataFrame:
-        return self.batches.read_batches(range(batch - batch % self.compact_every, batch + 1))
+    def _parts(self, batch: int) -> DataFrame:
+        since_compaction = range(batch - batch % self.compact_every, batch + 1)
+        return self.batches.read_batches(since_compaction).drop("batch")
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
-        return versions.withColumn("batch", age).where("batch = 1").drop("batch")
+
+class RetractionLog:
+    """A `Timeline` of rows that are added, with ``sign`` 1, and may be taken back, with -1."""
+
+    def __init__(self, folder: Folder, time: str):
+        self.changes = Timeline(folder, time)
+
+    def change_once(self, added: DataFrame, retracted: DataFrame, batch: int, span: Span) -> None:
+        """Store a batch's changes, unless they are there. No new time may lie beyond ``span``."""
+        signed = added.withColumn("sign", F.lit(1))
+        signed = signed.unionByName(retracted.withColumn("sign", F.lit(-1)))
+        self.changes.append_span(signed, batch, span)
+
+    def read(self) -> DataFrame:
+        """The rows that stand."""
+        return _standing(self.changes.read())
+
+    def read_from(self, span: Span, reach: timedelta, batch: int, like: DataFrame) -> DataFrame:
+        """The rows that stood before ``batch`` and are at most ``reach`` earlier than ``span``."""
+        like = like.withColumn("sign", F.lit(1))
+        return _standing(self.changes.read_from(span, reach, batch, like))
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    rows = changes.groupBy(changes.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+    return rows.where("sign > 0").drop("sign")

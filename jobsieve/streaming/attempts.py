@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from jobsieve.functions.times import period_of, whole_seconds_between
 from jobsieve.operators.joins import lookup
 from jobsieve.plans.cards import ID_INPUTS, identified
-from jobsieve.sinks.tables import AppendTable, SnapshotTable
-from jobsieve.sinks.timeline import Timeline, materialize_with_span
+from jobsieve.sinks.changelog import RetractionLog
 from jobsieve.streaming.feeds import StreamJob
 from jobsieve.streaming.replay import DELIVERIES, replay
-from jobsieve.workspace import output_folder
+from jobsieve.workspace import materialize, output_folder
 
 # A sighting explains the attempts that its run makes on the job within this time.
 SIGHTING_LASTS = timedelta(hours=24)
@@ -31,16 +30,15 @@ def explaining_sightings(attempts: DataFrame, cards: DataFrame) -> DataFrame:
     return (
         lookup(seen, tried, ["run_id", "job_id", "period"], "inner")
         .where(F.col("time").between(F.col("seen_at"), F.col("seen_at") + F.lit(SIGHTING_LASTS)))
-        .select("attempt_id", "card_id", "job_id", gap)
+        .select("attempt_id", "card_id", "job_id", gap, "time")
     )
 
 
 class SightingAttempts(StreamJob):
     """Appends each pair of attempt and explaining card once both have arrived, in either order.
 
-    No row may be dropped as late, so a stream-stream join could never let go of its state, and
-    would keep a hot job's rows in one partition. Arrivals are kept in a table instead, of which
-    each batch reads only the recent end that it can match.
+    An attempt that nothing explains is appended without a card at once, and taken back if its card
+    arrives after all. Unlike a stream-stream join, this keeps no hot job's rows in one partition.
     """
 
     name = "sighting_attempts"
@@ -50,12 +48,8 @@ class SightingAttempts(StreamJob):
     }
 
     @cached_property
-    def arrivals(self) -> Timeline:
-        return Timeline(self.out / "sightings_and_attempts", "time")
-
-    @cached_property
-    def pairs(self) -> AppendTable:
-        return AppendTable(self.out / self.name)
+    def table(self) -> RetractionLog:
+        return RetractionLog(self.out / self.name, "time")
 
     def transform(self, attempts: DataFrame, cards: DataFrame) -> DataFrame:
         job = ["run_id", "job_id"]
@@ -64,28 +58,21 @@ class SightingAttempts(StreamJob):
         return tried.unionByName(seen, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if self.pairs.has(batch):
-            return
-        rows, span = materialize_with_span(rows, "time")
-        earlier = self.arrivals.read_from(span, SIGHTING_LASTS, batch, like=rows)
-        self.arrivals.append_span(rows.distinct().subtract(earlier), batch, span)
-        fresh = self.arrivals.read(batch)
+        fresh, span = self.first_arrivals(rows, "time", batch)
+        earlier = self.arrivals("time").read_from(span, SIGHTING_LASTS, batch, like=fresh)
         pairs = explaining_sightings(fresh, fresh.union(earlier))
-        self.pairs.append(pairs.union(explaining_sightings(earlier, fresh)), batch)
+        pairs = materialize(pairs.union(explaining_sightings(earlier, fresh)))
+        explained = pairs.select("attempt_id").distinct()
 
-    def unexplained(self) -> DataFrame:
-        """The attempts that no card has explained so far."""
-        attempts = self.arrivals.read().where("attempt_id IS NOT NULL")
-        explained = self.pairs.read().select("attempt_id").distinct()
-        return attempts.join(explained, "attempt_id", "left_anti").select("attempt_id", "job_id")
+        tried = fresh.where("attempt_id IS NOT NULL").select("attempt_id", "job_id", "time")
+        unexplained = tried.join(explained, "attempt_id", "left_anti")
+        recent = self.table.read_from(span, timedelta(0), batch, like=pairs)
+        taken_back = recent.where("card_id IS NULL").join(explained, "attempt_id", "left_semi")
+        added = pairs.unionByName(unexplained, allowMissingColumns=True)
+        self.table.change_once(added, taken_back, batch, span)
 
     def result(self) -> DataFrame:
-        return self.pairs.read().unionByName(self.unexplained(), allowMissingColumns=True)
-
-    def settle(self) -> DataFrame:
-        """Store the `unexplained` attempts too, once the feeds have ended; returns the result."""
-        stored = SnapshotTable(self.out / "unexplained_attempts").write(self.unexplained())
-        return self.pairs.read().unionByName(stored, allowMissingColumns=True)
+        return self.table.read().drop("time")
 
 
 def stream_sighting_attempts(

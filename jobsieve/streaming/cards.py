@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from jobsieve.functions.cards import apply_method, apply_url, is_easy_apply
 from jobsieve.functions.times import TICK, hour_of
 from jobsieve.functions.urls import url_type
-from jobsieve.operators.copies import thin_out_copies
 from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.spacing import accept_spaced, not_before
 from jobsieve.plans.cards import ID_INPUTS, RECORD_INPUTS, identified, job_records
@@ -24,8 +23,8 @@ ARRIVAL_ORDER = ["landed_at", "card_id"]
 
 LATE_AFTER = timedelta(hours=1)
 
-# Copies of a card share its landing time, so its id needn't be remembered for long after that.
-COPIES_ARRIVE_WITHIN = "1 day"
+# What a position keeps from the first card of its job.
+FIRST_CARD_FIELDS = "source_uid title company_name location country job_url status".split()
 
 
 class SeenWithExpiry(StreamJob):
@@ -61,30 +60,40 @@ class SeenWithExpiry(StreamJob):
 
 
 class PositionFlush(KeyedStreamJob):
-    """Keeps a position per job: as its first card described it, restamped by its last one."""
+    """Keeps a position per job: as its first card described it, restamped by its last one.
+
+    Cards are put in order by their own landing time, so copies and late files do no harm.
+    """
 
     name = "live_positions"
     feeds = {"job_cards": [*ID_INPUTS, *RECORD_INPUTS, "landed_at"]}
-    keys = ("source_uid",)
 
     def transform(self, cards: DataFrame) -> DataFrame:
-        met = identified(cards).select("job_id", "landed_at", *RECORD_INPUTS)
+        return identified(cards).select("job_id", "landed_at", *RECORD_INPUTS)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
         last = F.max(F.struct(*ARRIVAL_ORDER, apply_method().alias("how"), "apply_button"))
-        jobs = job_records(first_per_group(met, ["job_id"], ARRIVAL_ORDER, last=last))
+        jobs = job_records(first_per_group(rows, ["job_id"], ARRIVAL_ORDER, last=last))
         last_link = apply_url(F.col("last.how"), F.col("last.apply_button"))
-        positions = jobs.select("landed_at", "last", last_link.alias("link"), *position_fields())
-        return positions.select(
-            "source_uid",
-            "title",
-            "company_name",
-            "location",
-            "country",
-            "job_url",
-            "status",
+        positions = jobs.select(*ARRIVAL_ORDER, "last", last_link.alias("link"), *position_fields())
+        positions = positions.select(
+            *FIRST_CARD_FIELDS,
             url_type("link", F.col("last.how") == "easy").alias("job_url_type"),
             F.col("landed_at").alias("created_at"),
             F.col("last.landed_at").alias("updated_at"),
+            F.col("card_id").alias("first_card"),
+            F.col("last.card_id").alias("last_card"),
         )
+        self.table.upsert_once(positions, batch)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        restamped = ["updated_at", "last_card", "job_url_type"]
+        last = F.max(F.struct(*restamped))
+        merged = first_per_group(rows, ["source_uid"], ["created_at", "first_card"], last=last)
+        return merged.withColumns({name: F.col("last")[name] for name in restamped}).drop("last")
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("first_card", "last_card")
 
 
 class HourlyCards(KeyedStreamJob):
@@ -92,29 +101,26 @@ class HourlyCards(KeyedStreamJob):
 
     name = "hourly_cards"
     feeds = {"job_cards": [*ARRIVAL_ORDER, "seen_at", "keyword", "card_text"]}
-    keys = ("hour_start", "keyword")
 
     def transform(self, cards: DataFrame) -> DataFrame:
-        facts = cards.select(
-            "card_id",
-            F.col("landed_at").cast("timestamp"),
+        is_late = F.col("landed_at") > F.col("seen_at") + F.lit(LATE_AFTER)
+        return cards.select(
+            *ARRIVAL_ORDER,
             hour_of("seen_at").alias("hour_start"),
             "keyword",
-            is_easy_apply().alias("easy"),
-            (F.col("landed_at") > F.col("seen_at") + F.lit(LATE_AFTER)).alias("late"),
-        )
-        return (
-            thin_out_copies(facts)
-            .withWatermark("landed_at", COPIES_ARRIVE_WITHIN)
-            .dropDuplicates(["card_id", "landed_at"])
-            .groupBy(*self.keys)
-            .agg(
-                F.count("*").alias("cards"),
-                F.count_if("easy").alias("easy_cards"),
-                F.count_if("late").alias("late_cards"),
-            )
+            F.lit(1).cast("bigint").alias("cards"),
+            is_easy_apply().cast("bigint").alias("easy_cards"),
+            is_late.cast("bigint").alias("late_cards"),
         )
 
+    def store(self, rows: DataFrame, batch: int) -> None:
+        fresh, _ = self.first_arrivals(rows, "landed_at", batch)
+        self.table.upsert_once(fresh.drop(*ARRIVAL_ORDER), batch)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("cards", "easy_cards", "late_cards"))
+        return rows.groupBy("hour_start", "keyword").agg(*totals)
+
 
 def stream_seen_ttl(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES

@@ -1,26 +1,23 @@
-"""Jobs on the feed of run events.
-
-Events may arrive in any order and none may be dropped as late, so there is no watermark: the id
-of every counted event stays in the state store, which is spread by that id and kept on disk.
-"""
+"""Jobs on the feed of run events, which may arrive in any order and more than once."""
 
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import or_default
 from jobsieve.functions.times import period_of
-from jobsieve.operators.copies import thin_out_copies
 from jobsieve.operators.joins import lookup
+from jobsieve.operators.running import Largest, Latest, look_back
 from jobsieve.plans.runs import EVENT_ORDER, closing_event, count_events, is_error, restart_marker
-from jobsieve.sinks.changelog import KeyedTable
-from jobsieve.streaming.feeds import KeyedStreamJob
+from jobsieve.sinks.changelog import RetractionLog
+from jobsieve.streaming.feeds import KeyedStreamJob, StreamJob
 from jobsieve.streaming.replay import DELIVERIES, replay
-from jobsieve.workspace import output_folder
+from jobsieve.workspace import materialize_counted, output_folder
 
 STATUS_AFTER = {"run_ok": "success", "run_interrupted": "interrupted", "run_error": "failed"}
+RUN_COUNTERS = ["pages", "saved", "errors"]
 
 # Errors at most this far apart are one burst, and a burst of this many raises an alert.
 BURST_GAP = timedelta(seconds=60)
@@ -32,79 +29,94 @@ class RunProgress(KeyedStreamJob):
 
     name = "run_progress"
     feeds = {"run_events": ["run_id", *EVENT_ORDER, "level", "step", "event"]}
-    keys = ("run_id",)
 
     def transform(self, events: DataFrame) -> DataFrame:
+        return events
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        events, _ = self.first_arrivals(rows, "ts", batch)
+        runs = events.groupBy("run_id").agg(
+            closing_event().alias("closing"),
+            F.min("ts").alias("first_ts"),
+            F.max(F.struct(*EVENT_ORDER, "step")).alias("last"),
+            count_events("page_visited").alias("pages"),
+            count_events("job_saved").alias("saved"),
+            F.count_if(is_error()).alias("errors"),
+        )
+        self.table.upsert_once(runs, batch)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        merges = {"closing": F.max, "first_ts": F.min, "last": F.max}
+        merges |= dict.fromkeys(RUN_COUNTERS, F.sum)
+        return rows.groupBy("run_id").agg(*(merge(n).alias(n) for n, merge in merges.items()))
+
+    def result(self) -> DataFrame:
         statuses = F.create_map(*(F.lit(text) for pair in STATUS_AFTER.items() for text in pair))
-        return (
-            thin_out_copies(events)
-            .dropDuplicates(["event_id"])
-            .groupBy("run_id")
-            .agg(
-                or_default(statuses[closing_event()["event"]], "running").alias("status"),
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-                F.max_by("step", F.struct(*EVENT_ORDER)).alias("last_step"),
-                count_events("page_visited").alias("pages"),
-                count_events("job_saved").alias("saved"),
-                F.count_if(is_error()).alias("errors"),
-            )
+        return self.table.read().select(
+            "run_id",
+            or_default(statuses[F.col("closing.event")], "running").alias("status"),
+            "first_ts",
+            F.col("last.ts").alias("last_ts"),
+            F.col("last.step").alias("last_step"),
+            *RUN_COUNTERS,
         )
 
 
-class ErrorBursts(KeyedStreamJob):
+class ErrorBursts(StreamJob):
     """Keeps an alert for each burst of errors of a candidate, open bursts included.
 
-    The stream counts errors per candidate and slot of `BURST_GAP`, within which no burst can end.
-    Each batch then joins up the slots of the candidates it touched. Unlike a session window, this
-    lets an error of any age extend or merge bursts, and reduces a flood to a row per slot.
+    A batch's errors are reduced to a row per candidate and slot of `BURST_GAP`, within which no
+    burst can end. Stored bursts within their reach are taken back and joined up with them, so an
+    error of any age can extend or merge bursts. Those too small for an alert are stored as well.
     """
 
     name = "error_alerts"
     feeds = {"run_events": ["candidate_id", *EVENT_ORDER, "level", "message"]}
-    keys = ("candidate_id",)
 
     @cached_property
-    def slots(self) -> KeyedTable:
-        return KeyedTable(self.out / "error_slots", ["candidate_id", "slot"])
+    def bursts(self) -> RetractionLog:
+        return RetractionLog(self.out / self.name, "burst_end")
 
     def transform(self, events: DataFrame) -> DataFrame:
         marker = restart_marker().alias("marker")
-        return (
-            thin_out_copies(events.where(is_error()).select("candidate_id", *EVENT_ORDER, marker))
-            .dropDuplicates(["event_id"])
-            .groupBy("candidate_id", period_of("ts", BURST_GAP).alias("slot"))
-            .agg(
-                F.min("ts").alias("first_error"),
-                F.max("ts").alias("last_error"),
-                F.count("*").alias("errors"),
-                F.count("marker").alias("retryable"),
-            )
-        )
+        return events.where(is_error()).select("candidate_id", *EVENT_ORDER, marker)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.slots.upsert_once(rows, batch)
-        touched = self.slots.batches.read(batch).select("candidate_id").distinct()
-        slots = lookup(self.slots.read(batch), touched, ["candidate_id"], "left_semi")
-        super().store(bursts(slots), batch)
-
-
-def bursts(slots: DataFrame) -> DataFrame:
-    """Join each candidate's neighbouring slots into bursts, and keep those that raise an alert."""
-    in_order = Window.partitionBy("candidate_id").orderBy("slot")
-    after_a_lull = F.col("first_error") > F.lag("last_error").over(in_order) + F.lit(BURST_GAP)
-    return (
-        slots.withColumn("starts", after_a_lull)
-        .withColumn("burst", F.count_if("starts").over(in_order))
-        .groupBy("candidate_id", "burst")
-        .agg(
-            F.min("first_error").alias("burst_start"),
-            F.max("last_error").alias("burst_end"),
-            F.sum("errors").alias("errors"),
-            F.sum("retryable").alias("retryable"),
+        errors, span = self.first_arrivals(rows, "ts", batch)
+        slots = errors.groupBy("candidate_id", period_of("ts", BURST_GAP).alias("slot")).agg(
+            F.min("ts").alias("burst_start"),
+            F.max("ts").alias("burst_end"),
+            F.count("*").alias("errors"),
+            F.count("marker").alias("retryable"),
+        )
+        slots = slots.drop("slot")
+        reaches = errors.groupBy("candidate_id").agg(
+            (F.min("ts") - F.lit(BURST_GAP)).alias("earliest"),
+            (F.max("ts") + F.lit(BURST_GAP)).alias("latest"),
         )
-        .where(F.col("errors") >= BURST_ERRORS)
-        .drop("burst")
+        recent = self.bursts.read_from(span, BURST_GAP, batch, like=slots)
+        touched = lookup(recent, reaches, ["candidate_id"], "inner")
+        touched = touched.where("burst_end >= earliest AND burst_start <= latest")
+        pieces, count = materialize_counted(slots.unionByName(touched, allowMissingColumns=True))
+        taken_back = pieces.where("latest IS NOT NULL").select(slots.columns)
+        self.bursts.change_once(joined_up(pieces, count), taken_back, batch, span)
+
+    def result(self) -> DataFrame:
+        return self.bursts.read().where(F.col("errors") >= BURST_ERRORS)
+
+
+def joined_up(pieces: DataFrame, count: int) -> DataFrame:
+    """Join ``count`` distinct stretches of errors, which may overlap, into bursts."""
+    pieces = pieces.withColumn("piece", F.xxhash64(*pieces.columns))
+    order = ["burst_start", "piece"]
+    pieces = look_back(pieces, ["candidate_id"], order, count, reached=Largest("burst_end"))
+    after_a_lull = or_default(F.col("burst_start") > F.col("reached") + F.lit(BURST_GAP), True)
+    pieces = pieces.withColumn("opens", F.when(after_a_lull, F.col("burst_start")))
+    pieces = look_back(pieces, ["candidate_id"], order, count, opened=Latest("opens"))
+    return pieces.groupBy("candidate_id", F.coalesce("opens", "opened").alias("burst_start")).agg(
+        F.max("burst_end").alias("burst_end"),
+        F.sum("errors").alias("errors"),
+        F.sum("retryable").alias("retryable"),
     )
 
 

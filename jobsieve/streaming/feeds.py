@@ -1,54 +1,31 @@
 """Feeds, and what all jobs on them share.
 
 A feed is a folder ``<feed_dir>/<table>`` in which Parquet files of a landed table appear.
+
+No row may be dropped as late, so a watermark could never let go of any stream state. What jobs
+remember is therefore kept in tables, of which a batch reads only the part that it can touch.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from datetime import timedelta
 from functools import cached_property
-from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.folders import Folder
-from jobsieve.session import configured
 from jobsieve.sinks.changelog import KeyedTable
+from jobsieve.sinks.timeline import Span, Timeline, materialize_with_span
 from jobsieve.sources.schemas import SCHEMAS
 from jobsieve.workspace import scratch_scope
 
-# Used for a query unless the session sets its own values.
-STREAM_DEFAULTS = {
-    # State is kept off the heap, and only its changes are uploaded with each batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in the state would cost a lookup per write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No result here waits for a watermark, so a batch without data has nothing to store.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-_STARTING = Lock()
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Apply a query's settings while it starts, which is when it copies the session's."""
-    with _STARTING:
-        settings = {k: v for k, v in STREAM_DEFAULTS.items() if spark.conf.get(k, None) is None}
-        if partitions:
-            settings["spark.sql.shuffle.partitions"] = partitions
-        with configured(spark, settings):
-            yield
-
-
-def read_feed(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
+
+def read_feed(spark: SparkSession, feed_dir: str, table: str, batch_bytes: int | None) -> DataFrame:
     """A table's feed as a stream under its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet((Folder(spark, str(feed_dir)) / table).path)
 
 
@@ -78,30 +55,39 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far; it can be read while the job runs."""
 
-    def settle(self) -> DataFrame:
-        """The result once the feeds have ended, after storing whatever only that decides."""
-        return self.result()
-
     def start(
-        self, feed_dir: str, every: str | None = None, partitions: int | None = None
+        self, feed_dir: str, every: str | None = None, batch_bytes: int | None = None
     ) -> StreamingQuery:
         """Start or resume. Without an interval such as '1 minute', stop once caught up.
 
-        The first start fixes the ``partitions`` of the state, by default the session's.
+        With ``batch_bytes``, a backlog is taken in batches of that size, oldest files first.
         """
         feeds = [
-            read_feed(self.out.spark, feed_dir, table).select(*columns)
+            read_feed(self.out.spark, feed_dir, table, batch_bytes).select(*columns)
             for table, columns in self.feeds.items()
         ]
-        writer = (
+        return (
             self.transform(*feeds)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", (self.out / "checkpoints" / self.name).path)
+            .writeStream.option("checkpointLocation", (self.out / "checkpoints" / self.name).path)
             .foreachBatch(self._store_and_tidy)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
         )
-        with _stream_settings(self.out.spark, partitions):
-            return writer.start()
+
+    def arrivals(self, time: str) -> Timeline:
+        """The distinct rows that have gone through `first_arrivals`."""
+        return Timeline(self.out / f"{self.name}_arrivals", time)
+
+    def first_arrivals(self, rows: DataFrame, time: str, batch: int) -> tuple[DataFrame, Span]:
+        """The distinct rows that no earlier batch brought, and the batch's span of ``time``.
+
+        A copy has its original's time, so only stored rows from that span on are looked at.
+        """
+        arrivals = self.arrivals(time)
+        rows, span = materialize_with_span(rows, time)
+        earlier = arrivals.read_from(span, timedelta(0), batch, like=rows)
+        arrivals.append_span(rows.distinct().subtract(earlier), batch, span)
+        return arrivals.read(batch), span
 
     def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope(self.out.spark):
@@ -109,16 +95,15 @@ class StreamJob(ABC):
 
 
 class KeyedStreamJob(StreamJob):
-    """A streaming aggregation whose changed rows are upserted into a table by ``keys``."""
+    """A job that reduces each batch to a row per key, and merges those into a table."""
 
-    keys: tuple[str, ...]
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """One row per key, with the same columns, from rows that may be combined already."""
 
     @cached_property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.out / self.name, self.keys)
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert_once(rows, batch)
+        return KeyedTable(self.out / self.name, self.combine)
 
     def result(self) -> DataFrame:
         return self.table.read()

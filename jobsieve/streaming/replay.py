@@ -1,12 +1,9 @@
 """Running a streaming job over landed tables, as if their rows were arriving."""
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.folders import Folder
-from jobsieve.session import shuffle_partitions
 from jobsieve.sources.landed import read_table
 from jobsieve.streaming.feeds import StreamJob
 
@@ -15,9 +12,6 @@ ARRIVAL_TIMES = {"job_cards": "landed_at", "run_events": "ts", "apply_attempts":
 
 DELIVERIES = 3
 
-# Spark doesn't merge small partitions of state, and each costs a store of its own.
-MIN_BYTES_PER_PARTITION = 512 * 1024
-
 
 def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed landed tables to ``job`` in order of arrival, and return its final result.
@@ -33,14 +27,12 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
             _write_deliveries(rows.select(*columns, number.alias("delivery")), waiting / table)
         (arrived / table).make()
 
-    worthwhile = ceil(folder.size() / MIN_BYTES_PER_PARTITION)
-    partitions = min(worthwhile, shuffle_partitions(folder.spark))
     for number in range(deliveries):
         for delivery in (f"{table}/delivery={number}" for table in job.feeds):
             if (waiting / delivery).exists():
                 (waiting / delivery).publish_as(arrived / delivery)
-        job.start(arrived.path, partitions=partitions).awaitTermination()
-    return job.settle()
+        job.start(arrived.path).awaitTermination()
+    return job.result()
 
 
 def _delivery_number(rows: DataFrame, time: str, deliveries: int) -> Column:

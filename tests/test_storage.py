@@ -3,6 +3,7 @@
 import csv
 import gzip
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,6 +22,7 @@ from jobsieve.plans.selectors import selector_sync
 from jobsieve.session import configured
 from jobsieve.sinks.changelog import KeyedTable
 from jobsieve.sinks.csv_backup import CsvBackup
+from jobsieve.sinks.expiring import ExpiringTable
 from jobsieve.sinks.tables import AppendTable, SnapshotTable
 from jobsieve.sinks.timeline import Span, Timeline
 from jobsieve.sources.files import WITHHELD_PASSWORD, read_log_files, read_workflow_files
@@ -46,11 +48,15 @@ def test_a_change_to_an_outdated_version_is_refused(spark, out):
     assert slow.read().count() == 2
 
 
-def test_a_keyed_table_keeps_each_keys_last_batch_through_compaction(out):
-    table = KeyedTable(out / "table", ["key"], compact_every=2)
-    for batch, key in [(0, "a"), (1, "b"), (2, "a"), (3, "c"), (3, "repeated")]:
-        table.upsert_once(frame([(key, batch)], "key string, value int"), batch)
-    assert set(bag(table.read())) == {("a", 2), ("b", 1), ("c", 3)}
+def test_a_keyed_table_merges_each_batch_once_through_compaction(out):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    table = KeyedTable(out / "table", add_up, compact_every=2)
+    for batch, key in [(0, "a"), (1, "b"), (2, "a"), (3, "a"), (3, "repeated")]:
+        table.upsert_once(frame([(key, 10**batch)], "key string, value bigint"), batch)
+    assert set(bag(table.read())) == {("a", 1101), ("b", 10)}
+    assert not any("batch=1" in file for file in table.read().inputFiles())
 
 
 def test_a_timeline_opens_only_the_batches_that_can_hold_recent_rows(out):
@@ -77,8 +83,8 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
     [
         (application_log, AppendTable, "applications"),
         (candidate_sync, SnapshotTable, "candidates"),
-        (history_cleanup, SnapshotTable, "history"),
-        (history_upsert, SnapshotTable, "history"),
+        (history_cleanup, partial(ExpiringTable, key="id", time="date_extracted"), "history"),
+        (history_upsert, partial(ExpiringTable, key="id", time="date_extracted"), "history"),
         (position_upsert, SnapshotTable, "positions"),
         (selector_sync, SnapshotTable, "selectors"),
     ],

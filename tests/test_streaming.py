@@ -7,17 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from jobsieve.sources.schemas import SCHEMAS
 from jobsieve.streaming.attempts import SightingAttempts
 from jobsieve.streaming.cards import HourlyCards, PositionFlush, SeenWithExpiry
 from jobsieve.streaming.events import ErrorBursts, RunProgress
 from jobsieve.streaming.replay import replay
-from tests.support import Expected, bag
+from tests.support import Expected, arrow_table, at, bag, card
 
 # Each job with its statement, and whether its feeds may arrive in any order.
 STREAMS = [
     (SeenWithExpiry, "stream_seen_ttl", False),
-    (PositionFlush, "stream_position_flush", False),
-    (HourlyCards, "stream_hourly_cards", False),
+    (PositionFlush, "stream_position_flush", True),
+    (HourlyCards, "stream_hourly_cards", True),
     (RunProgress, "stream_run_progress", True),
     (ErrorBursts, "stream_error_bursts", True),
     (SightingAttempts, "stream_sighting_attempts", True),
@@ -75,11 +76,54 @@ def test_a_stopped_replay_goes_on_where_it_was(odd_dir, out):
 def test_a_query_runs_in_the_callers_session_and_leaves_its_settings(spark, odd_dir, tmp_path, out):
     deliver(odd_dir, "run_events", tmp_path, 0, shuffled=True)
     settings = spark.conf.getAll
-    query = RunProgress(out).start(tmp_path, every="1 second", partitions=2)
+    query = RunProgress(out).start(tmp_path, every="1 second")
     try:
         assert query.id in [active.id for active in spark.streams.active]
         assert spark.conf.getAll == settings
         query.processAllAvailable()
-        assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 2
+        assert not query.recentProgress[0].stateOperators
     finally:
         query.stop()
+
+
+def follow(job, feed_dir: Path, **arrivals: list[dict]) -> None:
+    """Let one more file arrive in each of the job's feeds, and let the job catch up."""
+    for table in job.feeds:
+        (feed_dir / table).mkdir(parents=True, exist_ok=True)
+        file = feed_dir / table / f"{len([*(feed_dir / table).iterdir()])}.parquet"
+        pq.write_table(arrow_table(arrivals.get(table, []), SCHEMAS[table]), file)
+    job.start(feed_dir).awaitTermination()
+
+
+def test_a_file_two_days_behind_is_counted_once(tmp_path, out):
+    job, behind = HourlyCards(out), card(1)
+    for cards in ([card(2, seen_at=at(days=2))], [behind], [behind, card(3, seen_at=at(days=2))]):
+        follow(job, tmp_path / "feeds", job_cards=cards)
+    assert bag(job.result(), "hour_start", "cards") == {(at(), 1): 1, (at(days=2), 2): 1}
+
+
+def test_an_unexplained_attempt_is_stored_and_taken_back_when_its_card_arrives(tmp_path, out):
+    job = SightingAttempts(out)
+    attempt = {"attempt_id": 9, "run_id": "run", "job_id": "7", "attempted_at": at(hours=2)}
+    follow(job, tmp_path / "feeds", apply_attempts=[attempt])
+    assert bag(job.table.changes.read(0), "attempt_id", "card_id", "sign") == {(9, None, 1): 1}
+    follow(job, tmp_path / "feeds", job_cards=[card(1, "7")])
+    assert set(bag(job.table.changes.read(1), "card_id", "sign")) == {(None, -1), (1, 1)}
+    assert bag(job.result(), "attempt_id", "card_id") == {(9, 1): 1}
+
+
+def test_a_late_error_reworks_only_the_bursts_that_it_touches(tmp_path, out):
+    job, error = ErrorBursts(out), {"candidate_id": "ada", "level": "ERROR"}
+    for minutes in ([0, 10, 12, 30], [11]):
+        events = [error | {"event_id": minute, "ts": at(minutes=minute)} for minute in minutes]
+        follow(job, tmp_path / "feeds", run_events=events)
+    changes = bag(job.bursts.changes.read(1), "burst_start", "errors", "sign")
+    first, second = at(minutes=10), at(minutes=12)
+    assert set(changes) == {(first, 1, -1), (second, 1, -1), (first, 3, 1)}
+
+
+def test_a_backlog_is_taken_in_batches_of_a_bounded_size(odd_dir, tmp_path, out):
+    for number in (0, 2):
+        deliver(odd_dir, "run_events", tmp_path, number, shuffled=True)
+    RunProgress(out).start(tmp_path, batch_bytes=1).awaitTermination()
+    assert RunProgress(out).table.batches.numbers() == [0, 1]
