@@ -94,10 +94,13 @@ def zipcode() -> Column:
     return F.coalesce(zip_token("search_location"), F.lower("search_location"))
 
 
-def apply_method() -> Column:
-    """How the apply link was captured: easy, no_button, href, opened or click_failed."""
+def apply_method(easy: Column | None = None) -> Column:
+    """How the apply link was captured: easy, no_button, href, opened or click_failed.
+
+    Unless ``easy`` says so, the card's text tells whether one applies on the board itself.
+    """
     return (
-        F.when(is_easy_apply(), "easy")
+        F.when(is_easy_apply() if easy is None else easy, "easy")
         .when(F.col("apply_button").isNull(), "no_button")
         .when(F.col("apply_button.href") != "", "href")
         .when(F.col("apply_button.opened_url").startswith("http"), "opened")

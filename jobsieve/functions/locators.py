@@ -7,71 +7,28 @@ from operator import and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobsieve.functions.text import contains_any
+from jobsieve.functions.css import UnsupportedRuleError, attribute_test, css_to_xpath
+from jobsieve.functions.text import contains_any, strip
 
 # The strategies that a page's index answers, and how its keys begin.
 _INDEXED = {"class name": ".", "id": "#"}
 
-_CSS_PIECE = re.compile(
-    r"""\s*(?P<joint>[,>+~])\s* | (?P<space>\s+) | (?P<tag>\*|[A-Za-z][\w-]*)
-    | \.(?P<class_name>[\w-]+) | \#(?P<id>[\w-]+)
-    | \[\s*(?P<attribute>[A-Za-z_][\w-]*)\s*
-      (?:(?P<test>[~^$*]?=)\s*(?P<value>"[^"]*"|'[^']*'|[\w-]+)\s*)?\]""",
-    re.VERBOSE,
-)
-_STEPS = {
-    ",": " | //*",
-    " ": "//*",
-    ">": "/*",
-    "+": "/following-sibling::*[1]",
-    "~": "/following-sibling::*",
-}
-_ATTRIBUTE_TESTS = {
-    None: "@{name}",
-    "=": "@{name}={value}",
-    "*=": "contains(@{name},{value})",
-    "^=": "starts-with(@{name},{value})",
-    "$=": "substring(@{name},string-length(@{name})-string-length({value})+1)={value}",
-    "~=": "contains(concat(' ',normalize-space(@{name}),' '),concat(' ',{value},' '))",
-}
 _PLAIN_XPATH = re.compile(r"(?://?(?:\*|[\w-]+)(?:\[@[\w-]+(?:='[^']*')?\])*)+")
-
-
-class UnsupportedRuleError(ValueError):
-    """A rule that can't be stated as XPath."""
-
-
-def _attribute_test(name: str, test: str | None, value: str = "") -> str:
-    if "'" in value and '"' in value:
-        raise UnsupportedRuleError(f"both kinds of quote in {value!r}")
-    quoted = f'"{value}"' if "'" in value else f"'{value}'"
-    return f"[{_ATTRIBUTE_TESTS[test].format(name=name.lower(), value=quoted)}]"
-
-
-def _css_step(piece: re.Match) -> str:
-    if piece["tag"]:
-        return f"[self::{piece['tag'].lower()}]"
-    if piece["class_name"]:
-        return _attribute_test("class", "~=", piece["class_name"])
-    if piece["id"]:
-        return _attribute_test("id", "=", piece["id"])
-    if piece["attribute"]:
-        value = piece["value"] or ""
-        bare = value[1:-1] if value.startswith(("'", '"')) else value
-        return _attribute_test(piece["attribute"], piece["test"], bare)
-    return _STEPS[piece["joint"] or " "]
+_PSEUDO_CLASS_OR_FLAG = re.compile(r""":|["'\s][iIsS]\s*\]""")
+_LITERAL_OR_INNER_PREDICATE = re.compile(r""""[^"]*"|'[^']*'|\[[^\[\]"']*\]""")
+_VALUE_STEP = re.compile(r"@|attribute\s*::|(?:text|node)\s*\(")
 
 
 def to_xpath(strategy: str | None, value: str) -> str:
-    """The XPath of a rule's value. Of CSS, everything but pseudo-classes is understood."""
+    """The XPath of a rule's value."""
     if strategy == "xpath":
         return value
     if strategy == "class name":
-        return "//*" + _attribute_test("class", "~=", value)
+        return "//*" + attribute_test("class", "~=", value)
     if strategy in ("id", "name"):
-        return "//*" + _attribute_test(strategy, "=", value)
-    if strategy in ("css selector", "tag name") and value.strip() and not _CSS_PIECE.sub("", value):
-        return "//*" + _CSS_PIECE.sub(_css_step, value.strip())
+        return "//*" + attribute_test(strategy, "=", value)
+    if strategy in ("css selector", "tag name"):
+        return css_to_xpath(value)
     raise UnsupportedRuleError(f"can't read {value!r} as {strategy}")
 
 
@@ -80,7 +37,11 @@ def _could_match(strategy: str, value: str) -> Column:
 
     Each XPath call parses the page anew, which is wasted where the rule's words aren't even there.
     """
-    if strategy == "xpath" and not _PLAIN_XPATH.fullmatch(value):
+    if strategy == "xpath":
+        words_must_occur = _PLAIN_XPATH.fullmatch(value)
+    else:
+        words_must_occur = not _PSEUDO_CLASS_OR_FLAG.search(value)
+    if not words_must_occur:
         return F.lit(True)
 
     def has_word(word: str) -> Column:
@@ -93,16 +54,38 @@ def _could_match(strategy: str, value: str) -> Column:
     return reduce(or_, map(has_words, value.split(",")))
 
 
-def texts_at(strategy: str, value: str) -> Column:
-    """The text of each element that a rule's value finds; null or empty if it finds none."""
+def _may_find_values(xpath: str) -> bool:
+    """Whether a path may lead to attributes or text nodes, and doesn't just test them."""
+    removed = True
+    while removed:
+        xpath, removed = _LITERAL_OR_INNER_PREDICATE.subn("", xpath)
+    return bool(_VALUE_STEP.search(xpath))
 
-    def text_of(span: Column) -> Column:
-        bounds = F.split(span, " ").cast("array<int>")
-        return F.array_join(F.slice("texts", bounds[0], bounds[1]), "\n")
 
+def spans_at(strategy: str, value: str) -> Column:
+    """Per element that a rule's value finds, the ``[first, length]`` of the nodes inside it.
+
+    Nodes count from 1, so the element itself is node ``first - 1``. Null or empty without any.
+    """
     if strategy in _INDEXED:
         spans = F.try_element_at("spans", F.lit(_INDEXED[strategy] + value))
     else:
         found = F.xpath("xml", F.lit(f"({to_xpath(strategy, value)})/@_span"))
         spans = F.when(_could_match(strategy, value), found)
-    return F.transform(spans, text_of)
+    return F.transform(spans, lambda span: F.split(span, " ").cast("array<int>"))
+
+
+def texts_at(strategy: str, value: str) -> Column:
+    """The text of each element that a rule's value finds; null or empty if it finds nothing.
+
+    The attributes and text nodes that an XPath finds follow these, trimmed, unless they are blank.
+    """
+
+    def text_of(span: Column) -> Column:
+        return F.array_join(F.slice("texts", span[0], span[1]), "\n")
+
+    texts = F.transform(spans_at(strategy, value), text_of)
+    if strategy == "xpath" and _may_find_values(value):
+        values = F.xpath("xml", F.lit(f"({value})[name() != '_span']"))
+        return F.concat(texts, F.filter(F.transform(values, strip), lambda text: text != ""))
+    return texts

@@ -1,38 +1,36 @@
-"""The registry of page-reading rules: storing it, measuring it, and reading pages by it.
+"""The registry of page-reading rules: storing it, measuring it, and reading pages by it."""
 
-The registry is written by hand and doesn't grow with the data.
-"""
-
-from itertools import groupby, product
+from functools import reduce
+from itertools import groupby, islice, product
 from typing import NamedTuple
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.functions.locators import UnsupportedRuleError, texts_at, to_xpath
+from jobsieve.folders import Folder
+from jobsieve.functions.css import UnsupportedRuleError
+from jobsieve.functions.locators import texts_at, to_xpath
 from jobsieve.functions.text import first_where, non_empty
 from jobsieve.operators.groups import last_per_group
 from jobsieve.operators.joins import lookup
+from jobsieve.operators.running import number_rows
 from jobsieve.plans.pages import kept_pages, read_pages
 from jobsieve.reporting import log, report
 from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.landed import read_table
 from jobsieve.sources.pages import with_class_names, with_xml
-from jobsieve.workspace import output_folder
-
-# Rules become expressions of one plan, and releases lines of one report, so both must be few.
-MAX_REGISTRY_ROWS = 1000
+from jobsieve.workspace import materialize, materialize_counted, no_rows, output_folder
 
-RULE_OUTCOME = "struct<name: string, matched_by: string, found: array<string>>"
+RELEASE_ORDER = ["released_at", "rule_id"]
 
+# Rules become expressions, and no more of them than this go into one plan.
+RULES_PER_PASS = 100
 
-def _registry_rows(rows: DataFrame) -> list[Row]:
-    found = rows.take(MAX_REGISTRY_ROWS + 1)
-    if len(found) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"the rule registry has more than {MAX_REGISTRY_ROWS} rules or releases")
-    return found
+RULE_OUTCOME = "struct<name: string, matched_by: string, found: array<string>>"
+FINDINGS = "page_id bigint, name string, matched_by string, match_no int, text string"
 
 
 def _storable(registry: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def _storable(registry: DataFrame) -> DataFrame:
 
 def current_rules(registry: DataFrame) -> DataFrame:
     """The last released form of every rule. A rule that later releases lack stays as it was."""
-    return last_per_group(_storable(registry), ["name"], ["released_at", "rule_id"]).select(
+    return last_per_group(_storable(registry), ["name"], RELEASE_ORDER).select(
         "name",
         "strategy",
         "primary_value",
@@ -51,14 +49,16 @@ def current_rules(registry: DataFrame) -> DataFrame:
 
 
 def selector_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the registry's releases into the stored rule table, and report the rules in each."""
+    """Merge the registry's releases into the stored rule table, and count the rules in each."""
     out = output_folder(spark, out_dir)
     registry = read_table(spark, data_dir, "selector_rules")
-    stored = SnapshotTable(out / "selectors").merge(current_rules(registry), ["name"]).stored
-    releases = _storable(registry).groupBy(F.col("released_at").cast("string"))
-    written = _registry_rows(releases.agg(F.count_distinct("name")))
-    report(out, "selector_sync", rules_per_release=dict(sorted(written)))
-    return stored.withColumn("name_order", F.row_number().over(Window.orderBy("name")))
+    merge = SnapshotTable(out / "selectors").merge(current_rules(registry), ["name"])
+    releases = _storable(registry).groupBy("released_at")
+    releases = releases.agg(F.count_distinct("name").alias("rules"))
+    SnapshotTable(out / "rules_per_release").write(releases)
+    report(out, "selector_sync", **merge.counts)
+    numbered = number_rows(merge.stored, ["name"], "name_order")
+    return numbered.withColumn("name_order", (F.col("name_order") + 1).cast("int"))
 
 
 def class_rule_coverage(rules: DataFrame, pages: DataFrame) -> DataFrame:
@@ -96,43 +96,52 @@ def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Locator(NamedTuple):
-    """A rule's 'primary' or 'fallback' value, and the XPath that it amounts to."""
+    """A rule's 'primary' or 'fallback' value, with the ``reason`` if it can't be read."""
 
     rule: str
     choice: str
     strategy: str
     value: str
-    xpath: str
+    reason: str | None = None
 
 
-def _locators(rules: DataFrame) -> list[Locator]:
-    """The rules' values, each primary before its fallback. Broken ones are logged and left out."""
-    locators = []
-    for rule, choice in product(_registry_rows(rules), ("primary", "fallback")):
+def read_locators(spark: SparkSession, rules: list[Row]) -> tuple[list[Locator], list[Locator]]:
+    """The rules' usable values, each primary before its fallback, and the unreadable ones."""
+    paths, unreadable = {}, []
+    for rule, choice in product(rules, ("primary", "fallback")):
         if value := rule[f"{choice}_value"]:
+            locator = Locator(rule.name, choice, rule.strategy, value)
             try:
-                xpath = to_xpath(rule.strategy, value)
+                paths[locator] = to_xpath(rule.strategy, value)
             except UnsupportedRuleError as error:
-                log.warning("rule %s: %s", rule.name, error)
-            else:
-                locators.append(Locator(rule.name, choice, rule.strategy, value, xpath))
-    return _accepted_by_spark(rules.sparkSession, locators)
+                unreadable.append(locator._replace(reason=str(error)))
+    for locator in _refused_by_spark(spark, [*paths.items()]):
+        unreadable.append(locator._replace(reason=f"{paths.pop(locator)!r} isn't valid XPath"))
+    return [*paths], unreadable
 
 
-def _accepted_by_spark(spark: SparkSession, locators: list[Locator]) -> list[Locator]:
-    """Try the locators on a blank page, all at once, and by halves if that fails."""
+def _refused_by_spark(spark: SparkSession, paths: list[tuple[Locator, str]]) -> list[Locator]:
+    """Try the locators' paths on a blank page, all at once, and by halves if that fails."""
     blank = spark.range(1, numPartitions=1).select(F.lit("<html/>").alias("xml"))
     try:
-        blank.select(*(F.xpath("xml", F.lit(f"({one.xpath})/@id")) for one in locators)).first()
+        blank.select(*(F.xpath("xml", F.lit(f"({path})/@id")) for _, path in paths)).first()
     except (PySparkException, Py4JJavaError) as error:
-        if "Invalid XPath" not in str(error):
+        if "XPath" not in str(error):
             raise
-        if len(locators) == 1:
-            log.warning("rule %s: %r isn't valid XPath", locators[0].rule, locators[0].xpath)
-            return []
-        halves = locators[: len(locators) // 2], locators[len(locators) // 2 :]
-        return [locator for half in halves for locator in _accepted_by_spark(spark, half)]
-    return locators
+        if len(paths) == 1:
+            return [paths[0][0]]
+        halves = paths[: len(paths) // 2], paths[len(paths) // 2 :]
+        return [locator for half in halves for locator in _refused_by_spark(spark, half)]
+    return []
+
+
+def store_unreadable(folder: Folder, unreadable: list[Locator]) -> None:
+    """Keep the values that can't be read as a table, for those who maintain the registry."""
+    for locator in unreadable:
+        log.warning("rule %s: %s", locator.rule, locator.reason)
+    schema = pa.schema((name, pa.string()) for name in Locator._fields)
+    table = pa.Table.from_pylist([locator._asdict() for locator in unreadable], schema)
+    SnapshotTable(folder).write(folder.spark.createDataFrame(table))
 
 
 def _attempt(locator: Locator) -> Column:
@@ -145,19 +154,40 @@ def _attempt(locator: Locator) -> Column:
     return first_where(F.array(outcome), lambda attempt: F.size(attempt["found"]) > 0)
 
 
-def extract_by_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per element that a rule finds on a page, numbered in document order, with its text.
-
-    A rule's fallback is tried only on pages where its primary value finds nothing.
-    """
-    by_rule = groupby(_locators(rules), key=lambda locator: locator.rule)
-    outcomes = [F.coalesce(*map(_attempt, locators)) for _, locators in by_rule]
+def _findings(parsed: DataFrame, locators: list[Locator]) -> DataFrame:
+    by_rule = groupby(locators, key=lambda locator: locator.rule)
+    outcomes = [F.coalesce(*map(_attempt, choices)) for _, choices in by_rule]
     outcomes = F.array(*outcomes).cast(f"array<{RULE_OUTCOME}>")
-    found = with_xml(kept_pages(pages)).select("page_id", F.inline_outer(outcomes))
+    found = parsed.select("page_id", F.inline_outer(outcomes))
     texts = F.posexplode("found").alias("match_no", "text")
     return found.select("page_id", "name", "matched_by", texts).distinct()
 
 
-def selector_driven_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all kept pages anew by the registry's class, id, CSS and XPath rules."""
-    return extract_by_rules(_read_rules(spark, data_dir), read_pages(spark, data_dir))
+def extract_by_rules(rules: DataFrame, pages: DataFrame) -> tuple[DataFrame, list[Locator]]:
+    """The `FINDINGS` of the rules on each page, in document order, and the unreadable values.
+
+    A rule's fallback is tried only on pages where its primary value finds nothing. Many rules take
+    several passes, for which the pages are parsed once and stored.
+    """
+    spark = rules.sparkSession
+    rules, count = materialize_counted(rules)
+    keep = materialize if count > RULES_PER_PASS else lambda rows: rows
+    parsed, waiting = keep(with_xml(kept_pages(pages))), rules.toLocalIterator()
+    passes, unreadable = [no_rows(spark, FINDINGS)], []
+    while chunk := list(islice(waiting, RULES_PER_PASS)):
+        locators, broken = read_locators(spark, chunk)
+        passes.append(keep(_findings(parsed, locators)))
+        unreadable += broken
+    return reduce(DataFrame.union, passes), unreadable
+
+
+def selector_driven_extraction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Read all kept pages anew by the registry's class, id, CSS and XPath rules.
+
+    A value that can't be read finds nothing, and is stored with the reason in ``unreadable_rules``.
+    """
+    found, unreadable = extract_by_rules(_read_rules(spark, data_dir), read_pages(spark, data_dir))
+    store_unreadable(output_folder(spark, out_dir) / "unreadable_rules", unreadable)
+    return found

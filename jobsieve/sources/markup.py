@@ -216,6 +216,7 @@ def read_as_xml(html: str) -> dict:
 
     Each element gets an attribute ``_span="first length"``: its share of ``texts``, from 1.
     ``spans`` lists those of the elements with a class under '.class', and with an id under '#id'.
+    ``hrefs`` has the links by node number, from 1.
     """
     page = Page(html)
     parts, unclosed, spans = [], [], defaultdict(list)
@@ -240,4 +241,5 @@ def read_as_xml(html: str) -> dict:
         "xml": xml if xml.startswith("<html ") else f"<html>{xml}</html>",
         "texts": [n.strip(WHITE_SPACE) or None if isinstance(n, str) else None for n in page.nodes],
         "spans": [*spans.items()],
+        "hrefs": {e.start: e.attributes["href"] for e in page.elements() if "href" in e.attributes},
     }

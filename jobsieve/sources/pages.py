@@ -26,7 +26,7 @@ CARDS = """
 """
 FORM_LABELS = "labels array<struct<section: string, label_no: int, text: string>>"
 CLASS_NAMES = "classes array<string>"
-AS_XML = "xml string, texts array<string>, spans map<string, array<string>>"
+AS_XML = "xml string, texts array<string>, spans map<string, array<string>>, hrefs map<int, string>"
 
 
 def _read_html(pages: DataFrame, read: Callable[[str], dict], columns: str) -> DataFrame:
@@ -61,5 +61,5 @@ def with_class_names(pages: DataFrame) -> DataFrame:
 
 
 def with_xml(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``xml``, ``texts`` and ``spans``; see `markup.read_as_xml`."""
+    """Replace ``html`` by ``xml``, ``texts``, ``spans`` and ``hrefs``; see `markup.read_as_xml`."""
     return _read_html(pages, markup.read_as_xml, AS_XML)

@@ -151,6 +151,34 @@ class _Maker(Random):
             "card_counts": self.one(self.some([0, 3, 3, 25, None], 6), [1, 2] * 11),
         } | self.one({}, HOT_PLACE)
 
+    def detail_page(self, detail_id: int) -> dict:
+        def buttons() -> str:
+            link = self.choice(LINKS)
+            href = "" if link is None else f' href="{escape(link)}"'
+            kinds = f"<div class=apply><a{href}>Apply</a></div>", f"<a role=apply{href}></a>"
+            return "".join(self.choices([*kinds, f"<!-- {kinds[0]} -->"], k=self.randrange(3)))
+
+        panes = [f"<aside id=pane>{buttons()}</aside>{buttons()}" for _ in range(self.randrange(3))]
+        return {
+            "detail_id": detail_id,
+            "run_id": self.choice(RUNS),
+            "job_id": self.job_id(),
+            "fetched_at": self.time(),
+            "is_easy_apply": self.one(True, False, False, None),
+            "html": self.one(*[f"<body>{buttons()}{''.join(panes)}"] * 9, "", None),
+            "opened_url": self.choice(LINKS),
+        }
+
+    def lock(self, lock_id: int) -> dict:
+        locked_at = datetime(2025, 1, 31) - timedelta(hours=self.one(0, 6, 6.001, 99))
+        return {
+            "lock_id": lock_id,
+            "schedule_id": self.randrange(99),
+            "run_id": self.one("hot", f"tick{lock_id}"),
+            "locked_at": locked_at,
+            "unlocked_at": self.one(locked_at, None, None),
+        }
+
     def config(self, config_id: int) -> dict:
         settings = {
             "distance_miles": self.one(0, 25, 500, None),
@@ -333,6 +361,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "log_lines": make.with_copies([make.log_line(n) for n in range(200)]),
         "apply_attempts": make.with_copies([make.attempt(n) for n in range(250)]),
         "selector_rules": _rules(),
+        "detail_pages": make.with_copies([make.detail_page(n) for n in range(150)]),
+        "schedule_locks": make.with_copies([make.lock(n) for n in range(150)]),
     }
 
 
@@ -350,5 +380,8 @@ def _rules() -> list[dict]:
         (second, "note", "pair", "id", "note", None),
         (second, "legend", "pair", "xpath", "//*[@id='absent']", "//fieldset/legend"),
         (second, "blank", "pair", None, None, ""),
+        (first, "detail_pane", "list", "id", "old-pane", None),
+        (second, "detail_pane", "list", "id", "pane", None),
+        (second, "apply_link", "pair", "xpath", "//div[@class='apply']/a", "//*[@role='apply']"),
     ]
     return [dict(zip(columns, rule), rule_id=number) for number, rule in enumerate(rules)]

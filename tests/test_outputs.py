@@ -31,8 +31,8 @@ def test_scrubbed_copies_differ_only_in_the_password(run):
 
 @runs_of("selector_sync", on=["odd"])
 def test_rules_are_counted_per_release(run):
-    counts = reported(run.out_dir, run.name)["rules_per_release"]
-    assert counts == {"2025-01-01 00:00:00": 4, "2025-01-02 00:00:00": 4}
+    counts = {str(row["released_at"]): row["rules"] for row in run.stored("rules_per_release")}
+    assert counts == {"2025-01-01 00:00:00": 4, "2025-01-02 00:00:00": 5}
 
 
 @runs_of("apply_queue")

@@ -3,16 +3,19 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from operator import itemgetter
 from xml.etree.ElementTree import Element, SubElement, fromstring
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from jobsieve.functions.locators import UnsupportedRuleError, to_xpath
-from jobsieve.plans.selectors import extract_by_rules
+from jobsieve.functions.css import UnsupportedRuleError
+from jobsieve.functions.locators import to_xpath
+from jobsieve.plans.selectors import extract_by_rules, selector_driven_extraction, selector_sync
+from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.markup import read_as_xml, read_cards
-from tests.support import Expected, bag, card, frame, grouped, land, records, reported, runs_of
+from tests.support import Expected, at, bag, card, frame, grouped, land, records, reported, runs_of
 
 
 class Tree(HTMLParser):
@@ -187,7 +190,8 @@ LONG_TEST = "contains(translate(text(), 'FOUR', 'four'), 'four') and not(.//h3)
 
 def test_css_and_xpath_rules_with_broken_ones_passed_over(spark):
     html = """<div class="Pill x"><a href="/a?b&amp;c" name=go>one</a><p><a>two</a></p></div>
-        <span data-role="it's, ok">three</span><b>four</b><I>five</I>"""
+        <span data-role="it's, ok">three</span><b>four</b><I>five</I>
+        <ul><li>1<li class=x> 2 <li>3<li>4</ul>"""
     cases = {
         "child": ("css selector", "DIV.Pill > a", None, ["one"]),
         "descendant": ("css selector", ".Pill a", None, ["one", "two"]),
@@ -200,6 +204,17 @@ def test_css_and_xpath_rules_with_broken_ones_passed_over(spark):
         "tag": ("tag name", "b", None, ["four"]),
         "function": ("xpath", "//a[not(contains(@href, 'absent'))]", None, ["one", "two"]),
         "union": ("xpath", " | ".join(f"//{tag}[{LONG_TEST}]" for tag in "bipq"), None, ["four"]),
+        "first": ("css selector", "li:first-child", None, ["1"]),
+        "last": ("css selector", "ul :last-child", None, ["4"]),
+        "not": ("css selector", "li:not(.x, .absent):not(:last-child)", None, ["1", "3"]),
+        "odd": ("css selector", "li:nth-child(odd)", None, ["1", "3"]),
+        "up to": ("css selector", "li:nth-child(-n + 2)", None, ["1", "2"]),
+        "from the end": ("css selector", "li:nth-last-of-type(2)", None, ["3"]),
+        "has": ("css selector", "p:has(> a)", None, ["two"]),
+        "any case": ("css selector", "a[href='/A?B&C' i]", None, ["one"]),
+        "attribute": ("xpath", "//a/@href", None, ["/a?b&c"]),
+        "text": ("xpath", "//li[@class]/text() | //i", None, ["five", "2"]),
+        "number": ("xpath", "count(//li)", None, []),
         "pseudo": ("css selector", "a:hover", "b", ["four"]),
         "broken": ("xpath", "//a[", "//i", ["five"]),
     }
@@ -208,11 +223,67 @@ def test_css_and_xpath_rules_with_broken_ones_passed_over(spark):
         "name string, strategy string, primary_value string, fallback_value string",
     )
     pages = frame([(1, html), (2, None), (3, "")], "page_id bigint, html string")
-    found = grouped(records(extract_by_rules(rules, pages).orderBy("match_no")), "name")
+    found, unreadable = extract_by_rules(rules, pages)
+    assert {locator.rule for locator in unreadable} == {"number", "pseudo", "broken"}
+    found = grouped(records(found.orderBy("match_no")), "name")
     texts = {name: [row["text"] for row in found.get(name, [])] for name in cases}
     assert texts == {name: case[3] for name, case in cases.items()}
 
 
+def test_over_a_thousand_rules_are_synced_and_applied(spark, tmp_path, out):
+    plain = {"shape": "single", "strategy": "id"}
+    rules = [
+        dict(plain, rule_id=n, released_at=at(hours=n), name=f"r{n}", primary_value=f"e{n}")
+        for n in range(1001)
+    ]
+    rules[5]["strategy"] = "telepathy"
+    html = "".join(f"<b id=e{n}>r{n}</b>" for n in range(1001))
+    pages = [{"page_id": 1, "html": html}]
+    data_dir = land(tmp_path / "in", selector_rules=rules, result_pages=pages)
+    assert selector_sync(spark, data_dir).count() == 1001
+    found = selector_driven_extraction(spark, data_dir, out.path)
+    assert found.where("name = text").count() == 1000
+    (unreadable,) = records(SnapshotTable(out / "unreadable_rules").read())
+    assert (unreadable["rule"], unreadable["reason"]) == ("r5", "can't read 'e5' as telepathy")
+
+
+def apply_button(page: dict, pane_id: str, paths: list[str]) -> tuple[dict | None, str | None]:
+    root = Tree(page["html"] or "").path[0]
+    scope = next(iter(root.findall(f".//*[@id='{pane_id}']")), root)
+    for choice, path in zip(("primary", "fallback"), [] if page["is_easy_apply"] else paths):
+        for button in scope.findall(path):
+            return {"href": button.get("href"), "opened_url": page["opened_url"]}, choice
+    return None, None
+
+
+@runs_of("detail_apply_links")
+def test_the_apply_link_is_that_of_the_first_button_in_the_pane(run, tmp_path):
+    releases = sorted(run.expected["selector_rules"], key=itemgetter("released_at", "rule_id"))
+    rules, cards, evidence = {rule["name"]: rule for rule in releases}, [], {}
+    as_paths = {
+        "div.apply-link > a": "//div[@class='apply-link']/a",
+        "[data-role='apply-link']": "//*[@data-role='apply-link']",
+    }
+    for page in run.expected["detail_pages"]:
+        values = [rules["apply_link"][f"{choice}_value"] for choice in ("primary", "fallback")]
+        paths = [f".{as_paths.get(value, value)}" for value in values]
+        button, choice = apply_button(page, rules["detail_pane"]["primary_value"], paths)
+        text = "Easy Apply" if page["is_easy_apply"] else ""
+        cards.append(card(page["detail_id"], page["job_id"], card_text=text, apply_button=button))
+        evidence[page["detail_id"]] = page | {"matched_by": choice}
+    as_cards = Expected(land(tmp_path, job_cards=cards))
+    kinds = {row["card_id"]: row["job_url_type"] for row in as_cards["job_positions_derived"]}
+    expected = [
+        evidence[row["card_id"]] | row | {"job_url_type": kinds[row["card_id"]]}
+        for row in as_cards["card_apply_urls"]
+    ]
+    columns = "apply_url", "detail_id", "how", "job_id", "job_url_type", "matched_by"
+    assert bag(run.rows) == bag(expected, *columns)
+    failed = [row for row in expected if row["how"] in ("no_button", "click_failed")]
+    letters = run.stored("dead_letter_details")
+    assert bag(letters, "detail_id", "html") == bag(failed, "detail_id", "html")
+
+
 def test_an_unknown_strategy_is_refused():
     with pytest.raises(UnsupportedRuleError):
         to_xpath("telepathy", "a")
