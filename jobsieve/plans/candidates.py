@@ -15,7 +15,7 @@ from jobsieve.plans.searches import planned_searches
 from jobsieve.reporting import report
 from jobsieve.session import side_by_side
 from jobsieve.sinks.tables import SnapshotTable
-from jobsieve.sources.api import FAULTS, RECORD_ORDER, count_answers, read_answers, unwrap_records
+from jobsieve.sources.api import FAULTS, RECORD_ORDER, answer_counts, read_answers, unwrap_records
 from jobsieve.sources.landed import read_table
 from jobsieve.sources.schemas import SCHEMAS
 from jobsieve.workspace import materialize, observed, output_folder
@@ -46,7 +46,8 @@ def api_records(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Records can hold passwords, so they are returned but never stored.
     """
     answers = read_answers(spark, data_dir)
-    report(output_folder(spark, out_dir), "api_records", **count_answers(answers))
+    counts = answers.agg(*(count.alias(name) for name, count in answer_counts().items()))
+    report(output_folder(spark, out_dir), "api_records", **counts.first().asDict())
     return unwrap_records(answers).withColumn("record", js.as_json(F.col("record")))
 
 
@@ -112,10 +113,11 @@ def backend_search_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned_searches(entries).drop("timespan")
 
 
-def latest_candidates(records: DataFrame) -> DataFrame:
-    """What each candidate's last record says, with the time of its first as ``created_at``."""
+def stated_candidates(answers: DataFrame) -> DataFrame:
+    """What each candidate record that has an id says, without its password."""
+    records = _candidate_records(answers).where(F.col("record_id") != "")
     email = or_empty(_text("email", "candidate.email"))
-    stated = records.where(F.col("record_id") != "").select(
+    return records.select(
         *RECORD_ORDER,
         F.col("record_id").alias("candidate_id"),
         or_default(_text("full_name", "candidate.full_name", "name"), "Unknown").alias("name"),
@@ -124,6 +126,10 @@ def latest_candidates(records: DataFrame) -> DataFrame:
         or_empty(_text(*ZIP_FIELDS)).alias("zipcode"),
         (~js.is_off(js.member(F.col("record"), "run_extract"))).alias("run_extract"),
     )
+
+
+def latest_candidates(stated: DataFrame) -> DataFrame:
+    """What each candidate's last record says, with the time of its first as ``created_at``."""
     latest = last_per_group(stated, ["candidate_id"], RECORD_ORDER, created_at=F.min("fetched_at"))
     return latest.drop(*RECORD_ORDER)
 
@@ -134,31 +140,32 @@ def candidate_sync(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Returns the stored candidates with their stored flag. Passwords are never stored.
     """
     out = output_folder(spark, out_dir)
-    answers, cache = read_answers(spark, data_dir), read_table(spark, data_dir, "candidate_cache")
-    latest = materialize(latest_candidates(_candidate_records(answers)))
+    answers, counts = observed(read_answers(spark, data_dir), **answer_counts())
+    latest = latest_candidates(materialize(stated_candidates(answers)))
+    cache = read_table(spark, data_dir, "candidate_cache")
     cached = cache.select(*KEY, *SYNCED_COLUMNS, "created_at")
     candidates, flags = (SnapshotTable(out / n) for n in ("candidates", "candidate_marketing"))
-    merge, flag_merge, counts = side_by_side(
+    merge, flag_merge = side_by_side(
         spark,
         partial(candidates.merge, latest, KEY, SYNCED_COLUMNS, initial=cached),
         partial(flags.merge, latest.select(*KEY, "run_extract"), KEY),
-        partial(count_answers, answers),
     )
-    report(out, "candidate_sync", **counts, **merge.counts)
-    flagged = merge.stored.join(flag_merge.stored, KEY, "left")
-    return flagged.join(merge.with_change.select(*KEY, "change"), KEY)
+    report(out, "candidate_sync", **counts.get, **merge.counts)
+    flagged = merge.with_change.join(flag_merge.stored, KEY, "left")
+    return flagged.select(*cached.columns, "run_extract", "change")
 
 
 def cached_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Search profiles from the local cache, to work with while the backend can't be reached.
 
-    Uses what `candidate_sync` stored in ``out_dir``, or else the landed cache, which has no flags.
+    Uses what `candidate_sync` stored in ``out_dir``. Before the first sync, that is the landed
+    cache with the flags of the answers that have landed.
     """
     out = output_folder(spark, out_dir)
     landed = read_table(spark, data_dir, "candidate_cache")
     cache = SnapshotTable(out / "candidates").read_or(landed)
-    no_flags = cache.select("candidate_id", F.lit(False).alias("run_extract")).limit(0)
-    flags = SnapshotTable(out / "candidate_marketing").read_or(no_flags)
+    answered = latest_candidates(stated_candidates(read_answers(spark, data_dir)))
+    flags = SnapshotTable(out / "candidate_marketing").read_or(answered.select(*KEY, "run_extract"))
     profiles = cache.where(F.col("zipcode") != "").select(
         "candidate_id",
         or_empty("name").alias("name"),

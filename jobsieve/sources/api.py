@@ -1,6 +1,6 @@
 """Records in the backend's landed answers, which come as bare lists or in an envelope."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.functions import json_values as js
@@ -19,10 +19,9 @@ RECORD_ORDER = ["fetched_at", "response_id", "pos"]
 def parse_answers(responses: DataFrame) -> DataFrame:
     """One row per answer with either its list of ``items`` or, if unusable, its ``fault``.
 
-    A cut-off body is unusable as a whole: a partial list would pass for a complete one.
+    A cut-off body is unusable as a whole: a partial list would pass for a complete one. So is one
+    that repeats a key, unless the session allows that, as one from `build_session` does.
     """
-    # JSON allows a key to repeat in an object; the last one counts.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     status, content = F.col("status_code"), F.col("content")
     is_ok = status.eqNullSafe(200)
     is_json = F.lower(or_empty("content_type")).contains("application/json")
@@ -52,10 +51,9 @@ def read_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_answers(read_table(spark, data_dir, "api_responses"))
 
 
-def count_answers(answers: DataFrame) -> dict[str, int]:
-    """How many of the parsed answers there are, and how many of them are unusable."""
-    totals = answers.agg(F.count("*"), F.count("items")).first()
-    return {"answers": totals[0], "unusable_answers": totals[0] - totals[1]}
+def answer_counts() -> dict[str, Column]:
+    """Aggregates that count the parsed answers, and the unusable ones among them."""
+    return {"answers": F.count("*"), "unusable_answers": F.count_if(F.col("items").isNull())}
 
 
 def unwrap_records(answers: DataFrame) -> DataFrame:

@@ -169,6 +169,25 @@ def test_sync_equals_applying_the_records_in_turn(run):
     assert bag(run.rows) == bag(cache.values())
 
 
+@runs_of("cached_profiles")
+def test_before_any_sync_cached_profiles_take_their_flags_from_the_answers(run):
+    stated = [row for row in unwrapped(run, "candidate") if row["record_id"]]
+    flags = {row["record_id"]: is_on(row["record"].get("run_extract")) for row in stated}
+    expected = [
+        {
+            "candidate_id": row["candidate_id"],
+            "name": row["name"] or "",
+            "username": row["username"] or row["email"] or "",
+            "locations": row["zipcode"],
+            "keywords": "Software Engineer",
+            "run_extract": flags.get(row["candidate_id"]),
+        }
+        for row in run.expected["candidate_cache"]
+        if row["zipcode"]
+    ]
+    assert bag(run.rows) == bag(expected)
+
+
 @runs_of("schedule_sync")
 def test_schedule_sync_keeps_the_times_and_locks_of_known_schedules(run):
     def number(value: object) -> int | None:
