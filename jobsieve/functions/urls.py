@@ -1,12 +1,18 @@
 """Reading, decoding, classifying and building links."""
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobsieve.functions.text import ColumnOrName, as_column, captured, is_digits, or_empty
+from jobsieve.functions.text import (
+    ColumnOrName,
+    as_column,
+    captured,
+    is_digits,
+    non_empty,
+    or_empty,
+)
 from jobsieve.settings import ATS_DOMAINS, BOARD_DOMAIN
 
 EASY_APPLY = "Easy Apply"
@@ -100,7 +106,7 @@ def search_url(
     distance: Column,
     *,
     start: Column | int = 0,
-    experience_levels: Sequence[int] = (),
+    experience_levels: Column | list[int] | None = None,
     title_ids: Column | None = None,
     job_type_ids: Column | None = None,
 ) -> Column:
@@ -122,7 +128,7 @@ def search_url(
         "location": F.concat(location, country),
         "f_TPR": timespan,
         "start": start,
-        "f_E": ",".join(map(str, experience_levels)) or None,
+        "f_E": non_empty(F.array_join(F.lit(experience_levels).cast("array<string>"), ",")),
         "f_D": distance,
         "distance": distance,
         "sortBy": "DD",

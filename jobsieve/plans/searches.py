@@ -16,7 +16,7 @@ from jobsieve.sources.landed import read_table, read_tables
 MAX_COMBOS = 501
 
 
-def planned_searches(entries: DataFrame) -> DataFrame:
+def planned_searches(entries: DataFrame, *carried: str) -> DataFrame:
     """Each active entry's searches, numbered with keyword changing slowest and distance fastest."""
     searches = (
         entries.select("*", F.posexplode("keywords").alias("keyword_no", "keyword"))
@@ -32,6 +32,7 @@ def planned_searches(entries: DataFrame) -> DataFrame:
         "distance",
         F.coalesce(zip_token("location"), "location").alias("zipcode"),
         "timespan",
+        *carried,
     )
 
 
@@ -40,10 +41,24 @@ def search_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned_searches(read_entries(spark, data_dir)).drop("timespan")
 
 
-def search_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address of the first result page of every planned search."""
-    url = search_url(*map(F.col, ("keyword", "location", "timespan", "distance")))
-    searches = planned_searches(read_entries(spark, data_dir))
+def _entries_with_levels(spark: SparkSession, data_dir: str, by_experience: bool) -> DataFrame:
+    """The active entries with, if wanted, their distinct experience ``levels`` in order."""
+    entries = read_entries(spark, data_dir)
+    if not by_experience:
+        return entries.withColumn("levels", F.lit(None).cast("array<int>"))
+    levels = F.sort_array(F.array_distinct("experience_levels")).alias("levels")
+    wanted = read_table(spark, data_dir, "candidate_levels").select("config_id", levels)
+    return entries.join(wanted, "config_id", "left")
+
+
+def search_urls(spark: SparkSession, data_dir: str, by_experience: bool = False) -> DataFrame:
+    """The address of the first result page of every planned search.
+
+    With ``by_experience``, a search is narrowed to the experience levels of its candidate's entry.
+    """
+    parts = map(F.col, ("keyword", "location", "timespan", "distance"))
+    url = search_url(*parts, experience_levels=F.col("levels"))
+    searches = planned_searches(_entries_with_levels(spark, data_dir, by_experience), "levels")
     return searches.select("candidate_id", "search_no", url.alias("url"))
 
 
@@ -54,11 +69,12 @@ def pages_to_fetch(cards: DataFrame, pages: DataFrame, entries: DataFrame) -> Da
         *SEARCH, F.try_add("last.page_start", F.lit(CARDS_PER_PAGE)).alias("page_start")
     )
     unfinished = unfinished.where(F.col("page_start") < LAST_RESULT)
-    timespans = entries.select("candidate_id", "timespan")
-    wanted = lookup(unfinished, timespans, ["candidate_id"], "inner")
+    settings = entries.select("candidate_id", "timespan", "levels")
+    wanted = lookup(unfinished, settings, ["candidate_id"], "inner")
     url = search_url(
         *map(F.col, ("keyword", "search_location", "timespan", "distance")),
         start=F.col("page_start"),
+        experience_levels=F.col("levels"),
         title_ids=F.col("title_ids"),
         job_type_ids=F.col("job_type_ids"),
     )
@@ -66,10 +82,10 @@ def pages_to_fetch(cards: DataFrame, pages: DataFrame, entries: DataFrame) -> Da
     return filtered.select(*SEARCH, "page_start", url.alias("url"))
 
 
-def next_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_page_urls(spark: SparkSession, data_dir: str, by_experience: bool = False) -> DataFrame:
     """Where a collector picks up searches that stopped on a full page, with their filter ids."""
     cards, pages = read_tables(spark, data_dir, "job_cards", "result_pages")
-    return pages_to_fetch(cards, pages, read_entries(spark, data_dir))
+    return pages_to_fetch(cards, pages, _entries_with_levels(spark, data_dir, by_experience))
 
 
 def shuffled_combos(entries: DataFrame, seed: int, limit: int) -> DataFrame:
