@@ -1,10 +1,14 @@
 """The session, the data sets, and the runs of jobs that several tests look at."""
 
 import os
+from collections import defaultdict
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve.catalog import jobs
 from jobsieve.folders import Folder
@@ -22,6 +26,10 @@ CLUSTER_LIKE = {
 }
 
 JOBS_AT_ONCE = 6
+SAMPLE_SCALES = {"sample": "sf0.01", "larger": "sf0.1"}
+
+# A property that Spark hands on to the threads and streams that a job starts.
+WATCHED_JOB = "tests.watchedJob"
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -44,6 +52,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder holding the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,15 +73,32 @@ def any_group_size(spark, request):
         yield
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def plans_written(spark: SparkSession) -> Iterator[dict[str, list[str]]]:
+    """Collect, per watched job, the plan of everything that it writes, scratch tables included."""
+    plans, frame_type = defaultdict(list), type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def watched_writer(rows: DataFrame):
+        if job := spark.sparkContext.getLocalProperty(WATCHED_JOB):
+            plans[job].append(plan_of(rows))
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(watched_writer))
+        yield plans
+
+
 @pytest.fixture(scope="session")
-def all_runs(spark, request, samples, odd_dir, tmp_path_factory) -> dict[tuple, Future]:
+def all_runs(spark, request, odd_dir, tmp_path_factory) -> dict[tuple, Future]:
     """Run each job that the selected tests ask for once, several at a time."""
-    data_dirs = {
-        "sample": str(samples / "sf0.01"),
-        "larger": str(samples / "sf0.1"),
-        "odd": odd_dir,
-        "empty": land(tmp_path_factory.mktemp("empty")),
-    }
+    data_dirs = {"odd": odd_dir, "empty": land(tmp_path_factory.mktemp("empty"))}
+    if samples := os.environ.get("TEST_DATA_DIR"):
+        data_dirs |= {data: f"{samples}/{scale}" for data, scale in SAMPLE_SCALES.items()}
     asked = [getattr(item, "callspec", None) for item in request.session.items]
     wanted = sorted({spec.params["run"] for spec in asked if spec and "run" in spec.params})
     outputs, entry_points, runs = tmp_path_factory.mktemp("runs"), jobs(), {}
@@ -79,18 +106,24 @@ def all_runs(spark, request, samples, odd_dir, tmp_path_factory) -> dict[tuple,
     def run_job(data: str, name: str, expected: Expected) -> Run:
         job, out_dir = entry_points[name], outputs / data / name
         options = {"out_dir": str(out_dir)} if "out_dir" in job.__annotations__ else {}
+        spark.sparkContext.setLocalProperty(WATCHED_JOB, name if data == "odd" else None)
         result = job(spark, data_dirs[data], **options)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return Run(name, records(result), plan, out_dir, expected)
-
-    for data in dict(wanted):
-        expected = Expected(data_dirs[data])
-        settings = CLUSTER_LIKE if data == "odd" else {}
-        with configured(spark, settings), ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        plans = "\n".join([*written[name], plan_of(result)])
+        return Run(name, records(result), plans, out_dir, expected)
+
+    for data in sorted(data_dirs.keys() & dict(wanted)):
+        expected, settings = Expected(data_dirs[data]), CLUSTER_LIKE if data == "odd" else {}
+        with (
+            configured(spark, settings),
+            plans_written(spark) as written,
+            ThreadPoolExecutor(JOBS_AT_ONCE) as pool,
+        ):
             runs |= {key: pool.submit(run_job, *key, expected) for key in wanted if key[0] == data}
     return runs
 
 
 @pytest.fixture
 def run(request, all_runs) -> Run:
+    if request.param[0] in SAMPLE_SCALES:
+        request.getfixturevalue("samples")
     return all_runs[request.param].result()

@@ -1,4 +1,4 @@
-"""Each job returns what its SQL statement says, by a plan that would hold up on a cluster."""
+"""Each job returns what its SQL statement says, by plans that would hold up on a cluster."""
 
 from jobsieve.catalog import jobs
 from jobsieve.statements import statements
@@ -12,7 +12,6 @@ ENDING_IN_ONE_TASK = {
     "extraction_dry_run": "one row of counts per task",
     "newest_postings": "the newest fifteen jobs",
     "seen_set_growth": "one row per day",
-    "selector_sync": "the hand-written rules",
 }
 
 
@@ -22,13 +21,19 @@ def test_result_equals_statement(run):
 
 
 @runs_of(*jobs(), on=["odd"])
-def test_plan_pairs_no_tables_and_calls_no_python_per_row(run):
+def test_no_result_or_write_pairs_tables_or_calls_python_per_row(run):
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert step not in run.plan
     assert "SinglePartition" not in run.plan or run.name in ENDING_IN_ONE_TASK
     assert run.rows
 
 
+@runs_of("sequential_limits", "stream_error_bursts", "log_ingest", on=["odd"])
+def test_the_plans_of_writes_in_threads_and_streams_are_seen(run):
+    step = {"sequential_limits": "MapInPandas", "log_ingest": "REBALANCE"}.get(run.name, "Window")
+    assert step in run.plan
+
+
 @runs_of("card_verdicts", on=["odd"])
 def test_odd_tables_reach_every_verdict(run):
     assert len({row["verdict"] for row in run.rows}) == 9
