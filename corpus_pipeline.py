@@ -32,14 +32,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents with close SimHash fingerprints, keep the one with the least id."""
+    """Of each group of documents with close SimHash fingerprints, keep the first by id."""
     groups = simhash_duplicates(docs, shingle_words=4, radius=4)
     return without_documents(docs, store(groups.where(~F.col("kept")).select("doc_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark in ``sf_dir``, edited or not."""
-    return without_documents(docs, find_passages(docs, read_corpus_table(spark, sf_dir, "benchmark")))
+    leaks = find_passages(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    return without_documents(docs, store(leaks.select("doc_id").distinct()))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
