@@ -1,9 +1,9 @@
 """Formatting conversations of typed content parts as training text, in Spark SQL alone.
 
 A turn becomes ``<|im_start|>role``, a line break, its parts on consecutive lines, and
-``<|im_end|>`` with a line break. A visitor flattens the parts: text stands for itself, and an image,
-a sound or a document becomes a placeholder such as ``<|image|>``, with a record of what it refers
-to and of the number of tokens that it expands to.
+``<|im_end|>`` with a line break. A visitor flattens the parts: text stands for itself, and an
+image, a sound or a document becomes a placeholder such as ``<|image|>``, with a record of what it
+refers to and of the number of tokens that it expands to.
 
 Every control string begins with ``<|``. A text can't forge one, because `escape` puts one more
 backslash between any such two characters; `unescape` takes it out again. Roles are URL-encoded.
@@ -46,16 +46,16 @@ def unescape(text: Column) -> Column:
 def content_part(kind: str, **fields: Column) -> Column:
     """A part of type ``kind`` with some of the `PART_FIELDS`."""
     fields["type"] = F.lit(kind)
-    values = (fields.get(name, F.lit(None)).cast(to).alias(name) for name, to in PART_FIELDS.items())
+    values = (F.lit(fields.get(name)).cast(to).alias(name) for name, to in PART_FIELDS.items())
     return F.struct(*values)
 
 
 @dataclass(frozen=True)
 class PartVisitor:
-    """Flattens a part into its ``text``, its ``tokens`` and, if it is attached, ``kind`` and ``uri``.
+    """Flattens a part into ``text`` and ``tokens``, and an attachment's ``kind`` and ``uri``.
 
-    A subclass supports another type of part by adding a method ``visit_<type>``. The sizes are those
-    of the model's encoders; the tokens of text are estimated from its length.
+    A subclass supports another type of part by adding a method ``visit_<type>``. The sizes are
+    those of the model's encoders; the tokens of text are estimated from its length.
     """
 
     chars_per_token: int = 4
@@ -131,9 +131,9 @@ def format_conversations(
     - ``expanded_tokens``: the tokens of all parts, once the placeholders are expanded.
 
     A null role, text, part or list of parts is empty, a part without a type is text, and a missing
-    or impossible size has a default. Null ids form one conversation, and null turn numbers a segment
-    that comes first. Turns with the same number go by role and content, and a repeated row is a
-    repeated turn. Texts are never cut. Other columns are ignored; no turns give no rows.
+    or impossible size has a default. Null ids form one conversation, and null turn numbers a
+    segment that comes first. Turns with the same number go by role and content, and a repeated row
+    is a repeated turn. Texts are never cut. Other columns are ignored; no turns give no rows.
     """
     role = F.coalesce("role", F.lit("")).alias("role")
     segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
@@ -183,7 +183,7 @@ def _attachments(flat: Column) -> Column:
 
 
 def read_turns(text: Column) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted text, as they were before formatting."""
+    """The original ``role`` and ``text`` of each turn of a formatted text."""
 
     def turn(marked: Column) -> Column:
         lines = F.split(F.substring_index(marked, TURN_END, 1), "\n", 2)

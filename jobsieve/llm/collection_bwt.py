@@ -3,9 +3,9 @@
 After Bauer, Cox, Rosone and Sciortino, "Lightweight LCP Construction for Next-Generation Sequencing
 Datasets" (WABI 2012). Round ``j`` adds each string's suffix of ``j`` symbols. A file holds the
 suffixes so far in sorted order, each with the symbol before it, which is the Burrows-Wheeler
-transform, and with its longest common prefix (LCP) with the row above. A round reads that file once,
-merges in its rows and writes the next file; on the way it finds where the next round's rows belong.
-Memory holds one chunk of the file and a few numbers per string.
+transform, and with its longest common prefix (LCP) with the row above. A round reads that file
+once, merges in its rows and writes the next file; on the way it finds where the next round's rows
+belong. Memory holds one chunk of the file and a few numbers per string.
 """
 
 from collections.abc import Iterator
@@ -59,7 +59,7 @@ def sorted_suffixes(
     files.delete_file(f"{rounds}")
 
 
-def _merged(old, changes: _Changes, text: np.ndarray, size: int, chunk_rows: int) -> Iterator[tuple]:
+def _merged(old, changes: _Changes, text: np.ndarray, size: int, chunk_rows: int) -> Iterator:
     """The chunks of the next file, each with a mask of its added rows."""
     for start in range(0, size, chunk_rows):
         rows = np.zeros(min(chunk_rows, size - start), ROW)
@@ -79,8 +79,8 @@ class _Extension:
     """Finds, while a file streams by, what changes when each added suffix grows by its symbol.
 
     The longer suffix's row is the rank of that symbol in the transform (the LF mapping). Its LCP is
-    one more than the least LCP since the symbol's previous occurrence, and the suffix below it, which
-    comes from the next occurrence, needs its LCP renewed in the same way.
+    one more than the least LCP since the symbol's previous occurrence, and the suffix below it,
+    which comes from the next occurrence, needs its LCP renewed in the same way.
     """
 
     def __init__(self):
@@ -91,7 +91,7 @@ class _Extension:
     def scan(self, rows: np.ndarray, added: np.ndarray) -> None:
         symbols = np.ascontiguousarray(rows["symbol"])
         by_symbol = np.argsort(symbols, kind="stable")
-        bounds = np.searchsorted(symbols, np.arange(SEPARATOR + 1, dtype=np.uint8), sorter=by_symbol)
+        bounds = symbols.searchsorted(np.arange(SEPARATOR + 1, dtype=np.uint8), sorter=by_symbol)
         by_symbol, counts = by_symbol[: bounds[-1]], np.diff(bounds)
         present = np.flatnonzero(counts)
 

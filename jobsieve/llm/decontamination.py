@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, also where a copy has been edited.
 
 A passage of ``m`` characters and a copy with ``e`` edits share at least ``m + 1 - q * (e + 1)``
-q-grams (the q-gram lemma), on at most ``e + 1`` neighbouring diagonals. So shared q-grams are counted
-in overlapping bands of diagonals, and only the bands that reach the bound are aligned (Rasmussen,
-Stoye and Myers, 2006). The filter loses no match.
+q-grams (the q-gram lemma), on at most ``e + 1`` neighbouring diagonals. So shared q-grams are
+counted in overlapping bands of diagonals, and only the bands that reach the bound are aligned
+(Rasmussen, Stoye and Myers, 2006). The filter loses no match.
 
 The benchmark is indexed in blocks of a bounded size. Each block is broadcast and the documents are
 read once for it; they are never shuffled.
@@ -97,8 +97,8 @@ def _search(batches: Batches, index) -> Iterator[tuple]:
     index = index.value
     for batch in bounded(batches, BYTES_AT_ONCE):
         for rows, passages, edits in index.search(batch["text"]):
-            described = (index.item_ids.take(passages), index.starts[passages], index.chars[passages])
-            yield batch["doc_id"].take(rows), *described, edits
+            places = index.starts[passages], index.chars[passages]
+            yield batch["doc_id"].take(rows), index.item_ids.take(passages), *places, edits
 
 
 class PassageIndex:
@@ -140,7 +140,8 @@ class PassageIndex:
         shifts = gap * np.arange(1, len(offsets))
         for passages, diagonals in self._promising_bands(symbols, offsets, shifts):
             for first in range(0, len(passages), BANDS_AT_ONCE):
-                passage, diagonal = (x[first : first + BANDS_AT_ONCE] for x in (passages, diagonals))
+                part = slice(first, first + BANDS_AT_ONCE)
+                passage, diagonal = passages[part], diagonals[part]
                 row = np.searchsorted(offsets[:-1] + shifts - gap // 2, diagonal, "right") - 1
                 limits = offsets[row], offsets[row + 1]
                 edits = self._align(passage, symbols, diagonal - shifts[row], *limits)
@@ -178,7 +179,8 @@ class PassageIndex:
         places = np.arange(chars.max() + width)[:, None] + diagonals - margin
         inside = (text_starts < places) & (places < text_stops - 1)
         text = np.where(inside, symbols.take(places, mode="clip"), 0)
-        wanted = self.symbols.take(np.arange(chars.max())[:, None] + self.firsts[passages], mode="clip")
+        own_places = np.arange(chars.max())[:, None] + self.firsts[passages]
+        wanted = self.symbols.take(own_places, mode="clip")
 
         costs = np.zeros((width, len(passages)), np.int32)
         steps = np.arange(width, dtype=np.int32)[:, None]

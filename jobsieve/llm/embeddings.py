@@ -154,11 +154,12 @@ def _ordered_blocks(distinct: DataFrame, grid: Grid, block_size: int) -> tuple[D
             for part in each_group(batch.sort_by("group"), "group"):
                 _, points = grid.place(part["embedding"].flatten(), part.num_rows)
                 cells = np.floor(points / grid.epsilon).astype(np.int32)
-                yield *part.columns, listed(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1])
+                offsets = np.arange(len(cells) + 1) * cells.shape[1]
+                yield *part.columns, listed(cells.ravel(), offsets)
 
     def cut_blocks(batches: Batches) -> Iterator[list]:
         groups = (part for batch in batches for part in each_group(batch, "group"))
-        cuts = (part.slice(n, block_size) for part in groups for n in range(0, len(part), block_size))
+        cuts = (own.slice(n, block_size) for own in groups for n in range(0, len(own), block_size))
         for place, block in enumerate(cuts):
             values = block["embedding"].flatten()
             _, points = grid.place(values, block.num_rows)

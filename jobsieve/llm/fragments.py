@@ -1,9 +1,9 @@
 """Cutting texts into fragments, such that equal windows of bytes can be found in the same shard.
 
 A window's anchor is the leftmost one with the least hash among its ``spread`` longest substrings
-that leave room for ``spread - 1`` more bytes (a minimizer; Roberts et al., 2004). Equal windows have
-equal anchors, at the same place. A fragment is a run of windows with the same anchor, so each window
-lies in exactly one, and only fragments with equal anchors need to be compared.
+that leave room for ``spread - 1`` more bytes (a minimizer; Roberts et al., 2004). Equal windows
+have equal anchors, at the same place. A fragment is a run of windows with the same anchor, so each
+window lies in exactly one, and only fragments with equal anchors need to be compared.
 """
 
 from collections.abc import Iterator

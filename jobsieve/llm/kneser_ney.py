@@ -62,7 +62,8 @@ def estimate(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
         keys = _hashes(grams)
         rising = np.argsort(keys)
         levels.append(Level(keys[rising], masses[rising], contexts, backoffs))
-        _, examples, counts = np.unique(_hashes(grams[:, 1:]), return_index=True, return_counts=True)
+        shorter = _hashes(grams[:, 1:])
+        _, examples, counts = np.unique(shorter, return_index=True, return_counts=True)
         grams = grams[examples, 1:]
     return levels[::-1]
 
@@ -78,7 +79,8 @@ class Questions:
     def bits(self, model: Sequence[Level]) -> np.ndarray:
         """The surprise of each n-gram's last character after the others."""
         chance = 1 / ALPHABET_SIZE
-        for level, (grams, gram_of), (contexts, context_of) in zip(model, self.grams, self.contexts):
+        orders = zip(model, self.grams, self.contexts)
+        for level, (grams, gram_of), (contexts, context_of) in orders:
             mass = looked_up(level.grams, level.masses, grams, 0)[gram_of]
             backoff = looked_up(level.contexts, level.backoffs, contexts, 1)[context_of]
             chance = mass + backoff * chance

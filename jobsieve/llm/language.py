@@ -69,7 +69,8 @@ def identify_languages(
     share_of = F.create_map(*(F.lit(part) for entry in shares.items() for part in entry))
     sampled = F.col("draw") <= F.try_element_at(share_of.cast("map<string,double>"), "lang")
     models = _fit(rows.where(sampled), order, sample_bytes // max(1, len(shares)))
-    rows = rows.select("doc_id", "text", "has_letter", F.when(~sampled, rows.lang).alias("expected"))
+    expected = F.when(~sampled, F.col("lang")).alias("expected")
+    rows = rows.select("doc_id", "text", "has_letter", expected)
     return _with_rejection(store(_classify(rows, models, order)), false_rejections)
 
 
@@ -150,7 +151,8 @@ def _with_rejection(scored: DataFrame, false_rejections: float) -> DataFrame:
     )
     deviations = (1 / false_rejections - 1) ** 0.5
     excess = entropy - F.col("mean")
-    strays = (excess > MIN_EXCESS_BITS) & (excess * F.sqrt(weight) > deviations * F.sqrt("variance"))
+    unusual = excess * F.sqrt(weight) > deviations * F.sqrt("variance")
+    strays = unusual & (excess > MIN_EXCESS_BITS)
     rejected = ~F.col("has_letter") | strays.eqNullSafe(True)
     return scored.join(F.broadcast(calibration), "lang_pred", "left").select(
         "doc_id", "lang_pred", "score", "cross_entropy", rejected.alias("rejected")

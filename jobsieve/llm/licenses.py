@@ -43,8 +43,8 @@ def scan_licenses(
     the files below it, since its terms replace those of the folders above.
 
     Of several notices in a file or license files in a folder, a license beats a bare reservation of
-    rights, then the one with more matching wording wins, then the last by name. A null text, path or
-    repository is empty. Long texts are searched whole. Repeated rows get the same result, rows
+    rights, then the one with more matching wording wins, then the last by name. A null text, path
+    or repository is empty. Long texts are searched whole. Repeated rows get the same result, rows
     without a ``doc_id`` are left out, other columns are ignored, and no files give no rows.
     """
     steps = F.filter(F.split(F.coalesce("path", F.lit("")), "/"), lambda step: ~step.isin("", "."))
@@ -108,7 +108,7 @@ def _term_frequencies(rows: DataFrame, text: str, *keys: str) -> DataFrame:
 
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per ``term``: its ``idf`` among licenses, and its ``postings`` in the templates' unit vectors.
+    """Per ``term``: its ``idf`` among licenses, and its ``postings`` in templates' unit vectors.
 
     The IDF is scaled so that a term of no template has 1.
     """
@@ -124,8 +124,8 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
     terms = _term_frequencies(rows.coalesce(1), "text", "template", "license")
     licenses = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     everywhere = F.lit(1 + len(templates))
-    terms = terms.withColumn("idf", (1 + F.ln(everywhere / (1 + licenses))) / (1 + F.ln(everywhere)))
-    terms = _unit_weights(terms, "template")
+    idf = (1 + F.ln(everywhere / (1 + licenses))) / (1 + F.ln(everywhere))
+    terms = _unit_weights(terms.withColumn("idf", idf), "template")
     posting = F.struct("template", "license", "norm", "weight")
     return terms.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 

@@ -68,7 +68,7 @@ class MinHash:
         return hashes[run_starts(hashes)]
 
     def similar_pairs(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The places of all pairs of shingle sets whose Jaccard similarity reaches the threshold."""
+        """The places of all pairs of sets whose Jaccard similarity reaches the threshold."""
         sizes, shingles = np.array([len(shingles) for shingles in sets]), np.concatenate(sets)
         if len(sets) == 2:
             shingles.sort()

@@ -76,7 +76,7 @@ def longer_grams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> Iterato
 
 
 def count_ngrams(docs: DataFrame, order: int = 3) -> NgramCounts:
-    """Count the tokens of all texts: words between ASCII white space, A to Z lower-cased, and an end.
+    """Count all texts' tokens: words between ASCII white space, A to Z lower-cased, and an end.
 
     The vocabulary is exact. The filter holds the counts of all tokens, and those of longer n-grams
     less a discount of one, so an n-gram that occurs once takes no room.

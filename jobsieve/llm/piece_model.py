@@ -106,7 +106,7 @@ class PieceModel:
         return ids, offsets + 2 * np.arange(len(offsets))
 
     def _pair_numbers(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The pairs' places in the merge tables; -1, whose rank is `NO_MERGE`, if they have none."""
+        """The pairs' places in the merge tables, or else -1, whose rank is `NO_MERGE`."""
         return self.pairs.get_indexer(left.astype(np.int64) << 32 | right)
 
     def _merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,7 +195,8 @@ class PieceModel:
         byte_of_id[self.id_of_byte] = np.arange(256)
         apart = np.insert(byte_of_id[ids], offsets, 0)
         mended = apart.tobytes().decode(errors="surrogateescape").encode(errors="replace")
-        return np.delete(np.frombuffer(mended, np.uint8) != apart, offsets + np.arange(len(offsets)))
+        stray = np.frombuffer(mended, np.uint8) != apart
+        return np.delete(stray, offsets + np.arange(len(offsets)))
 
 
 def _surfaces(model: SentencePieceProcessor, pieces: dict[str, int], id_of_byte) -> pa.Array:

@@ -1,13 +1,14 @@
 """Removing every long substring that occurs more than once in a corpus (Lee et al., ACL 2022).
 
-One suffix array of the corpus would need a shuffle per symbol of its longest text. Instead texts are
-cut into `fragments`, which are sharded by their anchors so that equal windows meet. Each shard gets
-its own suffix array from `collection_bwt`, and a window is repeated if its suffix shares the whole
-window with a neighbour there.
-
-Fragments travel as hashes until it is known that they have something to be compared with. Equal ones
-are reduced to one with a count, and an anchor that is still too common is lengthened until it isn't,
-so no passage can overload a task. Only documents with such fragments or with repeats are shuffled.
+One suffix array of the corpus would need a shuffle per symbol of its longest text. Instead texts
+are cut into `fragments`, which are sharded by their anchors so that equal windows meet. Each shard
+gets its own suffix array from `collection_bwt`, and a window is repeated if its suffix shares the
+whole window with a neighbour there.
+
+Fragments travel as hashes until it is known that they have something to be compared with. Equal
+ones are reduced to one with a count, and an anchor that is still too common is lengthened until it
+isn't, so no passage can overload a task. Only documents with such fragments or with repeats are
+shuffled.
 """
 
 from collections.abc import Iterator
@@ -69,7 +70,7 @@ def remove_repeats(
 
 
 def repeated_spans(docs: DataFrame, window: int, spread: int, max_rivals: int) -> DataFrame:
-    """Spans (``doc_id``, ``start``, ``stop``), which may overlap, that cover all repeated windows."""
+    """Possibly overlapping spans (``doc_id``, ``start``, ``stop``) of all repeated windows."""
     fragments = store(cut_fragments(docs, window, spread))
     shared = fragments.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1")
     fragments = store(lookup(fragments, shared.select("anchor"), ["anchor"], "left_semi"))
@@ -103,7 +104,7 @@ def _distinct_fragments(fragments: DataFrame, window: int) -> DataFrame:
 
 
 def _with_rivals(variants: DataFrame) -> DataFrame:
-    """The fragments of anchors with several ``rivals``, of which not all are repeated as a whole."""
+    """The fragments of anchors with several ``rivals``, unless each is repeated as a whole."""
     anchors = variants.groupBy("anchor").agg(F.count("*").alias("rivals"), F.min("copies"))
     anchors = anchors.toDF("anchor", "rivals", "fewest").where("rivals > 1 AND fewest = 1")
     return lookup(variants, anchors.drop("fewest"), ["anchor"], "inner")

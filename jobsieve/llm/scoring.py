@@ -79,8 +79,8 @@ def score_documents(
     """Score each ``text`` with the `count_ngrams` of a training corpus.
 
     Returns ``doc_id``, ``n_tokens``, of which ``n_known`` were seen in training, the exact unigram
-    ``base_score`` and the model's ``score``, both log10 probabilities. ``max_broadcast_bytes`` bounds
-    what is sent to every worker and doesn't change the result.
+    ``base_score`` and the model's ``score``, both log10 probabilities. ``max_broadcast_bytes``
+    bounds what is sent to every worker and doesn't change the result.
 
     A null or empty text has one token, its end, and long texts count whole. Repeated rows all count
     in training, and give one row here. Rows without a ``doc_id`` are left out, other columns are
@@ -90,7 +90,9 @@ def score_documents(
     fits = counts.filter_bytes <= max_broadcast_bytes
     scores = (_score_by_broadcast if fits else _score_by_shuffle)(docs, counts, smoothing)
     scores = store(scores).groupBy("doc_id").agg(F.max("score").alias("score"))
-    return _unigram_scores(docs, counts, smoothing, max_broadcast_bytes // 128).join(scores, "doc_id")
+    # The table of common tokens, at 16 bytes each, may be an eighth of the filter's bound.
+    unigram_scores = _unigram_scores(docs, counts, smoothing, max_broadcast_bytes // (8 * 16))
+    return unigram_scores.join(scores, "doc_id")
 
 
 def _score_by_broadcast(docs: DataFrame, counts: NgramCounts, smoothing: Smoothing) -> DataFrame:
@@ -101,8 +103,9 @@ def _score_by_broadcast(docs: DataFrame, counts: NgramCounts, smoothing: Smoothi
         probe = shared.value.levels
         for batch in bounded(batches, BYTES_AT_ONCE):
             distinct, places, offsets = tokenize(batch["text"])
-            longer = [partial(probe, key) for key, _ in longer_grams(distinct[places], offsets, order)]
-            yield batch["doc_id"], smoothing.log_chances(probe(distinct)[places], longer, offsets, total)
+            grams = longer_grams(distinct[places], offsets, order)
+            levels, longer = probe(distinct)[places], [partial(probe, keys) for keys, _ in grams]
+            yield batch["doc_id"], smoothing.log_chances(levels, longer, offsets, total)
 
     return map_batches(docs, score, _SCORES)
 
@@ -125,7 +128,8 @@ def _score_by_shuffle(docs: DataFrame, counts: NgramCounts, smoothing: Smoothing
     order, total = counts.order, smoothing.unigram_total(counts)
 
     def score(rows: pa.RecordBatch) -> Iterator[tuple]:
-        for batch in each_group(rows.sort_by([("batch", "ascending"), ("shard", "ascending")]), "batch"):
+        rows = rows.sort_by([("batch", "ascending"), ("shard", "ascending")])
+        for batch in each_group(rows, "batch"):
             offsets = offsets_of(batch["lengths"].flatten().to_numpy())
             places, answered = unpacked(batch["data"][:1], np.uint32), batch["data"][1:]
             levels = unpacked(answered, np.uint8)[places].reshape(order, -1)
@@ -200,7 +204,8 @@ def _unigram_scores(
 def _highest_rare_count(counts: NgramCounts, max_common: int) -> int:
     """A count that at most ``max_common`` tokens exceed, from a histogram with a bin per level."""
     if counts.distinct_tokens > max_common:
-        bins = counts.vocabulary().groupBy(F.floor(F.log2("count"))).agg(F.max("count"), F.count("*"))
+        levels = counts.vocabulary().groupBy(F.floor(F.log2("count")))
+        bins = levels.agg(F.max("count"), F.count("*"))
         for _, highest, tokens in sorted(bins.collect(), reverse=True):
             max_common -= tokens
             if max_common < 0:

@@ -2,8 +2,8 @@
 
 Equal fingerprints are reduced to one. The 64 bits are cut into ``radius + k`` parts, of which two
 close fingerprints agree in at least ``k``, so they meet in a bucket of one of the tables keyed by
-``k`` parts (Manku et al., WWW 2007). ``k`` rises with the corpus to keep buckets small, and a bucket
-that is crowded all the same is cut into tiles; neither changes the result.
+``k`` parts (Manku et al., WWW 2007). ``k`` rises with the corpus to keep buckets small, and a
+bucket that is crowded all the same is cut into tiles; neither changes the result.
 
 Inside a task, blocks of 64 fingerprints are stored as 64 bit planes. A fingerprint is compared with
 a whole block by feeding the planes' mismatches to carry-save counters, and the block is abandoned
@@ -43,8 +43,8 @@ def simhash_duplicates(
     id, and ``kept``, true for that document. A task compares about ``2 * tile_size`` at once.
 
     A null, empty or blank text has the fingerprint zero and links like any other. Long texts count
-    whole, and a tied bit is 0. Repeated rows get the same result, rows without a ``doc_id`` are left
-    out, other columns are ignored, and an empty table gives an empty result.
+    whole, and a tied bit is 0. Repeated rows get the same result, rows without a ``doc_id`` are
+    left out, other columns are ignored, and an empty table gives an empty result.
     """
     prints = store(fingerprint_documents(docs, shingle_words))
     distinct, found = store_measured(

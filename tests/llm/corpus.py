@@ -15,12 +15,14 @@ SYLLABLES = {
 }
 ODD_TEXTS = [None, "", " ", "\n\n", "\x00", "a", "😀 日本語 İß\r\n \xa0x", "12 34"]
 # Names that the operators use for columns of their own.
-CLASHING = ("row", "line", "lines", "score", "anchor", "kept", "removed", "_word", "_spread", "start")
+CLASHING = "row line lines score anchor kept removed start _word _spread".split()
 
 
 def prose(random: Random, words: int, language: str = "north") -> str:
     syllables = SYLLABLES[language].split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(random: Random, text: str, edits: int) -> str:

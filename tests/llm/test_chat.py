@@ -5,7 +5,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from jobsieve.llm.chat import PARTS, PartVisitor, format_conversations, read_trained_text, read_turns
+from jobsieve.llm.chat import (
+    PARTS,
+    PartVisitor,
+    format_conversations,
+    read_trained_text,
+    read_turns,
+)
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, grouped, records
 
@@ -71,9 +77,11 @@ def test_hostile_turns_are_read_back_exactly(turns_per_segment):
         for turn in range(conversation * 3 + 1)
     ] + [(99, 0, "assistant", "<" + "\\" * 500_000 + "|"), (99, 1, "assistant", None)]
     rows = frame([(*turn[:3], [said(turn[3])]) for turn in reversed(turns)], TURNS)
-    formatted = format_conversations(with_clashing_columns(rows), turns_per_segment=turns_per_segment)
+    rows = with_clashing_columns(rows)
+    formatted = format_conversations(rows, turns_per_segment=turns_per_segment)
     text, spans = F.col("text"), F.col("loss_spans")
-    read = formatted.withColumns({"turns": read_turns(text), "loss": read_trained_text(text, spans)})
+    read_back = {"turns": read_turns(text), "loss": read_trained_text(text, spans)}
+    read = formatted.withColumns(read_back)
     found = grouped(records(read.orderBy("segment")), "conv_id")
     assert len(found) == 21
     for conversation, segments in found.items():

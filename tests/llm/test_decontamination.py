@@ -37,7 +37,8 @@ def test_matches_equal_brute_force(monkeypatch, block_chars, hits_at_once):
     texts = [*ODD_TEXTS, items[1].upper().replace(" ", ", "), items[2][:60], items[2][60:]]
     for _ in range(90):
         copy = edited(random, item := random.choice(items), random.randrange(len(item) // 5))
-        texts.append(prose(random, random.randrange(3) * 9) + copy + prose(random, random.randrange(2)))
+        before, after = prose(random, random.randrange(3) * 9), prose(random, random.randrange(2))
+        texts.append(before + copy + after)
     items += [None, "", "too short"]
 
     expected = {}

@@ -29,7 +29,7 @@ def test_links_and_components_equal_brute_force(monkeypatch, block_size, leaf_si
     centres = random.normal(size=(25, 12)) * np.geomspace(1, 0.1, 12)
     vectors = centres[random.zipf(1.4, 500) % 25] + random.normal(scale=0.09, size=(500, 12))
     vectors = (vectors * random.uniform(0.1, 9, (500, 1))).tolist()
-    odd = [None, [], [0.0] * 12, [None] * 12, [np.nan] * 12, [np.inf] * 12, [1e30, 1e30], [2.0, 2.1]]
+    odd = [None, [], [1e30, 1e30], [2.0, 2.1], *([x] * 12 for x in (0.0, None, np.nan, np.inf))]
     rows = [(vector, [0, 0, 0, 1, None][n % 5]) for n, vector in enumerate(vectors)]
     rows += [(vector, 0) for vector in odd * 2 + vectors[:1] * 40]
     table = frame([(300 - n, *row) for n, row in enumerate(rows)], SCHEMAS["embeddings"])

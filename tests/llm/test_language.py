@@ -62,7 +62,8 @@ def test_a_tie_goes_to_the_first_language_also_for_repeated_rows():
 
 def test_no_labels_and_no_rows():
     found = identify_languages(frame([(1, "word", None), (2, "1", None)], SCHEMA))
-    assert bag(found, "doc_id", "lang_pred", "rejected") == {(1, "und", False): 1, (2, "und", True): 1}
+    verdicts = bag(found, "doc_id", "lang_pred", "rejected")
+    assert verdicts == {(1, "und", False): 1, (2, "und", True): 1}
     assert not records(identify_languages(no_documents()))
 
 

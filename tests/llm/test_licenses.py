@@ -1,4 +1,4 @@
-"""Notices are matched by their TF-IDF cosine, and folders hand licenses down. All files are made up."""
+"""Notices match by TF-IDF cosine, and folders hand licenses down. All files are made up."""
 
 from collections import Counter
 from itertools import pairwise

@@ -32,7 +32,8 @@ def jaccard(a: set, b: set) -> float:
 @pytest.mark.parametrize("words, edits", [(9, 1), (60, 10), (400, 45)])
 def test_bands_catch_pairs_just_above_the_threshold(words, edits):
     random = Random(words)
-    pairs = [(line := prose(random, words, "east"), edited(random, line, edits)) for _ in range(900)]
+    lines = (prose(random, words, "east") for _ in range(900))
+    pairs = [(line, edited(random, line, edits)) for line in lines]
     pairs = [pair for pair in pairs if 0.8 <= jaccard(*map(shingles, pair)) < 0.85]
     left, right = (MinHash().band_keys(pa.array(lines)) for lines in zip(*pairs))
     assert len(pairs) > 100

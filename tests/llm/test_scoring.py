@@ -24,7 +24,7 @@ class PlainModel:
     """The same trigram model over exact counts in a dictionary."""
 
     def __init__(self, texts: list[str | None]):
-        self.counts = Counter(gram for text in texts for grams in self.grams(text) for gram in grams)
+        self.counts = Counter(gram for text in texts for ends in self.grams(text) for gram in ends)
         unigrams = [count for gram, count in self.counts.items() if len(gram) == 1]
         self.tokens, self.total = sum(unigrams), sum(unigrams) + 0.1 * (len(unigrams) + 1)
 
@@ -73,7 +73,8 @@ def test_scores_equal_the_plain_model_whether_broadcast_or_shuffled(monkeypatch)
     expected = {n: pytest.approx({"doc_id": n} | model.score(text)) for n, text in enumerate(texts)}
     assert counts.total_tokens == model.tokens
     for limit in (1 << 30, 4096):
-        assert by_id(score_documents(documents(texts), counts, max_broadcast_bytes=limit)) == expected
+        scores = score_documents(documents(texts), counts, max_broadcast_bytes=limit)
+        assert by_id(scores) == expected
 
 
 def test_repeated_rows_no_training_and_no_rows():

@@ -33,7 +33,8 @@ def test_bit_sliced_counters_give_the_hamming_distance(radius):
     flips = np.random.default_rng(radius).random((128, 64)) < (radius + 1) / 128
     prints = np.packbits(flips, axis=1).view(np.int64).ravel() ^ -0x123456789ABCDEF
     queries, blocks = np.repeat(prints, 2), np.tile([0, 1], 128)
-    hits, lanes = close_lanes(queries, bit_planes(prints), blocks, ~np.zeros(256, np.uint64), radius)
+    all_lanes = ~np.zeros(256, np.uint64)
+    hits, lanes = close_lanes(queries, bit_planes(prints), blocks, all_lanes, radius)
     distances = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64))
     assert np.array_equal(hits * 64 + lanes, np.flatnonzero(distances <= radius))
 
