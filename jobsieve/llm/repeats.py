@@ -126,7 +126,7 @@ def _spans_by_suffix_array(fragments: DataFrame, count: int, window: int, spread
     search = partial(_search_shard, window=window, spread=spread, folder_uri=folder_uri)
     tasks = max(spark.sparkContext.defaultParallelism, count // FRAGMENTS_PER_TASK)
     shards = fragments.select("anchor", "doc_id", "start", "lead", "bytes")
-    return map_groups(shards, "anchor", search, "doc_id bigint, start int, stop int", tasks)
+    return store(map_groups(shards, "anchor", search, "doc_id bigint, start int, stop int", tasks))
 
 
 @contextmanager
