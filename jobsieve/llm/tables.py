@@ -15,7 +15,9 @@ SCHEMAS = {
 }
 
 # About this much of compressed text is worth a task of its own.
-BYTES_PER_TASK = 512 * 1024
+BYTES_PER_TASK = 512 << 10
+# A file larger than this has several row groups, which Spark deals out by itself.
+ROW_GROUP_BYTES = 128 << 20
 
 # Once a table is written, nothing reads the shuffle files that led to it.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -30,9 +32,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents. One small file may be a single row group, so it is dealt out to the cores."""
     docs = read_corpus_table(spark, data_dir, "documents")
     location = table_location(spark, data_dir, "documents")
-    worthwhile = location.size() // BYTES_PER_TASK if location.is_file() else 0
-    tasks = min(worthwhile, spark.sparkContext.defaultParallelism)
-    return docs.repartition(tasks) if 1 < worthwhile <= 256 else docs
+    if not location.is_file() or location.size() > ROW_GROUP_BYTES:
+        return docs
+    tasks = min(location.size() // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return docs.repartition(tasks) if tasks > 1 else docs
 
 
 def whole_text(name: str = "text") -> Column:
