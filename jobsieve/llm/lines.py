@@ -1,8 +1,8 @@
 """Removing lines that repeat, or nearly repeat, an earlier line of the corpus.
 
 Lines are known by a 64-bit hash, so exact copies are one line from the start. Their `minhash` bands
-are shuffled as packed arrays to find the buckets that hold two different lines, and only those lines'
-texts are fetched. Pairs within a bucket are verified by their exact Jaccard similarity, and
+are shuffled as packed arrays to find the buckets that hold two different lines, and only those
+lines' texts are fetched. Pairs within a bucket are verified by their exact Jaccard similarity, and
 `union_find` joins the links into components.
 
 A bucket too large for one task is cut into shares. Each share is first verified together with the
@@ -24,12 +24,13 @@ from jobsieve.llm.minhash import MinHash
 from jobsieve.llm.screened_joins import matched, screen
 from jobsieve.llm.tables import read_documents, store, store_measured, texts
 from jobsieve.llm.tasks import Batches, each_group, map_batches, map_groups, numbers
-from jobsieve.llm.union_find import POINTERS, find_roots, unite, with_root
+from jobsieve.llm.union_find import POINTERS, find_roots, unite, with_more_links, with_root
 from jobsieve.operators.columns import with_computed
 from jobsieve.operators.joins import lookup
 
 BYTES_AT_ONCE = 1 << 17
 BAND_KEYS_PER_SHARD = 1 << 19
+_LOW_HALF = (1 << 32) - 1
 
 
 def duplicate_lines(
@@ -37,9 +38,9 @@ def duplicate_lines(
 ) -> DataFrame:
     """Find all but the first line, by ``doc_id`` and place, of each component of similar lines.
 
-    Returns ``doc_id`` and the numbers of those lines, from 0, as ``removed``, for the documents that
-    have any; `without_lines` takes them out. A task verifies about ``2 * share_size`` lines
-    together, which doesn't change the result.
+    Returns ``doc_id`` and the numbers of those lines, from 0, as ``removed``, for the documents
+    that have any; `without_lines` takes them out. A bucket of more than ``share_size`` lines is cut
+    into shares.
 
     Lines end at a line feed. Blank ones always stay, so null and empty texts lose nothing. A line
     shorter than a shingle only matches its exact copies, and long lines count whole. Repeated rows
@@ -50,7 +51,8 @@ def duplicate_lines(
     roots = line_components(docs, found["lines"], minhash, share_size)
     places = store(with_root(places, roots, "line", "component").drop("line"))
     place = F.struct("doc_id", "line_no")
-    firsts = places.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("size"))
+    firsts = places.groupBy("component").agg(F.min(place), F.count("*"))
+    firsts = firsts.toDF("component", "first", "size")
     later = lookup(places, firsts.where("size > 1"), ["component"], "inner")
     later = later.where(place != F.col("first")).groupBy("doc_id")
     return store(later.agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
@@ -94,21 +96,19 @@ def line_components(docs: DataFrame, lines: int, minhash: MinHash, share_size: i
     members = store(_bucket_members(docs, lines, minhash))
     wanted = store(members.select("line").distinct())
     sources = matched(_lines(docs).select("line", "text"), wanted, "line", "left_semi")
-    verify = partial(_verify, sources=store(sources.dropDuplicates(["line"])), minhash=minhash)
+    sources = store(sources.dropDuplicates(["line"]))
 
     shares = F.ceil(F.count("*") / share_size).alias("shares")
     sizes = members.groupBy("bucket").agg(shares, F.min("line").alias("leader"))
     crowded, found = store_measured(sizes.where("shares > 1"), buckets=F.count("*"))
     members = lookup(members, crowded, ["bucket"])
-    groups = members.groupBy("bucket", "leader", F.pmod("line", "shares")).agg(
-        F.array_compact(F.array_union(F.collect_set("line"), F.array("leader"))).alias("lines")
-    )
-    roots = find_roots(verify(groups))
+    roots = find_roots(_verify(_led_groups(members), sources, minhash))
     if not found["buckets"]:
         return roots
     members = members.where(F.col("shares").isNotNull()).select("bucket", "line")
-    tiles = _open_tiles(store(with_root(members, roots, "line", "root")), share_size)
-    return find_roots(verify(tiles).union(roots))
+    members = store(with_root(members, roots, "line", "root"))
+    _, sources = screen(sources, members, "line")
+    return with_more_links(roots, _verify(_open_tiles(members, share_size), sources, minhash))
 
 
 def _bucket_members(docs: DataFrame, lines: int, minhash: MinHash) -> DataFrame:
@@ -116,12 +116,13 @@ def _bucket_members(docs: DataFrame, lines: int, minhash: MinHash) -> DataFrame:
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shards = max(cores, lines * minhash.bands // BAND_KEYS_PER_SHARD)
     route = partial(_route_bands, minhash=minhash, shards=shards)
-    schema = "shard bigint, buckets binary, lines binary"
+    schema = "shard bigint, tags binary, lines binary"
     bands = map_batches(_lines(docs).select("line", "text"), route, schema)
-    return map_groups(bands, "shard", _collisions, "bucket bigint, line bigint").distinct()
+    return map_groups(bands, "shard", _collisions, "bucket bigint, line bigint", shards).distinct()
 
 
 def _route_bands(batches: Batches, minhash: MinHash, shards: int) -> Iterator[tuple]:
+    """A bucket is a shard's number, which is the high half of ``shard``, and a 32-bit tag."""
     for batch in batches:
         _, firsts = np.unique(batch["line"].to_numpy(), return_index=True)
         chars = pc.utf8_length(batch["text"]).to_numpy()
@@ -130,35 +131,48 @@ def _route_bands(batches: Batches, minhash: MinHash, shards: int) -> Iterator[tu
             continue
         batch = batch.take(firsts)
         parts = slices(chars[firsts] + minhash.bands * minhash.rows, BYTES_AT_ONCE)
-        buckets = np.concatenate([minhash.band_keys(batch["text"][part]) for part in parts]).ravel()
-        order = np.argsort(buckets)
-        buckets, lines = buckets[order], batch["line"].to_numpy()[order // minhash.bands]
+        keys = np.concatenate([minhash.band_keys(batch["text"][part]) for part in parts]).ravel()
+        order = np.argsort(keys)
+        keys, lines = keys[order], batch["line"].to_numpy()[order // minhash.bands]
 
         # Two lines tell a bucket's shard that it is shared. If there are two more or many, they
-        # show the same in any other shard, which keeps a hot bucket from filling its own.
-        _, sizes = runs(buckets)
+        # show the same by themselves, so a salt keeps a hot bucket from filling its shard.
+        _, sizes = runs(keys)
         surplus = (ranges(0, sizes) >= 2) & np.repeat(sizes >= 4, sizes)
-        shard = (scaled(buckets, shards) + surplus * (int(lines.sum()) % shards)) % shards
-        order = np.argsort(shard, kind="stable")
+        shard = scaled(keys, shards) << 32 | surplus * (lines.sum() & _LOW_HALF)
+        order = np.argsort(surplus, kind="stable")
         offsets = np.append(run_starts(shard[order]), len(order))
-        columns = (packed(values[order], offsets) for values in (buckets, lines))
+        columns = (packed(values[order], offsets) for values in (keys.astype(np.uint32), lines))
         yield shard[order[offsets[:-1]]], *columns
 
 
 def _collisions(batch: pa.RecordBatch) -> Iterator[tuple]:
     for shard in each_group(batch, "shard"):
-        buckets, lines = (unpacked(shard[name], np.int64) for name in ("buckets", "lines"))
-        order = np.argsort(buckets)
-        buckets, lines = buckets[order], lines[order]
-        starts, sizes = runs(buckets)
-        differing = np.flatnonzero((buckets[1:] == buckets[:-1]) & (lines[1:] != lines[:-1]))
+        tags, lines = unpacked(shard["tags"], np.uint32), unpacked(shard["lines"], np.int64)
+        order = np.argsort(tags)
+        tags, lines = tags[order], lines[order]
+        starts, sizes = runs(tags)
+        differing = np.flatnonzero((tags[1:] == tags[:-1]) & (lines[1:] != lines[:-1]))
         shared = np.unique(np.searchsorted(starts, differing, "right") - 1)
         members = ranges(starts[shared], sizes[shared])
-        yield buckets[members], lines[members]
+        yield tags[members] | np.int64(shard["shard"][0].as_py() & ~_LOW_HALF), lines[members]
+
+
+def _led_groups(members: DataFrame) -> DataFrame:
+    """The ``lines`` of each share with its bucket's least line.
+
+    Bands mostly repeat each other. Shares with the same least line, of which there is at most one
+    per band, are therefore verified as one group, so that a text travels only once for them.
+    """
+    shares = members.groupBy("bucket", "leader", F.pmod("line", "shares").alias("share")).agg(
+        F.array_compact(F.array_union(F.collect_set("line"), F.array("leader"))).alias("lines")
+    )
+    merged = F.array_distinct(F.flatten(F.collect_set("lines")))
+    return shares.groupBy(F.array_min("lines"), "share").agg(merged.alias("lines"))
 
 
 def _open_tiles(members: DataFrame, share_size: int) -> DataFrame:
-    """The ``lines`` of any two shares of a bucket, unless both lie in the bucket's main component."""
+    """The ``lines`` of any two shares of a bucket, unless both lie in its largest component."""
     components = members.groupBy("bucket", "root").count()
     inside, outside = F.max("count"), F.sum("count") - F.max("count")
     buckets = components.groupBy("bucket").agg(
@@ -177,7 +191,7 @@ def _open_tiles(members: DataFrame, share_size: int) -> DataFrame:
 
 
 def _verify(groups: DataFrame, sources: DataFrame, minhash: MinHash) -> DataFrame:
-    """A spanning forest of the similar pairs in each group. Several bands often give one group."""
+    """A spanning forest of the similar pairs in each group."""
     groups = groups.select(F.sort_array("lines").alias("lines")).distinct()
     members = groups.select(F.xxhash64("lines").alias("group"), F.explode("lines").alias("line"))
 

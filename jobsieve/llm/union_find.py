@@ -23,7 +23,7 @@ POINTERS = "node bigint, parent bigint"
 
 
 def unite(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unite linked ids in memory. Returns the ids that aren't their set's smallest, and that one."""
+    """Unite linked ids in memory. Returns all but each set's smallest id, and that one for each."""
     ids, places = np.unique(np.concatenate([left, right]), return_inverse=True)
     left, right = places[: len(left)], places[len(left) :]
     parent = np.arange(len(ids))
@@ -44,7 +44,8 @@ def find_roots(pointers: DataFrame) -> DataFrame:
     """
     forest, found = store_measured(pointers, unsettled=F.count("*"))
     while found["unsettled"]:
-        united = map_groups(_halve_paths(forest), "node", _unite_parents, f"{POINTERS}, moved boolean")
+        schema = f"{POINTERS}, moved boolean"
+        united = map_groups(_halve_paths(forest), "node", _unite_parents, schema)
         forest, found = store_measured(united, unsettled=F.count_if("moved"))
     return forest.select("node", F.col("parent").alias("root"))
 
@@ -55,6 +56,14 @@ def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFr
     return joined.withColumn(name, F.coalesce(name, node))
 
 
+def with_more_links(roots: DataFrame, pointers: DataFrame) -> DataFrame:
+    """The ``roots`` once more `POINTERS` are added. Only the trees' roots go through the passes."""
+    ends = with_root(with_root(pointers, roots, "node", "a"), roots, "parent", "b").where("a != b")
+    between = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
+    merged = find_roots(between.distinct())
+    return merged.union(with_root(roots, merged, "root", "merged").select("node", "merged"))
+
+
 def _halve_paths(forest: DataFrame) -> DataFrame:
     onward = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
     return lookup(forest.select("node", "parent"), onward, ["parent"]).select(
