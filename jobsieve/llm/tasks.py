@@ -13,9 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jobsieve.llm.arrays import run_starts, slices
+from jobsieve.session import shuffle_partitions
 
 Batches = Iterable[pa.RecordBatch]
 
+# The session's shuffle partitions suit the cluster, so no step takes many times more tasks.
+MAX_TASKS_PER_PARTITION = 4
+
 
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str
@@ -48,7 +52,8 @@ def map_groups(
         for batch in _whole_groups(batches, key):
             yield from work(batch)
 
-    dealt = rows.repartition(tasks, key) if tasks else rows.repartition(key)
+    most = MAX_TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    dealt = rows.repartition(min(tasks, most), key) if tasks else rows.repartition(key)
     return map_batches(dealt.sortWithinPartitions(key), run, schema)
 
 
