@@ -92,14 +92,17 @@ def _follow_chains(
     ranked = nodes.select("_key", "_at", "_rows", F.struct(*order, "_at").alias("_rank"))
     firsts = ranked.groupBy("_key").agg(F.min("_rank")["_at"].alias("_at"), F.lit(1).alias("turn"))
     chains = _successors(ranked, gap).join(firsts, ["_key", "_at"], "left")
-    accepted = _number_by_doubling(chains, cap)
-    return nodes.join(accepted, ["_key", "_at"]).select(*rows.columns, "turn", "suppressed")
+    accepted = nodes.join(_number_by_doubling(chains, cap), ["_key", "_at"])
+    left_to_next = F.when(F.col("turn") == F.lit(cap), 0).otherwise(F.col("_due_rows"))
+    suppressed = (F.col("_following") - left_to_next).alias("suppressed")
+    return accepted.select(*rows.columns, "turn", suppressed)
 
 
 def _successors(nodes: DataFrame, gap: timedelta) -> DataFrame:
-    """Each node's successor ``_to``, and the rows ``suppressed`` before it, in one pass backwards.
+    """Each node's successor ``_to``, its ``_following`` rows and the ``_due_rows`` among them.
 
-    Every node sends a probe ``gap`` ahead, which reads off the first of the nodes from there on.
+    Every node sends a probe ``gap`` ahead. One pass backwards tells it the first node from there
+    on.
     """
     probes = nodes.select("_key", "_at", (F.col("_at") + F.lit(gap)).alias("_due"))
     is_probe = F.col("_due").isNotNull()
@@ -109,10 +112,10 @@ def _successors(nodes: DataFrame, gap: timedelta) -> DataFrame:
     seen = look_back(
         merged, ["_key"], ["_back", "_probe"], _first=Smallest("_rank"), _later=Total("_rows")
     )
-    between = F.when(is_probe, -F.col("_later")).otherwise(F.col("_later") + F.col("_rows") - 1)
     return seen.groupBy("_key", "_at").agg(
         F.max(F.when(is_probe, F.col("_first._at"))).alias("_to"),
-        F.sum(between).alias("suppressed"),
+        F.max(F.col("_later") + F.col("_rows") - 1).alias("_following"),
+        F.max(F.when(is_probe, F.col("_later"))).alias("_due_rows"),
     )
 
 
@@ -135,7 +138,8 @@ def _number_by_doubling(chains: DataFrame, cap: int | None) -> DataFrame:
             "_key",
             "_at",
             F.col("_beyond").alias("_to"),
-            "suppressed",
+            "_following",
+            "_due_rows",
             F.coalesce("turn", F.col("_from") + stride).alias("turn"),
         )
         stride *= 2
