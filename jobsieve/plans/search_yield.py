@@ -1,17 +1,18 @@
 """What searches, distances and keywords bring in, for tuning the search plan."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import or_default
 from jobsieve.functions.times import whole_seconds_between
 from jobsieve.operators.groups import first_per_group
 from jobsieve.operators.joins import lookup
+from jobsieve.operators.running import count_of, look_back
 from jobsieve.plans.cards import PLACE, SEARCH, SEEN_ORDER, identified, with_job_id
 from jobsieve.plans.configuration import DEFAULT_LOCATION_LIMIT
 from jobsieve.plans.screening import read_cards_and_entries
 from jobsieve.sources.landed import read_table
-from jobsieve.workspace import materialize
+from jobsieve.workspace import materialize, materialize_counted
 
 # A collector opens no further page of a search after this long.
 SEARCH_BUDGET_SECONDS = 3600
@@ -109,25 +110,19 @@ def search_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolled_up(read_table(spark, data_dir, "job_cards"))
 
 
-def _shared_jobs(memberships: DataFrame) -> DataFrame:
+def _shared_jobs(memberships: DataFrame, size: int) -> DataFrame:
     """Count the jobs of each pair of keywords.
 
-    Jobs with the same set of keywords are counted together first, so pairs are formed per
-    distinct set and not per job, and every pair formed is a row of the result. A promoted job
-    puts all keywords in one set; sets are therefore cut into tiles that spread over the cluster.
+    A promoted job has all keywords, so a job's keywords are gathered in slices of bounded size, and
+    any two slices make a tile. Equal tiles of different jobs are counted together first, so pairs
+    are formed per distinct tile and not per job, and every pair formed is a row of the result.
     """
-    sets = memberships.groupBy("job_id").agg(F.sort_array(F.collect_list("keyword")).alias("set"))
-    sets = sets.where(F.size("set") > 1).groupBy("set").agg(F.count("*").alias("jobs"))
-
-    def tile_starts(first: Column) -> Column:
-        return F.explode(F.sequence(first, F.size("set"), F.lit(KEYWORDS_PER_TILE)))
-
-    tiles = (
-        sets.withColumn("a", tile_starts(F.lit(1)))
-        .withColumn("b", tile_starts(F.col("a")))
-        .select("jobs", *(F.slice("set", F.col(n), KEYWORDS_PER_TILE).alias(n) for n in "ab"))
-        .hint("rebalance")
-    )
+    ranked = look_back(memberships, ["job_id"], ["keyword"], size, rank=count_of())
+    slices = ranked.groupBy("job_id", F.floor(F.col("rank") / KEYWORDS_PER_TILE))
+    slices = slices.agg(F.sort_array(F.collect_list("keyword")))
+    left, right = (slices.toDF("job_id", f"slice_{side}", side) for side in "ab")
+    tiles = left.join(right, "job_id").where("slice_a <= slice_b")
+    tiles = tiles.groupBy("a", "b").agg(F.count("*").alias("jobs"))
     return (
         tiles.withColumn("keyword_a", F.explode("a"))
         .withColumn("keyword_b", F.explode("b"))
@@ -139,9 +134,10 @@ def _shared_jobs(memberships: DataFrame) -> DataFrame:
 
 def overlaps(cards: DataFrame) -> DataFrame:
     """The Jaccard similarity of the job sets of every two keywords that share a job."""
-    memberships = materialize(identified(cards).select("keyword", "job_id").distinct())
+    memberships = identified(cards).select("keyword", "job_id").distinct()
+    memberships, size = materialize_counted(memberships)
     sizes = memberships.groupBy("keyword").count()
-    pairs = _shared_jobs(memberships)
+    pairs = _shared_jobs(memberships, size)
     for side in "ab":
         pairs = lookup(pairs, sizes.toDF(f"keyword_{side}", f"jobs_{side}"), [f"keyword_{side}"])
     jaccard = F.col("shared") / (F.col("jobs_a") + F.col("jobs_b") - F.col("shared"))
