@@ -19,7 +19,7 @@ from jobsieve.llm.tables import fold_number, read_documents, store, texts
 from jobsieve.llm.tasks import Batches, bounded, broadcast, map_batches, numbers
 
 UNDETERMINED = "und"
-BYTES_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 1 << 19
 # More distinct labels than this are taken for a wrong column.
 MAX_LANGUAGES = 10_000
 # The share of a language's documents that is kept out of the sample, if that makes enough of them.

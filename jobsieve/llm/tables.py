@@ -19,8 +19,12 @@ BYTES_PER_TASK = 512 << 10
 # A file larger than this has several row groups, which Spark deals out by itself.
 ROW_GROUP_BYTES = 128 << 20
 
-# Once a table is written, nothing reads the shuffle files that led to it.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a table is written, nothing reads the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch lies outside the heap several times over, in the JVM and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20,
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,7 +60,7 @@ def fold_number(folds: int) -> Column:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, free their shuffle files, and return a scan of them."""
-    with configured(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with configured(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)
 
 

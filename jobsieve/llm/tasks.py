@@ -31,6 +31,8 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=target)
+        # The worker outlives the task, and would otherwise keep the most that any task has needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
