@@ -4,8 +4,9 @@ A count is quantised to its level, the number of its binary digits, and stored i
 ``(key, 1)`` to ``(key, level)`` are all added. It is read by probing level after level until one is
 missing. A level is never too low, and the chance that it is too high falls geometrically.
 
-The filter has shards, each sized by its own events. An event sets all its bits in one 64-bit word,
-so a probe touches one cache line.
+The filter has shards, each sized by its own events. An event sets a ready-made pattern of bits in
+one 64-bit word (Putze, Sanders and Singler, 2007), and a key's levels lie in consecutive words, so
+that reading a count touches one or two cache lines.
 """
 
 from typing import NamedTuple
@@ -20,6 +21,20 @@ BITS_SET = 5
 MAX_LEVEL = 63
 # The middle of the counts that have each level.
 COUNT_OF_LEVEL = np.append(0, 1.5 * 2.0 ** np.arange(MAX_LEVEL) - 0.5)
+KEYS_AT_ONCE = 1 << 15
+# Keys whose level is known are set aside after every so many probes. It divides `MAX_LEVEL`.
+LEVELS_AT_ONCE = 3
+_PATTERN_BITS = 14
+
+
+def _patterns() -> np.ndarray:
+    """Words with up to `BITS_SET` scattered bits."""
+    draws = np.arange(BITS_SET << _PATTERN_BITS, dtype=np.uint64).reshape(BITS_SET, -1)
+    bits = mixed(mixed(draws * GOLDEN)) >> np.uint64(58)
+    return np.bitwise_or.reduce(np.uint64(1) << bits)
+
+
+_PATTERNS = _patterns()
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
@@ -32,23 +47,33 @@ def split_keys(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return scaled(keys, shards), keys.astype(np.uint32)
 
 
-def _event(tags: np.ndarray, level: int, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of each event among so many ``words``, and its bits in that word."""
-    hashes = mixed((tags + np.uint64(level << 32)) * GOLDEN)
-    choices, masks = mixed(hashes), np.zeros(len(tags), np.uint64)
-    for _ in range(BITS_SET):
-        masks |= np.uint64(1) << (choices >> np.uint64(58))
-        choices <<= np.uint64(6)
-    return scaled(hashes, words), masks
+def _first_events(tags: np.ndarray, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Each tag's word for level 1 in a shard of so many ``words``, and its hash for that level."""
+    hashes = mixed(tags * GOLDEN)
+    return scaled(hashes, words - MAX_LEVEL), mixed(hashes) | np.uint64(1)
+
+
+def _next_masks(hashes: np.ndarray) -> np.ndarray:
+    """The bits of the events with these hashes, which are moved on to the next level in place."""
+    masks = _PATTERNS[(hashes >> np.uint64(64 - _PATTERN_BITS)).view(np.int64)]
+    hashes *= GOLDEN
+    return masks
+
+
+def _no_events(room: int = 0) -> np.ndarray:
+    """A shard with ``room`` for so many events, and for all levels of a key in its last place."""
+    return np.zeros(1 + room * BITS_PER_EVENT // 64 + MAX_LEVEL, np.uint64)
 
 
 def build_shard(tags: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The words of a shard that holds these counts."""
-    levels = level_of(counts)
-    words = np.zeros(1 + int(levels.sum()) * BITS_PER_EVENT // 64, np.uint64)
-    for level in range(1, levels.max(initial=0) + 1):
-        tags, levels = tags[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(words, *_event(tags, level, len(words)))
+    tags, levels = tags[counts > 0], level_of(counts[counts > 0])
+    words = _no_events(int(levels.sum()))
+    firsts, hashes = _first_events(tags, len(words))
+    for below in range(levels.max(initial=0)):
+        np.bitwise_or.at(words[below:], firsts, _next_masks(hashes))
+        onward = np.flatnonzero(levels > below + 1)
+        firsts, hashes, levels = firsts[onward], hashes[onward], levels[onward]
     return words
 
 
@@ -60,20 +85,31 @@ class FrequencyFilter(NamedTuple):
 
     @classmethod
     def of(cls, shards: list[np.ndarray]) -> "FrequencyFilter":
-        shards = [words if len(words) else np.zeros(1, np.uint64) for words in shards]
+        shards = [words if len(words) else _no_events() for words in shards]
         return cls(np.concatenate(shards), offsets_of(np.array([len(words) for words in shards])))
 
     def levels(self, keys: np.ndarray, ceilings: np.ndarray | int = MAX_LEVEL) -> np.ndarray:
-        """The level of each key, probed no further than its ceiling."""
+        """The level of each key, but at most its ceiling. A ceiling of 0 spares the probes."""
         levels, ceilings = np.zeros(len(keys), np.uint8), np.broadcast_to(ceilings, len(keys))
-        asking = np.flatnonzero(ceilings)
-        shard, tags = split_keys(keys[asking], len(self.offsets) - 1)
-        sizes, level = np.diff(self.offsets).astype(np.uint64), 0
-        while len(asking):
-            level += 1
-            word, masks = _event(tags, level, sizes[shard])
-            present = self.words[self.offsets[shard] + word] & masks == masks
-            levels[asking] += present
-            onward = np.flatnonzero(present & (ceilings[asking] > level))
-            asking, shard, tags = asking[onward], shard[onward], tags[onward]
+        asking = np.flatnonzero(ceilings > 0)
+        for start in range(0, len(asking), KEYS_AT_ONCE):
+            part = asking[start : start + KEYS_AT_ONCE]
+            levels[part] = np.minimum(self._probe(keys[part]), ceilings[part])
+        return levels
+
+    def _probe(self, keys: np.ndarray) -> np.ndarray:
+        shard, tags = split_keys(keys, len(self.offsets) - 1)
+        firsts, hashes = _first_events(tags, np.diff(self.offsets)[shard])
+        firsts += self.offsets[shard]
+        levels, asking = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+        for passed in range(0, MAX_LEVEL, LEVELS_AT_ONCE):
+            unbroken, reached = np.ones(len(asking), bool), np.full(len(asking), passed, np.uint8)
+            for below in range(passed, passed + LEVELS_AT_ONCE):
+                masks = _next_masks(hashes)
+                unbroken &= self.words[below:][firsts] & masks == masks
+                reached += unbroken.view(np.uint8)
+            levels[asking], onward = reached, np.flatnonzero(unbroken)
+            if not len(onward):
+                break
+            asking, firsts, hashes = asking[onward], firsts[onward], hashes[onward]
         return levels

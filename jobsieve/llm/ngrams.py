@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from jobsieve.llm.arrays import (
     GOLDEN,
@@ -27,7 +28,7 @@ from jobsieve.llm.arrays import (
 from jobsieve.llm.frequency_filter import build_shard, split_keys
 from jobsieve.llm.tables import store_measured, texts
 from jobsieve.llm.tasks import Batches, bounded, each_group, map_batches, map_groups
-from jobsieve.llm.text import span_hashes, split_words
+from jobsieve.llm.text import split_words
 
 BYTES_AT_ONCE = 4 << 20
 TEXT_BYTES_PER_SHARD = 4 << 20
@@ -58,8 +59,8 @@ def tokenize(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct tokens of some texts, each token's place among them, and the texts' offsets."""
     words = split_words(batch)
     encoded = packed(words.data, words.bounds).dictionary_encode()
-    data, bounds = flat_bytes(encoded.dictionary)
-    distinct = np.append(span_hashes(data, bounds[:-1], bounds[1:] - 1), END)
+    spellings = flat_bytes(encoded.dictionary)[0].tobytes().split()
+    distinct = np.append(np.fromiter(map(xxh64_intdigest, spellings), np.uint64), END)
     places = np.insert(encoded.indices.to_numpy(), words.offsets[1:], len(distinct) - 1)
     return distinct, places, words.offsets + np.arange(len(words.offsets))
 

@@ -35,6 +35,11 @@ from jobsieve.operators.joins import lookup
 
 BYTES_AT_ONCE = 2 << 20
 _SCORES = "doc_id bigint, score double"
+# ``gain`` is what the common tokens add to the score of an unknown text; the others are ``rare``.
+_GAINS = "doc_id bigint, n_tokens bigint, gain double, rare array<bigint>"
+
+# Makes columns with a value per text from what `tokenize` returns.
+Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple]
 
 
 @dataclass(frozen=True)
@@ -86,28 +91,42 @@ def score_documents(
     in training, and give one row here. Rows without a ``doc_id`` are left out, other columns are
     ignored, and no rows give no rows. Without training texts, every score is 0.
     """
-    docs = texts(docs)
-    fits = counts.filter_bytes <= max_broadcast_bytes
-    scores = (_score_by_broadcast if fits else _score_by_shuffle)(docs, counts, smoothing)
-    scores = store(scores).groupBy("doc_id").agg(F.max("score").alias("score"))
+    docs, vocabulary = texts(docs), counts.vocabulary()
     # The table of common tokens, at 16 bytes each, may be an eighth of the filter's bound.
-    unigram_scores = _unigram_scores(docs, counts, smoothing, max_broadcast_bytes // (8 * 16))
-    return unigram_scores.join(scores, "doc_id")
+    is_common = F.col("count") > _highest_rare_count(counts, max_broadcast_bytes // (8 * 16))
+    unigrams = _common_token_gains(vocabulary.where(is_common), smoothing.pseudo_count)
+    if counts.filter_bytes <= max_broadcast_bytes:
+        model = _score_by_broadcast(counts, smoothing)
+        partly = _measure(docs, [unigrams, model], f"{_GAINS}, score double")
+    else:
+        scores = store(_score_by_shuffle(docs, counts, smoothing))
+        scores = scores.groupBy("doc_id").agg(F.max("score").alias("score"))
+        partly = _measure(docs, [unigrams], _GAINS).join(scores, "doc_id")
+    return _with_base_score(partly, vocabulary.where(~is_common), counts, smoothing)
+
+
+def _measure(docs: DataFrame, measures: list[Measure], schema: str) -> DataFrame:
+    """A stored row per document with the columns of all ``measures``, which share its tokens."""
+
+    def measure_all(batches: Batches) -> Iterator[tuple]:
+        for batch in bounded(batches, BYTES_AT_ONCE):
+            tokens = tokenize(batch["text"])
+            yield batch["doc_id"], *(column for measure in measures for column in measure(*tokens))
+
+    measured = map_batches(docs, measure_all, schema)
+    return store(last_per_group(measured, ["doc_id"], measured.columns[1:]))
 
 
-def _score_by_broadcast(docs: DataFrame, counts: NgramCounts, smoothing: Smoothing) -> DataFrame:
-    shared = broadcast(docs.sparkSession, _whole_filter(counts))
+def _score_by_broadcast(counts: NgramCounts, smoothing: Smoothing) -> Measure:
+    shared = broadcast(counts.table.sparkSession, _whole_filter(counts))
     order, total = counts.order, smoothing.unigram_total(counts)
 
-    def score(batches: Batches) -> Iterator[tuple]:
-        probe = shared.value.levels
-        for batch in bounded(batches, BYTES_AT_ONCE):
-            distinct, places, offsets = tokenize(batch["text"])
-            grams = longer_grams(distinct[places], offsets, order)
-            levels, longer = probe(distinct)[places], [partial(probe, keys) for keys, _ in grams]
-            yield batch["doc_id"], smoothing.log_chances(levels, longer, offsets, total)
+    def score(distinct: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> tuple:
+        probe, grams = shared.value.levels, longer_grams(distinct[places], offsets, order)
+        levels, longer = probe(distinct)[places], [partial(probe, keys) for keys, _ in grams]
+        return (smoothing.log_chances(levels, longer, offsets, total),)
 
-    return map_batches(docs, score, _SCORES)
+    return score
 
 
 def _whole_filter(counts: NgramCounts) -> FrequencyFilter:
@@ -163,29 +182,31 @@ def _answer(rows: pa.RecordBatch) -> Iterator[tuple]:
         yield asked["batch"], asked["shard"], packed(levels, flat_bytes(asked["data"])[1] // 4)
 
 
-def _unigram_scores(
-    docs: DataFrame, counts: NgramCounts, smoothing: Smoothing, max_common: int
-) -> DataFrame:
-    """Exact unigram scores. The commonest tokens are looked up in place, and the rest by a join."""
-    vocabulary, pseudo_count = counts.vocabulary(), smoothing.pseudo_count
-    is_common = F.col("count") > _highest_rare_count(counts, max_common)
-    common = vocabulary.where(is_common).toArrow().sort_by("token")
-    shared = broadcast(docs.sparkSession, [column.to_numpy() for column in common.columns])
+def _common_token_gains(common: DataFrame, pseudo_count: float) -> Measure:
+    """The `_GAINS` of texts, from a broadcast of the ``common`` part of the vocabulary."""
+    columns = common.toArrow().sort_by("token").columns
+    shared = broadcast(common.sparkSession, [column.to_numpy() for column in columns])
 
-    def score(batches: Batches) -> Iterator[tuple]:
-        for batch in bounded(batches, BYTES_AT_ONCE):
-            distinct, places, offsets = tokenize(batch["text"])
-            distinct = distinct.view(np.int64)
-            seen = looked_up(*shared.value, distinct, 0)
-            gains = np.add.reduceat(np.log10(1 + seen / pseudo_count)[places], offsets[:-1])
-            rare = np.flatnonzero((seen == 0)[places])
-            rare = listed(distinct[places[rare]], np.searchsorted(rare, offsets))
-            yield batch["doc_id"], np.diff(offsets), gains, rare
-
-    schema = "doc_id bigint, n_tokens bigint, gain double, rare array<bigint>"
-    partly = store(last_per_group(map_batches(docs, score, schema), ["doc_id"], ["gain", "rare"]))
+    def gains(distinct: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> tuple:
+        distinct = distinct.view(np.int64)
+        # A binary search for rising tokens stays in the processor's cache.
+        rising, seen = np.argsort(distinct), np.empty(len(distinct), np.int64)
+        seen[rising] = looked_up(*shared.value, distinct[rising], 0)
+        gain = np.add.reduceat(np.log10(1 + seen / pseudo_count)[places], offsets[:-1])
+        rare = np.flatnonzero((seen == 0)[places])
+        rare = listed(distinct[places[rare]], np.searchsorted(rare, offsets))
+        return np.diff(offsets), gain, rare
+
+    return gains
+
+
+def _with_base_score(
+    partly: DataFrame, rare_counts: DataFrame, counts: NgramCounts, smoothing: Smoothing
+) -> DataFrame:
+    """Complete the exact unigram scores by joining the ``rare`` tokens to their counts."""
+    pseudo_count = smoothing.pseudo_count
     rare = partly.select("doc_id", F.explode("rare").alias("token"))
-    rare = lookup(rare, vocabulary.where(~is_common), ["token"], "inner").groupBy("doc_id")
+    rare = lookup(rare, rare_counts, ["token"], "inner").groupBy("doc_id")
     gain = F.sum(F.log10(1 + F.col("count") / pseudo_count))
     rare = rare.agg(F.count("*").alias("rare_known"), gain.alias("rare_gain"))
     if_unknown = F.col("n_tokens") * log10(pseudo_count / smoothing.unigram_total(counts))
@@ -197,6 +218,7 @@ def _unigram_scores(
             "n_tokens",
             (F.col("n_tokens") - F.size("rare") + F.col("rare_known")).alias("n_known"),
             (if_unknown + F.col("gain") + F.col("rare_gain")).alias("base_score"),
+            "score",
         )
     )
 

@@ -60,6 +60,14 @@ def test_a_level_is_never_too_low_and_rarely_too_high():
     levels = FrequencyFilter.of([build_shard(keys.astype(np.uint32), counts)]).levels(keys)
     assert (levels >= level_of(counts)).all()
     assert np.mean(levels > level_of(counts)) < 0.02
+    assert np.mean(levels > level_of(counts) + 1) < 0.001
+
+
+def test_the_highest_count_an_empty_shard_and_ceilings():
+    keys = np.array([7, 7, 7, 1 << 63], np.uint64)
+    shards = [build_shard(np.array([7], np.uint32), np.array([1 << 62])), np.zeros(0, np.uint64)]
+    levels = FrequencyFilter.of(shards).levels(keys, np.array([63, 5, 0, 63]))
+    assert levels.tolist() == [63, 5, 0, 0]
 
 
 def test_scores_equal_the_plain_model_whether_broadcast_or_shuffled(monkeypatch):
