@@ -2,9 +2,13 @@
 
 Tasks count their own n-grams first and shuffle them as packed arrays, so a frequent word costs one
 entry per batch. The number of shards follows the corpus, which bounds what one task merges.
+
+With very many shards, a batch would send each of them next to nothing, and the shard of a frequent
+word would hear from every batch. Counts then go to fewer, wider ranges of keys first, where they
+are added up as they stream by, and only from there to their shards.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,10 +36,15 @@ from jobsieve.llm.text import split_words
 
 BYTES_AT_ONCE = 4 << 20
 TEXT_BYTES_PER_SHARD = 4 << 20
+# A batch's counts are cut into at most so many ranges, and so many tasks may share a wide one.
+MAX_RANGES = 1 << 13
+TASKS_PER_RANGE = 16
+# Partial counts travel in 32 bits.
+MAX_PARTIAL_COUNT = (1 << 32) - 1
 # Stands for the end of a text, where other tokens are the hashes of words.
 END = np.uint64(0x5851F42D4C957F2D)
 
-_COUNTS = "shard bigint, tokens binary, token_counts binary, tags binary, tag_counts binary"
+_COUNTS = "shard bigint, tokens binary, token_counts binary, grams binary, gram_counts binary"
 _SHARDS = "shard bigint, words binary, tokens array<bigint>, counts array<bigint>, total bigint"
 
 
@@ -85,9 +94,8 @@ def count_ngrams(docs: DataFrame, order: int = 3) -> NgramCounts:
     docs = texts(docs).select("text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 8 + size // TEXT_BYTES_PER_SHARD
-    counts = map_batches(docs, partial(_count_batches, order=order, shards=shards), _COUNTS)
     table, sizes = store_measured(
-        map_groups(counts, "shard", _build_shards, _SHARDS),
+        map_groups(_counts_by_shard(docs, order, shards), "shard", _build_shards, _SHARDS),
         filter_bytes=F.sum(F.length("words")),
         total_tokens=F.sum("total"),
         distinct_tokens=F.sum(F.size("tokens")),
@@ -95,27 +103,57 @@ def count_ngrams(docs: DataFrame, order: int = 3) -> NgramCounts:
     return NgramCounts(table, order, shards, **sizes)
 
 
-def _count_batches(batches: Batches, order: int, shards: int) -> Iterator[tuple]:
+def _counts_by_shard(docs: DataFrame, order: int, shards: int) -> DataFrame:
+    """Partial counts in rows of one shard each, with longer n-grams known by their tags."""
+    to_shards = partial(_pack_ranges, count=shards, gram_type=np.uint32)
+    if shards <= MAX_RANGES:
+        return map_batches(docs, partial(_count_batches, order=order, pack=to_shards), _COUNTS)
+    to_ranges = partial(_pack_ranges, count=MAX_RANGES, gram_type=np.uint64)
+    wide = map_batches(docs, partial(_count_batches, order=order, pack=to_ranges), _COUNTS)
+    # A task that runs again keeps its salt, however it cuts its batches.
+    wide = wide.withColumn("salt", F.spark_partition_id() % TASKS_PER_RANGE)
+    wide = wide.repartition("shard", "salt").sortWithinPartitions("shard")
+    return map_batches(wide, partial(_add_up_ranges, pack=to_shards), _COUNTS)
+
+
+def _count_batches(batches: Batches, order: int, pack: Callable) -> Iterator[tuple]:
     for batch in bounded(batches, BYTES_AT_ONCE):
         distinct, places, offsets = tokenize(batch["text"])
         rising = np.argsort(distinct)
         tokens, token_counts = distinct[rising], np.bincount(places)[rising]
         grams = [keys[exists] for keys, exists in longer_grams(distinct[places], offsets, order)]
-        grams, gram_counts = counted(np.concatenate([tokens[:0], *grams]))
+        yield pack(tokens, token_counts, *counted(np.concatenate([tokens[:0], *grams])))
 
-        token_shards, _ = split_keys(tokens, shards)
-        gram_shards, tags = split_keys(grams, shards)
-        used = np.union1d(*(shard[run_starts(shard)] for shard in (token_shards, gram_shards)))
-        by_token, by_gram = (
-            np.searchsorted(shard, np.append(used, shards)) for shard in (token_shards, gram_shards)
-        )
-        yield (
-            used,
-            packed(tokens, by_token),
-            packed(token_counts.astype(np.uint32), by_token),
-            packed(tags, by_gram),
-            packed(gram_counts.astype(np.uint32), by_gram),
-        )
+
+def _add_up_ranges(batches: Batches, pack: Callable) -> Iterator[tuple]:
+    for batch in batches:
+        for rows in each_group(batch, "shard"):
+            tokens = _summed(unpacked(rows["tokens"], np.uint64), rows["token_counts"])
+            grams = _summed(unpacked(rows["grams"], np.uint64), rows["gram_counts"])
+            yield pack(*_in_instalments(*tokens), *_in_instalments(*grams))
+
+
+def _in_instalments(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Repeat a key whose count is above `MAX_PARTIAL_COUNT`, with counts that add up to it."""
+    repeats = -(-counts // MAX_PARTIAL_COUNT)
+    remaining = np.repeat(counts, repeats) - ranges(0, repeats) * MAX_PARTIAL_COUNT
+    return np.repeat(keys, repeats), np.minimum(remaining, MAX_PARTIAL_COUNT)
+
+
+def _pack_ranges(tokens, token_counts, grams, gram_counts, count: int, gram_type: type) -> tuple:
+    """Cut rising keys and their counts into ``count`` ranges; each one used is a row."""
+    token_ranges, gram_ranges = (split_keys(keys, count)[0] for keys in (tokens, grams))
+    used = np.union1d(*(numbers[run_starts(numbers)] for numbers in (token_ranges, gram_ranges)))
+    by_token, by_gram = (
+        np.searchsorted(numbers, np.append(used, count)) for numbers in (token_ranges, gram_ranges)
+    )
+    return (
+        used,
+        packed(tokens, by_token),
+        packed(token_counts.astype(np.uint32), by_token),
+        packed(grams.astype(gram_type), by_gram),
+        packed(gram_counts.astype(np.uint32), by_gram),
+    )
 
 
 def _summed(keys: np.ndarray, counts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +166,7 @@ def _summed(keys: np.ndarray, counts: pa.Array) -> tuple[np.ndarray, np.ndarray]
 def _build_shards(batch: pa.RecordBatch) -> Iterator[tuple]:
     for shard in each_group(batch, "shard"):
         tokens, token_counts = _summed(unpacked(shard["tokens"], np.uint64), shard["token_counts"])
-        tags, tag_counts = _summed(unpacked(shard["tags"], np.uint32), shard["tag_counts"])
+        tags, tag_counts = _summed(unpacked(shard["grams"], np.uint32), shard["gram_counts"])
         words = build_shard(
             np.concatenate([split_keys(tokens, 1)[1], tags]),
             np.concatenate([token_counts, tag_counts - 1]),

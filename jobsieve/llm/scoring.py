@@ -143,7 +143,8 @@ def _score_by_shuffle(docs: DataFrame, counts: NgramCounts, smoothing: Smoothing
     asked = store(map_batches(docs, ask, schema))
     questions = asked.where("shard >= 0").select("batch", "shard", "data")
     questions = questions.unionByName(counts.table.select("shard", "words"), True)
-    answers = map_groups(questions, "shard", _answer, "batch bigint, shard bigint, data binary")
+    questions = questions.repartition("shard").sortWithinPartitions("shard", "batch")
+    answers = map_batches(questions, _answer, "batch bigint, shard bigint, data binary")
     order, total = counts.order, smoothing.unigram_total(counts)
 
     def score(rows: pa.RecordBatch) -> Iterator[tuple]:
@@ -174,11 +175,15 @@ def _ask_shards(batches: Batches, order: int, shards: int) -> Iterator[tuple]:
         yield [name] * len(starts), shard[starts], tags, blanks, blanks
 
 
-def _answer(rows: pa.RecordBatch) -> Iterator[tuple]:
-    for shard in each_group(rows, "shard"):
-        own = FrequencyFilter.of([unpacked(shard["words"].drop_null(), np.uint64)])
+def _answer(batches: Batches) -> Iterator[tuple]:
+    """A shard's words come ahead of its questions, which stream by however many there are."""
+    held = {}
+    for shard in (rows for batch in batches for rows in each_group(batch, "shard")):
+        number = shard["shard"][0].as_py()
+        if number not in held:
+            held = {number: FrequencyFilter.of([unpacked(shard["words"].drop_null(), np.uint64)])}
         asked = shard.filter(shard["words"].is_null())
-        levels = own.levels(unpacked(asked["data"], np.uint32).astype(np.uint64))
+        levels = held[number].levels(unpacked(asked["data"], np.uint32).astype(np.uint64))
         yield asked["batch"], asked["shard"], packed(levels, flat_bytes(asked["data"])[1] // 4)
 
 

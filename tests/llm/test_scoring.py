@@ -8,10 +8,11 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from jobsieve.llm import frequency_filter
+from jobsieve.llm import frequency_filter, ngrams
 from jobsieve.llm.frequency_filter import FrequencyFilter, build_shard, level_of
 from jobsieve.llm.ngrams import count_ngrams
 from jobsieve.llm.scoring import language_model_scores, score_documents
+from jobsieve.session import configured
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, no_documents, prose
 from tests.support import bag, frame, records
 
@@ -85,6 +86,26 @@ def test_scores_equal_the_plain_model_whether_broadcast_or_shuffled(monkeypatch)
         assert by_id(scores) == expected
 
 
+def test_adding_up_in_wider_ranges_first_changes_no_count(monkeypatch):
+    random = Random(3)
+    docs = documents([*ODD_TEXTS, "so so " * 500, *(prose(random, 60) for _ in range(40))])
+    monkeypatch.setattr(ngrams, "BYTES_AT_ONCE", 1000)
+    direct = count_ngrams(docs)
+    monkeypatch.setattr(ngrams, "MAX_RANGES", 3)
+    monkeypatch.setattr(ngrams, "MAX_PARTIAL_COUNT", 7)
+    assert direct.shards > 3
+    assert by_id(count_ngrams(docs).table, "shard") == by_id(direct.table, "shard")
+
+
+def test_a_shard_answers_more_questions_than_a_batch_holds(spark):
+    random = Random(4)
+    docs = documents([f"so {prose(random, 5)}" for _ in range(40)])
+    counts = count_ngrams(docs)
+    expected = {n: pytest.approx(row) for n, row in by_id(score_documents(docs, counts)).items()}
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        assert by_id(score_documents(docs, counts, max_broadcast_bytes=0)) == expected
+
+
 def test_repeated_rows_no_training_and_no_rows():
     docs, nothing = frame([(1, "a b")] * 2, "doc_id bigint, text string"), no_documents()
     untrained = count_ngrams(nothing)
