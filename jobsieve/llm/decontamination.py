@@ -1,9 +1,10 @@
-"""Finding benchmark items in documents, also where a copy has been edited.
+"""Finding passages of benchmark items in documents, also where a copy has been edited.
 
 A passage of ``m`` characters and a copy with ``e`` edits share at least ``m + 1 - q * (e + 1)``
-q-grams (the q-gram lemma), on at most ``e + 1`` neighbouring diagonals. So shared q-grams are
-counted in overlapping bands of diagonals, and only the bands that reach the bound are aligned
-(Rasmussen, Stoye and Myers, 2006). The filter loses no match.
+q-grams (the q-gram lemma), on at most ``e + 1`` neighbouring diagonals. So the q-grams shared with
+whole items are counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006). Where
+they reach the bound, and shorter grams reach theirs too, a shared q-gram is extended to both sides,
+edit by edit (Landau and Vishkin, 1989). The filters lose no match, wherever in the item it begins.
 
 The benchmark is indexed in blocks of a bounded size. Each block is broadcast and the documents are
 read once for it; they are never shuffled.
@@ -15,10 +16,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.llm.arrays import counted, offsets_of, owners, ranges, run_starts, slices
+from jobsieve.llm.arrays import offsets_of, owners, ranges, run_starts, slices
 from jobsieve.llm.tables import read_corpus_table, read_documents, store, texts, whole_text
 from jobsieve.llm.tasks import Batches, bounded, broadcast, map_batches
 from jobsieve.llm.text import folded, gram_hashes
@@ -27,7 +29,8 @@ from jobsieve.operators.joins import lookup
 BYTES_AT_ONCE = 1 << 20
 PLACES_AT_ONCE = 1 << 16
 HITS_AT_ONCE = 1 << 20
-BANDS_AT_ONCE = 1 << 12
+SEEDS_AT_ONCE = 1 << 11
+SHORT_Q = 4
 # Letters, marks and digits count. Case, punctuation and spacing don't.
 CATEGORIES = "LMN"
 _MATCHES = "doc_id bigint, item_id bigint, passage_start int, passage_chars int, edits int"
@@ -35,36 +38,48 @@ _MATCHES = "doc_id bigint, item_id bigint, passage_start int, passage_chars int,
 
 @dataclass(frozen=True)
 class MatchRule:
-    """What counts as a copy: ``passage_chars`` characters with ``error_rate`` edits per character.
+    """What counts as a copy: a passage with at most ``error_rate`` edits per character.
 
-    A longer item is cut into passages that overlap by half. A shorter one is a passage as it is,
-    unless it has under ``min_chars`` characters and could be met by chance.
+    A passage is any ``passage_chars`` or more consecutive characters of an item. A shorter item is
+    a passage as it is, unless it has under ``min_chars`` characters and could be met by chance.
     """
 
-    passage_chars: int = 128
+    passage_chars: int = 50
     error_rate: float = 0.1
     min_chars: int = 32
     q: int = 8
 
     def __post_init__(self):
-        if self.shared_grams(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
+        shortest = min(self.min_chars, self.passage_chars)
+        if self.shared_grams(np.arange(shortest, 2 * self.passage_chars), self.q).min() < 1:
             raise ValueError("with q this large, a copy might share no q-gram with its passage")
 
+    @property
+    def max_edits(self) -> int:
+        """A copy with more edits is so long that one of its halves is a copy as well."""
+        return int(self.edit_budget(2 * self.passage_chars - 1))
+
     def edit_budget(self, chars):
         return np.floor(self.error_rate * chars + 1e-9).astype(np.int64)
 
-    def shared_grams(self, chars):
-        return chars + 1 - self.q * (self.edit_budget(chars) + 1)
+    def shared_grams(self, chars, q: int):
+        return chars + 1 - q * (self.edit_budget(chars) + 1)
+
+    def fewest_grams(self, item_chars: np.ndarray, q: int) -> np.ndarray:
+        """How many q-grams items of these lengths share with a copy of any of their passages."""
+        in_part = self.shared_grams(np.arange(self.passage_chars, 2 * self.passage_chars), q).min()
+        return np.where(item_chars < self.passage_chars, self.shared_grams(item_chars, q), in_part)
 
 
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = 1 << 20
 ) -> DataFrame:
-    """One row per document and passage of a benchmark item (``item_id``, ``text``) that it holds.
+    """One row per document and stretch of a benchmark item (``item_id``, ``text``) that it holds.
 
-    Returns ``doc_id``, ``item_id``, the passage's place in the normalised item as ``passage_start``
-    and ``passage_chars``, and the fewest ``edits`` of any copy. One index holds about
-    ``block_chars`` characters of the benchmark.
+    Copied passages, of up to `MatchRule.max_edits` edits each, form one stretch where they overlap
+    or touch. Returns ``doc_id``, ``item_id``, the stretch's place in the normalised item as
+    ``passage_start`` and ``passage_chars``, and the fewest ``edits`` of any passage in it. One
+    index holds about ``block_chars`` characters of the benchmark.
 
     Null and empty texts match nothing, on either side, and long ones are searched whole. Repeated
     rows and equally good copies give one row. An item without an id is found under a null one.
@@ -96,62 +111,81 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list]:
 def _search(batches: Batches, index) -> Iterator[tuple]:
     index = index.value
     for batch in bounded(batches, BYTES_AT_ONCE):
-        for rows, passages, edits in index.search(batch["text"]):
-            places = index.starts[passages], index.chars[passages]
-            yield batch["doc_id"].take(rows), index.item_ids.take(passages), *places, edits
+        rows, items, *stretches = index.search(batch["text"])
+        yield batch["doc_id"].take(rows), index.item_ids.take(items), *stretches
+
+
+class _Texts:
+    """Normalised texts, each between two ``fence`` symbols that match nothing on the other side."""
+
+    def __init__(self, batch: pa.Array, fence: int):
+        self.symbols, self.offsets = folded(batch, CATEGORIES)
+        self.symbols[self.offsets[:-1]] = self.symbols[self.offsets[1:] - 1] = fence
+
+    def locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text of each place, and how many of its characters lie before it and from it on."""
+        rows = np.searchsorted(self.offsets, places, "right") - 1
+        return rows, places - self.offsets[rows] - 1, self.offsets[rows + 1] - 1 - places
+
+    def short_grams(self, size: int, margin: int) -> np.ndarray:
+        """A 16-bit hash of the gram at each place, with a ``margin`` on both sides."""
+        symbols = np.pad(self.symbols.astype(np.uint16), (margin, margin + size))
+        hashes = np.zeros(len(symbols) - size + 1, np.uint16)
+        for step in range(size):
+            hashes *= np.uint16(0x9E37)
+            hashes += symbols[step : step + len(hashes)]
+        return hashes
 
 
 class PassageIndex:
-    """The passages of some items, and a hash table from each q-gram to its places in them."""
+    """Some items, and a hash table from each q-gram to its places in them.
+
+    A seed is where a run of shared q-grams begins: its ``own`` place in the items, and its
+    ``place`` in the documents.
+    """
 
     def __init__(self, items: list, rule: MatchRule):
-        self.rule = rule
-        self.symbols, offsets = folded(pa.array([i.text for i in items], pa.string()), CATEGORIES)
-        sizes = np.diff(offsets) - 2
-        spare, step = np.maximum(sizes - rule.passage_chars, 0), rule.passage_chars // 2
-        per_item = np.where(sizes < rule.min_chars, 0, 1 + -(-spare // step))
-        item = owners(per_item)
-        self.item_ids = pa.array([i.item_id for i in items], pa.int64()).take(item)
-        self.starts = np.minimum(ranges(0, per_item) * step, spare[item])
-        self.chars = np.minimum(sizes, rule.passage_chars)[item]
-        self.firsts = offsets[item] + 1 + self.starts
-        self.budgets, self.bounds = rule.edit_budget(self.chars), rule.shared_grams(self.chars)
-        # A band is two bins of diagonals, so a copy's diagonals lie within one band.
-        self.bin_bits = int(rule.edit_budget(rule.passage_chars)).bit_length()
-
-        grams = self.chars - rule.q + 1
-        self.slot_bits = int(np.clip(int(grams.sum()).bit_length() + 3, 10, 23))
-        slots = self._slots(self.symbols)[ranges(self.firsts, grams)]
-        by_slot = np.argsort(slots)
+        self.rule, self.short_q = rule, min(SHORT_Q, rule.q)
+        self.items = _Texts(pa.array([i.text for i in items], pa.string()), fence=1)
+        self.item_ids = pa.array([i.item_id for i in items], pa.int64())
+        sizes = np.diff(self.items.offsets) - 2
+        self.bounds, self.short_bounds = (
+            rule.fewest_grams(sizes, q).astype(np.int32)[owners(sizes + 2)]
+            for q in (rule.q, self.short_q)
+        )
+        # A copy that goes on this far from its seed has met the bound on short grams by then.
+        self.reach = int(self.short_bounds.max(initial=0)) + self.short_q * rule.max_edits
+        self.margin = self.reach + rule.max_edits
+        self.short_grams = self.items.short_grams(self.short_q, self.margin)
+
+        grams = np.where(sizes < rule.min_chars, 0, sizes - rule.q + 1)
+        own = ranges(self.items.offsets[:-1] + 1, grams)
+        self.slot_bits = int(np.clip(len(own).bit_length() + 3, 10, 23))
+        slots = self._slots(self.items.symbols)[own]
         self.slot_offsets = offsets_of(np.bincount(slots, minlength=1 << self.slot_bits))
         self.slot_offsets = self.slot_offsets.astype(np.int32)
         self.occupied = np.diff(self.slot_offsets) > 0
-        # Adding a place in a document to an entry gives the passage and the hit's diagonal.
-        self.entries = ((owners(grams) << 40) - ranges(0, grams))[by_slot]
+        self.entries = own[np.argsort(slots)]
 
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
         return (gram_hashes(symbols, self.rule.q) >> np.uint64(64 - self.slot_bits)).view(np.int64)
 
-    def search(self, docs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield rows of ``docs``, the passages that they hold, and the edits of the copies."""
-        symbols, offsets = folded(docs, CATEGORIES)
-        # Texts are moved this far apart, so that no band takes hits from two of them.
-        gap = 2 * (self.rule.passage_chars + (4 << self.bin_bits))
-        shifts = gap * np.arange(1, len(offsets))
-        for passages, diagonals in self._promising_bands(symbols, offsets, shifts):
-            for first in range(0, len(passages), BANDS_AT_ONCE):
-                part = slice(first, first + BANDS_AT_ONCE)
-                passage, diagonal = passages[part], diagonals[part]
-                row = np.searchsorted(offsets[:-1] + shifts - gap // 2, diagonal, "right") - 1
-                limits = offsets[row], offsets[row + 1]
-                edits = self._align(passage, symbols, diagonal - shifts[row], *limits)
-                copies = np.flatnonzero(edits <= self.budgets[passage])
-                copies = copies[np.lexsort((edits[copies], passage[copies], row[copies]))]
-                best = copies[run_starts(row[copies], passage[copies])]
-                yield row[best], passage[best], edits[best]
-
-    def _promising_bands(self, symbols, offsets, shifts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band with as many hits as the lemma demands."""
+    def search(self, batch: pa.Array) -> tuple[np.ndarray, ...]:
+        """The row in ``batch``, item, start, length and fewest edits of each copied stretch."""
+        docs, found = _Texts(batch, fence=0), np.zeros((4, 0), np.int64)
+        short_grams = docs.short_grams(self.short_q, self.margin)
+        for hits in self._hits(docs.symbols):
+            seeds = self._promising_seeds(docs.symbols, *hits)
+            seeds = seeds[:, self._share_short_grams(short_grams, *seeds)]
+            for first in range(0, seeds.shape[1], SEEDS_AT_ONCE):
+                copies = self._extend(docs, *seeds[:, first : first + SEEDS_AT_ONCE])
+                found = _merged(np.hstack([found, copies]))
+        rows, starts, stops, edits = found
+        items, before, _ = self.items.locate(starts)
+        return rows, items, before, stops - starts, edits
+
+    def _hits(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places, in the items and in the documents, of q-grams that fall in the same slot."""
         places, slots = [], []
         for start in range(0, len(symbols), PLACES_AT_ONCE):
             asked = self._slots(symbols[start : start + PLACES_AT_ONCE + self.rule.q - 1])
@@ -159,40 +193,99 @@ class PassageIndex:
             places.append(known + start)
             slots.append(asked[known])
         places, slots = np.concatenate(places), np.concatenate(slots)
-        places += np.repeat(shifts, np.diff(np.searchsorted(places, offsets)))
         firsts = self.slot_offsets[slots]
         sizes = self.slot_offsets[slots + 1] - firsts
 
         for part in slices(sizes, HITS_AT_ONCE):
-            # Parts overlap by more places than a copy has, so each copy lies whole in one.
-            part = slice(part.start, part.stop + 2 * self.rule.passage_chars)
-            entries = self.entries[ranges(firsts[part], sizes[part])]
-            bins, hits = counted((entries + np.repeat(places[part], sizes[part])) >> self.bin_bits)
-            hits[:-1] += np.where(np.diff(bins) == 1, hits[1:], 0)
-            bands = bins[hits >= self.bounds[bins >> (40 - self.bin_bits)]] << self.bin_bits
-            yield bands >> 40, bands & ((1 << 40) - 1)
-
-    def _align(self, passages, symbols, diagonals, text_starts, text_stops) -> np.ndarray:
-        """The edit distance of each passage to the best piece of text around its band."""
-        margin, chars = int(self.budgets[passages].max()), self.chars[passages]
-        width = (2 << self.bin_bits) + 2 * margin
-        places = np.arange(chars.max() + width)[:, None] + diagonals - margin
-        inside = (text_starts < places) & (places < text_stops - 1)
-        text = np.where(inside, symbols.take(places, mode="clip"), 0)
-        own_places = np.arange(chars.max())[:, None] + self.firsts[passages]
-        wanted = self.symbols.take(own_places, mode="clip")
-
-        costs = np.zeros((width, len(passages)), np.int32)
-        steps = np.arange(width, dtype=np.int32)[:, None]
-        edits, last_rows = np.zeros(len(passages), np.int32), set(chars - 1)
-        for row, symbol in enumerate(wanted):
-            skipped = costs[1:] + 1
-            costs += text[row : row + width] != symbol
-            np.minimum(costs[:-1], skipped, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - steps) + steps
-            if row in last_rows:
-                edits = np.where(chars - 1 == row, costs.min(axis=0), edits)
-        return edits
+            # Parts overlap, so that the hits which make a seed promising lie in one with it.
+            part = slice(part.start, part.stop + 2 * self.rule.passage_chars + self.rule.max_edits)
+            own = self.entries[ranges(firsts[part], sizes[part])]
+            yield own, np.repeat(places[part], sizes[part])
+
+    def _promising_seeds(self, symbols, own, places) -> np.ndarray:
+        """The seeds from which on a band has as many hits close together as the lemma demands."""
+        span, spread = 2 * self.rule.passage_chars, self.rule.max_edits
+        band_bits, own_bits = spread.bit_length() + 3, (len(self.bounds) + span).bit_length()
+        # A key holds a hit's band, its place in the items, and its diagonal within the band.
+        own_shift, band_shift = band_bits + 1, band_bits + 1 + own_bits
+        diagonals = places - own
+        within = diagonals & ((1 << band_bits) - 1)
+        keys = diagonals >> band_bits << band_shift | own << own_shift | within
+        # A band also takes the first diagonals of the next, so a copy's lie within one band.
+        keys = np.append(keys, keys[within < spread] + ((1 << band_bits) - (1 << band_shift)))
+        keys.sort()
+
+        along = keys >> own_shift
+        own = along & ((1 << own_bits) - 1)
+        lasts = np.arange(-1, len(keys) - 1) + self.bounds.take(own)
+        dense = (lasts < len(keys)) & (along.take(lasts, mode="clip") - along <= span)
+        keys, own = keys.compress(dense), own.compress(dense)
+        places = own + (keys >> band_shift << band_bits) + (keys & ((1 << own_shift) - 1))
+        begins = self.items.symbols[own - 1] != symbols[places - 1]
+        begins &= self.items.symbols[own] == symbols[places]
+        return np.stack([own[begins], places[begins]])
+
+    def _share_short_grams(self, short_grams, own, places) -> np.ndarray:
+        """Whether the lemma holds for short grams around each seed; a mere shared word fails it."""
+        spread, width = self.rule.max_edits, 2 * self.margin + 1
+        ours, theirs = (sliding_window_view(g, width) for g in (self.short_grams, short_grams))
+        counts = np.zeros(len(own), np.int32)
+        for first in range(0, len(own), SEEDS_AT_ONCE):
+            part = slice(first, first + SEEDS_AT_ONCE)
+            wanted, text = ours[own[part]].ravel(), theirs[places[part]].ravel()
+            shared, size = np.zeros(len(text), bool), len(text) - 2 * spread
+            for shift in range(2 * spread + 1):
+                shared[:size] |= wanted[spread : spread + size] == text[shift : shift + size]
+            counts[part] = shared.reshape(-1, width)[:, : 2 * self.reach + 1].sum(1, np.int32)
+        return counts >= self.short_bounds[own]
+
+    def _extend(self, docs: _Texts, own: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Per seed with copies around it: its row, their start and stop, and their fewest edits."""
+        _, own_before, own_after = self.items.locate(own)
+        rows, before, after = docs.locate(places)
+        furthest = partial(_furthest, self.items.symbols, docs.symbols, self.rule.max_edits)
+        left = furthest(-1, own - 1, places - 1, own_before, before)
+        right = furthest(1, own, places, own_after, after)
+
+        edits, on_left = np.tril_indices(self.rule.max_edits + 1)
+        left, right, edits = left[on_left], right[edits - on_left], edits[:, None]
+        copied = left + right >= np.minimum(own_before + own_after, self.rule.passage_chars)
+        copied &= edits <= self.rule.edit_budget(left + right)
+        starts, stops = own - (left * copied).max(axis=0), own + (right * copied).max(axis=0)
+        fewest = np.where(copied, edits, self.rule.max_edits).min(axis=0)
+        return np.stack([rows, starts, stops, fewest])[:, copied.any(axis=0)]
+
+
+def _furthest(wanted, text, max_edits: int, step: int, own, places, own_room, room) -> np.ndarray:
+    """Per number of edits and seed, how many ``wanted`` characters align in direction ``step``."""
+    diagonals = np.arange(-max_edits - 1, max_edits + 2)[:, None]
+    limits, unreached = np.minimum(own_room, room - diagonals), -max_edits - 2
+    reached = np.where(diagonals == 0, np.zeros_like(limits), unreached)
+    furthest = []
+    for _ in range(max_edits + 1):
+        reached = np.minimum(reached, limits)
+        reached[reached < np.maximum(0, -diagonals)] = unreached
+        (lane, seed), width = np.nonzero(reached >= 0), 2
+        while len(seed):
+            ahead = reached[lane, seed] + np.arange(width)[:, None]
+            theirs = text.take(places[seed] + step * (ahead + diagonals[lane, 0]), mode="clip")
+            equal = wanted.take(own[seed] + step * ahead, mode="clip") == theirs
+            onward = equal.all(axis=0)
+            reached[lane, seed] += np.where(onward, width, equal.argmin(axis=0))
+            lane, seed, width = lane[onward], seed[onward], min(4 * width, 128)
+        furthest.append(reached.max(axis=0))
+        reached[1:-1] = np.maximum(np.maximum(reached[1:-1], reached[2:]) + 1, reached[:-2])
+    return np.array(furthest)
+
+
+def _merged(copies: np.ndarray) -> np.ndarray:
+    """Join the copies (row, start, stop, edits) of a row that overlap or touch in the items."""
+    rows, starts, stops, edits = copies[:, np.lexsort(copies[1::-1])]
+    begins = np.ones(len(rows), bool)
+    begins[1:] = (rows << 32 | starts)[1:] > np.maximum.accumulate(rows << 32 | stops)[:-1]
+    firsts = np.flatnonzero(begins)
+    stops, edits = np.maximum.reduceat(stops, firsts), np.minimum.reduceat(edits, firsts)
+    return np.stack([rows[firsts], starts[firsts], stops, edits])
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""The q-gram filter and banded alignment find what a full alignment of every pair finds."""
+"""The q-gram filters and seed extension find what a full alignment of every pair finds."""
 
 import re
+from functools import cache
 from random import Random
 
 import numpy as np
@@ -18,15 +19,30 @@ def normalised(text: str | None) -> str:
     return " ".join(re.findall(r"[^\W_]+", (text or "").lower()))
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    """The edit distance to the closest piece of the text, from the whole table."""
-    symbols, steps = np.array([*map(ord, text)]), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for symbol in passage:
-        best = costs + 1
-        best[1:] = np.minimum(best[1:], costs[:-1] + (symbols != ord(symbol)))
-        costs = np.minimum.accumulate(best - steps) + steps
-    return int(costs.min())
+def copied_passages(item: str, text: str) -> list[tuple]:
+    """Start, stop and edits of every passage that the text holds, from a whole table per start."""
+    symbols, steps = np.array([*map(ord, text)]), np.arange(len(text) + 1, dtype=np.int16)
+    costs, found = np.zeros((len(item), len(text) + 1), np.int16), []
+    for stop, symbol in enumerate(item, 1):
+        best = costs[:stop] + 1
+        best[:, 1:] = np.minimum(best[:, 1:], costs[:stop, :-1] + (symbols != ord(symbol)))
+        costs[:stop] = np.minimum.accumulate(best - steps, axis=1) + steps
+        edits, chars = costs[:stop].min(axis=1), stop - np.arange(stop)
+        copied = (chars >= max(32, min(50, len(item)))) & (edits <= chars // 10)
+        found += [(start, stop, int(edits[start])) for start in np.flatnonzero(copied).tolist()]
+    return sorted(found)
+
+
+@cache
+def stretches(item: str, text: str) -> list[tuple]:
+    passages, merged = copied_passages(item, text), []
+    for start, stop, edits in (passage for passage in passages if passage[2] <= 9):
+        if merged and start <= merged[-1][1]:
+            start, earlier_stop, earlier_edits = merged.pop()
+            stop, edits = max(stop, earlier_stop), min(edits, earlier_edits)
+        merged.append((start, stop, edits))
+    assert bool(merged) == bool(passages)
+    return merged
 
 
 @pytest.mark.parametrize("block_chars, hits_at_once", [(1 << 20, 1 << 20), (400, 300)])
@@ -39,22 +55,44 @@ def test_matches_equal_brute_force(monkeypatch, block_chars, hits_at_once):
         copy = edited(random, item := random.choice(items), random.randrange(len(item) // 5))
         before, after = prose(random, random.randrange(3) * 9), prose(random, random.randrange(2))
         texts.append(before + copy + after)
-    items += [None, "", "too short"]
+    # Excerpts with errors that are made up for the test.
+    for _ in range(60):
+        start = random.randrange(len(item := random.choice(items[2:5])) - 50)
+        excerpt = item[start : start + random.randint(45, 110)]
+        texts.append(edited(random, excerpt, random.randrange(12)))
+    items += [None, "", "too short", items[3][:33], items[4][100:141]]
 
     expected = {}
     for item_id, item in enumerate(map(normalised, items)):
-        for start in {*range(0, len(item) - 128, 64), max(0, len(item) - 128)}:
-            passage = item[start : start + 128]
-            for doc_id, text in enumerate(texts):
-                edits = fewest_edits(passage, normalised(text))
-                if len(passage) >= 32 and edits <= len(passage) // 10:
-                    expected[doc_id, item_id, start, len(passage), edits] = 1
-    assert 30 < len({key[0] for key in expected}) < 80
+        for doc_id, text in enumerate(texts):
+            for start, stop, edits in stretches(item, normalised(text)):
+                expected[doc_id, item_id, start, stop - start, edits] = 1
+    assert 80 < len({key[0] for key in expected}) < len(texts) - 21
 
     found = find_passages(documents(texts), frame(enumerate(items), ITEMS), block_chars=block_chars)
     assert bag(found, *found.columns) == expected
 
 
+def test_excerpts_are_found_at_every_offset():
+    item = prose(Random(3), 60)
+    spans = [(start, chars) for chars in (49, 50, 90, 128) for start in range(len(item))]
+    spans = [(start, n) for start, n in spans if len(item[start : start + n].strip()) == n]
+    docs = documents(item[start : start + chars] for start, chars in spans)
+    found = find_passages(docs, frame([(1, item)], ITEMS), MatchRule(error_rate=0))
+    expected = {(n, start, chars): 1 for n, (start, chars) in enumerate(spans) if chars >= 50}
+    assert bag(found, "doc_id", "passage_start", "passage_chars") == expected
+    found = find_passages(docs, frame([(1, item)], ITEMS))
+    assert bag(found, "doc_id", "edits") == {(n, int(s[1] < 50)): 1 for n, s in enumerate(spans)}
+
+
+def test_an_item_that_lost_a_line_is_found():
+    random = Random(4)
+    lines = [prose(random, 10) for _ in range(3)]
+    docs = documents("\n".join(lines[:lost] + lines[lost + 1 :]) for lost in range(3))
+    found = find_passages(docs, frame([(1, "\n".join(lines))], ITEMS))
+    assert bag(found, "doc_id", "edits") == {(0, 0): 1, (1, 0): 2, (2, 0): 1}
+
+
 def test_a_copy_at_the_end_of_a_very_long_text_and_repeated_rows():
     random = Random(2)
     item = prose(random, 15, "south")
