@@ -88,8 +88,8 @@ def longer_grams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> Iterato
 def count_ngrams(docs: DataFrame, order: int = 3) -> NgramCounts:
     """Count all texts' tokens: words between ASCII white space, A to Z lower-cased, and an end.
 
-    The vocabulary is exact. The filter holds the counts of all tokens, and those of longer n-grams
-    less a discount of one, so an n-gram that occurs once takes no room.
+    The vocabulary is exact. The filter holds the full quantised count of every token and every
+    longer n-gram, also of those that occur once.
     """
     docs = texts(docs).select("text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -169,7 +169,7 @@ def _build_shards(batch: pa.RecordBatch) -> Iterator[tuple]:
         tags, tag_counts = _summed(unpacked(shard["grams"], np.uint32), shard["gram_counts"])
         words = build_shard(
             np.concatenate([split_keys(tokens, 1)[1], tags]),
-            np.concatenate([token_counts, tag_counts - 1]),
+            np.concatenate([token_counts, tag_counts]),
         )
         one_list = np.array([0, len(tokens)])
         yield (

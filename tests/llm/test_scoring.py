@@ -35,7 +35,7 @@ class PlainModel:
         return [[marked[stop - n : stop] for n in range(1, min(3, stop) + 1)] for stop in stops]
 
     def quantised(self, gram: tuple) -> float:
-        count = self.counts[gram] - (len(gram) > 1)
+        count = self.counts[gram]
         return 0.75 * 2 ** count.bit_length() - 0.5 if count > 0 else 0
 
     def score(self, text: str | None) -> dict:
@@ -86,6 +86,15 @@ def test_scores_equal_the_plain_model_whether_broadcast_or_shuffled(monkeypatch)
         assert by_id(scores) == expected
 
 
+def test_a_passage_seen_once_gets_credit_for_its_ngrams():
+    docs = documents(["one two three"])
+    # Each of the four tokens is the only one ever seen after its context.
+    bigram = 0.75 * 1.1 / 4.5 + 0.25
+    trigram = 0.75 * bigram + 0.25
+    (found,) = records(score_documents(docs, count_ngrams(docs)))
+    assert found["score"] == pytest.approx(log10(bigram * trigram**3))
+
+
 def test_adding_up_in_wider_ranges_first_changes_no_count(monkeypatch):
     random = Random(3)
     docs = documents([*ODD_TEXTS, "so so " * 500, *(prose(random, 60) for _ in range(40))])
