@@ -4,9 +4,11 @@ Notices are cut from the whole of each text. Every distinct notice becomes a spa
 words and word pairs, and meets the templates' vectors in a join on the term, which gives their
 cosines. A file without a notice of its own inherits from the nearest folder above it that holds a
 license file; that is a join of each distinct folder's ancestors with the folders that declare one.
+
+A passage skips the join on the term only if its words prove that it is too far from every template.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,8 +21,6 @@ from jobsieve.operators.joins import lookup
 
 UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|lesser))?$"
-# Only a passage that holds one of these, in any case, can be a notice.
-CUES = ("licen", "copyright", "rights reserved", "released under", "public domain")
 # The templates' vectors are broadcast. All texts of the SPDX list come to about a third of this.
 MAX_TEMPLATE_CHARS = 16 << 20
 
@@ -33,7 +33,6 @@ def scan_licenses(
     files: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     min_similarity: float = 0.5,
-    cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """Name the license of each file (``doc_id``, ``repo``, ``path``, ``text``).
 
@@ -55,8 +54,8 @@ def scan_licenses(
             "declares": F.try_element_at("steps", F.lit(-1)).rlike(LICENSE_FILE).eqNullSafe(True),
         }
     )
-    notices = store(_notices(files, cues))
     vocabulary = _template_vectors(files.sparkSession, templates)
+    notices = store(_notices(files, vocabulary, min_similarity))
     matches = _best_templates(notices.select("notice_id", "notice"), vocabulary, min_similarity)
     stated = lookup(notices.select("doc_id", "notice_id"), matches, ["notice_id"], "inner")
     stated = store(last_per_group(stated.drop("notice_id"), ["doc_id"], _strength()))
@@ -81,12 +80,44 @@ def _strength() -> list[Column | str]:
     return [grants, "evidence", "license", "similarity"]
 
 
-def _notices(files: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """License files as a whole, and any comment block, paragraph or sentence, that hold a cue."""
+def _needed_words(vocabulary: DataFrame, min_similarity: float) -> list[str]:
+    """Words of which a passage must hold one to reach ``min_similarity`` with any template.
+
+    A cosine is at most the norm of the template's weights on the shared terms (Cauchy-Schwarz). So
+    a template can spare its shortest words, which tend to be the commonest, for as long as the
+    terms made of them alone have a norm below ``min_similarity``.
+    """
+    sized = F.expr("transform(split(term, ' '), w -> named_struct('size', length(w), 'word', w))")
+    terms = vocabulary.select(F.array_max(sized).alias("longest"), F.inline("postings"))
+    up_to_word = Window.partitionBy("template").orderBy("longest")
+    terms = terms.withColumn("bound", F.sqrt(F.sum(F.col("weight") ** 2).over(up_to_word)))
+    needed = terms.where(F.col("bound") >= min_similarity).select("longest.word")
+    return sorted(row.word for row in needed.distinct().collect())
+
+
+def _notices(files: DataFrame, vocabulary: DataFrame, min_similarity: float) -> DataFrame:
+    """License files as a whole, and any comment block, paragraph or sentence, that may match."""
+    # The margin covers the rounding of cosines.
+    lowest = min_similarity - 1e-8
+    needed, idfs = _needed_words(vocabulary, lowest), dict(vocabulary["term", "idf"].collect())
+
+    def has_needed(words: Column) -> Column:
+        return F.exists(words, lambda word: word.isin(needed))
+
+    def known_enough(terms: Column) -> Column:
+        """A cosine is also at most the share of the passage's norm that is on known terms."""
+
+        def share(known: Column) -> Column:
+            # The squared tf is concave, so the norm is highest if all terms are equally frequent.
+            distinct = F.size(F.array_distinct(known))
+            weight = (1 + F.ln(F.try_divide(F.size(known), distinct))) * max([0, *idfs.values()])
+            most, others = distinct * weight**2, F.size(F.array_distinct(terms)) - distinct
+            return F.sqrt(most / (most + others))
 
-    def with_cue(rows: DataFrame, name: str) -> DataFrame:
-        lowered = with_computed(rows, lowered=F.lower(name))
-        return lowered.where(F.exists(F.lit(list(cues)), lowered.lowered.contains)).drop("lowered")
+        return _once(F.filter(terms, lambda term: term.isin(list(idfs))), share) >= lowest
+
+    def may_match(words: Column) -> Column:
+        return has_needed(words) & _once(_terms(words), known_enough)
 
     passages = F.concat(
         F.array(F.when(F.col("declares"), F.col("text"))),
@@ -94,16 +125,30 @@ def _notices(files: DataFrame, cues: Sequence[str]) -> DataFrame:
         F.split("text", _PARAGRAPH_BREAK),
         F.split("text", _SENTENCE_BREAK),
     )
-    cut = with_cue(files, "text").select("doc_id", F.explode(passages).alias("notice"))
-    return with_cue(cut, "notice").withColumn("notice_id", F.xxhash64("notice"))
+    files = files.where(has_needed(_words("text")))
+    cut = files.select("doc_id", F.explode(passages).alias("notice"))
+    notices = cut.where(_once(_words("notice"), may_match))
+    return notices.withColumn("notice_id", F.xxhash64("notice"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, which a filter wouldn't do by itself."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]++(?:\.\p{N}++)?"), 0)
+
+
+def _terms(words: Column) -> Column:
+    pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
+    return F.concat(words, F.filter(pairs, lambda pair: pair.isNotNull()))
 
 
 def _term_frequencies(rows: DataFrame, text: str, *keys: str) -> DataFrame:
     """A row per ``keys`` and ``term``, a word or two in a row, with ``tf`` = 1 + ln(count)."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]++(?:\.\p{N}++)?"), 0)
-    rows = with_computed(rows, words=words)
-    pairs = F.transform("words", lambda word, n: F.concat(word, F.lit(" "), F.get("words", n + 1)))
-    terms = rows.select(*keys, F.explode(F.concat("words", pairs)).alias("term")).dropna()
+    rows = with_computed(rows, words=_words(text))
+    terms = rows.select(*keys, F.explode(_terms(F.col("words"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 

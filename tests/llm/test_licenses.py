@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import pairwise
 from math import hypot, log
+from random import Random
 from textwrap import fill, indent
 
 import pytest
@@ -75,5 +76,35 @@ def test_similarities_equal_dense_cosines():
         assert (found[n]["similarity"], found[n]["license"]) == (pytest.approx(best), name)
 
 
+def test_notices_that_only_name_a_license():
+    notices = {
+        "Creative Commons Attribution-NonCommercial 4.0": "CC-BY-NC-4.0",
+        "Distributed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Distributed under the GPLv3.": "GPL-3.0",
+        "Text is available under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+    }
+    cases = [("LICENSE", "Licensed under the MIT License", "MIT", "license_file")]
+    for n, (notice, name) in enumerate(notices.items()):
+        cases += [
+            (f"{n}.txt", f"Some words.\n{notice}", name, "header"),
+            (f"{n}/LICENSE", notice, name, "license_file"),
+            (f"{n}/below.txt", "", name, "inherited"),
+        ]
+    found = scan_licenses(frame([(n, "r", *case[:2]) for n, case in enumerate(cases)], FILES))
+    assert bag(found, "path", "license", "origin") == {(case[0], *case[2:]): 1 for case in cases}
+
+
+def test_no_passage_that_reaches_the_threshold_is_skipped():
+    random, scraps = Random(1), []
+    for words in [text.split() for texts in TEMPLATES.values() for text in texts]:
+        scraps += [[word for word in words if len(word) <= most] for most in range(2, 9)]
+        scraps += [[word for word in words if random.random() < 0.6] for _ in range(4)]
+    files = frame([(n, "r", str(n), " ".join(words)) for n, words in enumerate(scraps)], FILES)
+    unfiltered = records(scan_licenses(files, min_similarity=0).where("origin = 'header'"))
+    for threshold in (0.5, 0.8):
+        found = scan_licenses(files, min_similarity=threshold).where("origin = 'header'")
+        assert by_id(found) == {r["doc_id"]: r for r in unfiltered if r["similarity"] >= threshold}
+
+
 def test_no_files():
     assert not records(scan_licenses(frame([], FILES)))
