@@ -3,18 +3,27 @@
 The models are fitted on a bounded sample of the labelled documents and broadcast. Every text is
 then scored whole, without a shuffle. All labelled documents outside the sample calibrate the
 rejection: they show how far the cross-entropy of a language's own texts strays at each length.
+A language with too few of those is calibrated by cross-validation within its sample.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.llm.arrays import offsets_of
-from jobsieve.llm.kneser_ney import Level, Questions, character_grams, estimate
+from jobsieve.llm.arrays import offsets_of, owners, ranges
+from jobsieve.llm.kneser_ney import (
+    ALPHABET_SIZE,
+    Grams,
+    Level,
+    Questions,
+    character_grams,
+    estimate,
+)
 from jobsieve.llm.tables import fold_number, read_documents, store, texts
 from jobsieve.llm.tasks import Batches, bounded, broadcast, map_batches, numbers
 
@@ -25,15 +34,29 @@ MAX_LANGUAGES = 10_000
 # The share of a language's documents that is kept out of the sample, if that makes enough of them.
 CALIBRATION_SHARE = 0.2
 MIN_CALIBRATION_DOCS = 10
+FOLDS = 10
 # Beyond about this many characters, a text's subject moves its cross-entropy more than chance.
 STEADY_LENGTH = 500
 # However uniform a language's texts are, a few foreign names mustn't get one rejected.
 MIN_EXCESS_BITS = 1.0
+# What a blind guess at a character costs. One that a model has never seen costs more.
+BLIND_BITS = np.log2(ALPHABET_SIZE)
 
-_LEVELS = "lang string, size int, grams binary, masses binary, contexts binary, backoffs binary"
+_LEVELS = (
+    "lang string, size int, mean double, variance double, "
+    "grams binary, masses binary, contexts binary, backoffs binary"
+)
 _LEVEL_TYPES = (np.uint64, np.float32, np.uint64, np.float32)
 
 
+class Model(NamedTuple):
+    """A language's ``levels``, and the cross-validated mean and variance of its cross-entropy."""
+
+    levels: list[Level]
+    mean: float
+    variance: float
+
+
 def identify_languages(
     docs: DataFrame,
     label: Column | str = "lang",
@@ -47,7 +70,8 @@ def identify_languages(
     character; ``score``, its probability among the learned ones; and ``rejected``, true if the text
     fits even that language too badly. By Cantelli's inequality, at most ``false_rejections`` of a
     language's own texts are rejected, and usually far fewer. A language with too few documents to
-    calibrate rejects none.
+    spare gets its threshold by cross-validation. As very little text gives a very loose one, such a
+    language also rejects texts in which it predicts most characters no better than a blind guess.
 
     ``sample_bytes`` bounds the text that the models are fitted on, and so their size. Languages
     share it equally, and each gets one document at least.
@@ -88,7 +112,7 @@ def _sample_shares(rows: DataFrame, sample_bytes: int) -> dict[str, float]:
     return shares
 
 
-def _fit(sample: DataFrame, order: int, max_bytes: int) -> dict[str, list[Level]]:
+def _fit(sample: DataFrame, order: int, max_bytes: int) -> dict[str, Model]:
     def fit_language(table: pa.Table) -> pa.Table:
         drawn = table.sort_by("draw").combine_chunks().to_batches()
         grams = character_grams(next(bounded(drawn, max_bytes))["text"], order)
@@ -97,20 +121,54 @@ def _fit(sample: DataFrame, order: int, max_bytes: int) -> dict[str, list[Level]
             name: [values.astype(kind).tobytes() for values in per_level]
             for name, kind, per_level in zip(Level._fields, _LEVEL_TYPES, zip(*levels))
         }
-        language = [table["lang"][0].as_py()] * order
-        return pa.table({"lang": language, "size": np.arange(order, dtype=np.int32)} | arrays)
+        mean, variance = _cross_validate(grams)
+        columns = {
+            "lang": [table["lang"][0].as_py()] * order,
+            "size": np.arange(order, dtype=np.int32),
+            "mean": [mean] * order,
+            "variance": [variance] * order,
+        }
+        return pa.table(columns | arrays)
 
     languages = sample.select("lang", "draw", "text").distinct().groupBy("lang")
-    models = {}
-    for language, _, *arrays in sorted(languages.applyInArrow(fit_language, _LEVELS).collect()):
-        models.setdefault(language, []).append(Level(*map(np.frombuffer, arrays, _LEVEL_TYPES)))
+    fitted, models = languages.applyInArrow(fit_language, _LEVELS).collect(), {}
+    for language, _, mean, variance, *arrays in sorted(fitted):
+        model = models.setdefault(language, Model([], mean, variance))
+        model.levels.append(Level(*map(np.frombuffer, arrays, _LEVEL_TYPES)))
     return models
 
 
-def _classify(rows: DataFrame, models: dict[str, list[Level]], order: int) -> DataFrame:
+def _cross_validate(grams: Grams) -> tuple[float, float]:
+    """The mean and variance of the texts' cross-entropy under models fitted without them.
+
+    Fewer texts than `FOLDS` are measured in pieces, and a single text is also left out in pieces.
+    """
+    text, cuts = owners(grams.per_text), -(-FOLDS // len(grams.per_text))
+    piece = text * cuts + ranges(0, grams.per_text) * cuts // grams.per_text[text]
+    folds = (text if len(grams.per_text) > 1 else piece) % FOLDS
+    questions, totals = Questions(grams.distinct), np.bincount(grams.occurrences)
+    bits = np.zeros(len(piece))
+    for fold in np.flatnonzero(np.bincount(folds)):
+        left_out = np.flatnonzero(folds == fold)
+        counts = totals - np.bincount(grams.occurrences[left_out], minlength=len(totals))
+        levels = estimate(grams.distinct[counts > 0], counts[counts > 0])
+        bits[left_out] = questions.bits(levels)[grams.occurrences[left_out]]
+    lengths, bits = np.bincount(piece), np.bincount(piece, bits)
+    lengths, bits = lengths[lengths > 0], bits[lengths > 0]
+    mean = np.average(bits / lengths, weights=_weight(lengths))
+    return float(mean), float(np.mean(_weight(lengths) * (bits / lengths - mean) ** 2))
+
+
+def _weight(length):
+    """By how much the variance of a cross-entropy falls at this length."""
+    return length * STEADY_LENGTH / (length + STEADY_LENGTH)
+
+
+def _classify(rows: DataFrame, models: dict[str, Model], order: int) -> DataFrame:
     schema = (
         "doc_id bigint, expected string, has_letter boolean, "
-        "lang_pred string, score double, cross_entropy double, length bigint"
+        "lang_pred string, score double, cross_entropy double, length bigint, "
+        "unforeseen bigint, sample_mean double, sample_variance double"
     )
     shared = broadcast(rows.sparkSession, models)
     return map_batches(rows, partial(_classify_batches, models=shared, order=order), schema)
@@ -118,29 +176,36 @@ def _classify(rows: DataFrame, models: dict[str, list[Level]], order: int) -> Da
 
 def _classify_batches(batches: Batches, models, order: int) -> Iterator[tuple]:
     names = pa.array([UNDETERMINED, *models.value])
+    moments = np.array([(0.0, 0.0), *((m.mean, m.variance) for m in models.value.values())])
     for batch in bounded(batches, BYTES_AT_ONCE):
         grams = character_grams(batch["text"], order)
         questions, filled = Questions(grams.distinct), grams.per_text > 0
         starts = offsets_of(grams.per_text)[:-1][filled]
         bits = np.zeros((len(names), batch.num_rows))
-        for total, model in zip(bits[1:], models.value.values()):
-            total[filled] = np.add.reduceat(questions.bits(model).take(grams.occurrences), starts)
+        unforeseen = np.zeros(bits.shape, np.int64)
+        for total, misses, model in zip(bits[1:], unforeseen[1:], models.value.values()):
+            surprise = questions.bits(model.levels)
+            total[filled] = np.add.reduceat(surprise.take(grams.occurrences), starts)
+            missed = (surprise >= BLIND_BITS).take(grams.occurrences)
+            misses[filled] = np.add.reduceat(missed, starts, dtype=np.int32)
         decided = numbers(batch, "has_letter")[0] & bool(models.value)
         bits[0, decided] = np.inf
-        fewest = bits.min(axis=0)
+        fewest, best = bits.min(axis=0), bits.argmin(axis=0)
         yield (
             *(batch[name] for name in ("doc_id", "expected", "has_letter")),
-            names.take(bits.argmin(axis=0)),
+            names.take(best),
             decided / np.exp2(fewest - bits).sum(axis=0),
             pa.array(fewest / np.maximum(grams.per_text, 1), mask=~decided),
             grams.per_text,
+            unforeseen[best, np.arange(batch.num_rows)],
+            *(pa.array(moment[best], mask=~decided) for moment in moments.T),
         )
 
 
 def _with_rejection(scored: DataFrame, false_rejections: float) -> DataFrame:
     """Reject texts too many standard deviations above the mean; the variance falls with length."""
     entropy = F.col("cross_entropy")
-    weight = F.col("length") * STEADY_LENGTH / (F.col("length") + STEADY_LENGTH)
+    weight = _weight(F.col("length"))
     mean = F.sum(weight * entropy) / F.sum(weight)
     variance = (F.sum(weight * entropy**2) - F.sum(weight) * mean**2) / F.count("*")
     calibration = (
@@ -150,10 +215,11 @@ def _with_rejection(scored: DataFrame, false_rejections: float) -> DataFrame:
         .where((F.col("documents") >= MIN_CALIBRATION_DOCS) & (F.col("variance") > 1e-6))
     )
     deviations = (1 / false_rejections - 1) ** 0.5
-    excess = entropy - F.col("mean")
-    unusual = excess * F.sqrt(weight) > deviations * F.sqrt("variance")
-    strays = unusual & (excess > MIN_EXCESS_BITS)
-    rejected = ~F.col("has_letter") | strays.eqNullSafe(True)
+    excess = entropy - F.coalesce("mean", "sample_mean")
+    spread = F.sqrt(F.coalesce("variance", "sample_variance"))
+    strays = (excess * F.sqrt(weight) > deviations * spread) & (excess > MIN_EXCESS_BITS)
+    foreign = F.col("mean").isNull() & (F.col("unforeseen") * 2 > F.col("length"))
+    rejected = ~F.col("has_letter") | strays.eqNullSafe(True) | foreign
     return scored.join(F.broadcast(calibration), "lang_pred", "left").select(
         "doc_id", "lang_pred", "score", "cross_entropy", rejected.alias("rejected")
     )

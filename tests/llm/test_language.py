@@ -55,6 +55,30 @@ def test_known_languages_are_named_and_an_unknown_one_is_rejected():
     assert all(0 <= row["score"] <= 1 for row in found.values())
 
 
+def cyrillic(random: Random) -> str:
+    """Random letters, made up for the test."""
+    words = (random.choices(range(0x430, 0x450), k=random.randint(2, 9)) for _ in range(40))
+    return " ".join("".join(map(chr, word)) for word in words)
+
+
+@pytest.mark.parametrize("common, rare", [(150, 1), (150, 3), (150, 30), (150, 50), (0, 3)])
+def test_a_rare_language_keeps_its_own_texts_and_rejects_foreign_ones(common, rare):
+    random = Random(3)
+    labels = ["north", "south"] * common + ["east"] * rare
+    rows = [(n, prose(random, 60, lang), lang) for n, lang in enumerate(labels)]
+    rows += [(1000 + n, prose(random, 10 + n, "east"), None) for n in range(100)]
+    rows += [(2000 + n, cyrillic(random), None) for n in range(100)]
+    # Made-up gibberish in the rare language's own letters.
+    rows += [(2100 + n, "".join(random.choices("ügvpfzcdh ", k=400)), None) for n in range(10)]
+    rejected = identify_languages(frame(rows, SCHEMA)).where("rejected")
+    assert sorted(by_id(rejected)) == list(range(2000, 2110))
+
+
+def test_a_language_of_one_word_rejects_another_script():
+    docs = frame([(1, "word", "a"), (2, "x", "b"), (3, cyrillic(Random(4)), None)], SCHEMA)
+    assert list(by_id(identify_languages(docs).where("rejected"))) == [3]
+
+
 def test_a_tie_goes_to_the_first_language_also_for_repeated_rows():
     docs = frame([(1, "same", "b"), (1, "same", "b"), (2, "same", "a")], SCHEMA)
     assert bag(identify_languages(docs), "lang_pred", "score", "rejected") == {("a", 0.5, False): 3}
