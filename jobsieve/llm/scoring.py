@@ -1,40 +1,35 @@
 """Scoring documents with an n-gram model whose counts lie in a log-frequency Bloom filter.
 
-The filter is broadcast, and tasks read counts from it by repeated probes. A filter too large for
-that stays in its shards, and the probes are shuffled to them instead; the scores are the same. An
-exact unigram score stands beside the model's, as a baseline that no quantisation touches.
+The filter grows with the corpus, so it stays in its shards. Documents are dealt into batches by id.
+Each batch sends its distinct keys to their shards, and gets back one byte per key. Where a key
+stands in the texts is worked out again when the answers arrive, which is cheaper than keeping it.
+An exact unigram score stands beside the model's, as a baseline that no quantisation touches.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.llm.arrays import (
-    flat_bytes,
-    listed,
-    looked_up,
-    offsets_of,
-    packed,
-    ranges,
-    run_starts,
-    unpacked,
-)
+from jobsieve.llm.arrays import flat_bytes, listed, looked_up, packed, ranges, run_starts, unpacked
 from jobsieve.llm.frequency_filter import COUNT_OF_LEVEL, FrequencyFilter, split_keys
 from jobsieve.llm.ngrams import NgramCounts, count_ngrams, longer_grams, tokenize
 from jobsieve.llm.tables import fold_number, read_documents, store, texts
-from jobsieve.llm.tasks import Batches, bounded, broadcast, each_group, map_batches, map_groups
+from jobsieve.llm.tasks import Batches, broadcast, each_group, map_batches, map_groups
 from jobsieve.operators.groups import last_per_group
 from jobsieve.operators.joins import lookup
 
 BYTES_AT_ONCE = 2 << 20
-_SCORES = "doc_id bigint, score double"
+# Batches ask in turns, and one turn's questions are freed before the next one's are written. Each
+# turn reads the texts and the filter again, so there are few, and fewer still for few batches.
+MAX_TURNS = 4
+MIN_BATCHES_PER_TURN = 16
+_MESSAGES = "batch bigint, shard bigint, data binary"
 # ``gain`` is what the common tokens add to the score of an unknown text; the others are ``rare``.
 _GAINS = "doc_id bigint, n_tokens bigint, gain double, rare array<bigint>"
 
@@ -95,84 +90,66 @@ def score_documents(
     # The table of common tokens, at 16 bytes each, may be an eighth of the filter's bound.
     is_common = F.col("count") > _highest_rare_count(counts, max_broadcast_bytes // (8 * 16))
     unigrams = _common_token_gains(vocabulary.where(is_common), smoothing.pseudo_count)
-    if counts.filter_bytes <= max_broadcast_bytes:
-        model = _score_by_broadcast(counts, smoothing)
-        partly = _measure(docs, [unigrams, model], f"{_GAINS}, score double")
-    else:
-        scores = store(_score_by_shuffle(docs, counts, smoothing))
-        scores = scores.groupBy("doc_id").agg(F.max("score").alias("score"))
-        partly = _measure(docs, [unigrams], _GAINS).join(scores, "doc_id")
+    partly = _score_batches(docs, counts, smoothing, unigrams)
     return _with_base_score(partly, vocabulary.where(~is_common), counts, smoothing)
 
 
-def _measure(docs: DataFrame, measures: list[Measure], schema: str) -> DataFrame:
-    """A stored row per document with the columns of all ``measures``, which share its tokens."""
-
-    def measure_all(batches: Batches) -> Iterator[tuple]:
-        for batch in bounded(batches, BYTES_AT_ONCE):
-            tokens = tokenize(batch["text"])
-            yield batch["doc_id"], *(column for measure in measures for column in measure(*tokens))
-
-    measured = map_batches(docs, measure_all, schema)
-    return store(last_per_group(measured, ["doc_id"], measured.columns[1:]))
-
-
-def _score_by_broadcast(counts: NgramCounts, smoothing: Smoothing) -> Measure:
-    shared = broadcast(counts.table.sparkSession, _whole_filter(counts))
+def _score_batches(
+    docs: DataFrame, counts: NgramCounts, smoothing: Smoothing, unigrams: Measure
+) -> DataFrame:
+    """A stored row per document with the `_GAINS` by ``unigrams`` and the model's ``score``."""
+    size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    batches = max(docs.sparkSession.sparkContext.defaultParallelism, size // BYTES_AT_ONCE)
+    docs = docs.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
     order, total = counts.order, smoothing.unigram_total(counts)
 
-    def score(distinct: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> tuple:
-        probe, grams = shared.value.levels, longer_grams(distinct[places], offsets, order)
-        levels, longer = probe(distinct)[places], [partial(probe, keys) for keys, _ in grams]
-        return (smoothing.log_chances(levels, longer, offsets, total),)
+    def score(rows: pa.RecordBatch) -> Iterator[tuple]:
+        for batch in each_group(rows, "batch"):
+            own = batch.filter(batch["shard"].is_null())
+            answers = batch.filter(batch["shard"].is_valid()).sort_by("shard")
+            distinct, places, offsets = tokens = tokenize(own["text"])
+            _, asked_as = np.unique(_keys(*tokens, order), return_inverse=True)
+            levels = unpacked(answers["data"], np.uint8)[asked_as]
+            by_size = levels[len(distinct) :].reshape(order - 1, len(places))
+            longer = [partial(np.minimum, probed) for probed in by_size]
+            scores = smoothing.log_chances(levels[places], longer, offsets, total)
+            yield own["doc_id"], *unigrams(*tokens), scores
 
-    return score
+    answered = docs.unionByName(_probe_shards(docs, counts, batches), True)
+    scored = map_groups(answered, "batch", score, f"{_GAINS}, score double", batches)
+    return store(last_per_group(scored, ["doc_id"], scored.columns[1:]))
 
 
-def _whole_filter(counts: NgramCounts) -> FrequencyFilter:
-    stored = dict(counts.table.select("shard", "words").toLocalIterator(prefetchPartitions=True))
-    shards = (stored.get(shard, b"") for shard in range(counts.shards))
-    return FrequencyFilter.of([np.frombuffer(words, np.uint64) for words in shards])
+def _keys(distinct: np.ndarray, places: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+    """The distinct tokens, then size by size the n-gram that ends at each token, or 0 for none.
 
+    As a set they don't depend on the order of the texts, so every reading of a batch agrees.
+    """
+    longer = longer_grams(distinct[places], offsets, order)
+    return np.concatenate([distinct, *(keys * exists for keys, exists in longer)])
 
-def _score_by_shuffle(docs: DataFrame, counts: NgramCounts, smoothing: Smoothing) -> DataFrame:
-    """Send each batch's distinct keys to their shards, and the levels back to the batch."""
-    schema = "batch bigint, shard bigint, data binary, doc_ids array<bigint>, lengths array<bigint>"
-    ask = partial(_ask_shards, order=counts.order, shards=counts.shards)
-    # Stored, so that a task that runs again can't cut its batches differently.
-    asked = store(map_batches(docs, ask, schema))
-    questions = asked.where("shard >= 0").select("batch", "shard", "data")
-    questions = questions.unionByName(counts.table.select("shard", "words"), True)
-    questions = questions.repartition("shard").sortWithinPartitions("shard", "batch")
-    answers = map_batches(questions, _answer, "batch bigint, shard bigint, data binary")
-    order, total = counts.order, smoothing.unigram_total(counts)
 
-    def score(rows: pa.RecordBatch) -> Iterator[tuple]:
-        rows = rows.sort_by([("batch", "ascending"), ("shard", "ascending")])
-        for batch in each_group(rows, "batch"):
-            offsets = offsets_of(batch["lengths"].flatten().to_numpy())
-            places, answered = unpacked(batch["data"][:1], np.uint32), batch["data"][1:]
-            levels = unpacked(answered, np.uint8)[places].reshape(order, -1)
-            longer = [partial(np.minimum, probed) for probed in levels[1:]]
-            scores = smoothing.log_chances(levels[0], longer, offsets, total)
-            yield batch["doc_ids"].flatten(), scores
-
-    return map_groups(asked.where("shard < 0").unionByName(answers, True), "batch", score, _SCORES)
-
-
-def _ask_shards(batches: Batches, order: int, shards: int) -> Iterator[tuple]:
-    """Per batch and shard the tags asked for; under shard -1, each n-gram's place among them."""
-    for number, batch in enumerate(bounded(batches, BYTES_AT_ONCE)):
-        name = TaskContext.get().partitionId() << 32 | number
-        distinct, places, offsets = tokenize(batch["text"])
-        longer = [keys for keys, _ in longer_grams(distinct[places], offsets, order)]
-        keys, places = np.unique(np.concatenate([distinct[places], *longer]), return_inverse=True)
-        layout = places.astype(np.uint32).tobytes(), batch["doc_id"].to_numpy(), np.diff(offsets)
-        yield [name], [-1], *([value] for value in layout)
-        shard, tags = split_keys(keys, shards)
+def _probe_shards(docs: DataFrame, counts: NgramCounts, batches: int) -> DataFrame:
+    """Stored `_MESSAGES` with the levels of each batch's distinct keys, which rise by shard."""
+    ask = partial(_ask_shards, order=counts.order, shards=counts.shards)
+    turns, answers = max(1, min(MAX_TURNS, batches // MIN_BATCHES_PER_TURN)), []
+    for turn in range(turns):
+        asking = docs.where(F.col("batch") % turns == turn).select("batch", "text")
+        questions = map_groups(asking, "batch", ask, _MESSAGES, batches // turns)
+        questions = questions.unionByName(counts.table.select("shard", "words"), True)
+        questions = questions.repartition("shard").sortWithinPartitions("shard", "batch")
+        answers.append(store(map_batches(questions, _answer, _MESSAGES)))
+    return reduce(DataFrame.union, answers)
+
+
+def _ask_shards(rows: pa.RecordBatch, order: int, shards: int) -> Iterator[tuple]:
+    """Per batch and shard, the tags of the distinct keys."""
+    for batch in each_group(rows, "batch"):
+        keys = np.sort(_keys(*tokenize(batch["text"]), order))
+        shard, tags = split_keys(keys[run_starts(keys)], shards)
         starts = run_starts(shard)
-        blanks, tags = [None] * len(starts), packed(tags, np.append(starts, len(tags)))
-        yield [name] * len(starts), shard[starts], tags, blanks, blanks
+        names = np.full(len(starts), batch["batch"][0].as_py())
+        yield names, shard[starts], packed(tags, np.append(starts, len(tags)))
 
 
 def _answer(batches: Batches) -> Iterator[tuple]:

@@ -3,9 +3,10 @@
 from collections.abc import Iterable
 from random import Random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsieve.workspace import scratch_folder
 from tests.support import frame, records
 
 SYLLABLES = {
@@ -54,6 +55,12 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict[int, dict]:
     return {row[key]: row for row in found}
 
 
+def scratch_bytes(spark: SparkSession) -> int:
+    """The size of the intermediate tables in the current scratch folder."""
+    system, folder = scratch_folder(spark).hadoop()
+    return system.getContentSummary(folder).getLength()
+
+
 def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
     """For each node, the smallest one of its connected component."""
     groups = {node: {node} for node in nodes}

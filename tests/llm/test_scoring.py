@@ -8,12 +8,13 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from jobsieve.llm import frequency_filter, ngrams
+from jobsieve.llm import frequency_filter, ngrams, scoring
 from jobsieve.llm.frequency_filter import FrequencyFilter, build_shard, level_of
 from jobsieve.llm.ngrams import count_ngrams
 from jobsieve.llm.scoring import language_model_scores, score_documents
 from jobsieve.session import configured
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, no_documents, prose
+from jobsieve.workspace import scratch_scope
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, no_documents, prose, scratch_bytes
 from tests.support import bag, frame, records
 
 
@@ -115,6 +116,27 @@ def test_a_shard_answers_more_questions_than_a_batch_holds(spark):
         assert by_id(score_documents(docs, counts, max_broadcast_bytes=0)) == expected
 
 
+def test_probing_a_large_filter_stores_less_than_the_texts_take(spark):
+    random = Random(5)
+    texts = [prose(random, 2000) for _ in range(60)]
+    docs = documents(texts)
+    counts = count_ngrams(docs)
+    with scratch_scope(spark):
+        scores = score_documents(docs, counts, max_broadcast_bytes=counts.filter_bytes - 1)
+        assert len(records(scores)) == len(texts)
+        assert scratch_bytes(spark) < sum(map(len, texts))
+
+
+@pytest.mark.parametrize("order", [1, 4])
+def test_many_batches_that_ask_in_turns_get_the_same_scores(monkeypatch, order):
+    random = Random(6)
+    docs = documents([*ODD_TEXTS, *(prose(random, words) for words in range(90))])
+    counts = count_ngrams(docs, order)
+    expected = by_id(score_documents(docs, counts))
+    monkeypatch.setattr(scoring, "BYTES_AT_ONCE", 200)
+    assert by_id(score_documents(docs, counts)) == expected
+
+
 def test_repeated_rows_no_training_and_no_rows():
     docs, nothing = frame([(1, "a b")] * 2, "doc_id bigint, text string"), no_documents()
     untrained = count_ngrams(nothing)
