@@ -11,7 +11,7 @@ with each other, unless both already lie in one component, so no link that matte
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +21,19 @@ from pyspark.sql import functions as F
 
 from jobsieve.llm.arrays import packed, ranges, run_starts, runs, scaled, slices, unpacked
 from jobsieve.llm.minhash import MinHash
-from jobsieve.llm.screened_joins import matched, screen
+from jobsieve.llm.screened_joins import screen
 from jobsieve.llm.tables import read_documents, store, store_measured, texts
 from jobsieve.llm.tasks import Batches, each_group, map_batches, map_groups, numbers
 from jobsieve.llm.union_find import POINTERS, find_roots, unite, with_more_links, with_root
 from jobsieve.operators.columns import with_computed
 from jobsieve.operators.joins import lookup
+from jobsieve.workspace import no_rows
 
 BYTES_AT_ONCE = 1 << 17
 BAND_KEYS_PER_SHARD = 1 << 19
+# The band keys outweigh the texts, so they are shuffled in turns, each freed before the next.
+# Every turn hashes the lines again.
+MAX_TURNS = 2
 _LOW_HALF = (1 << 32) - 1
 
 
@@ -93,36 +97,40 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def line_components(docs: DataFrame, lines: int, minhash: MinHash, share_size: int) -> DataFrame:
     """`find_roots` for the hashes of all similar lines; ``lines`` is about their number."""
-    members = store(_bucket_members(docs, lines, minhash))
-    wanted = store(members.select("line").distinct())
-    sources = matched(_lines(docs).select("line", "text"), wanted, "line", "left_semi")
-    sources = store(sources.dropDuplicates(["line"]))
-
+    members = _bucket_members(docs, lines, minhash)
     shares = F.ceil(F.count("*") / share_size).alias("shares")
     sizes = members.groupBy("bucket").agg(shares, F.min("line").alias("leader"))
     crowded, found = store_measured(sizes.where("shares > 1"), buckets=F.count("*"))
     members = lookup(members, crowded, ["bucket"])
-    roots = find_roots(_verify(_led_groups(members), sources, minhash))
+    roots = find_roots(_verify(_led_groups(members), docs, minhash))
     if not found["buckets"]:
         return roots
     members = members.where(F.col("shares").isNotNull()).select("bucket", "line")
     members = store(with_root(members, roots, "line", "root"))
-    _, sources = screen(sources, members, "line")
-    return with_more_links(roots, _verify(_open_tiles(members, share_size), sources, minhash))
+    return with_more_links(roots, _verify(_open_tiles(members, share_size), docs, minhash))
 
 
 def _bucket_members(docs: DataFrame, lines: int, minhash: MinHash) -> DataFrame:
-    """Distinct ``(bucket, line)`` for the buckets that hold two different lines or more."""
+    """Stored, distinct ``(bucket, line)`` for the buckets that hold two different lines or more."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, lines * minhash.bands // BAND_KEYS_PER_SHARD)
-    route = partial(_route_bands, minhash=minhash, shards=shards)
-    schema = "shard bigint, tags binary, lines binary"
-    bands = map_batches(_lines(docs).select("line", "text"), route, schema)
-    return map_groups(bands, "shard", _collisions, "bucket bigint, line bigint", shards).distinct()
-
-
-def _route_bands(batches: Batches, minhash: MinHash, shards: int) -> Iterator[tuple]:
-    """A bucket is a shard's number, which is the high half of ``shard``, and a 32-bit tag."""
+    needed = lines * minhash.bands // BAND_KEYS_PER_SHARD
+    turns = max(1, min(MAX_TURNS, needed // cores))
+    shards, members = max(cores, needed), []
+    for turn in range(turns):
+        served = range(shards * turn // turns, shards * (turn + 1) // turns)
+        route = partial(_route_bands, minhash=minhash, shards=shards, served=served)
+        schema = "shard bigint, tags binary, lines binary"
+        bands = map_batches(_lines(docs).select("line", "text"), route, schema)
+        found = map_groups(bands, "shard", _collisions, "bucket bigint, line bigint", len(served))
+        members.append(store(found.distinct()))
+    return reduce(DataFrame.union, members)
+
+
+def _route_bands(batches: Batches, minhash: MinHash, shards: int, served: range) -> Iterator[tuple]:
+    """The band keys that fall to the ``served`` shards.
+
+    A bucket is a shard's number, which is the high half of ``shard``, and a 32-bit tag.
+    """
     for batch in batches:
         _, firsts = np.unique(batch["line"].to_numpy(), return_index=True)
         chars = pc.utf8_length(batch["text"]).to_numpy()
@@ -132,7 +140,11 @@ def _route_bands(batches: Batches, minhash: MinHash, shards: int) -> Iterator[tu
         batch = batch.take(firsts)
         parts = slices(chars[firsts] + minhash.bands * minhash.rows, BYTES_AT_ONCE)
         keys = np.concatenate([minhash.band_keys(batch["text"][part]) for part in parts]).ravel()
-        order = np.argsort(keys)
+        shard = scaled(keys, shards)
+        due = np.flatnonzero((shard >= served.start) & (shard < served.stop))
+        if not len(due):
+            continue
+        order = due[np.argsort(keys[due])]
         keys, lines = keys[order], batch["line"].to_numpy()[order // minhash.bands]
 
         # Two lines tell a bucket's shard that it is shared. If there are two more or many, they
@@ -190,10 +202,16 @@ def _open_tiles(members: DataFrame, share_size: int) -> DataFrame:
     return tiles.agg(F.collect_set("line").alias("lines"))
 
 
-def _verify(groups: DataFrame, sources: DataFrame, minhash: MinHash) -> DataFrame:
+def _verify(groups: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
     """A spanning forest of the similar pairs in each group."""
     groups = groups.select(F.sort_array("lines").alias("lines")).distinct()
     members = groups.select(F.xxhash64("lines").alias("group"), F.explode("lines").alias("line"))
+    members, found = store_measured(members, members=F.count("*"))
+    if not found["members"]:
+        return no_rows(docs.sparkSession, POINTERS)
+    # One shuffle drops a text's copies and brings it to its groups, so this is no `lookup`.
+    _, sources = screen(_lines(docs).select("line", "text"), members, "line")
+    members = sources.dropDuplicates(["line"]).join(members, "line")
 
     def link(batch: pa.RecordBatch) -> Iterator[tuple]:
         groups, lines = numbers(batch, "group", "line")
@@ -204,7 +222,7 @@ def _verify(groups: DataFrame, sources: DataFrame, minhash: MinHash) -> DataFram
             forests.append(unite(*links) if len(links[0]) > 4 * size else links)
         yield unite(*np.hstack(forests))
 
-    return map_groups(lookup(members, sources, ["line"], "inner"), "group", link, POINTERS)
+    return map_groups(members, "group", link, POINTERS)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,12 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from jobsieve.llm.lines import duplicate_lines, without_lines
 from jobsieve.llm.minhash import MinHash
+from jobsieve.llm.tasks import map_groups
+from jobsieve.workspace import scratch_scope
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -16,6 +19,7 @@ from tests.llm.corpus import (
     edited,
     no_documents,
     prose,
+    scratch_bytes,
     smallest_reachable,
 )
 from tests.support import bag, frame, records
@@ -70,6 +74,26 @@ def test_kept_lines_equal_brute_force(share_size):
     assert {n: row["text"] for n, row in by_id(result).items()} == dict(enumerate(expected))
 
 
+def test_band_keys_are_shuffled_in_turns_and_no_text_is_stored(spark, monkeypatch):
+    random, keys_per_turn = Random(2), []
+    originals = [prose(random, 400, "east") for _ in range(200)]
+    texts = originals + [edited(random, text, 1) + "!" for text in originals]
+
+    def counting(rows, key, *more):
+        if key == "shard":
+            keys_per_turn.append(rows.agg(F.sum(F.length("tags"))).first()[0] // 4)
+        return map_groups(rows, key, *more)
+
+    monkeypatch.setattr("jobsieve.llm.lines.map_groups", counting)
+    monkeypatch.setattr("jobsieve.llm.lines.BAND_KEYS_PER_SHARD", 16)
+    with scratch_scope(spark):
+        found = by_id(duplicate_lines(documents(texts)))
+        assert scratch_bytes(spark) < sum(map(len, texts)) / 4
+    assert found == {n: {"doc_id": n, "removed": [0]} for n in range(200, 400)}
+    assert sum(keys_per_turn) == len(texts) * MinHash().bands
+    assert max(keys_per_turn) < 0.6 * sum(keys_per_turn)
+
+
 def test_the_threshold_is_inclusive():
     minhash = MinHash()
     sets = [minhash.shingle_set(text) for text in ("abcdefgh", "abcdefghi", "abcdefg")]
