@@ -2,7 +2,7 @@
 
 import pytest
 
-from jobsieve.plans.pages import pages_to_postings
+from jobsieve.plans.pages import page_cards, pages_to_postings
 from jobsieve.plans.selectors import selector_driven_extraction
 from jobsieve.sources import markup
 from jobsieve.sources.pages import with_cards
@@ -61,6 +61,11 @@ def test_rules_on_many_long_pages(spark, data_dir):
     assert found == {(n, text_on(n)): 1 for n in range(PAGES)}
 
 
+def test_cards_of_many_long_pages(spark, data_dir):
+    found = bag(page_cards(spark, data_dir), "page_id", "card_text")
+    assert found == {(n, text_on(n)): 1 for n in range(PAGES)}
+
+
 def test_very_long_pages_and_those_not_kept_stay_in_their_rows():
     counts = [None, 100, 100, None, 0, 1, 50, None]
     rows = [(n, None if cards is None else html_of(0) * cards) for n, cards in enumerate(counts)]
