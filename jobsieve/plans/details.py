@@ -13,8 +13,8 @@ from jobsieve.plans.selectors import RELEASE_ORDER, Locator, read_locators, stor
 from jobsieve.session import side_by_side
 from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.landed import read_for_parsing, read_table
-from jobsieve.sources.pages import with_xml
-from jobsieve.workspace import materialize, output_folder
+from jobsieve.sources.pages import store_parsed, with_xml
+from jobsieve.workspace import output_folder
 
 PANE_RULE = "detail_pane"
 BUTTON_RULE = "apply_link"
@@ -71,7 +71,7 @@ def detail_apply_links(spark: SparkSession, data_dir: str, out_dir: str | None =
     read = with_apply_links(read_for_parsing(spark, data_dir, "detail_pages"), locators)
     reason = capture_failure(F.col("how"))
     evidence = F.when(reason.isNotNull(), F.col("html"))
-    read = materialize(read.withColumns({"reason": reason, "html": evidence}).distinct())
+    read = store_parsed(read.withColumns({"reason": reason, "html": evidence}).distinct())
 
     links = read.select("detail_id", "job_id", "how", "matched_by", "apply_url", "job_url_type")
     letters = read.select("detail_id", "run_id", "job_id", "fetched_at", "html", "reason")

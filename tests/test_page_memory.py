@@ -2,14 +2,17 @@
 
 import pytest
 
+from jobsieve.plans.details import detail_apply_links
 from jobsieve.plans.pages import page_cards, pages_to_postings
-from jobsieve.plans.selectors import selector_driven_extraction
+from jobsieve.plans.selectors import RULES_PER_PASS, selector_coverage, selector_driven_extraction
+from jobsieve.session import configured
 from jobsieve.sources import markup
 from jobsieve.sources.pages import with_cards
 from tests.support import at, bag, frame, land
 
 PAGES = 200
 MOST_HELD = 40
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_on(page: int) -> str:
@@ -43,6 +46,27 @@ def few_pages_held(monkeypatch):
         monkeypatch.setattr(markup, name, watched(getattr(markup, name)))
 
 
+@pytest.fixture
+def pages_sent(spark, monkeypatch):
+    """Count the pages sent to Python, and fail a task that gets over `MOST_HELD` at once."""
+    frame_type, sent = type(spark.range(0)), spark.sparkContext.accumulator(0)
+    map_in_arrow = frame_type.mapInArrow
+
+    def watched_map(rows, work, schema):
+        def checked(batch):
+            if batch.num_rows > MOST_HELD:
+                raise MemoryError(f"{batch.num_rows} pages were sent at once")
+            sent.add(batch.num_rows)
+            return batch
+
+        return map_in_arrow(rows, lambda batches: work(map(checked, batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched_map)
+    with configured(spark, {BATCH_BYTES: "64MB"}):
+        yield sent
+        assert spark.conf.get(BATCH_BYTES) == "64MB"
+
+
 @pytest.fixture
 def data_dir(tmp_path) -> str:
     pages = [{"page_id": n, "fetched_at": at(), "html": html_of(n)} for n in range(PAGES)]
@@ -72,3 +96,29 @@ def test_very_long_pages_and_those_not_kept_stay_in_their_rows():
     parsed = with_cards(frame(rows, "page_id bigint, html string").coalesce(1))
     found = bag(parsed.selectExpr("page_id", "array_size(cards) AS cards"), "page_id", "cards")
     assert found == dict.fromkeys(enumerate(counts), 1)
+
+
+@pytest.mark.parametrize("count", [1, RULES_PER_PASS + 1], ids=["one_pass", "two_passes"])
+def test_pages_are_sent_to_the_rules_once_and_few_at_a_time(spark, tmp_path, pages_sent, count):
+    pages = [{"page_id": n, "html": html_of(n)} for n in range(PAGES)]
+    rule = {"released_at": at(), "shape": "single", "strategy": "class name"}
+    rules = [
+        rule | {"rule_id": n, "name": f"rule_{n}", "primary_value": None if n else "result-card"}
+        for n in range(count)
+    ]
+    data_dir = land(tmp_path, result_pages=pages, selector_rules=rules)
+    found = bag(selector_driven_extraction(spark, data_dir), "page_id", "text")
+    assert found == {(n, text_on(n)): 1 for n in range(PAGES)}
+    assert pages_sent.value == PAGES
+
+
+def test_pages_are_sent_few_at_a_time_for_coverage(spark, data_dir, pages_sent):
+    assert bag(selector_coverage(spark, data_dir), "name", "primary_pages") == {("card", PAGES): 1}
+    assert pages_sent.value == PAGES
+
+
+def test_detail_pages_are_sent_few_at_a_time(spark, tmp_path, pages_sent):
+    pages = [{"detail_id": n, "html": html_of(n)} for n in range(PAGES)]
+    found = bag(detail_apply_links(spark, land(tmp_path, detail_pages=pages)), "detail_id")
+    assert found == {(n,): 1 for n in range(PAGES)}
+    assert pages_sent.value == PAGES
