@@ -26,8 +26,8 @@ from jobsieve.settings import CARDS_PER_PAGE
 from jobsieve.sinks.tables import SnapshotTable
 from jobsieve.sources.landed import read_for_parsing, read_table
 from jobsieve.sources.markup import NO_RESULTS_NOTE
-from jobsieve.sources.pages import with_cards, with_form_labels
-from jobsieve.workspace import materialize, observed, output_folder
+from jobsieve.sources.pages import store_parsed, with_cards, with_form_labels
+from jobsieve.workspace import observed, output_folder
 
 FETCH_ORDER = ["fetched_at", "page_id"]
 
@@ -63,7 +63,7 @@ def _card_rows(parsed: DataFrame) -> DataFrame:
 def page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards in the landed HTML, with id attribute, links, text, company and place."""
     cards = _card_rows(with_cards(kept_pages(read_pages(spark, data_dir))))
-    return cards.withColumn("hrefs", F.array_join("hrefs", "\n")).distinct()
+    return store_parsed(cards.withColumn("hrefs", F.array_join("hrefs", "\n"))).distinct()
 
 
 def outcomes(pages: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def outcomes(pages: DataFrame) -> DataFrame:
         .otherwise("cards")
     )
     judged = parsed.select("page_id", outcome.alias("outcome"), cards.alias("cards"), "title")
-    return judged.distinct()
+    return store_parsed(judged).distinct()
 
 
 def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def pages_to_postings(spark: SparkSession, data_dir: str, out_dir: str | None =
         kept_pages=F.count("*"),
         pages_without_cards=F.count_if(F.size("cards") == 0),
     )
-    postings = new_postings(_card_rows(materialize(parsed)), history)
+    postings = new_postings(_card_rows(store_parsed(parsed)), history)
     stored = SnapshotTable(out / "postings").write(postings)
     report(out, "pages_to_postings", **counts.get)
     return stored
@@ -172,7 +172,7 @@ def matching_labels(pages: DataFrame, entries: DataFrame) -> DataFrame:
     judged = with_computed(judged, marked=mark_boundaries("label"))
     judged = with_computed(judged, matched_filter=first_where(section_filters, matches)["phrase"])
     shown = judged.select("page_id", "section", "label_no", "label", "matched_filter")
-    return shown.dropna().distinct()
+    return store_parsed(shown.dropna()).distinct()
 
 
 def filter_label_match(spark: SparkSession, data_dir: str) -> DataFrame:

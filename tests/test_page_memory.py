@@ -3,7 +3,7 @@
 import pytest
 
 from jobsieve.plans.details import detail_apply_links
-from jobsieve.plans.pages import page_cards, pages_to_postings
+from jobsieve.plans.pages import matching_labels, page_cards, page_outcomes, pages_to_postings
 from jobsieve.plans.selectors import RULES_PER_PASS, selector_coverage, selector_driven_extraction
 from jobsieve.session import configured
 from jobsieve.sources import markup
@@ -122,3 +122,19 @@ def test_detail_pages_are_sent_few_at_a_time(spark, tmp_path, pages_sent):
     found = bag(detail_apply_links(spark, land(tmp_path, detail_pages=pages)), "detail_id")
     assert found == {(n,): 1 for n in range(PAGES)}
     assert pages_sent.value == PAGES
+
+
+@pytest.mark.parametrize("job", [page_cards, page_outcomes, pages_to_postings])
+def test_pages_are_sent_few_at_a_time_for_their_cards(spark, data_dir, pages_sent, job):
+    assert bag(job(spark, data_dir), "page_id") == {(n,): 1 for n in range(PAGES)}
+    assert pages_sent.value == PAGES
+
+
+def test_pages_are_sent_few_at_a_time_for_their_labels(pages_sent):
+    form = "<fieldset><legend>Title</legend><label>Engineer</label></fieldset>"
+    rows = [(n, "c1", form + html_of(n)) for n in range(PAGES)]
+    pages = frame(rows, "page_id bigint, candidate_id string, html string").coalesce(1)
+    filters = "candidate_id string, title_filters array<string>, job_type_filters array<string>"
+    found = matching_labels(pages, frame([("c1", ["engineer"], [])], filters))
+    assert bag(found, "page_id", "label") == {(n, "Engineer"): 1 for n in range(PAGES)}
+    assert pages_sent.value == PAGES
