@@ -68,6 +68,21 @@ def test_repeated_rows_and_no_rows():
     assert not records(remove_repeats(no_documents()))
 
 
+def test_a_passage_is_cut_for_its_bytes_however_many_words_it_has(spark, tmp_path):
+    # The passages are made up for the test, and padded to one length with a digit of their own.
+    random = Random(4)
+    long, short, single = (prose(random, 200)[:size] for size in (400, 399, 400))
+    assert len(short.split()) > 55
+    passages = [long, long, short, short, single]
+    texts = [passage.center(500, str(n)) for n, passage in enumerate(passages)]
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(repeat_removal_report(spark, tmp_path))
+    assert [found[n]["n_removed"] for n in sorted(found)] == [400, 400, 0, 0, 0]
+    for n, text in enumerate(texts):
+        assert found[n]["n_bytes"] == 500
+        assert found[n]["kept_sha256"] == sha256(text.replace(long, "").encode()).hexdigest()
+
+
 def test_the_report_on_the_stored_documents(spark, samples):
     docs = records(spark.read.parquet(str(samples / "sf0.001" / "documents.parquet")))
     found = by_id(repeat_removal_report(spark, samples / "sf0.001"))
