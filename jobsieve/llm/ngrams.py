op8_lm_scoring: keep the filter and the texts out of the shuffle

Symptom: Scoring 0.51 GB of documents wrote and read 4,728 MB of shuffle, 9.3 times the input.
Evidence: Each of the four turns shuffled the whole filter again with its questions (2,050 MB in all), and the texts were shuffled twice, to ask (564 MB) and to meet their answers (766 MB).
Fix: Cut texts into batches where they are read, and store them and the filter's shards as bucketed scratch tables, so that only questions and answers travel between them. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 763 -> 916 s, shuffle 5.26 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 5.15 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4616 -> 4880 s, shuffle 51.25 -> 29.45 GB, spill 0.00 -> 0.00 GB, read 60.34 -> 49.31 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 354 -> 511 s, shuffle 1.49 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.56 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 169 MB.

@@ -33,6 +33,8 @@ from jobsieve.llm.frequency_filter import build_shard, split_keys
 from jobsieve.llm.tables import store_measured, texts
 from jobsieve.llm.tasks import Batches, bounded, each_group, map_batches, map_groups
 from jobsieve.llm.text import split_words
+from jobsieve.session import configured, shuffle_partitions
+from jobsieve.workspace import Buckets
 
 BYTES_AT_ONCE = 4 << 20
 TEXT_BYTES_PER_SHARD = 4 << 20
@@ -53,6 +55,7 @@ class NgramCounts:
     """A ``table`` with a row per shard: the filter's ``words``, and ``tokens`` with ``counts``."""
 
     table: DataFrame
+    buckets: Buckets
     order: int
     shards: int
     filter_bytes: int
@@ -94,13 +97,17 @@ def count_ngrams(docs: DataFrame, order: int = 3) -> NgramCounts:
     docs = texts(docs).select("text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 8 + size // TEXT_BYTES_PER_SHARD
-    table, sizes = store_measured(
-        map_groups(_counts_by_shard(docs, order, shards), "shard", _build_shards, _SHARDS),
-        filter_bytes=F.sum(F.length("words")),
-        total_tokens=F.sum("total"),
-        distinct_tokens=F.sum(F.size("tokens")),
-    )
-    return NgramCounts(table, order, shards, **sizes)
+    buckets = Buckets(shuffle_partitions(docs.sparkSession), "shard")
+    # The shuffle has dealt the shards into these buckets, so the writer is spared its own sort.
+    with configured(docs.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 2}):
+        table, sizes = store_measured(
+            map_groups(_counts_by_shard(docs, order, shards), "shard", _build_shards, _SHARDS),
+            buckets,
+            filter_bytes=F.sum(F.length("words")),
+            total_tokens=F.sum("total"),
+            distinct_tokens=F.sum(F.size("tokens")),
+        )
+    return NgramCounts(table, buckets, order, shards, **sizes)
 
 
 def _counts_by_shard(docs: DataFrame, order: int, shards: int) -> DataFrame:

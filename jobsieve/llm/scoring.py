@@ -1,6 +1,7 @@
 """Scoring documents with an n-gram model whose counts lie in a log-frequency Bloom filter.
 
-The filter grows with the corpus, so it stays in its shards. Documents are dealt into batches by id.
+The filter grows with the corpus, so it stays in its shards. Documents are cut into batches where
+they are read. Both are stored in buckets, so that only the messages between them are shuffled.
 Each batch sends its distinct keys to their shards, and gets back one byte per key. Where a key
 stands in the texts is worked out again when the answers arrive, which is cheaper than keeping it.
 An exact unigram score stands beside the model's, as a baseline that no quantisation touches.
@@ -20,15 +21,26 @@ from jobsieve.llm.arrays import flat_bytes, listed, looked_up, packed, ranges, r
 from jobsieve.llm.frequency_filter import COUNT_OF_LEVEL, FrequencyFilter, split_keys
 from jobsieve.llm.ngrams import NgramCounts, count_ngrams, longer_grams, tokenize
 from jobsieve.llm.tables import fold_number, read_documents, store, texts
-from jobsieve.llm.tasks import Batches, broadcast, each_group, map_batches, map_groups
+from jobsieve.llm.tasks import (
+    MAX_TASKS_PER_PARTITION,
+    Batches,
+    broadcast,
+    each_group,
+    map_batches,
+    map_groups,
+    numbers,
+)
 from jobsieve.operators.groups import last_per_group
 from jobsieve.operators.joins import lookup
+from jobsieve.session import shuffle_partitions
+from jobsieve.workspace import Buckets
 
 BYTES_AT_ONCE = 2 << 20
 # Batches ask in turns, and one turn's questions are freed before the next one's are written. Each
-# turn reads the texts and the filter again, so there are few, and fewer still for few batches.
+# turn reads the filter again, so there are few, and fewer still for few batches.
 MAX_TURNS = 4
 MIN_BATCHES_PER_TURN = 16
+_BATCHES = "doc_id bigint, text string, batch bigint, turn bigint"
 _MESSAGES = "batch bigint, shard bigint, data binary"
 # ``gain`` is what the common tokens add to the score of an unknown text; the others are ``rare``.
 _GAINS = "doc_id bigint, n_tokens bigint, gain double, rare array<bigint>"
@@ -99,8 +111,10 @@ def _score_batches(
 ) -> DataFrame:
     """A stored row per document with the `_GAINS` by ``unigrams`` and the model's ``score``."""
     size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    batches = max(docs.sparkSession.sparkContext.defaultParallelism, size // BYTES_AT_ONCE)
-    docs = docs.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
+    batches, partitions = size // BYTES_AT_ONCE, shuffle_partitions(docs.sparkSession)
+    tasks = max(partitions, min(MAX_TASKS_PER_PARTITION * partitions, batches))
+    turns = max(1, min(MAX_TURNS, batches // MIN_BATCHES_PER_TURN))
+    docs = store(_in_batches(docs, BYTES_AT_ONCE, turns), Buckets(tasks, "batch"))
     order, total = counts.order, smoothing.unigram_total(counts)
 
     def score(rows: pa.RecordBatch) -> Iterator[tuple]:
@@ -115,11 +129,28 @@ def _score_batches(
             scores = smoothing.log_chances(levels[places], longer, offsets, total)
             yield own["doc_id"], *unigrams(*tokens), scores
 
-    answered = docs.unionByName(_probe_shards(docs, counts, batches), True)
-    scored = map_groups(answered, "batch", score, f"{_GAINS}, score double", batches)
+    answers = _probe_shards(docs, counts, tasks, turns).repartition(tasks, "batch")
+    # Spark sees that both sides are laid out alike only if the shuffled one comes first.
+    answered = answers.unionByName(docs.drop("turn"), True)
+    scored = map_groups(answered, "batch", score, f"{_GAINS}, score double", tasks)
     return store(last_per_group(scored, ["doc_id"], scored.columns[1:]))
 
 
+def _in_batches(docs: DataFrame, batch_bytes: int, turns: int) -> DataFrame:
+    """`_BATCHES` of the texts that follow each other in a task. Another reading may differ."""
+
+    def cut(batches: Batches) -> Iterator[tuple]:
+        before = 0
+        for rows in batches:
+            task, sizes = numbers(rows, "task", "size")
+            ends = before + np.cumsum(sizes)
+            number, before = (ends - sizes) // batch_bytes, ends[-1]
+            yield rows["doc_id"], rows["text"], (task << 32) + number, (task + number) % turns
+
+    added = {"task": F.spark_partition_id().cast("bigint"), "size": F.octet_length("text") + 1}
+    return map_batches(docs.withColumns(added), cut, _BATCHES)
+
+
 def _keys(distinct: np.ndarray, places: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
     """The distinct tokens, then size by size the n-gram that ends at each token, or 0 for none.
 
@@ -129,15 +160,16 @@ def _keys(distinct: np.ndarray, places: np.ndarray, offsets: np.ndarray, order:
     return np.concatenate([distinct, *(keys * exists for keys, exists in longer)])
 
 
-def _probe_shards(docs: DataFrame, counts: NgramCounts, batches: int) -> DataFrame:
+def _probe_shards(docs: DataFrame, counts: NgramCounts, tasks: int, turns: int) -> DataFrame:
     """Stored `_MESSAGES` with the levels of each batch's distinct keys, which rise by shard."""
     ask = partial(_ask_shards, order=counts.order, shards=counts.shards)
-    turns, answers = max(1, min(MAX_TURNS, batches // MIN_BATCHES_PER_TURN)), []
+    answers = []
     for turn in range(turns):
-        asking = docs.where(F.col("batch") % turns == turn).select("batch", "text")
-        questions = map_groups(asking, "batch", ask, _MESSAGES, batches // turns)
+        asking = docs.where(F.col("turn") == turn).select("batch", "text")
+        questions = map_groups(asking, "batch", ask, _MESSAGES, tasks).repartition(*counts.buckets)
         questions = questions.unionByName(counts.table.select("shard", "words"), True)
-        questions = questions.repartition("shard").sortWithinPartitions("shard", "batch")
+        # Both sides of the union are laid out like this already, so Spark plans no shuffle for it.
+        questions = questions.repartition(*counts.buckets).sortWithinPartitions("shard", "batch")
         answers.append(store(map_batches(questions, _answer, _MESSAGES)))
     return reduce(DataFrame.union, answers)
 

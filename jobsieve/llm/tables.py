@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.session import configured
 from jobsieve.sources.landed import table_location
-from jobsieve.workspace import materialize, observed
+from jobsieve.workspace import Buckets, materialize, materialize_bucketed, observed
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -24,6 +24,10 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch lies outside the heap several times over, in the JVM and in the Python worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20,
+    # Spark skips a repartition that a table's buckets satisfy, so it must then read by bucket.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    # A table has a bucket per task, so it may have as many as a shuffle has partitions.
+    "spark.sql.sources.bucketing.maxBuckets": 1 << 24,
 }
 
 
@@ -58,13 +62,18 @@ def fold_number(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, free their shuffle files, and return a scan of them."""
+def store(rows: DataFrame, layout: Buckets | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder, free their shuffle files, and return a scan of them.
+
+    A step that repartitions the scan to its ``layout`` shuffles nothing, and must be stored too.
+    """
     with configured(rows.sparkSession, _WHILE_STORING):
-        return materialize(rows)
+        return materialize_bucketed(rows, layout) if layout else materialize(rows)
 
 
-def store_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+def store_measured(
+    rows: DataFrame, layout: Buckets | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, int]]:
     """Like `store`, with aggregates taken in the same pass. One over no rows is 0."""
     rows, observation = observed(rows, **measures)
-    return store(rows), {name: observation.get.get(name) or 0 for name in measures}
+    return store(rows, layout), {name: observation.get.get(name) or 0 for name in measures}

@@ -7,6 +7,7 @@ true sizes to choose joins by.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark import SparkFiles
@@ -67,6 +68,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
+class Buckets(NamedTuple):
+    """The layout that ``repartition(number, key)`` gives rows."""
+
+    number: int
+    key: str
+
+
+def materialize_bucketed(rows: DataFrame, buckets: Buckets) -> DataFrame:
+    """Like `materialize`, but the scan needs no shuffle to be laid out in these ``buckets``."""
+    spark, name = rows.sparkSession, f"jobsieve_{uuid4().hex}"
+    table = scratch_folder(spark) / name
+    rows.write.bucketBy(*buckets).saveAsTable(name, "parquet", path=table.path)
+    try:
+        return spark.table(name)
+    finally:
+        # Only the catalog can tell a scan about buckets. Its entry goes, and the files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, and drops from unions and joins."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,5 +1,6 @@
 """Scores from the Bloom filter match those from exact counts."""
 
+import re
 from collections import Counter
 from math import log10
 from random import Random
@@ -7,6 +8,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobsieve.llm import frequency_filter, ngrams, scoring
 from jobsieve.llm.frequency_filter import FrequencyFilter, build_shard, level_of
@@ -137,6 +139,57 @@ def test_many_batches_that_ask_in_turns_get_the_same_scores(monkeypatch, order):
     assert by_id(score_documents(docs, counts)) == expected
 
 
+def shuffled_columns(rows) -> set[str]:
+    """The names of the columns that pass through any shuffle of the plan."""
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", "".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
+
+
+def test_messages_are_shuffled_but_neither_texts_nor_the_filter(spark, monkeypatch):
+    random, shuffled, store = Random(7), set(), scoring.store
+    docs = documents(prose(random, words) for words in range(90))
+    counts = count_ngrams(docs)
+
+    def watched_store(rows, *layout):
+        shuffled.update(shuffled_columns(rows))
+        return store(rows, *layout)
+
+    monkeypatch.setattr(scoring, "store", watched_store)
+    monkeypatch.setattr(scoring, "BYTES_AT_ONCE", 200)
+    assert len(records(score_documents(docs, counts))) == 90
+    assert shuffled & {"data", "text", "words"} == {"data"}
+    assert not spark.catalog.listTables(pattern="jobsieve*")
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"spark.sql.shuffle.partitions": 5},
+        {"spark.sql.adaptive.enabled": False},
+        {"spark.sql.unionOutputPartitioning": False},
+        {"spark.sql.sources.bucketing.enabled": False},
+    ],
+    ids=str,
+)
+def test_scores_depend_neither_on_the_plan_nor_on_where_rows_are_read(spark, settings):
+    random = Random(8)
+    docs = documents([*ODD_TEXTS, *(prose(random, words) for words in range(40))])
+    counts = count_ngrams(docs)
+    expected = by_id(score_documents(docs, counts))
+    anywhere = F.udf(lambda: Random().randrange(99), "int").asNondeterministic()
+    with configured(spark, settings):
+        assert by_id(score_documents(docs.repartition(4, anywhere()), counts)) == expected
+
+
+def test_an_id_with_texts_in_several_batches_gets_the_longest_ones_scores(monkeypatch):
+    rows = [(1, "a b"), (2, None), (1, "a b c"), (None, "a"), (2, ""), (1, None), (1, "a b c")]
+    docs, longest = (frame(some, "doc_id bigint, text string") for some in (rows, rows[1:3]))
+    counts = count_ngrams(docs)
+    expected = by_id(score_documents(longest, counts))
+    monkeypatch.setattr(scoring, "BYTES_AT_ONCE", 2)
+    assert by_id(score_documents(docs, counts)) == expected
+
+
 def test_repeated_rows_no_training_and_no_rows():
     docs, nothing = frame([(1, "a b")] * 2, "doc_id bigint, text string"), no_documents()
     untrained = count_ngrams(nothing)
