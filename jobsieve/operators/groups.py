search_rollup: count distinct jobs at all depths from one sort

Symptom: Rolling up 26 MB of cards wrote and read 154 MB of shuffle.
Evidence: The distinct count under the rollup sent every job once per depth, 2.6 million rows and 95 MB, after a separate shuffle of 29 MB that only dropped repeated cards.
Fix: Shuffle a candidate's cards once, let one window drop repeats and credit each job to one search per depth, and roll up plain sums. Hot candidates are found by a count and reduced across tasks first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 420 -> 337 s, shuffle 2.18 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.34 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 436 -> 84 MB; at 6 GB of input CPU 2016 -> 796 s, shuffle 12.53 -> 1.88 GB, spill 3.24 -> 0.00 GB, read 3.00 -> 1.97 GB, longest task 80 -> 10 s, peak JVM execution memory of a task 1309 -> 302 MB; with hot keys, at 1 GB of input CPU 386 -> 356 s, shuffle 2.08 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.34 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 75 MB.

@@ -1,15 +1,20 @@
-"""Picking rows per group. Each operator reduces a group inside every task before it shuffles."""
+"""Picking rows per group. A group that may be hot is reduced in every task before it shuffles."""
 
 from collections.abc import Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import ColumnOrName, as_column
+from jobsieve.session import shuffle_partitions
 from jobsieve.settings import MAX_GROUP_ROWS
 from jobsieve.workspace import materialize, materialize_counted, observed
 
+# Hashing fills tasks evenly only if each of them takes several groups.
+MIN_GROUPS_PER_TASK = 4
+
 
 def _pick_per_group(pick, rows, keys, order, totals) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
@@ -77,19 +82,39 @@ def split_by_size(
     limit = MAX_GROUP_ROWS.number()
     if largest_group is None or largest_group > limit:
         rows, largest_group = materialize_counted(rows)
-    all_light = GroupsBySize(rows, rows.limit(0), 0)
     if largest_group <= limit:
-        return all_light
+        return GroupsBySize(rows, rows.limit(0), 0)
+    return _split_above(rows, keys, limit)
+
+
+def split_stored_by_size(rows: DataFrame, keys: Sequence[str]) -> GroupsBySize:
+    """Set apart the groups larger than `MAX_GROUP_ROWS`, or too large to be dealt out evenly.
+
+    Unlike `split_by_size`, it stores no copy: the table's keys are read once more to count them.
+    """
+    share = ceil(rows.count() / (MIN_GROUPS_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    return _split_above(rows, keys, min(share, MAX_GROUP_ROWS.number()))
 
+
+def _split_above(rows: DataFrame, keys: Sequence[str], limit: int) -> GroupsBySize:
     # Groups are told apart by hash; a collision only sends a light group the heavy way too.
     hashed = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
     sizes = hashed.groupBy("_group").count().where(F.col("count") > limit)
     sizes, found = observed(sizes, heavy_rows=F.sum("count"))
     heavy_groups = materialize(sizes).select("_group")
     if not found.get["heavy_rows"]:
-        return all_light
+        return GroupsBySize(rows, rows.limit(0), 0)
     return GroupsBySize(
         hashed.join(heavy_groups, "_group", "left_anti").drop("_group"),
         hashed.join(heavy_groups, "_group", "left_semi").drop("_group"),
         found.get["heavy_rows"],
     )
+
+
+def gathered(light: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle groups that fit in a task, so that no later step within them needs a shuffle.
+
+    Rows of a group compress well together. With the number of partitions given, Spark doesn't
+    merge them by their compressed size, which would leave a task more rows to sort.
+    """
+    return light.repartition(shuffle_partitions(light.sparkSession), *keys)

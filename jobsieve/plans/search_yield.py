@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.text import or_default
 from jobsieve.functions.times import whole_seconds_between
-from jobsieve.operators.groups import first_per_group
+from jobsieve.operators.groups import first_per_group, gathered, split_stored_by_size
 from jobsieve.operators.joins import lookup
 from jobsieve.operators.running import count_of, look_back
 from jobsieve.plans.cards import PLACE, SEARCH, SEEN_ORDER, identified, with_job_id
@@ -20,6 +20,9 @@ SEARCH_BUDGET_SECONDS = 3600
 # One task pairs at most this many keywords with as many others.
 KEYWORDS_PER_TILE = 256
 
+# A group of depth n in the rollup is told by the first n of these.
+LEVELS = ["candidate_id", "keyword", "search_location", "distance"]
+
 
 def jobs_per_search(cards: DataFrame) -> DataFrame:
     """Per search its distinct ``jobs``, and the ``new_jobs`` that no nearer distance showed."""
@@ -86,23 +89,61 @@ def search_durations(
     return timed_searches(read_table(spark, data_dir, "job_cards"), budget_seconds)
 
 
+def _with_new_from(cards: DataFrame) -> DataFrame:
+    """Drop repeated rows, and add the depth from which on a row is its job's first in its group.
+
+    With a candidate's rows of one job in order, ``new_from`` is the first place at which a row
+    differs from the one before. It lies beyond the `LEVELS` for a search's later cards of the job.
+    """
+    order = [*LEVELS[1:], *SEEN_ORDER]
+    of_job = Window.partitionBy("candidate_id", "job_id").orderBy(*order)
+    new_from = F.when(F.row_number().over(of_job) == 1, 1)
+    for depth, name in enumerate(order, 2):
+        new_from = new_from.when(~F.col(name).eqNullSafe(F.lag(name).over(of_job)), depth)
+    return cards.withColumn("new_from", new_from).dropna(subset="new_from")
+
+
+def _marked_cards(cards: DataFrame) -> DataFrame:
+    """Rows `_with_new_from`, each of which stands for so many distinct ``cards``."""
+    groups = split_stored_by_size(cards, ["candidate_id"])
+    columns = [*LEVELS, "job_id", *SEEN_ORDER]
+    light = gathered(with_job_id(groups.light).select(*columns), ["candidate_id"])
+    marked = _with_new_from(light).withColumn("cards", F.lit(1))
+    if groups.heavy_rows:
+        # Of a hot candidate, the window sees only one row per search and job.
+        heavy = with_job_id(groups.heavy).select(*columns).distinct()
+        heavy = first_per_group(heavy, [*LEVELS, "job_id"], SEEN_ORDER, cards=F.count("*"))
+        marked = marked.unionByName(_with_new_from(heavy))
+    return marked
+
+
 def rolled_up(cards: DataFrame) -> DataFrame:
-    """Cards, distinct jobs and first-found jobs at five depths, from the total to each search."""
-    levels = ["candidate_id", "keyword", "search_location", "distance"]
-    distinct = with_job_id(cards).select(*levels, "job_id", *SEEN_ORDER).distinct()
-    distinct = materialize(distinct)
-    firsts = first_per_group(distinct.dropna(subset="job_id"), ["job_id"], SEEN_ORDER)
+    """Cards, distinct jobs and first-found jobs at five depths, from the total to each search.
+
+    At each depth a job is credited to one search of its group, so distinct jobs can be summed.
+    """
+    marked = materialize(_marked_cards(cards))
+    found = marked.where(F.col("new_from") <= len(LEVELS)).dropna(subset="job_id")
+    firsts = first_per_group(found.drop("new_from", "cards"), ["job_id"], SEEN_ORDER)
     # A job's first card is added as a second, marked row, which spares joining all cards by job.
-    marked = distinct.withColumn("is_first", F.lit(False)).unionByName(
-        firsts.withColumn("is_first", F.lit(True))
+    firsts = firsts.select(*LEVELS, F.lit(True).alias("is_first"))
+    credited = {"jobs_0": F.col("is_first")} | {
+        f"jobs_{depth}": F.col("job_id").isNotNull() & (F.col("new_from") <= depth)
+        for depth in range(1, len(LEVELS) + 1)
+    }
+    searches = marked.unionByName(firsts, allowMissingColumns=True).groupBy(*LEVELS)
+    searches = searches.agg(
+        F.sum("cards").alias("cards"),
+        *(F.count_if(condition).alias(name) for name, condition in credited.items()),
     )
-    totals = marked.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count_if(~F.col("is_first")).alias("cards"),
-        F.count_distinct("job_id").alias("jobs"),
-        F.count_if("is_first").alias("new_jobs"),
+    depth = len(LEVELS) - F.bit_count(F.grouping_id())
+    totals = searches.rollup(*LEVELS).agg(
+        depth.alias("depth"),
+        F.sum("cards").alias("cards"),
+        F.get(F.array(*map(F.sum, credited)), depth).alias("jobs"),
+        F.sum("jobs_0").alias("new_jobs"),
     )
-    return totals.select("depth", *levels, "cards", "jobs", "new_jobs")
+    return totals.select("depth", *LEVELS, "cards", "jobs", "new_jobs")
 
 
 def search_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,12 @@ from jobsieve.functions.words import mark_boundaries, needle
 from jobsieve.operators import spacing
 from jobsieve.operators.bloom import ask_filter, build_filter
 from jobsieve.operators.components import connected_components
-from jobsieve.operators.groups import first_per_group, split_by_size, top_per_group
+from jobsieve.operators.groups import (
+    first_per_group,
+    split_by_size,
+    split_stored_by_size,
+    top_per_group,
+)
 from jobsieve.operators.joins import lookup
 from jobsieve.operators.phrases import find_needles
 from jobsieve.operators.running import Latest, Smallest, Total, look_back, number_rows
@@ -98,6 +103,12 @@ def test_only_large_groups_are_set_apart(spark, skewed):
     assert groups.heavy_rows + groups.light.count() == 300
 
 
+def test_groups_that_would_fill_tasks_unevenly_are_set_apart(skewed):
+    groups = split_stored_by_size(skewed, ["key"])
+    assert set(bag(groups.heavy, "key")) == {("hot",), (None,)}
+    assert bag(groups.heavy) + bag(groups.light) == bag(skewed)
+
+
 def test_salted_top_rows_are_the_top_rows(skewed):
     groups = in_order(skewed, ["time", "id"]).values()
     expected = Counter((row["id"], n + 1) for rows in groups for n, row in enumerate(rows[:4]))
