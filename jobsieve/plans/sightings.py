per_search_limit: shuffle an ordinary search once

Symptom: Limiting the searches in 26 MB of cards wrote and read 80 MB of shuffle.
Evidence: Cards were shuffled by search and job (35 MB) and then by search (45 MB). The first shuffle scattered each search, so the limit ahead of the second cut only 720,676 rows to 718,821.
Fix: Shuffle by search once, and pick each job's first card and the first fifteen in the same task. Hot searches are found by a count and still spread by job first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 274 -> 271 s, shuffle 1.22 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.12 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 268 -> 69 MB; at 6 GB of input CPU 818 -> 668 s, shuffle 8.45 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.73 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 403 -> 151 MB; with hot keys, at 1 GB of input CPU 247 -> 271 s, shuffle 1.14 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.12 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 268 -> 69 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.times import TICK, day_of
-from jobsieve.operators.groups import first_per_group, top_per_group
+from jobsieve.operators.groups import first_per_group, gathered, split_stored_by_size, top_per_group
 from jobsieve.operators.running import Latest, count_of, look_back
 from jobsieve.operators.spacing import accept_spaced
 from jobsieve.plans.cards import SEARCH, SEEN_ORDER, identified, with_fields
@@ -34,14 +34,24 @@ def page_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_on_page(read_table(spark, data_dir, "job_cards"))
 
 
-def first_of_search(cards: DataFrame, limit: int) -> DataFrame:
-    """The first card of each of a search's first ``limit`` jobs, numbered in ``turn``."""
-    met = identified(cards).select(*SEARCH, "job_id", *SEEN_ORDER)
+def _first_jobs(met: DataFrame, limit: int) -> DataFrame:
     firsts = first_per_group(met, [*SEARCH, "job_id"], SEEN_ORDER)
     kept = top_per_group(firsts, SEARCH, SEEN_ORDER, limit)
     return kept.select("card_id", *SEARCH, "job_id", F.col("rank").alias("turn"))
 
 
+def first_of_search(cards: DataFrame, limit: int) -> DataFrame:
+    """The first card of each of a search's first ``limit`` jobs, numbered in ``turn``.
+
+    An ordinary search is shuffled once. A hot one is spread by job, and narrowed down from there.
+    """
+    groups, columns = split_stored_by_size(cards, SEARCH), [*SEARCH, "job_id", *SEEN_ORDER]
+    kept = _first_jobs(gathered(identified(groups.light).select(*columns), SEARCH), limit)
+    if groups.heavy_rows:
+        kept = kept.unionByName(_first_jobs(identified(groups.heavy).select(*columns), limit))
+    return kept
+
+
 def per_search_limit(
     spark: SparkSession, data_dir: str, limit: int = POSTINGS_PER_SEARCH
 ) -> DataFrame:

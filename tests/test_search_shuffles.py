@@ -7,12 +7,14 @@ from random import Random
 import pytest
 
 from jobsieve.plans.search_yield import search_rollup
+from jobsieve.plans.sightings import per_search_limit
 from jobsieve.session import configured
 from jobsieve.settings import MAX_GROUP_ROWS
 from tests.conftest import WATCHED_JOB, plan_of, plans_written
 from tests.support import at, bag, card, grouped, land
 
 LEVELS = ["candidate_id", "keyword", "search_location", "distance"]
+SEARCH = ["run_id", *LEVELS]
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +85,23 @@ def test_the_rollup_equals_counting_group_by_group(spark, cards, data_dir, any_g
 def test_the_rollup_shuffles_job_ids_only_to_find_their_first_cards(spark, even_dir):
     shuffles = shuffle_keys(spark, search_rollup, even_dir)
     assert [keys for keys in shuffles if "job_id" in keys] == [["job_id"]]
+
+
+def test_the_limit_equals_walking_each_search(spark, cards, data_dir, any_groups_hot):
+    expected = Counter()
+    for search, rows in grouped(cards, *SEARCH).items():
+        firsts = [of_job[0] for job_id, of_job in grouped(rows, "attr_id").items() if job_id]
+        for turn, row in enumerate(firsts[:3], 1):
+            expected[row["card_id"], *search, row["attr_id"], turn] = 1
+    found = per_search_limit(spark, data_dir, limit=3)
+    assert bag(found, "card_id", *SEARCH, "job_id", "turn") == expected
+
+
+def test_the_limit_shuffles_an_ordinary_search_once(spark, even_dir):
+    shuffles = shuffle_keys(spark, per_search_limit, even_dir)
+    assert [keys for keys in shuffles if "run_id" in keys] == [SEARCH]
+
+
+def test_the_limit_spreads_a_hot_search_by_job(spark, tmp_path):
+    one_search = land(tmp_path, job_cards=[card(number, str(number)) for number in range(40)])
+    assert [*SEARCH, "job_id"] in shuffle_keys(spark, per_search_limit, one_search)
